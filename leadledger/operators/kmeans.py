@@ -1,0 +1,131 @@
+"""Weighted k-means whose result does not depend on how the points are partitioned.
+
+Spark's own k-means seeds itself from a sample of each partition, and each restart costs another
+series of passes. Here the points are first summed into a coarse grid. Many starts are tried on
+that bounded summary, and only the best is refined by Lloyd passes over all points.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_CELLS_PER_DEVIATION = 4
+_SEEDING_CELLS = 20_000
+_STARTS = 32
+_MAX_PASSES = 100
+# Lloyd passes end once no more than this share of the weight would change its cluster.
+_SETTLED_SHARE = 0.002
+
+
+def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> np.ndarray:
+    """The centres of ``k`` non-empty clusters, or of each point if there are fewer.
+
+    ``points`` is read many times. It has standardised ``coordinates`` and a ``weight``.
+    """
+    centres = _seed(points, coordinates, k)
+    if not len(centres):
+        return centres
+    for _ in range(_MAX_PASSES):
+        means = _weighted_means(points, coordinates, [nearest_centre(centres, coordinates)], k)[:, 1:]
+        if len(means) < k and (stray := _farthest(points, coordinates, means)) is not None:
+            centres = np.vstack([means, stray])
+        elif _moving_share(points, coordinates, centres, means) <= _SETTLED_SHARE:
+            break
+        else:
+            centres = means
+    return centres
+
+
+def nearest_centre(centres: np.ndarray, coordinates: Sequence[str]) -> Column:
+    """The index of the nearest centre; the first one on a tie."""
+    return _nearest(centres, coordinates)["centre"]
+
+
+def _nearest(centres: np.ndarray, coordinates: Sequence[str]) -> Column:
+    def squared_distance(centre: list[float]) -> str:
+        gaps = (f"({name} - {value!r}D)" for name, value in zip(coordinates, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    options = [
+        f"named_struct('distance', {squared_distance(centre)}, 'centre', {index})"
+        for index, centre in enumerate(centres.tolist())
+    ]
+    return F.expr(f"least({', '.join(options)}, NULL)")
+
+
+def _weighted_means(
+    points: DataFrame, coordinates: Sequence[str], groups: Sequence[Column], most: int
+) -> np.ndarray:
+    """One line of weight and mean coordinates for each of the heaviest groups, in group order."""
+    weight = F.col("weight")
+    heaviest = (
+        points.groupBy(F.struct(*groups).alias("group"))
+        .agg(F.sum(weight).alias("weight"), *(F.sum(F.col(name) * weight) for name in coordinates))
+        .orderBy(weight.desc(), "group")
+        .limit(most)
+    )
+    sums = np.array([row[1:] for row in sorted(heaviest.collect())], dtype=float)
+    sums = sums.reshape(-1, len(coordinates) + 1)
+    sums[:, 1:] /= sums[:, :1]
+    # Sums of doubles vary in their last bits with the order of addition.
+    return sums.round(10)
+
+
+def _farthest(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> list | None:
+    """The point farthest from any centre, unless all points lie on centres."""
+    distance = _nearest(centres, coordinates)["distance"]
+    strays = points.where(distance > 1e-18).orderBy(distance.desc(), *coordinates)
+    farthest = strays.select(*coordinates).first()
+    return None if farthest is None else list(farthest)
+
+
+def _moving_share(
+    points: DataFrame, coordinates: Sequence[str], before: np.ndarray, after: np.ndarray
+) -> float:
+    moves = nearest_centre(before, coordinates) != nearest_centre(after, coordinates)
+    moving = F.sum(F.when(moves, F.col("weight")).otherwise(0))
+    return points.agg(moving / F.sum("weight")).first()[0]
+
+
+def _seed(points: DataFrame, coordinates: Sequence[str], k: int) -> np.ndarray:
+    # Cells widen away from the mean, so outliers add few of them.
+    grid = [F.round(F.asinh(name) * _CELLS_PER_DEVIATION).cast("int") for name in coordinates]
+    cells = _weighted_means(points, coordinates, grid, _SEEDING_CELLS)
+    weights, means = cells[:, 0], cells[:, 1:]
+    if len(means) <= k:
+        return means
+    random = np.random.default_rng(0)
+    starts = (_settle(means, weights, _scatter(means, weights, k, random)) for _ in range(_STARTS))
+    return min(starts, key=lambda centres: weights @ _squared_distances(means, centres).min(axis=1))
+
+
+def _scatter(
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
+    """k-means++: draw each next centre in proportion to weight times squared distance."""
+    chosen, odds = [], weights
+    for _ in range(k):
+        chosen.append(random.choice(len(cells), p=odds / odds.sum()))
+        odds = weights * _squared_distances(cells, cells[chosen]).min(axis=1)
+    return cells[chosen]
+
+
+def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    labels = None
+    for _ in range(_MAX_PASSES):
+        before, labels = labels, _squared_distances(cells, centres).argmin(axis=1)
+        if np.array_equal(before, labels):
+            break
+        membership = (labels == np.arange(len(centres))[:, None]) * weights
+        sizes = membership.sum(axis=1, keepdims=True)
+        centres = np.divide(membership @ cells, sizes, out=centres.copy(), where=sizes > 0)
+    return centres
+
+
+def _squared_distances(cells: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    gaps = cells[:, None, :] - centres[None, :, :]
+    return np.einsum("ijk,ijk->ij", gaps, gaps)

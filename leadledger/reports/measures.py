@@ -1,0 +1,64 @@
+"""The aggregates that reports share.
+
+Revenue is the sum of first payments. A lead is a deal and a buyer a paid deal, not a person.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadledger.functions.numbers import percent, rounded, sum_or_zero
+from leadledger.operators.ranking import TOTAL_ROW
+
+
+def row_count(name: str) -> Column:
+    return F.count("*").alias(name)
+
+
+def paid_rows(name: str = "paid") -> Column:
+    return F.count_if("is_paid").alias(name)
+
+
+def revenue(name: str = "revenue") -> Column:
+    return sum_or_zero("initial_amount_paid").alias(name)
+
+
+def spent() -> Column:
+    return sum_or_zero("spend").alias("spend")
+
+
+def deal_totals(deals: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per group: ``deals`` (rows with an id), ``paid`` (rows, with or without) and ``revenue``."""
+    return deals.groupBy(*keys).agg(F.count("id").alias("deals"), paid_rows(), revenue())
+
+
+def lead_totals(deals: DataFrame, *keys: str) -> DataFrame:
+    """Per group the exact numbers of distinct ``leads`` and ``buyers``, and what was paid.
+
+    Reducing to one row per id first gives both distinct counts in one shuffle.
+    """
+    per_id = deals.groupBy(*keys, "id").agg(
+        paid_rows(),
+        revenue(),
+        F.expr("sum(if(is_paid, initial_amount_paid, 0)) AS paid_revenue"),
+    )
+    return per_id.groupBy(*keys).agg(
+        F.count("id").alias("leads"),
+        F.expr("count_if(id IS NOT NULL AND paid > 0) AS buyers"),
+        *(sum_or_zero(name).alias(name) for name in ("paid", "revenue", "paid_revenue")),
+    )
+
+
+def is_total() -> Column:
+    return F.col("row_kind") == TOTAL_ROW
+
+
+def conversion_pct() -> Column:
+    """Paid rows per hundred deals, rounded; null for a group without ids."""
+    return rounded(percent("paid", "deals"))
+
+
+def conversion_pct_with_total() -> Column:
+    """As ``conversion_pct``, but a total row without deals shows 0."""
+    return F.coalesce(conversion_pct(), F.when(is_total(), 0.0))
