@@ -49,10 +49,10 @@ def scrub_currency(raw_deals: DataFrame) -> DataFrame:
     also deletes minus signs and reads ``1,000`` as 1, so it is a hint and not part of cleaning.
     """
     amounts = [field.name for field in DEALS.fields if field.kind is Kind.MONEY]
+    texts = F.array(*(F.col(name).cast("string") for name in amounts))
     return (
         conform(raw_deals, DEALS, [POSITION])
-        .select(POSITION, *(F.col(name).cast("string") for name in amounts))
-        .unpivot(POSITION, amounts, "field", "raw_text")
+        .select(POSITION, F.inline(F.arrays_zip(F.lit(amounts), texts)).alias("field", "raw_text"))
         .where(F.isnotnull(cells.text("raw_text")))
         .withColumn("amount", cells.scrubbed_amount("raw_text"))
         .withColumn("is_recovered", F.isnotnull("amount") & F.isnull(cells.number("raw_text")))

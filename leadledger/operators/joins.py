@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import is_small, materialize
+from leadledger.operators.checkpoints import is_small, materialize, materialize_columns
 from leadledger.operators.reshape import union_all
 
 # A salted join cuts the table into about this many slices, of no fewer rows than the minimum.
@@ -75,7 +75,9 @@ def _join_back_salted(
 ) -> DataFrame:
     # As fields of a struct, null keys match each other in joins.
     group = F.struct(*keys)
-    groups = materialize(
+    # A written table has a true size. A checkpoint would keep the planner's estimate, which joins
+    # multiply until, in an iterative job, planning stalls on its digits.
+    groups = materialize_columns(
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_size"), *(each.alias(name) for name, each in aggregates.items()))
         .select(group.alias("_group"), "_size", *aggregates)

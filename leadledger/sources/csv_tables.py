@@ -11,11 +11,12 @@ from leadledger.functions.quoting import quoted
 from leadledger.functions.text import WHITE_SPACE
 from leadledger.schema import POSITION, Entity
 
-# Standard CSV. Spark's own defaults escape quotes with a backslash and trim values.
+# Standard CSV. Spark's defaults escape quotes with a backslash, trim values and lose NUL characters.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
