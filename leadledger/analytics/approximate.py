@@ -91,7 +91,9 @@ def approx_leads_rollup(deals: DataFrame) -> DataFrame:
     )
 
 
-def approx_frequent_values(calls: DataFrame, deals: DataFrame, min_share: float = 0.004) -> DataFrame:
+def approx_frequent_values(
+    calls: DataFrame, deals: DataFrame, min_share: float = 0.004
+) -> DataFrame:
     """The contacts, campaigns, cities and lost reasons above about ``min_share`` of their field."""
     return union_all(
         [

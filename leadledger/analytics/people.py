@@ -21,7 +21,12 @@ from leadledger.rules import CALL_BAND, CallBand
 from leadledger.schema import POSITION
 
 # Each step after the first, with the profile count that must be above 0 to reach it.
-_FUNNEL_STEPS = {"deal": "deals", "called": "calls", "conversation": "conversations", "paid": "paid"}
+_FUNNEL_STEPS = {
+    "deal": "deals",
+    "called": "calls",
+    "conversation": "conversations",
+    "paid": "paid",
+}
 
 
 def contact_profile(
@@ -82,9 +87,9 @@ def manager_call_activity(calls: DataFrame, band: CallBand = CALL_BAND) -> DataF
     volume = logged.groupBy(*keys).agg(
         row_count("calls"), F.count_distinct("contact_id").alias("contacts")
     )
-    lengths = quantiles.histogram(logged.where(is_normal_call(calls, band)), keys, "duration_seconds")
+    normal = logged.where(is_normal_call(calls, band))
     conversations = (
-        quantiles.ranked(lengths, keys)
+        quantiles.ranked(quantiles.histogram(normal, keys, "duration_seconds"), keys)
         .groupBy(*keys)
         .agg(
             F.sum("frequency").alias("normal_calls"),

@@ -50,14 +50,13 @@ def cohort_conversion(deals: DataFrame) -> DataFrame:
 
 
 def revenue_metric_tree(deals: DataFrame) -> DataFrame:
-    """Monthly revenue as leads × conversion × revenue per buyer, and each factor's part in a change.
+    """Monthly revenue as leads × conversion × revenue per buyer, with the effect of each factor.
 
     The factors are replaced one after another, so the three effects add up to the change from the
     calendar month before. They are null unless both months have buyers.
     """
-    dated = deals.where("created_time IS NOT NULL")
-    months = lead_totals(dated.withColumn("month_start", month_start("created_time")), "month_start")
-    factors = months.select(
+    dated = deals.withColumn("month_start", month_start("created_time"))
+    factors = lead_totals(dated.where("month_start IS NOT NULL"), "month_start").select(
         "month_start",
         "leads",
         "buyers",
@@ -86,7 +85,7 @@ def deal_velocity(deals: DataFrame) -> DataFrame:
     keys = ["month_start", "outcome"]
     closed = deals.where("closing_date IS NOT NULL").select(
         month_start("closing_date").alias("month_start"),
-        F.expr("CASE WHEN is_paid THEN 'paid' WHEN is_lost THEN 'lost' ELSE 'other' END AS outcome"),
+        F.expr("if(is_paid, 'paid', if(is_lost, 'lost', 'other')) AS outcome"),
         F.datediff(day_of("closing_date"), day_of("created_time")).alias("days"),
     )
     return (

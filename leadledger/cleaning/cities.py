@@ -1,6 +1,6 @@
 """Merge the many ways of writing one city, so that its deals are counted together.
 
-No list of cities is needed: the commonest spelling in the data names the city.
+No list of cities is needed: the commonest proper spelling in the data names the city.
 """
 
 from __future__ import annotations
@@ -46,16 +46,16 @@ def city_variants(deals: DataFrame, min_ratio: float = 3.0) -> DataFrame:
         .agg(row_count("deals"), revenue())
         .withColumn("place", _place(F.col("city")))
         .withColumn("words", _words(F.col("place")))
-        .withColumn("letters", F.translate("words", " ", ""))
+        .withColumn("letters", _letters(F.col("words")))
     )
-    commonest = F.struct(-F.col("deals"), "place")
+    preferred = _preference()
     names = materialize(
         entries.where(~_names_no_place())
         .groupBy("letters")
         .agg(
             F.sum("deals").alias("uses"),
-            F.min_by("place", commonest).alias("name"),
-            F.min_by("words", commonest).alias("words"),
+            F.min_by("place", preferred).alias("name"),
+            F.min_by("words", preferred).alias("words"),
         )
     )
     rule = (
@@ -78,6 +78,13 @@ def city_variants(deals: DataFrame, min_ratio: float = 3.0) -> DataFrame:
     )
 
 
+def _preference() -> Column:
+    """Ranks the spellings of one name: properly cased first, then common, then not run together."""
+    place = F.col("place")
+    one_case = ~(place.rlike(r"\p{Lu}") & place.rlike(r"\p{Ll}"))
+    return F.struct(one_case, -F.col("deals"), -F.length("words"), F.length(place), place)
+
+
 def _typos(names: DataFrame, min_ratio: float) -> DataFrame:
     """The ``intended`` name for each misspelled ``letters``.
 
@@ -94,7 +101,8 @@ def _typos(names: DataFrame, min_ratio: float) -> DataFrame:
         & _one_slip_apart(F.col("node.letters"), F.col("best.letters"))
     )
     links = slips.groupBy("node").agg(F.min("best").alias("best"))
-    return component_roots(links, "node", "best").selectExpr("node.letters", "root.name AS intended")
+    roots = component_roots(links, "node", "best")
+    return roots.selectExpr("node.letters", "root.name AS intended")
 
 
 def _forms() -> Column:
@@ -103,17 +111,16 @@ def _forms() -> Column:
     inner = F.filter(
         F.sequence(F.lit(2), F.length(words)), lambda at: F.substring(words, at - 1, 1) != " "
     )
-    shortened = F.transform(inner, lambda at: F.translate(F.overlay(words, F.lit(""), at, 1), " ", ""))
+    shortened = F.transform(inner, lambda at: _letters(F.overlay(words, F.lit(""), at, 1)))
     return F.array_distinct(F.array_append(shortened, F.col("letters")))
 
 
 def _one_slip_apart(one: Column, other: Column) -> Column:
-    """For names that share a form: whether a letter was left out, added or moved by one place."""
-    differing = F.size(
-        F.filter(F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a != b), lambda d: d)
-    )
-    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
-    return (F.length(one) != F.length(other)) | ((differing == 2) & same_letters)
+    """For names that share a form: whether a letter was left out or added, or two were swapped."""
+    ones, others = F.split(one, ""), F.split(other, "")
+    mismatches = F.array_remove(F.zip_with(ones, others, lambda a, b: a != b), False)
+    swapped = (F.size(mismatches) == 2) & (F.sort_array(ones) == F.sort_array(others))
+    return (F.length(one) != F.length(other)) | swapped
 
 
 def _place(entry: Column) -> Column:
@@ -131,5 +138,9 @@ def _words(place: Column) -> Column:
     return F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
 
 
+def _letters(words: Column) -> Column:
+    return F.replace(words, F.lit(" "))
+
+
 def _names_no_place() -> Column:
     return (F.col("letters") == "") | equals_ignoring_case("letters", UNKNOWN)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.cleaning.lineage import group_members, ids_with_survivor
+from leadledger.cleaning.lineage import duplicated_rows, group_members
 from leadledger.cleaning.tables import typed_rows
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.components import component_roots
@@ -23,22 +23,20 @@ def contact_identity_clusters(raw_contacts: DataFrame) -> DataFrame:
     linked by the ids that they share. Few ids are in several groups, so the graph is far smaller
     than the table, and a huge group of copies is a single node.
     """
-    members = ids_with_survivor(group_members(raw_contacts, CONTACTS).where("id IS NOT NULL"))
-    memberships = materialize(
-        with_group_aggregates(
-            members.selectExpr("id", "first_pos", "kept_row_pos AS node"),
-            ["id"],
-            {"home": F.min_by("node", "first_pos")},
-        )
+    duplicates = duplicated_rows(group_members(raw_contacts, CONTACTS).where("id IS NOT NULL"))
+    ids = materialize(
+        typed_rows(raw_contacts, CONTACTS)
+        .where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(F.min(POSITION).alias(POSITION))
+        .join(_components(duplicates), "id", "left")
     )
-    roots = component_roots(memberships, "node", "home")
-    ids = memberships.where("node = home").drop("home")
-    rooted = with_group_aggregates(union_all([ids, roots]), ["node"], {"found": F.min("root")})
-    return with_group_aggregates(
-        rooted.where("id IS NOT NULL").selectExpr("id", "first_pos", "coalesce(found, node) AS root"),
-        ["root"],
-        {"cluster_id": F.min_by("id", "first_pos"), "cluster_size": F.count("*")},
-    ).select("id", "cluster_id", "cluster_size")
+    cluster = {"cluster_id": F.min_by("id", POSITION), "cluster_size": F.count("*")}
+    linked = with_group_aggregates(ids.where("component IS NOT NULL"), ["component"], cluster)
+    alone = ids.where("component IS NULL").selectExpr(
+        "id", "id AS cluster_id", "1L AS cluster_size"
+    )
+    return union_all([alone, linked.select(*alone.columns)])
 
 
 def contact_owner_history(raw_contacts: DataFrame) -> DataFrame:
@@ -53,8 +51,9 @@ def contact_owner_history(raw_contacts: DataFrame) -> DataFrame:
         .dropna(subset=["id", "valid_from"])
     )
     states = keep_last(records, ["id", "valid_from"], [POSITION]).drop(POSITION)
+    owner_before = previous("contact_owner_name", "valid_from")
     handovers = (
-        scan(states, ["id"], ["valid_from"], {"before": previous("contact_owner_name", "valid_from")})
+        scan(states, ["id"], ["valid_from"], {"before": owner_before})
         .where("before IS DISTINCT FROM contact_owner_name")
         .drop("before")
     )
@@ -62,3 +61,20 @@ def contact_owner_history(raw_contacts: DataFrame) -> DataFrame:
     return scan(handovers, ["id"], ["valid_from"], periods).select(
         "id", F.col("version").cast("int"), "contact_owner_name", "valid_from", "valid_to"
     )
+
+
+def _components(duplicates: DataFrame) -> DataFrame:
+    """The ``component`` of each id that is in any duplicate group."""
+    memberships = with_group_aggregates(
+        duplicates.selectExpr("id", "kept_row_pos AS node").distinct(),
+        ["id"],
+        {"home": F.min("node")},
+    )
+    roots = component_roots(memberships, "node", "home")
+    # A union and not a join, as one node may be home to a large share of all ids.
+    homes = union_all([memberships.where("node = home").drop("home"), roots])
+    return (
+        with_group_aggregates(homes, ["node"], {"found": F.min("root")})
+        .where("id IS NOT NULL")
+        .selectExpr("id", "coalesce(found, node) AS component")
+    )

@@ -11,7 +11,6 @@ from leadledger.cleaning.layout import conform
 from leadledger.cleaning.tables import compared_columns, has_possible_times, typed_rows, valid_rows
 from leadledger.functions.quoting import all_quoted
 from leadledger.functions.text import fingerprint
-from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import side_by_side, with_group_aggregates
 from leadledger.operators.reshape import union_all
 from leadledger.schema import CONTACTS, DEALS, POSITION, Entity
@@ -27,38 +26,31 @@ def group_members(raw: DataFrame, entity: Entity) -> DataFrame:
     return rows.select(POSITION, "id", group.alias("duplicate_group"))
 
 
-def ids_with_survivor(members: DataFrame) -> DataFrame:
-    """Per duplicate group and id: its ``first_pos``, its ``copies`` and the group's kept row."""
+def duplicated_rows(members: DataFrame) -> DataFrame:
+    """The rows that have duplicates, each with its group's ``kept_row_pos`` and ``kept_id``.
+
+    Most rows have no duplicate, so this is a small part of the table.
+    """
     group = [name for name in members.columns if name not in (POSITION, "id")]
-    ids = members.groupBy(*group, "id").agg(
-        F.min(POSITION).alias("first_pos"), F.count("*").alias("copies")
-    )
-    survivor = {"kept_row_pos": F.min("first_pos"), "kept_id": F.min_by("id", "first_pos")}
-    return with_group_aggregates(ids, group, survivor).drop("duplicate_group")
+    survivor = {"kept_row_pos": F.min(POSITION), "kept_id": F.min_by("id", POSITION)}
+    return with_group_aggregates(members, group, survivor, min_size=2).drop("duplicate_group")
 
 
 def deal_rejects(raw_deals: DataFrame) -> DataFrame:
-    """Every raw deal row that cleaning removes, with the reason and the row kept in its place."""
-    rows = typed_rows(raw_deals, DEALS)
-    anomaly = (
-        F.when(has_possible_times(), None)
-        .when(F.isnull("created_time"), "no_created_time")
-        .otherwise("closed_before_created")
-    )
-    group = F.when(has_possible_times(), fingerprint(compared_columns(rows, DEALS)))
-    judged = materialize(
-        rows.select(POSITION, "id", anomaly.alias("reason"), group.alias("duplicate_group"))
-    )
-    survivor = {"kept_row_pos": F.min(POSITION), "kept_id": F.min_by("id", POSITION)}
-    dropped = with_group_aggregates(
-        judged.where("reason IS NULL"), ["duplicate_group"], survivor
-    ).where("row_pos > kept_row_pos")
-    repeats_an_id = F.expr("id <=> kept_id OR row_pos > first_pos")
-    duplicates = with_group_aggregates(
-        dropped, ["kept_row_pos", "id"], {"first_pos": F.min(POSITION)}
-    ).withColumn("reason", F.when(repeats_an_id, "exact_duplicate").otherwise("hidden_duplicate"))
-    return union_all([duplicates, judged.where("reason IS NOT NULL")]).select(
-        POSITION, "id", "reason", "kept_row_pos", "kept_id"
+    """Every raw deal row that cleaning removes, with the reason and the row kept in its place.
+
+    A duplicate is exact if an earlier row of its group has the same id, and otherwise hidden.
+    """
+    anomaly = F.expr("if(created_time IS NULL, 'no_created_time', 'closed_before_created')")
+    impossible = typed_rows(raw_deals, DEALS).where(~has_possible_times())
+    dropped = duplicated_rows(group_members(raw_deals, DEALS)).where("row_pos > kept_row_pos")
+    duplicates = with_group_aggregates(dropped, ["kept_row_pos", "id"], {"first": F.min(POSITION)})
+    kind = F.expr("if(id <=> kept_id OR row_pos > first, 'exact_duplicate', 'hidden_duplicate')")
+    return union_all(
+        [
+            duplicates.select(POSITION, "id", kind.alias("reason"), "kept_row_pos", "kept_id"),
+            impossible.select(POSITION, "id", anomaly.alias("reason")),
+        ]
     )
 
 
@@ -76,10 +68,10 @@ def merged_id_map(raw_tables: Mapping[Entity, DataFrame]) -> DataFrame:
         for entity, raw in raw_tables.items()
     )
     return (
-        ids_with_survivor(members)
+        duplicated_rows(members)
         .where("id IS NOT NULL AND NOT id <=> kept_id")
         .groupBy("table_name", F.col("id").alias("dropped_id"), "kept_id")
-        .agg(F.sum("copies").alias("dropped_rows"))
+        .agg(F.count("*").alias("dropped_rows"))
     )
 
 
@@ -89,12 +81,18 @@ def orphan_references(raw_contacts: DataFrame, calls: DataFrame, deals: DataFram
     An id is ``merged`` if cleaning dropped it as a duplicate; the replacement is then the id kept
     for its earliest row. Otherwise it is ``unknown``.
     """
+    exported = typed_rows(raw_contacts, CONTACTS).selectExpr("id", "1 AS rows")
+    dropped = (
+        duplicated_rows(group_members(raw_contacts, CONTACTS))
+        .where("row_pos > kept_row_pos")
+        .selectExpr("id", "-1 AS rows", POSITION, "kept_id")
+    )
     known = (
-        ids_with_survivor(group_members(raw_contacts, CONTACTS))
+        union_all([exported, dropped])
         .groupBy(F.col("id").alias("contact_id"))
         .agg(
-            F.expr("bool_or(first_pos = kept_row_pos) AS survives"),
-            F.min_by("kept_id", "first_pos").alias("replacement_id"),
+            F.expr("sum(rows) > 0 AS survives"),
+            F.min_by("kept_id", POSITION).alias("replacement_id"),
         )
     )
     named = side_by_side(_mentions(calls, "calls"), _mentions(deals, "deals"), ["contact_id"])

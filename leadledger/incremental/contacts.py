@@ -29,9 +29,7 @@ def upsert_contact_delivery(raw: DataFrame, name: str, store_dir: str) -> bool:
     contenders = store.with_stored("contacts", newest.withColumn("_arrived", F.lit(True)))
     changed = keep_last(contenders, ["id"], _RECENCY).where("_arrived").drop("_arrived")
     unnamed = rows.where("id IS NULL").dropDuplicates([POSITION])
-    store.commit(
-        name, {"contacts": changed, "quarantine": unnamed.withColumn("reason", F.lit("missing_id"))}
-    )
+    store.commit(name, contacts=changed, quarantine=unnamed.withColumn("reason", F.lit("no_id")))
     return True
 
 

@@ -42,7 +42,7 @@ def merge_deal_delivery(raw: DataFrame, name: str, store_dir: str) -> bool:
         .drop("copies")
         .withColumnRenamed("_all_copies", "copies")
     )
-    store.commit(name, {"deals": merged, "seen_rows": arrived.select(POSITION)})
+    store.commit(name, deals=merged, seen_rows=arrived.select(POSITION))
     return True
 
 

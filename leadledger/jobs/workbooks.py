@@ -71,18 +71,12 @@ def run_dashboard(uploads: DataFrame, output_dir: str, rules: DealRules = DEAL_R
     return _store_csv(kpi_dashboard(enrich(deals, rules), spend), f"{output_dir}/kpi_dashboard")
 
 
-def rejected_files(checks: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The files that failed the header check, with the reason and their bytes."""
-    rejected = checks.where(F.col("status") != workbooks.USABLE).drop("header_count", "records")
-    return rejected.join(uploads.select("file_id", "content"), "file_id")
-
-
 def _clean_workbooks(
     uploads: DataFrame, entities: Sequence[Entity], output_dir: str
 ) -> tuple[DataFrame, list[CleanedTable]]:
     sheets = materialize_columns(workbooks.decode(uploads))
     checks = workbooks.header_check(sheets)
-    store_parquet(rejected_files(checks, uploads), f"{output_dir}/quarantine")
+    store_parquet(workbooks.rejected_files(checks, uploads), f"{output_dir}/quarantine")
 
     def clean_pool(entity: Entity) -> CleanedTable:
         pool = workbooks.entity_rows(sheets, entity)

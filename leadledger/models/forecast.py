@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import sum_or_zero
@@ -49,24 +49,24 @@ def _history_by_phase(daily: DataFrame, horizon: int) -> DataFrame:
 
     ``weekdays`` has seven totals, beginning with the weekday that follows the origin.
     """
-    age = F.datediff("origin", "day")
+    age, actual = F.datediff("origin", "day"), F.col("actual")
 
-    def recent(weeks: int, condition=True):
-        return sum_or_zero(F.when(age.between(0, weeks * _WEEK - 1) & condition, F.col("actual")))
+    def recent(weeks: int, count: Column = actual) -> Column:
+        return sum_or_zero(F.when(age.between(0, weeks * _WEEK - 1), count))
 
     weekday = F.pmod(-age - 1, F.lit(_WEEK))
+    weekdays = [recent(_PATTERN_WEEKS, F.when(weekday == day, actual)) for day in range(_WEEK)]
+    origins = f"'backtest', latest - {horizon}, 'future', latest"
     return (
         daily.withColumn("latest", overall(daily, F.max("day")))
-        .selectExpr("*", f"stack(2, 'backtest', latest - {horizon}, 'future', latest) (phase, origin)")
+        .selectExpr("*", f"stack(2, {origins}) AS (phase, origin)")
         .groupBy("phase", "origin", "source")
         .agg(
             recent(1).alias("last_week"),
             recent(_LEVEL_WEEKS).alias("last_weeks"),
             F.ceil((F.max(age) + 1) / _WEEK).alias("weeks_known"),
             recent(_PATTERN_WEEKS).alias("all_weekdays"),
-            F.array(*(recent(_PATTERN_WEEKS, weekday == day) for day in range(_WEEK))).alias(
-                "weekdays"
-            ),
+            F.array(*weekdays).alias("weekdays"),
         )
     )
 
@@ -81,7 +81,7 @@ def _weekday_forecasts(history: DataFrame) -> DataFrame:
     share = (F.col("on_weekday") + F.col("common_share") * _PATTERN_PRIOR_DEALS) / (
         F.col("all_weekdays") + _PATTERN_PRIOR_DEALS
     )
-    average = F.col("last_weeks") / F.greatest(F.least("weeks_known", F.lit(_LEVEL_WEEKS)), F.lit(1))
+    average = F.expr(f"last_weeks / least(greatest(weeks_known, 1), {_LEVEL_WEEKS})")
     trust = average / (average + _LEVEL_PRIOR_DEALS)
     level = trust * F.col("last_week") + (1 - trust) * average
     return weekdays.join(F.broadcast(common), ["phase", "weekday"]).select(

@@ -79,14 +79,12 @@ def life_table(students: DataFrame) -> DataFrame:
         F.col("stayed") + F.col("dropped_out") + _PRIOR_STUDENTS
     )
     course = Window.partitionBy("course_months")
-    surviving = F.product(1 - F.col("drop_out_rate")).over(course.orderBy("months_attended"))
+    staying = 1 - F.col("drop_out_rate")
     from_here_on = F.sum("surviving").over(course.orderBy(F.desc("months_attended")))
     return (
         months.withColumn("drop_out_rate", rate)
-        .withColumn("surviving", surviving)
-        .withColumn(
-            "further_months", ratio_or_zero(from_here_on * (1 - F.col("drop_out_rate")), "surviving")
-        )
+        .withColumn("surviving", F.product(staying).over(course.orderBy("months_attended")))
+        .withColumn("further_months", ratio_or_zero(from_here_on * staying, "surviving"))
     )
 
 

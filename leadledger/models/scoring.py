@@ -15,6 +15,7 @@ from leadledger.operators.joins import overall
 from leadledger.schema import POSITION
 
 FEATURES = ("source", "deal_owner_name", "quality", "level_clean")
+MODEL_FOLDER = "lead_model"
 
 # Hashing fixes the model's size however many managers or sources there are.
 _HASH_SLOTS = 1 << 15
@@ -24,7 +25,7 @@ _PRIOR_PRECISION = 4.0
 _SCORE_DECIMALS = 6
 
 
-def lead_scoring(deals: DataFrame, model_dir: str, test_days: int = 90) -> DataFrame:
+def lead_scoring(deals: DataFrame, output_dir: str, test_days: int = 90) -> DataFrame:
     """Train on all but the latest ``test_days`` days, store the model and score every deal.
 
     The split is by time, as the model will meet later leads than it has learned from. Without any
@@ -35,14 +36,14 @@ def lead_scoring(deals: DataFrame, model_dir: str, test_days: int = 90) -> DataF
     )
     recent = F.datediff(overall(leads, F.max("day")), "day") < test_days
     leads = leads.withColumn("split", F.when(recent, "test").otherwise("train"))
-    if train(leads.where("split = 'train'"), model_dir):
-        scored = score(leads, model_dir)
+    if train(leads.where("split = 'train'"), output_dir):
+        scored = score(leads, output_dir)
     else:
         scored = leads.withColumn("score", F.lit(None).cast("double"))
     return scored.select(POSITION, "split", "is_paid", "score")
 
 
-def train(deals: DataFrame, model_dir: str) -> bool:
+def train(deals: DataFrame, output_dir: str) -> bool:
     """Fit and store a regularised logistic regression of ``is_paid``. False if there are no deals.
 
     It is fitted on counts per combination of features, which gives the same model as the single
@@ -60,15 +61,16 @@ def train(deals: DataFrame, model_dir: str) -> bool:
         standardization=False,
     )
     examples = hasher.transform(counts.withColumn("label", F.col("is_paid").cast("double")))
-    PipelineModel([hasher, regression.fit(examples)]).write().overwrite().save(model_dir)
+    model = PipelineModel([hasher, regression.fit(examples)])
+    model.write().overwrite().save(f"{output_dir}/{MODEL_FOLDER}")
     return True
 
 
-def score(deals: DataFrame, model_dir: str) -> DataFrame:
+def score(deals: DataFrame, output_dir: str) -> DataFrame:
     """Add a stored model's probability of payment as ``score``, for null and unseen values too."""
     probability = F.get(vector_to_array(F.col("probability")), 1)
     return (
-        PipelineModel.load(model_dir)
+        PipelineModel.load(f"{output_dir}/{MODEL_FOLDER}")
         .transform(deals)
         .withColumn("score", F.round(probability, _SCORE_DECIMALS))
         .drop("features", "rawPrediction", "probability", "prediction")

@@ -54,6 +54,9 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Count materialized rows and say whether one task could take them all."""
-    limit = int(stored.sparkSession.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
-    return stored.count() <= limit
+    """Whether one task could take all of some materialized rows. Counting stops at the limit."""
+    return stored.select().offset(small_row_limit(stored.sparkSession)).isEmpty()
+
+
+def small_row_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))

@@ -7,13 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import is_small, materialize, materialize_columns
+from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import union_all
+from leadledger.operators.skew import GROUP, group_of, split_hot_keys
 
-# A salted join cuts the table into about this many slices, of no fewer rows than the minimum.
-# Fewer groups than that can exceed one slice, which bounds the broadcast of hot keys.
-_SLICES = 16_384
-_MIN_SLICE_ROWS = 1_000
 _GRID_TILES = 64
 
 
@@ -39,20 +36,21 @@ def with_group_aggregates(
     keys: Sequence[str],
     aggregates: Mapping[str, Column],
     known_small: bool = False,
+    min_size: int = 1,
 ) -> DataFrame:
     """Give every row the aggregates of its group, however large the group is.
 
-    Groups are aggregated first, which also tells their sizes. In the join back, the rows of a hot
-    group are salted and its one aggregate row is copied to each salt. Identical rows get the same
-    salt, so count such copies beforehand. Input that a count shows to be small gets a plain
-    window; ``known_small`` says that the caller has made that count.
+    Ordinary groups get a window. Hot ones are never shuffled: they are aggregated where they lie,
+    and their few results are broadcast back. Groups of fewer than ``min_size`` rows are left out.
+    The input is computed once, unless the caller has counted it and says it is ``known_small``.
     """
-    if not known_small:
-        rows = materialize(rows)
-        if not is_small(rows):
-            return _join_back_salted(rows, keys, aggregates)
-    window = Window.partitionBy(*keys)
-    return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
+    measures = {"_size": F.count("*"), **aggregates}
+    hot, rest = split_hot_keys(rows, keys, known_small)
+    parts = [] if hot is None else [_broadcast_back(hot, keys, measures)]
+    if rest is not None:
+        window = Window.partitionBy(*keys)
+        parts.append(rest.withColumns({name: each.over(window) for name, each in measures.items()}))
+    return union_all(parts).where(F.col("_size") >= min_size).select(*rows.columns, *aggregates)
 
 
 def complete_grid(row_totals: DataFrame, column_totals: DataFrame) -> DataFrame:
@@ -70,28 +68,13 @@ def complete_grid(row_totals: DataFrame, column_totals: DataFrame) -> DataFrame:
     )
 
 
-def _join_back_salted(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column]
+def _broadcast_back(
+    hot: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
 ) -> DataFrame:
-    # As fields of a struct, null keys match each other in joins.
-    group = F.struct(*keys)
     # A written table has a true size. A checkpoint would keep the planner's estimate, which joins
     # multiply until, in an iterative job, planning stalls on its digits.
     groups = materialize_columns(
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_size"), *(each.alias(name) for name, each in aggregates.items()))
-        .select(group.alias("_group"), "_size", *aggregates)
-    )
-    slice_rows = F.greatest(overall(groups, F.sum("_size")) / _SLICES, F.lit(_MIN_SLICE_ROWS))
-    sized = groups.withColumn("_salts", F.ceil(F.col("_size") / slice_rows))
-    hot = sized.where("_salts > 1").select("_group", "_salts")
-    copies = sized.select(
-        "_group", *aggregates, F.expr("explode(sequence(0L, _salts - 1)) AS _salt")
-    )
-    return (
-        rows.withColumn("_group", group)
-        .join(F.broadcast(hot), "_group", "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1))))
-        .join(copies, ["_group", "_salt"])
-        .select(*rows.columns, *aggregates)
+        hot.groupBy(*keys).agg(*(each.alias(name) for name, each in measures.items()))
     )
+    results = groups.select(group_of(keys).alias(GROUP), *measures)
+    return hot.withColumn(GROUP, group_of(keys)).join(F.broadcast(results), GROUP).drop(GROUP)

@@ -30,7 +30,7 @@ def fit_centres(points: DataFrame, coordinates: Sequence[str], k: int) -> np.nda
     if not len(centres):
         return centres
     for _ in range(_MAX_PASSES):
-        means = _weighted_means(points, coordinates, [nearest_centre(centres, coordinates)], k)[:, 1:]
+        _, means = _weighted_means(points, coordinates, [nearest_centre(centres, coordinates)], k)
         if len(means) < k and (stray := _farthest(points, coordinates, means)) is not None:
             centres = np.vstack([means, stray])
         elif _moving_share(points, coordinates, centres, means) <= _SETTLED_SHARE:
@@ -59,8 +59,8 @@ def _nearest(centres: np.ndarray, coordinates: Sequence[str]) -> Column:
 
 def _weighted_means(
     points: DataFrame, coordinates: Sequence[str], groups: Sequence[Column], most: int
-) -> np.ndarray:
-    """One line of weight and mean coordinates for each of the heaviest groups, in group order."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the means of the ``most`` heaviest groups, in the order of the groups."""
     weight = F.col("weight")
     heaviest = (
         points.groupBy(F.struct(*groups).alias("group"))
@@ -70,9 +70,8 @@ def _weighted_means(
     )
     sums = np.array([row[1:] for row in sorted(heaviest.collect())], dtype=float)
     sums = sums.reshape(-1, len(coordinates) + 1)
-    sums[:, 1:] /= sums[:, :1]
     # Sums of doubles vary in their last bits with the order of addition.
-    return sums.round(10)
+    return sums[:, 0], (sums[:, 1:] / sums[:, :1]).round(10)
 
 
 def _farthest(points: DataFrame, coordinates: Sequence[str], centres: np.ndarray) -> list | None:
@@ -94,8 +93,7 @@ def _moving_share(
 def _seed(points: DataFrame, coordinates: Sequence[str], k: int) -> np.ndarray:
     # Cells widen away from the mean, so outliers add few of them.
     grid = [F.round(F.asinh(name) * _CELLS_PER_DEVIATION).cast("int") for name in coordinates]
-    cells = _weighted_means(points, coordinates, grid, _SEEDING_CELLS)
-    weights, means = cells[:, 0], cells[:, 1:]
+    weights, means = _weighted_means(points, coordinates, grid, _SEEDING_CELLS)
     if len(means) <= k:
         return means
     random = np.random.default_rng(0)

@@ -29,4 +29,5 @@ def as_rows(
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A few rows of constants as a table in one partition, built without a Python worker."""
     records = F.array(*(F.struct(*(F.lit(value) for value in row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(records.cast(f"array<struct<{schema}>>")))
+    typed = records.cast(f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

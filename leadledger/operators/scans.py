@@ -1,9 +1,9 @@
 """Ordered window functions for groups that are too large for one task.
 
-A plain window sends a whole group to one task. ``scan`` range-partitions the rows by key *and*
-order instead, so a hot key spreads over as many consecutive ranges as its size asks for. Each
-range runs the window on its own rows, and is then corrected by a one-row summary of each other
-range that holds the same key.
+A plain window sends a whole group to one task. ``scan`` does that only with groups that fit. The
+rows of hot keys are range-partitioned by key *and* order, so each spreads over as many consecutive
+ranges as its size asks for. A range runs the window on its own rows, and is then corrected by a
+one-row summary of each other range that holds the same key.
 """
 
 from __future__ import annotations
@@ -14,13 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import is_small, materialize
+from leadledger.operators.checkpoints import materialize_columns
+from leadledger.operators.reshape import union_all
+from leadledger.operators.skew import GROUP, group_of, shuffle_partitions, split_hot_keys
 
 _RANGE = "_range"
-_GROUP = "_group"
-_OPENS_RANGE = "_opens_range"
-# monotonically_increasing_id keeps the partition above this many bits of row counter.
-_ROW_COUNTER_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -100,63 +98,46 @@ def scan(
     """Add one column per entry of ``scans``, computed within each group of ``keys`` by ``order``.
 
     Rows that tie in ``order`` stay in one range, so it should end in a tie-breaker. The input is
-    computed once, and the result is cheap to read several times. Input that a count shows to be
-    small gets a plain window; ``known_small`` says that the caller has made that count.
+    computed once, unless the caller has counted it and says that it is ``known_small``.
     """
-    if not known_small:
-        rows = materialize(rows)
-        if not is_small(rows):
-            return _scan_in_ranges(rows, keys, order, scans)
-    window = Window.partitionBy(*keys).orderBy(*order)
+    hot, rest = split_hot_keys(rows, keys, known_small)
+    parts = [] if hot is None else [_scan_in_ranges(hot, keys, order, scans)]
+    if rest is not None:
+        parts.append(_scan_in_window(rest, Window.partitionBy(*keys).orderBy(*order), scans))
+    return union_all(parts)
+
+
+def _scan_in_window(rows: DataFrame, window: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:
     return rows.withColumns({name: each.within(window) for name, each in scans.items()})
 
 
 def _scan_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    # Range bounds come from a sample. The checkpoint fixes them for every later reader and retry.
-    range_start = F.shiftleft(F.spark_partition_id().cast("bigint"), _ROW_COUNTER_BITS)
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumns(
-            {
-                _RANGE: F.spark_partition_id(),
-                _OPENS_RANGE: F.monotonically_increasing_id() == range_start,
-            }
-        )
+    ranges = shuffle_partitions(rows.sparkSession)
+    # Range bounds come from a sample. Storing the rows fixes them for all readers and retries.
+    ranged = materialize_columns(
+        rows.repartitionByRange(ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
     )
-    # As fields of a struct, null keys match each other in joins.
-    group = F.struct(*keys) if keys else F.lit(0)
     window = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     return (
-        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), _RANGE)
-        .withColumns({name: each.within(window) for name, each in scans.items()})
-        .withColumn(_GROUP, group)
-        .join(F.broadcast(_carried(ranged, keys, group, scans)), [_RANGE, _GROUP], "left")
+        _scan_in_window(ranged.repartitionById(ranges, _RANGE), window, scans)
+        .withColumn(GROUP, group_of(keys))
+        .join(F.broadcast(_carried(ranged, keys, scans)), [_RANGE, GROUP], "left")
         .withColumns({name: each.merge(name, f"_carried_{name}") for name, each in scans.items()})
         .select(*rows.columns, *scans)
     )
 
 
-def _carried(
-    ranged: DataFrame, keys: Sequence[str], group: Column, scans: Mapping[str, Scan]
-) -> DataFrame:
-    """What each range takes over from the others: at most two rows per range.
-
-    A group that spans several ranges opens one of them, so no other group needs a summary.
-    """
-    spanning = ranged.withColumn(_GROUP, group)
-    if keys:
-        openers = spanning.where(_OPENS_RANGE).select(_GROUP)
-        spanning = spanning.join(F.broadcast(openers), _GROUP, "left_semi")
-    summaries = spanning.groupBy(_RANGE, _GROUP).agg(
+def _carried(ranged: DataFrame, keys: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+    """What each range takes over from the others: at most one row per range plus one per key."""
+    summaries = ranged.groupBy(_RANGE, *keys).agg(
         *(each.summary.alias(name) for name, each in scans.items())
     )
-    window = Window.partitionBy(_GROUP).orderBy(_RANGE)
+    window = Window.partitionBy(*keys).orderBy(_RANGE)
     return summaries.select(
         _RANGE,
-        _GROUP,
+        group_of(keys).alias(GROUP),
         *(each.across(name, window).alias(f"_carried_{name}") for name, each in scans.items()),
     )
 

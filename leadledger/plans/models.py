@@ -11,8 +11,8 @@ from leadledger.plans.analytics import contact_profile
 
 def lead_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn each deal's chance of payment from earlier deals, and store the model."""
-    model_dir = f"{inputs.output_folder(spark, output_dir)}/lead_model"
-    return scoring.lead_scoring(inputs.deals(spark, data_dir), model_dir)
+    folder = inputs.output_folder(spark, output_dir)
+    return scoring.lead_scoring(inputs.deals(spark, data_dir), folder)
 
 
 def manager_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:

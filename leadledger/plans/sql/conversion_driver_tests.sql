@@ -1,7 +1,8 @@
 -- Chi-square and Cramér's V of six lead attributes against payment.
 -- uses: deal_facts
 WITH dimensions(dimension) AS (
-    VALUES ('source'), ('campaign'), ('deal_owner_name'), ('quality'), ('level_clean'), ('city_clean')
+    VALUES
+        ('source'), ('campaign'), ('deal_owner_name'), ('quality'), ('level_clean'), ('city_clean')
 ),
 observed AS (
     SELECT
@@ -11,7 +12,8 @@ observed AS (
         n * sum(yes) OVER same / sum(n) OVER same AS expected_yes,
         n * sum(n - yes) OVER same / sum(n) OVER same AS expected_no
     FROM deal_facts UNPIVOT INCLUDE NULLS (
-        category FOR dimension IN (source, campaign, deal_owner_name, quality, level_clean, city_clean)
+        category
+        FOR dimension IN (source, campaign, deal_owner_name, quality, level_clean, city_clean)
     )
     GROUP BY dimension, category
     WINDOW same AS (PARTITION BY dimension)

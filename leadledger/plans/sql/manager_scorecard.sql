@@ -1,6 +1,8 @@
 -- Each contact owner's contacts, sales and revenue, and a total.
 -- uses: clean_contacts, deal_facts
-WITH base AS (SELECT contact_owner_name AS name, count(*) AS contacts FROM clean_contacts GROUP BY 1),
+WITH base AS (
+    SELECT contact_owner_name AS name, count(*) AS contacts FROM clean_contacts GROUP BY 1
+),
 sold AS (
     SELECT
         deal_owner_name AS name,

@@ -1,6 +1,8 @@
 -- Conversion of deals called in time, late and never.
 -- uses: deal_facts, first_response_time
-WITH buckets(bucket, outcome) AS (VALUES ('within_60', true), ('over_60', false), ('no_call', NULL)),
+WITH buckets(bucket, outcome) AS (
+    VALUES ('within_60', true), ('over_60', false), ('no_call', NULL)
+),
 totals AS (
     SELECT
         bucket,

@@ -10,7 +10,7 @@ SELECT
     CASE WHEN count(DISTINCT spend) > 1 THEN covar_pop(deals, spend) / var_pop(spend) END
         AS leads_per_euro,
     avg(deals) - leads_per_euro * avg(spend) AS base_leads,
-    CASE WHEN count(DISTINCT spend) > 1 AND count(DISTINCT deals) > 1 THEN corr(deals, spend) ^ 2 END
+    CASE WHEN leads_per_euro IS NOT NULL AND min(deals) < max(deals) THEN corr(deals, spend) ^ 2 END
         AS r_squared
 FROM daily_source_trend JOIN spans USING (source)
 WHERE day BETWEEN first_day AND last_day

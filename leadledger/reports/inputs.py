@@ -34,7 +34,7 @@ def reads(**needs: Sequence[str]) -> Callable[[Report], Report]:
 def absent_columns(
     needs: Mapping[str, Sequence[str]], tables: Mapping[str, DataFrame]
 ) -> list[str]:
-    """What the tables lack, as ``table.column``. For a derived column its absent source is named."""
+    """What the tables lack, as ``table.column``; for a derived column, its absent source."""
     absent = set()
     for table, names in needs.items():
         present = set(tables[table].columns)

@@ -11,7 +11,7 @@ from leadledger.functions.quoting import quoted
 from leadledger.functions.text import WHITE_SPACE
 from leadledger.schema import POSITION, Entity
 
-# Standard CSV. Spark's defaults escape quotes with a backslash, trim values and lose NUL characters.
+# Standard CSV. By default Spark escapes quotes with a backslash, trims values and drops NULs.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",

@@ -15,6 +15,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadledger.functions.quoting import all_quoted
 from leadledger.operators.dedup import keep_last
 from leadledger.operators.reshape import union_all
 from leadledger.sources import folders
@@ -23,8 +24,11 @@ from leadledger.sources import folders
 DELETED = "_deleted"
 
 _COMMIT = "_commit"
+
+# What a commit holds of a keyed table: all rows, all changes since the snapshot, or only its own.
 _SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+_ALL_CHANGES = "cumulative"
+_OWN_CHANGES = "changes"
 
 
 class _Commit(NamedTuple):
@@ -37,9 +41,9 @@ class _Commit(NamedTuple):
 class TableStore:
     """Tables in one folder that change together. One writer at a time may use it.
 
-    ``keys`` names each table's non-null key columns; a table without any is only appended to.
-    Every ``snapshot_every`` commits the keyed tables are written whole, so that a reader never has
-    more than that many sets of changes to apply.
+    ``keys`` names each table's non-null key columns; a table without any is only appended to. To
+    keep reading cheap, every ``compact_every`` commits the changes so far are merged into one set.
+    The tables are rewritten only once those changes reach ``rewrite_share`` of their size.
     """
 
     def __init__(
@@ -47,12 +51,14 @@ class TableStore:
         spark: SparkSession,
         folder: str,
         keys: Mapping[str, Sequence[str]],
-        snapshot_every: int = 16,
+        compact_every: int = 16,
+        rewrite_share: float = 0.1,
     ) -> None:
         self.folder = folder
         self._spark = spark
         self._keys = keys
-        self._snapshot_every = snapshot_every
+        self._compact_every = compact_every
+        self._rewrite_share = rewrite_share
         markers = folders.list_names(spark, f"{folder}/commits")
         self._commits = [_Commit(*marker.split("-", 3)) for marker in markers]
 
@@ -71,14 +77,9 @@ class TableStore:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
         if not self._keys[table]:
             return self._load(table, self._commits)
-        last = max(at for at, commit in enumerate(self._commits) if commit.kind == _SNAPSHOT)
-        snapshot, later = self._load(table, [self._commits[last]]), self._commits[last + 1 :]
-        if not later:
-            return snapshot
-        changes = self._load(table, later)
-        if len(later) > 1:
-            changes = keep_last(changes, self._keys[table], [_COMMIT])
-        return self._applied(table, snapshot, changes.drop(_COMMIT))
+        snapshot, later = self._current()
+        rows = self._load(table, [snapshot])
+        return self._applied(table, rows, self._load(table, later)) if later else rows
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
         """The given rows together with the stored rows that have any of their keys."""
@@ -86,11 +87,10 @@ class TableStore:
             return rows
         return union_all([rows, self.read(table).join(rows, list(self._keys[table]), "left_semi")])
 
-    def commit(self, label: str, changes: Mapping[str, DataFrame]) -> None:
+    def commit(self, label: str, /, **changes: DataFrame) -> None:
         """Insert, replace or append rows in all tables at once; at most one row per key."""
-        number = len(self._commits)
-        kind = _CHANGES if number % self._snapshot_every else _SNAPSHOT
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, quote(label, safe=""))
+        number = f"{len(self._commits):010d}"
+        commit = _Commit(number, self._next_kind(), uuid.uuid4().hex, quote(label, safe=""))
         for table, keys in self._keys.items():
             rows = changes[table]
             if keys:
@@ -100,15 +100,47 @@ class TableStore:
         folders.create_marker(self._spark, f"{self.folder}/commits/{'-'.join(commit)}")
         self._commits.append(commit)
 
+    def _current(self) -> tuple[_Commit, list[_Commit]]:
+        """The last snapshot, and the commits whose changes must be applied to it."""
+        snapshot, later = self._commits[0], []
+        for commit in self._commits:
+            if commit.kind == _SNAPSHOT:
+                snapshot, later = commit, []
+            else:
+                later = [commit] if commit.kind == _ALL_CHANGES else [*later, commit]
+        return snapshot, later
+
+    def _next_kind(self) -> str:
+        if self.is_new:
+            return _SNAPSHOT
+        snapshot, later = self._current()
+        if len(later) < self._compact_every:
+            return _OWN_CHANGES
+        worth_it = self._keyed_bytes(later) >= self._rewrite_share * self._keyed_bytes([snapshot])
+        return _SNAPSHOT if worth_it else _ALL_CHANGES
+
     def _keyed_content(self, table: str, changes: DataFrame, commit: _Commit) -> DataFrame:
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        if commit.kind == _CHANGES:
-            return changes.withColumn(_COMMIT, F.lit(int(commit.number)))
-        return _live(changes) if self.is_new else self._applied(table, self.read(table), changes)
+        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        changes = changes.withColumns({DELETED: deleted, _COMMIT: F.lit(int(commit.number))})
+        if self.is_new:
+            return _live(changes)
+        if commit.kind == _OWN_CHANGES:
+            return changes
+        snapshot, later = self._current()
+        changes = union_all([self._load(table, later), changes])
+        if commit.kind == _ALL_CHANGES:
+            return keep_last(changes, self._keys[table], [_COMMIT])
+        return self._applied(table, self._load(table, [snapshot]), changes)
 
     def _applied(self, table: str, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return union_all([rows.join(changes, list(self._keys[table]), "left_anti"), _live(changes)])
+        keys = list(self._keys[table])
+        untouched = rows.join(changes, keys, "left_anti").select(*all_quoted(rows.columns))
+        return union_all([untouched, _live(keep_last(changes, keys, [_COMMIT]))])
+
+    def _keyed_bytes(self, commits: Sequence[_Commit]) -> int:
+        tables = [table for table, keys in self._keys.items() if keys]
+        paths = [self._path(table, commit) for table in tables for commit in commits]
+        return sum(folders.size_in_bytes(self._spark, path) for path in paths)
 
     def _load(self, table: str, commits: Sequence[_Commit]) -> DataFrame:
         paths = [self._path(table, commit) for commit in commits]
@@ -119,4 +151,4 @@ class TableStore:
 
 
 def _live(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(DELETED)).drop(DELETED)
+    return changes.where(~F.col(DELETED)).drop(DELETED, _COMMIT)

@@ -81,6 +81,12 @@ def header_check(sheets: DataFrame) -> DataFrame:
     )
 
 
+def rejected_files(checks: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The files that failed the header check, with the reason and their bytes."""
+    rejected = checks.where(F.col("status") != USABLE).drop("header_count", "records")
+    return rejected.join(uploads.select("file_id", "content"), "file_id")
+
+
 def usable_records(sheets: DataFrame) -> DataFrame:
     """The records of all files that pass the header check, still in each file's own layout."""
     usable = (F.col("sheet_row") > 1) & (_absent_headers() == "")

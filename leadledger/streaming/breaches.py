@@ -20,7 +20,8 @@ from leadledger.sources.table_store import DELETED, TableStore
 from leadledger.streaming.runner import keep_current
 
 _LEAD = ("id", "contact_id", "created_time")
-_TABLES = {"breaches": _LEAD}
+# Keyed by time first, so that a batch of recent calls skips the stored breaches of the past.
+_TABLES = {"breaches": ("created_time", "id", "contact_id")}
 
 
 def start_sla_breaches(
@@ -41,13 +42,13 @@ def start_sla_breaches(
     ).dropna()
     store = TableStore(raw_deals.sparkSession, store_dir, _TABLES)
 
-    def revise(batch: DataFrame) -> dict[str, DataFrame]:
+    def revise(batch: DataFrame, label: str) -> None:
+        slots = batch.where("id IS NULL").drop("id", "created_time")
         candidates = batch.where("id IS NOT NULL").selectExpr(*_LEAD, "false AS listed").distinct()
         if not store.is_new:
-            listed = store.read("breaches").selectExpr(*_LEAD, "true AS listed")
-            candidates = union_all([candidates, listed])
-        slots = batch.where("id IS NULL").drop("id", "created_time")
-        return {"breaches": _verdicts(candidates, slots, target_seconds)}
+            listed = _within_reach(store.read("breaches"), slots)
+            candidates = union_all([candidates, listed.selectExpr(*_LEAD, "true AS listed")])
+        store.commit(label, breaches=_verdicts(candidates, slots, target_seconds))
 
     updates = union_all([_slot_calls(raw_calls, leads, target_seconds), leads])
     return keep_current(updates, store, revise, interval)
@@ -74,12 +75,21 @@ def _slot_calls(raw_calls: DataFrame, leads: DataFrame, target_seconds: int) ->
     )
 
 
+def _within_reach(breaches: DataFrame, slots: DataFrame) -> DataFrame:
+    """The breaches whose time overlaps with the span of the calls in these slots."""
+    first, last = slots.selectExpr(
+        "string(min(least(last_call, next_call)))", "string(max(greatest(last_call, next_call)))"
+    ).first()
+    return breaches.where((F.col("deadline") >= first) & (F.col("created_time") <= last))
+
+
 def _verdicts(candidates: DataFrame, slots: DataFrame, target_seconds: int) -> DataFrame:
     """The changes to the list: new leads that are unanswered, and listed ones now answered."""
     deadline = F.col("created_time") + F.make_dt_interval(secs=F.lit(target_seconds))
     answered = F.expr("(last_call >= created_time OR next_call <= deadline) IS TRUE")
     return (
-        candidates.withColumns({"slot": _slot("created_time", target_seconds), "deadline": deadline})
+        candidates.withColumn("slot", _slot("created_time", target_seconds))
+        .withColumn("deadline", deadline)
         .join(slots, ["contact_id", "slot"])
         .where(answered == F.col("listed"))
         .select(*_LEAD, "deadline", F.col("listed").alias(DELETED))

@@ -30,7 +30,9 @@ def start_clean_calls(
     calls = clean(raw_calls, CALLS)
     updates = calls.withColumn("_duplicate_group", fingerprint(compared_columns(calls, CALLS)))
     store = TableStore(raw_calls.sparkSession, store_dir, _CLEAN_TABLES)
-    return keep_current(updates, store, lambda batch: {"calls": batch}, interval)
+    return keep_current(
+        updates, store, lambda batch, label: store.commit(label, calls=batch), interval
+    )
 
 
 def read_clean_calls(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def start_call_volume(
     )
     store = TableStore(raw_calls.sparkSession, store_dir, _VOLUME_TABLES)
 
-    def add_to_hours(batch: DataFrame) -> dict[str, DataFrame]:
+    def add_to_hours(batch: DataFrame, label: str) -> None:
         added = batch.groupBy(*_HOUR).agg(
             F.count("*").alias("calls"),
             F.count_if(F.col("duration_seconds") < min_seconds).alias("short_calls"),
@@ -62,7 +64,7 @@ def start_call_volume(
         )
         sums = (F.sum(name).alias(name) for name in ("calls", "short_calls", "talk_seconds"))
         hours = store.with_stored("call_volume", added).groupBy(*_HOUR)
-        return {"call_volume": hours.agg(*sums, F.max("max_seconds").alias("max_seconds"))}
+        store.commit(label, call_volume=hours.agg(*sums, F.max("max_seconds").alias("max_seconds")))
 
     return keep_current(new_calls, store, add_to_hours, interval)
 

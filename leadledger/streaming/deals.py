@@ -34,7 +34,9 @@ def start_deal_state(
         records, ["id"], [POSITION], ever_paid=F.bool_or("is_paid"), rows_seen=F.count("*")
     )
     store = TableStore(raw_deals.sparkSession, store_dir, _STATE_TABLES)
-    return keep_current(states, store, lambda batch: {"deal_state": batch}, interval)
+    return keep_current(
+        states, store, lambda batch, label: store.commit(label, deal_state=batch), interval
+    )
 
 
 def read_deal_state(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -57,9 +59,9 @@ def start_romi_by_source(
     )
     store = TableStore(raw_deals.sparkSession, store_dir, _ROMI_TABLES)
 
-    def add_to_sources(batch: DataFrame) -> dict[str, DataFrame]:
+    def add_to_sources(batch: DataFrame, label: str) -> None:
         sources = _per_source(store.with_stored("romi_by_source", _per_source(batch)))
-        return {"romi_by_source": sources.withColumn("romi_pct", rounded(romi_percent()))}
+        store.commit(label, romi_by_source=sources.withColumn("romi_pct", rounded(romi_percent())))
 
     new_entries = first_sightings(entries, entries.columns).drop("duplicate_group")
     return keep_current(new_entries, store, add_to_sources, interval)

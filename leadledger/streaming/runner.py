@@ -13,7 +13,7 @@ from leadledger.functions.quoting import all_quoted
 from leadledger.schema import Entity
 from leadledger.sources.table_store import TableStore
 
-# State grows with history, so it belongs in RocksDB and not on the heap. A session's own choice wins.
+# State grows with history, so unless the session says otherwise it is kept on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,29 +59,25 @@ def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 def keep_current(
     updates: DataFrame,
     store: TableStore,
-    to_changes: Callable[[DataFrame], Mapping[str, DataFrame]],
+    commit: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that turns each batch of updates into one commit to the store.
+    """Start a query that calls ``commit(batch, label)`` for each batch that the store lacks.
 
     It looks for input every ``interval``, such as ``"1 minute"``; without one it works off what
     has arrived and stops. Started again on the same store, it resumes where it stopped.
     """
-    spark = updates.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
-        batch.persist()
-        try:
+        with cached(batch):
             # Even a replayed batch must be read in full, or Spark does not advance its state.
             batch.count()
             if label not in store.labels:
-                store.commit(label, to_changes(batch))
-        finally:
-            batch.unpersist()
+                commit(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _defaults(spark, _STATE_SETTINGS):
+    with _defaults(updates.sparkSession, _STATE_SETTINGS):
         return (
             updates.writeStream.outputMode("update")
             .foreachBatch(apply)
@@ -91,6 +87,15 @@ def keep_current(
         )
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of one batch. Unlike a checkpoint, this leaves no files behind."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a while. A query copies the session's settings as it starts."""

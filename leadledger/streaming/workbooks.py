@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadledger.jobs.workbooks import rejected_files
-from leadledger.operators.checkpoints import materialize, materialize_columns
+from leadledger.operators.reshape import union_all
 from leadledger.sources import workbooks
 from leadledger.sources.table_store import TableStore
-from leadledger.streaming.runner import keep_current
+from leadledger.streaming.runner import cached, keep_current
 
 _FILE = ("digest", "entity")
 _TABLES = {"files": _FILE, "landing": (), "quarantine": ()}
@@ -25,7 +26,7 @@ def start_workbook_ingest(
     upload to arrive is decoded; later ones are counted.
     """
     store = TableStore(uploads.sparkSession, store_dir, _TABLES)
-    return keep_current(uploads, store, lambda batch: _land(batch, store), interval)
+    return keep_current(uploads, store, partial(_land, store), interval)
 
 
 def read_files(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -43,36 +44,43 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return TableStore(spark, store_dir, _TABLES).read("quarantine")
 
 
-def _land(uploads: DataFrame, store: TableStore) -> dict[str, DataFrame]:
+def _land(store: TableStore, uploads: DataFrame, label: str) -> None:
+    with cached(_files_so_far(store, uploads)) as files:
+        new_ids = files.where("status IS NULL").selectExpr("first_file_id AS file_id")
+        with cached(workbooks.decode(uploads.join(new_ids, "file_id", "left_semi"))) as sheets:
+            checks = workbooks.header_check(sheets)
+            store.commit(
+                label,
+                files=_with_outcomes(files, checks),
+                landing=workbooks.usable_records(sheets),
+                quarantine=workbooks.rejected_files(checks, uploads),
+            )
+
+
+def _files_so_far(store: TableStore, uploads: DataFrame) -> DataFrame:
+    """The distinct files among the uploads. Those seen for the first time have no status yet."""
     arrived = uploads.groupBy(F.sha2("content", 256).alias("digest"), "entity").agg(
         F.min("file_id").alias("first_file_id"),
         F.count("*").alias("uploads"),
         F.expr("CAST(NULL AS string) AS status"),
         F.expr("CAST(NULL AS bigint) AS landed_records"),
     )
-    files = materialize(
+    return (
         store.with_stored("files", arrived)
         .groupBy(*_FILE)
         .agg(
             F.min("first_file_id").alias("first_file_id"),
             F.sum("uploads").alias("uploads"),
-            F.max("status").alias("known_status"),
-            F.max("landed_records").alias("landed_before"),
+            F.max("status").alias("status"),
+            F.max("landed_records").alias("landed_records"),
         )
     )
-    new_ids = files.where("known_status IS NULL").selectExpr("first_file_id AS file_id")
-    sheets = materialize_columns(workbooks.decode(uploads.join(new_ids, "file_id", "left_semi")))
-    checks = workbooks.header_check(sheets)
+
+
+def _with_outcomes(files: DataFrame, checks: DataFrame) -> DataFrame:
     landed = F.when(F.col("status") == workbooks.USABLE, F.col("records")).otherwise(0)
-    outcomes = checks.select(F.col("file_id").alias("first_file_id"), "status", landed.alias("landed"))
-    return {
-        "landing": workbooks.usable_records(sheets),
-        "quarantine": rejected_files(checks, uploads),
-        "files": files.join(outcomes, "first_file_id", "left").selectExpr(
-            *_FILE,
-            "first_file_id",
-            "uploads",
-            "coalesce(known_status, status) AS status",
-            "coalesce(landed_before, landed) AS landed_records",
-        ),
-    }
+    outcomes = checks.select(
+        F.col("file_id").alias("first_file_id"), "status", landed.alias("landed_records")
+    )
+    new = files.drop("status", "landed_records").join(outcomes, "first_file_id")
+    return union_all([files.where("status IS NOT NULL"), new])

@@ -42,7 +42,7 @@ def large_dir():
 @pytest.fixture
 def as_if_large(spark):
     """Make operators treat every table as large, and keep Spark from merging tiny partitions."""
-    forced = {SMALL_ROWS_SETTING: "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    forced = {SMALL_ROWS_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, forced):
         yield
 

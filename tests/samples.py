@@ -81,6 +81,7 @@ _CONTACT_IDS = ["switchboard"] * 6 + [f"900000000000000000{n}" for n in range(8)
 _OWNERS = ["Ann", "Ann", "ann", " Ann", "Bob", "False", "Unknown", "N/A", None]
 _AMOUNTS = ["0", "1", "9", "-40.5", "12e2", "0.005", "333.335", "€ 12,5", "1.200,50", "", None]
 _SOURCES = ["Ads", "Ads", "ads", "Ads ", "Unknown", "Рассылка", "😀", "null", None]
+_STAGES = ["Unpaid", "ОПЛАЧЕНО", "Payment Done", "Closed LOST", "отказ", "New", "new ", None]
 _COUNTS = ["0", "2", "10", "6.9", "-1", "x", None]
 _AWKWARD_CELLS = {
     CALLS: {
@@ -105,7 +106,7 @@ _AWKWARD_CELLS = {
         "deal_owner_name": [*_OWNERS, "Cy"],
         "created_time": _TIMES,
         "closing_date": [*_TIMES, *[None] * 6, "1.2.2025"],
-        "stage": ["Unpaid", "ОПЛАЧЕНО", "Payment Done", "Closed LOST", "отказ", "New", "new ", None],
+        "stage": _STAGES,
         "initial_amount_paid": _AMOUNTS,
         "offer_total_amount": _AMOUNTS,
         "source": [*_SOURCES, "Organic"],
@@ -145,7 +146,8 @@ def awkward_exports(rows=240, seed=1):
             records.append(record)
         positions = draw.sample(range(10 * rows), rows)
         exports[entity.slug] = [
-            record | {"row_pos": position} for record, position in zip(records, positions, strict=True)
+            record | {"row_pos": position}
+            for record, position in zip(records, positions, strict=True)
         ]
     return exports
 

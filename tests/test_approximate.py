@@ -35,7 +35,8 @@ def tables(request, spark, tmp_path_factory):
     if request.param == "generated":
         return [materialize(spark.range(120_000).selectExpr(*_GENERATED))] * 3
     data_dir = write_exports(tmp_path_factory.mktemp("exports"), **awkward_exports())
-    return [materialize(read(spark, data_dir)) for read in (inputs.deals, inputs.calls, inputs.spend)]
+    readers = (inputs.deals, inputs.calls, inputs.spend)
+    return [materialize(read(spark, data_dir)) for read in readers]
 
 
 def values_of(tables, name):
@@ -58,7 +59,8 @@ def test_call_segments_are_exact_for_their_cutoff(tables):
     assert row.calls == len(seconds)
     assert row.short_calls == sum(value < 90 for value in seconds)
     assert row.long_calls == sum(value > row.p99_seconds for value in seconds)
-    assert (row.normal_calls, row.avg_normal_seconds) == (len(normal), pytest.approx(np.mean(normal)))
+    assert row.normal_calls == len(normal)
+    assert row.avg_normal_seconds == pytest.approx(np.mean(normal))
 
 
 def test_quantiles_are_within_their_rank_error(tables):
@@ -76,7 +78,8 @@ def test_rollup_counts_an_id_once_in_each_subtotal(tables):
     used = tables[0].select("source", "created_time", "id", "is_paid", "contact_id")
     for deal in used.dropna(subset=["source", "created_time"]).collect():
         month = deal.created_time.date().replace(day=1)
-        for key in (("month", deal.source, month), ("source", deal.source, None), ("total", None, None)):
+        levels = ("month", deal.source, month), ("source", deal.source, None), ("total", None, None)
+        for key in levels:
             groups[key].append((deal.id, deal.id if deal.is_paid else None, deal.contact_id))
     found = {row[:3]: row[3:] for row in tuples(approximate.approx_leads_rollup(tables[0]))}
     assert found.keys() == groups.keys()
@@ -103,7 +106,9 @@ def test_frequent_values_are_all_found(tables):
 def test_empty_exports(spark, tmp_path):
     empty = write_exports(tmp_path)
     assert tuples(analytics.approx_call_segments(spark, empty)) == [(0, 0, None, 0, 0, None)]
-    assert tuples(analytics.approx_leads_rollup(spark, empty)) == [("total", None, None, 0, 0, 0, 0)]
+    assert tuples(analytics.approx_leads_rollup(spark, empty)) == [
+        ("total", None, None, 0, 0, 0, 0)
+    ]
     assert tuples(analytics.approx_frequent_values(spark, empty)) == []
     quantiles = analytics.approx_numeric_quantiles(spark, empty)
     assert tuples(quantiles, "value_count", "value") == [(0, None)] * 30

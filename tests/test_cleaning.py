@@ -121,7 +121,8 @@ def test_splitting_hot_keys_does_not_change_results(spark, tmp_path, as_if_large
 
 
 def test_identity_follows_chains_and_takes_the_earliest_id(spark, either_size):
-    rows = [("c", 9), ("a", 1), ("b", 1), ("b", 2), ("c", 2), (None, 2), (None, 5), ("z", 5), ("z", 5)]
+    rows = [("c", 9), ("a", 1), ("b", 1), ("b", 2), ("c", 2)]
+    rows += [(None, 2), (None, 5), ("z", 5), ("z", 5)]
     records = [{"id": id, "modified_time": f"{day}.1.2024"} for id, day in rows]
     clusters = contact_identity_clusters(raw(spark, CONTACTS, records))
     assert sorted(tuples(clusters)) == [("a", "c", 3), ("b", "c", 3), ("c", "c", 3), ("z", "z", 1)]
@@ -160,4 +161,5 @@ def test_city_variants(spark):
 def test_a_slip_of_a_slip_ends_at_the_real_name(spark):
     uses = {"Morlandshafen": 12, "Morlandhafen": 3, "Morlandhafn": 1}
     records = [{"city": city} for city, count in uses.items() for _ in range(count)]
-    assert set(tuples(city_variants(deals_of(spark, records)), "merged_city")) == {("Morlandshafen",)}
+    variants = city_variants(deals_of(spark, records)).collect()
+    assert {row.merged_city for row in variants} == {"Morlandshafen"}

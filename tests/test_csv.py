@@ -26,7 +26,8 @@ TROUBLE = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "я", "😀", "0", "\0",
 
 
 def files_of(spark, *contents):
-    return table(spark, CSV_FILE_SCHEMA, [(n, f"{n}.csv", text) for n, text in enumerate(contents, 1)])
+    rows = [(number, f"{number}.csv", text) for number, text in enumerate(contents, start=1)]
+    return table(spark, CSV_FILE_SCHEMA, rows)
 
 
 def standard_records(content):
@@ -86,11 +87,12 @@ def test_each_handed_over_file_has_its_own_layout(spark):
     files = files_of(
         spark,
         f'{BYTE_ORDER_MARK}" Id ",Notes,Id,Extra\r\n\r\n007,"a,""b""\r\n\\",x,y,z\r\nNone\r\n,\r\n',
-        "\nInitial Amount Paid,Created By,Created Time,Closing Date\n1.005, Ann ,2024-01-02,2.1.2024",
+        "\nInitial Amount Paid,Created By,Created Time,Closing Date\n"
+        "1.005, Ann ,2024-01-02,2.1.2024",
         "Id\n",
         "",
     )
-    shown = ["id", "notes", "deal_owner_name", "initial_amount_paid", "created_time", "closing_date"]
+    shown = "id notes deal_owner_name initial_amount_paid created_time closing_date".split()
     assert sorted(tuples(scan_files(files, DEALS), "file_id", "record_no", *shown)) == [
         (1, 1, "007", 'a,"b"\r\n\\', None, None, None, None),
         (1, 2, *[None] * 6),

@@ -70,7 +70,7 @@ def test_any_time_survives_being_written_day_first(spark, moments, mark):
     check(spark, cells.time, short | padded)
 
 
-NOT_NUMBERS = ["1,5", "12d", "NaN", "inf", "€ 500", "1 000", ".", "e5", "0x10", "5\n", "٥", "", None]
+NOT_NUMBERS = ["1,5", "12d", "NaN", "inf", "€ 5", "1 000", ".", "e5", "0x10", "5\n", "٥", "", None]
 TOO_LARGE = ["1e15", "-1000000000000000", "1e999999999", "1e99999999999"]
 
 
@@ -100,7 +100,8 @@ def test_whole_numbers_are_cut_toward_zero(spark, either_mode):
 @given(st.lists(st.decimals(-(10**14), 10**14, places=4), min_size=30), st.sampled_from("fe"))
 def test_numbers_agree_with_decimal_arithmetic(spark, values, notation):
     written = {format(value, notation): value for value in values}
-    cents = {cell: value.quantize(Decimal("0.01"), ROUND_HALF_UP) for cell, value in written.items()}
+    cent = Decimal("0.01")
+    cents = {cell: value.quantize(cent, ROUND_HALF_UP) for cell, value in written.items()}
     check(spark, cells.money, cents)
     check(spark, cells.whole_number, {cell: int(value) for cell, value in written.items()})
 
@@ -116,7 +117,8 @@ def test_scrubbed_amounts(spark):
 
 
 def test_strip_removes_all_unicode_white_space(spark):
-    spaces = "".join(c for c in map(chr, range(0x3100)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+    separators = "\x1c\x1d\x1e\x1f"
+    spaces = "".join(c for c in map(chr, range(0x3100)) if c.isspace() and c not in separators)
     invisible = "\N{ZERO WIDTH SPACE}a"
     expected = {f"{spaces}a b{spaces}": "a b", spaces: "", "Яa\xa0": "Яa", invisible: invisible}
     check(spark, on_column(text.strip), expected | {"plain": "plain", "": "", None: None})
@@ -148,7 +150,8 @@ def test_percent_text(spark):
 
 
 def test_chi_square_tail(spark):
-    tails = {x: pytest.approx(math.erfc(math.sqrt(x / 2)), rel=1e-10) for x in (0.0, 0.3, 3.84, 35.0)}
+    statistics = (0.0, 0.3, 3.84, 35.0)
+    tails = {x: pytest.approx(math.erfc(math.sqrt(x / 2)), rel=1e-10, abs=0) for x in statistics}
     check(spark, on_column(numbers.chi_square_tail), tails | {None: None}, "double")
 
 

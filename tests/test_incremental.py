@@ -23,18 +23,25 @@ TABLES = {"current": ["key"], "log": []}
 
 def commit(store, spark, label, *changes):
     rows = table(spark, f"key string, value int, {DELETED} boolean", changes)
-    store.commit(label, {"current": rows, "log": rows.select("key")})
+    store.commit(label, current=rows, log=rows.select("key"))
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_store_applies_inserts_updates_and_deletes(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize(
+    ("compaction", "kinds"),
+    [
+        ({}, "snapshot changes changes changes"),
+        ({"compact_every": 1, "rewrite_share": 100}, "snapshot changes cumulative cumulative"),
+        ({"compact_every": 1}, "snapshot changes snapshot changes"),
+    ],
+)
+def test_store_applies_inserts_updates_and_deletes(spark, tmp_path, compaction, kinds):
     batches = {
         "first": [("a", 1, False), ("b", 1, False)],
         "2024-01-02 10:00 / ночь": [("a", 2, False), ("b", None, True), ("c", 2, False)],
         "nothing": [],
         "last": [("b", 4, False), ("c", None, True), ("never there", None, True)],
     }
-    store, model = TableStore(spark, str(tmp_path), TABLES, snapshot_every), {}
+    store, model = TableStore(spark, str(tmp_path), TABLES, **compaction), {}
     for label, changes in batches.items():
         commit(store, spark, label, *changes)
         model.update((key, value) for key, value, _ in changes)
@@ -43,6 +50,8 @@ def test_store_applies_inserts_updates_and_deletes(spark, tmp_path, snapshot_eve
     reopened = TableStore(spark, str(tmp_path), TABLES)
     assert reopened.labels == list(batches)
     assert reopened.read("log").count() == 8
+    markers = sorted((tmp_path / "commits").glob("0*"))
+    assert [marker.name.split("-")[1] for marker in markers] == kinds.split()
 
 
 def test_a_stop_leaves_the_last_complete_state(spark, tmp_path):
@@ -86,7 +95,10 @@ def test_deliveries_may_add_columns_but_not_lack_required_ones(spark, tmp_path):
     with pytest.raises(MissingColumnsError):
         deals.merge_deal_delivery(delivery(0).drop("stage"), "narrower", str(tmp_path))
     stored = deals.read_deals(spark, str(tmp_path))
-    assert sorted(tuples(stored, "id", "copies", "`Promo.Code`")) == [("d1", 2, None), ("d9", 1, "x")]
+    assert sorted(tuples(stored, "id", "copies", "`Promo.Code`")) == [
+        ("d1", 2, None),
+        ("d9", 1, "x"),
+    ]
 
 
 def test_contacts_keep_their_newest_record_in_any_order(spark, tmp_path):

@@ -55,13 +55,13 @@ def exports_without_stage(tmp_path):
     return str(folder)
 
 
-def test_absent_columns_fail_the_run_before_anything_is_written(spark, exports_without_stage, output):
+def test_absent_columns_fail_the_run_before_any_writing(spark, exports_without_stage, output):
     with pytest.raises(StepFailedError, match=r"Deals failed: Deals lacks stage \(Stage\)"):
         run_cleaning(spark, exports_without_stage, output)
     assert not Path(output).exists()
 
 
-def test_cleaning_stops_at_the_failing_table_and_a_rerun_completes(spark, exports, output, tmp_path):
+def test_cleaning_stops_at_a_failing_table_and_a_rerun_completes(spark, exports, output, tmp_path):
     damaged = write_exports(tmp_path / "damaged", **awkward_exports(rows=20))
     # A corrupted file, made up for the test.
     (Path(damaged) / "crm_deals.parquet" / "z.parquet").write_bytes(b"cut off in transit")
@@ -150,7 +150,8 @@ def test_a_query_can_be_listed_run_and_stored(spark, exports, output, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == [*named_queries()]
     assert main(["query", "cac_by_source", exports, output]) == 0
-    assert tuples(spark.read.parquet(f"{output}/results/cac_by_source")) == [(1, "Ads", 250, 2, 125)]
+    stored = spark.read.parquet(f"{output}/results/cac_by_source")
+    assert tuples(stored) == [(1, "Ads", 250, 2, 125)]
 
 
 def test_the_command_line_merges_a_delivery_once(spark, exports, output, capsys):

@@ -96,7 +96,8 @@ def test_scores_are_calibrated_and_beat_the_quality_rating_on_later_deals(given_
 def test_a_stored_model_scores_new_deals_with_unseen_and_null_values(spark, tmp_path):
     history = [{"quality": "A", "stage": "Paid"}, {"quality": "E", "stage": "Lost"}] * 30
     assert scoring.train(deals_of(spark, history), str(tmp_path))
-    new = deals_of(spark, [{"quality": "A"}, {"quality": "E"}, {"quality": "Z", "source": "Fax"}, {}])
+    unseen = {"quality": "Z", "source": "Fax"}
+    new = deals_of(spark, [{"quality": "A"}, {"quality": "E"}, unseen, {}])
     scores = dict(tuples(scoring.score(new, str(tmp_path)), "quality", "score"))
     assert 0 < scores["E"] < scores["Z"] < scores["A"] < 1
     assert scores[None] == pytest.approx(0.5, abs=0.01)
@@ -175,7 +176,11 @@ def test_forecast_learns_weekdays_and_does_not_see_into_its_backtest(spark):
 
 def test_lifetime_value_allows_for_drop_outs(spark):
     def student(id, months, started="1.1.2023", **cells):
-        course = {"course_duration": "2", "offer_total_amount": "1100", "initial_amount_paid": "100"}
+        course = {
+            "course_duration": "2",
+            "offer_total_amount": "1100",
+            "initial_amount_paid": "100",
+        }
         return {"id": id, "months_of_study": months, "created_time": started, **course, **cells}
 
     records = [

@@ -19,8 +19,8 @@ from leadledger.operators.series import DAYS, MONTHS, fill_gaps
 from leadledger.operators.timeline import first_event_from, sum_events_between
 from tests.support import assert_same_rows, table, tuples
 
-# One key holds most rows, so it spans several ranges.
-KEYS = ["hot"] * 12 + ["a", "m", "z", None, None, None]
+# Two keys hold most rows and span several ranges; the others are too rare to count as hot.
+KEYS = ["hot"] * 24 + [None] * 12 + ["a", "b", "m", "z"]
 
 
 def largest_task_share(rows):
@@ -65,7 +65,7 @@ def test_a_scan_spreads_one_key_over_many_tasks(spark, as_if_large):
     assert scanned.where("number <> id + 1").isEmpty()
 
 
-def test_operators_accept_empty_tables(spark, either_size):
+def test_operators_accept_empty_tables(spark):
     empty = table(spark, "key string, value int", [])
     assert ranking.with_position(empty, "value").isEmpty()
     assert with_group_aggregates(empty, ["key"], {"n": F.count("*")}).isEmpty()
@@ -89,12 +89,12 @@ def test_group_aggregates_reach_every_row(spark, either_size):
     assert_same_rows(tuples(joined), [(key, n, sizes[key], lowest[key]) for key, n in rows])
 
 
-def test_a_hot_group_is_salted_over_many_tasks(spark, as_if_large, without_broadcasts):
-    rows = spark.range(80_000).selectExpr("'only' AS key", "id")
+def test_a_hot_group_stays_spread_over_many_tasks(spark, as_if_large, without_broadcasts):
+    rows = spark.range(80_000, numPartitions=8).selectExpr("'only' AS key", "id")
     assert largest_task_share(with_group_aggregates(rows, ["key"], {"n": F.count("*")})) < 0.3
 
 
-def test_chained_salted_joins_keep_planning_cheap(spark, as_if_large):
+def test_chained_group_aggregates_keep_planning_cheap(spark, as_if_large):
     rows = spark.range(20).selectExpr("id", "id DIV 5 AS key")
     for _ in range(6):
         rows = with_group_aggregates(rows, ["key"], {"n": F.count("*")}).drop("n")
@@ -154,7 +154,8 @@ def test_order_statistics_are_exact(spark, either_size):
     counts = quantiles.histogram(table(spark, "size int, x bigint", rows), ["size"], "x")
 
     fractions = (0.0, 0.25, 0.99, 1.0)
-    found = quantiles.ranked(counts, ["size"]).groupBy("size").agg(*map(quantiles.quantile, fractions))
+    ranked = quantiles.ranked(counts, ["size"])
+    found = ranked.groupBy("size").agg(*map(quantiles.quantile, fractions))
     expected = [(size, *np.quantile(xs, fractions).tolist()) for size, xs in samples.items()]
     assert_same_rows(tuples(found), expected)
 
@@ -212,7 +213,8 @@ def test_gaps_are_filled_per_key(spark):
     rows = [("a", date(2023, 12, 1), 5), ("a", date(2024, 3, 1), 7), ("b", date(2024, 6, 1), 1)]
     series = table(spark, "key string, period date, n int", rows)
     months = sorted(tuples(fill_gaps(series, ["key"], "period", MONTHS)))
-    assert [(period.month, n) for _, period, n in months] == [(12, 5), (1, 0), (2, 0), (3, 7), (6, 1)]
+    counts = [(period.month, n) for _, period, n in months]
+    assert counts == [(12, 5), (1, 0), (2, 0), (3, 7), (6, 1)]
     assert fill_gaps(series, ["key"], "period", DAYS).count() == 31 + 31 + 29 + 1 + 1
 
 

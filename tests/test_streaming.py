@@ -68,12 +68,15 @@ def test_a_breach_is_withdrawn_only_by_a_call_within_the_hour(spark, inbox, outp
     leads = [{"id": "d", "contact_id": name, "created_time": "1.1.2024 9:30"} for name in starts]
 
     def breaches():
-        return {row.contact_id for row in streams.stream_sla_breaches(spark, inbox, output).collect()}
+        listed = streams.stream_sla_breaches(spark, inbox, output)
+        return {row.contact_id for row in listed.collect()}
 
     deliver(inbox, DEALS, leads)
     deliver(inbox, CALLS, [])
     assert breaches() == set(starts)
-    answers = [{"contact_id": name, "call_start_time": f"1.1.2024 {at}"} for name, at in starts.items()]
+    answers = [
+        {"contact_id": name, "call_start_time": f"1.1.2024 {at}"} for name, at in starts.items()
+    ]
     deliver(inbox, CALLS, answers, name="late")
     assert breaches() == {"early", "late"}
     deliver(inbox, DEALS, leads, name="again")
@@ -107,6 +110,10 @@ def test_each_distinct_workbook_lands_once(spark, inbox, output):
     store_dir = f"{output}/workbook_ingest"
     landing = workbooks.read_landing(spark, store_dir)
     assert landing.count() == 2
-    assert sorted(tuples(entity_rows(landing, SPEND), "spend_date")) == [("1.1.2024",), ("2.1.2024",)]
+    dates = [row.spend_date for row in entity_rows(landing, SPEND).collect()]
+    assert sorted(dates) == ["1.1.2024", "2.1.2024"]
     quarantine = workbooks.read_quarantine(spark, store_dir)
-    assert sorted(tuples(quarantine, "file_id", "status")) == [(2, "missing_columns"), (9, "unreadable")]
+    assert sorted(tuples(quarantine, "file_id", "status")) == [
+        (2, "missing_columns"),
+        (9, "unreadable"),
+    ]

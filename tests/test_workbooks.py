@@ -9,7 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadledger.functions.cells import MISSING_TOKENS
-from leadledger.jobs.workbooks import ingest_cells, land_entity, run_dashboard, run_workbook_cleaning
+from leadledger.jobs.workbooks import (
+    ingest_cells,
+    land_entity,
+    run_dashboard,
+    run_workbook_cleaning,
+)
 from leadledger.plans import files
 from leadledger.plans.definitions import definition, standalone
 from leadledger.schema import DEALS, ENTITIES
@@ -89,10 +94,11 @@ def test_cells_keep_their_place_and_broken_files_are_listed(spark, tmp_path):
 
 def test_header_check(spark):
     renamed = [name.replace("Created Time", "Created_Time") for name in DEAL_HEADERS]
+    misnamed = ["Created_Time", "modified time", None, "Id"]
     uploads = uploads_of(
         spark,
         ("Deals", workbook(renamed)),
-        ("Contacts", workbook(["Created_Time", "modified time", None, "Id"], ["NULL"], [None, "x"])),
+        ("Contacts", workbook(misnamed, ["NULL"], [None, "x"])),
         ("Spend", workbook()),
         ("Invoices", workbook(["Total"], ["1"])),
         ("Calls", b"not a workbook"),
@@ -108,8 +114,10 @@ def test_header_check(spark):
 
 
 def test_the_choice_between_headers_holds_for_the_whole_file(spark, tmp_path):
-    both = {"Created Time": "old", "Created_Time": None, "Created By": "Bob", "Deal Owner Name": None}
-    one = {"Zone": "z", " Id": "left", "Id": "right", "Created By": "Bob", "Area": "a", "Area ": "b"}
+    both = {"Created Time": "old", "Created_Time": None}
+    both |= {"Created By": "Bob", "Deal Owner Name": None}
+    one = {"Zone": "z", " Id": "left", "Id": "right", "Created By": "Bob"}
+    one |= {"Area": "a", "Area ": "b"}
     uploads = uploads_of(
         spark,
         ("Deals", deal_book(both)),
@@ -164,8 +172,12 @@ def test_dashboard_keeps_long_ids_apart_and_ignores_repeated_uploads(spark, tmp_
 
 
 def test_loose_files_are_numbered_by_upload_time(spark, tmp_path):
-    names = ["south/spend (May).xlsx", "north/Deals.xlsx", "deals/Minutes.xlsx", "north/notes.txt"]
-    for second, name in enumerate(names, start=1):
+    entities = {
+        "south/spend (May).xlsx": "Spend",
+        "north/Deals.xlsx": "Deals",
+        "deals/Minutes.xlsx": "Unknown",
+    }
+    for second, name in enumerate([*entities, "north/notes.txt"], start=1):
         path = tmp_path / name
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(workbook([name]))
@@ -173,7 +185,7 @@ def test_loose_files_are_numbered_by_upload_time(spark, tmp_path):
     uploads = read_workbook_uploads(spark, str(tmp_path))
     assert sorted(tuples(uploads, "file_id", "entity", "content")) == [
         (number, entity, workbook([name]))
-        for number, entity, name in zip((1, 2, 3), ("Spend", "Deals", "Unknown"), names, strict=False)
+        for number, (name, entity) in enumerate(entities.items(), start=1)
     ]
 
 
@@ -192,7 +204,8 @@ def given_files(medium_dir):
             elif row > 1 and text not in MISSING_TOKENS:
                 file.rows[row][column] = text
         required = [field for field in file.entity.fields if field.required]
-        file.absent = sorted(f.header for f in required if not {*f.headers} & {*file.headers.values()})
+        present = set(file.headers.values())
+        file.absent = sorted(f.header for f in required if present.isdisjoint(f.headers))
         file.status = "unreadable" if cells is None else "missing_columns" if file.absent else "ok"
         read.append(file)
     return sorted(read, key=lambda file: file.id)

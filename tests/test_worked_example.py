@@ -193,7 +193,8 @@ def test_an_empty_month_shows_zero(deals):
 
 
 def test_three_reports_count_buyers_in_three_ways(spark, spend):
-    deals = deals_of(spark, [{"id": id, "stage": "Paid", "source": "Ads"} for id in ("1", "1", None)])
+    paid = [{"id": id, "stage": "Paid", "source": "Ads"} for id in ("1", "1", None)]
+    deals = deals_of(spark, paid)
     assert in_order(overview.kpi_dashboard(deals, spend))[4][2] == 1
     assert products.product_unit_economics(deals, spend).first().buyers == 2
     assert marketing.cac_by_source(deals, spend).first().customers == 3

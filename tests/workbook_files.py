@@ -36,7 +36,8 @@ def workbook_from_xml(rows_xml, shared_xml="", settings_xml=""):
     parts = {
         "_rels/.rels": _links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook {_MAIN} xmlns:r="{_LINK_TYPES}">{settings_xml}<sheets>
-            <sheet name="Export" sheetId="2" r:id="rId2"/><sheet name="Old" sheetId="1" r:id="rId1"/>
+            <sheet name="Export" sheetId="2" r:id="rId2"/>
+            <sheet name="Old" sheetId="1" r:id="rId1"/>
             </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": _links(
             ("worksheet", "worksheets/sheet1.xml"),
@@ -84,7 +85,7 @@ def _text_rows(rows):
 
 
 def naive_cells(content):
-    """``{(row, column): text}`` by pattern matching, good only for the given files; None if broken."""
+    """``{(row, column): text}``, or None if broken. The patterns fit only the given files."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
     except zipfile.BadZipFile:
