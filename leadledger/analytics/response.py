@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, chi_square_tail, percent, ratio, sum_or_zero
 from leadledger.functions.periods import day_of, seconds_from
+from leadledger.operators import quantiles
 from leadledger.operators.checkpoints import materialize
+from leadledger.operators.dedup import keep_last
+from leadledger.operators.joins import overall, with_group_aggregates
 from leadledger.operators.ranking import ITEM_ROW, of_kind, total_row
 from leadledger.operators.reshape import union_all
 from leadledger.operators.timeline import first_event_from, sum_events_between
@@ -77,6 +80,98 @@ def response_sla_chi_square(
     )
 
 
+def sla_revenue_potential(
+    deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
+) -> DataFrame:
+    """Per source, the buyers and revenue to gain if late deals did as well as timely ones.
+
+    Late deals are compared with timely ones of the same source and quality, since good leads tend
+    to be called first; without any such peers they are not compared. The gain can be negative. It
+    is an estimate from observation, not from an experiment.
+    """
+    carried = ["source", "quality", "is_paid", "initial_amount_paid"]
+    measures = {"deals": "1", "paid": "int(is_paid)", "revenue": "initial_amount_paid"}
+    peers = (
+        _with_first_call(deals.where("source IS NOT NULL"), carried, calls, target_seconds)
+        .where("within_sla IS NOT NULL")
+        .groupBy("source", "quality")
+        .agg(
+            *(
+                F.expr(f"sum(if({test}, {value}, 0)) AS {speed}_{name}")
+                for speed, test in (("timely", "within_sla"), ("late", "NOT within_sla"))
+                for name, value in measures.items()
+            )
+        )
+    )
+
+    def gain(name: str) -> Column:
+        if_timely = F.col("late_deals") * ratio(f"timely_{name}", "timely_deals")
+        return sum_or_zero(if_timely - as_double(f"late_{name}"))
+
+    with_late_deals = peers.where("late_deals > 0")
+    return with_late_deals.groupBy("source").agg(
+        F.sum("late_deals").alias("late_deals"),
+        F.expr("sum(if(timely_deals > 0, late_deals, 0)) AS compared_deals"),
+        gain("paid").alias("extra_buyers"),
+        gain("revenue").alias("extra_revenue"),
+    )
+
+
+def manager_response_times(
+    deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
+) -> DataFrame:
+    """Per deal owner: the share of deals called in time, and exact quantiles of the wait."""
+    owned = deals.withColumn("manager", F.col("deal_owner_name")).where("manager IS NOT NULL")
+    waits = materialize(
+        _with_first_call(owned, ["manager"], calls, target_seconds)
+        .groupBy("manager", F.col("response_seconds").alias("value"))
+        .agg(row_count("frequency"))
+    )
+    wait, frequency = F.col("value"), F.col("frequency")
+    volume = waits.groupBy("manager").agg(
+        F.sum(frequency).alias("deals"),
+        sum_or_zero(F.when(wait.isNull(), frequency)).alias("never_called"),
+        sum_or_zero(F.when(wait <= target_seconds, frequency)).alias("called_in_time"),
+    )
+    spread = (
+        quantiles.ranked(waits.where(wait.isNotNull()), ["manager"])
+        .groupBy("manager")
+        .agg(
+            quantiles.median().alias("median_seconds"), quantiles.quantile(0.9).alias("p90_seconds")
+        )
+    )
+    return volume.withColumn("in_time_pct", percent("called_in_time", "deals")).join(
+        spread, "manager", "left"
+    )
+
+
+def neglected_deals(deals: DataFrame, calls: DataFrame, idle_days: int = 14) -> DataFrame:
+    """Open deals whose contact has had no call for more than ``idle_days``: a list to work through.
+
+    A deal is open if its last exported record is neither closed, paid nor lost. Idle days count
+    from its creation or its contact's last call, whichever is later, to the newest deal's day.
+    """
+    shown = ("id", "contact_id", "deal_owner_name", "stage", "created_time")
+    is_open = F.expr("closing_date IS NULL AND NOT is_paid AND NOT is_lost AS is_open")
+    records = deals.where("id IS NOT NULL").select(POSITION, *shown, is_open)
+    latest = materialize(keep_last(records, ["id"], [POSITION]))
+    last_calls = (
+        calls.where("contact_id IS NOT NULL")
+        .groupBy("contact_id")
+        .agg(F.max("call_start_time").alias("called"))
+    )
+    # A union and not a join, as one contact may have a large share of all deals.
+    both = union_all([latest.where("is_open AND created_time IS NOT NULL"), last_calls])
+    today = overall(latest, F.max(day_of("created_time")))
+    idle = F.datediff(today, F.greatest(day_of("created_time"), day_of("last_call_time")))
+    return (
+        with_group_aggregates(both, ["contact_id"], {"last_call_time": F.max("called")})
+        .where("id IS NOT NULL")
+        .select(*shown, "last_call_time", idle.alias("idle_days"))
+        .where(F.col("idle_days") > idle_days)
+    )
+
+
 def conversion_by_call_effort(
     deals: DataFrame, calls: DataFrame, min_seconds: int = CALL_BAND.min_seconds
 ) -> DataFrame:

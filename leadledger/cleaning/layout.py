@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from leadledger.functions.quoting import quoted
+from leadledger.functions.quoting import free_name, quoted
 from leadledger.functions.text import WHITE_SPACE
 from leadledger.schema import Entity, MissingColumnsError
 
@@ -49,13 +49,5 @@ def _find_columns(
         raise MissingColumnsError({entity.name: absent})
 
     for header, place in unclaimed.items():
-        places[_free_name(header, places)] = place
+        places[free_name(header, places)] = place
     return places
-
-
-def _free_name(header: str, taken: Sequence[str]) -> str:
-    """The header, lengthened until it is free: Spark does not tell names apart by case."""
-    folded = {name.lower() for name in taken}
-    while not header or header.lower() in folded:
-        header += "_"
-    return header

@@ -15,11 +15,13 @@ from leadledger.incremental.deals import merge_deal_delivery
 from leadledger.jobs.analysis import run_analysis
 from leadledger.jobs.cleaning import clean_export, loss_report, run_cleaning
 from leadledger.jobs.steps import StepFailedError
+from leadledger.jobs.workbooks import run_workbook_cleaning
 from leadledger.plans import analytics, cleaning, files, models, reports, streams
 from leadledger.schema import CONTACTS, DEALS, ENTITIES, MissingColumnsError
 from leadledger.session import build_session
 from leadledger.sources.exports import read_export
 from leadledger.sources.parquet_tables import store_parquet
+from leadledger.sources.uploads import read_workbook_uploads
 
 _ENTITIES = {entity.slug: entity for entity in ENTITIES}
 _MERGERS = {DEALS.slug: merge_deal_delivery, CONTACTS.slug: upsert_contact_delivery}
@@ -54,7 +56,9 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.only:
+    if options.workbooks:
+        _show(run_workbook_cleaning(read_workbook_uploads(spark, options.input), options.output))
+    elif options.only:
         table = clean_export(spark, options.input, options.output, _ENTITIES[options.only])
         _show(loss_report(spark, [table]))
     else:
@@ -95,7 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     clean = commands.add_parser("clean", help="clean the exports and store them as CSV")
     clean.add_argument("input", help="folder of raw exports")
     clean.add_argument("output", help="folder for the cleaned tables and the report")
-    clean.add_argument("--only", choices=_ENTITIES, help="clean this export alone")
+    source = clean.add_mutually_exclusive_group()
+    source.add_argument("--only", choices=_ENTITIES, help="clean this export alone")
+    source.add_argument("--workbooks", action="store_true", help="the exports are .xlsx files")
     clean.set_defaults(run=_clean)
 
     analyse = commands.add_parser("analyse", help="store all reports and chart datasets")

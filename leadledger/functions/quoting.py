@@ -14,6 +14,14 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def free_name(header: str, taken: Iterable[str]) -> str:
+    """The header, lengthened until it is free: Spark does not tell column names apart by case."""
+    folded = {name.lower() for name in taken}
+    while not header or header.lower() in folded:
+        header += "_"
+    return header
+
+
 def literal(text: str) -> str:
     """A SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -35,7 +35,8 @@ def upsert_contact_delivery(raw: DataFrame, name: str, store_dir: str) -> bool:
 
 def read_contacts(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per id."""
-    return TableStore(spark, store_dir, _TABLES).read("contacts")
+    contacts = TableStore(spark, store_dir, _TABLES).read("contacts")
+    return contacts.selectExpr("id", "* EXCEPT (id)")
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import small_table
 from leadledger.reports.overview import kpi_dashboard
 from leadledger.rules import DEAL_RULES, DealRules
-from leadledger.schema import DEALS, ENTITIES, SPEND, Entity
+from leadledger.schema import DEALS, ENTITIES, SHEET_POSITION, SPEND, Entity
 from leadledger.sources import workbooks
 from leadledger.sources.csv_tables import read_cleaned_csv, read_csv, write_csv
 from leadledger.sources.parquet_tables import store_parquet
@@ -79,8 +79,8 @@ def _clean_workbooks(
     store_parquet(workbooks.rejected_files(checks, uploads), f"{output_dir}/quarantine")
 
     def clean_pool(entity: Entity) -> CleanedTable:
-        pool = workbooks.entity_rows(sheets, entity)
-        return store_cleaned(pool, entity, output_dir, workbooks.SHEET_POSITION)
+        pool = workbooks.widened_entity_rows(sheets, entity)
+        return store_cleaned(pool, entity, output_dir, SHEET_POSITION)
 
     steps = {entity.name: partial(clean_pool, entity) for entity in entities}
     return checks, list(run_together(uploads.sparkSession, steps).values())

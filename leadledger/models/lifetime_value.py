@@ -40,7 +40,7 @@ def student_lifetime_value(deals: DataFrame, grace_months: int = 2) -> DataFrame
     ).otherwise(0.0)
     monthly_fee = ratio_or_zero(F.expr("greatest(price - first_payment, 0)"), "course_months")
     return students.join(
-        F.broadcast(life_table(students)), ["course_months", "months_attended"], "left"
+        F.broadcast(_life_table(students)), ["course_months", "months_attended"], "left"
     ).select(
         POSITION,
         "id",
@@ -58,7 +58,22 @@ def student_lifetime_value(deals: DataFrame, grace_months: int = 2) -> DataFrame
     )
 
 
-def life_table(students: DataFrame) -> DataFrame:
+def student_retention(deals: DataFrame, grace_months: int = 2) -> DataFrame:
+    """For each month of each course length: who stayed, who left, and the share expected to remain.
+
+    This is the life table behind the lifetime values, and shows where a course loses its students.
+    """
+    return _life_table(_with_status(_enrolments(deals), grace_months)).selectExpr(
+        "course_months",
+        "months_attended + 1 AS month",
+        "stayed",
+        "dropped_out",
+        "drop_out_rate * 100 AS drop_out_pct",
+        "surviving * 100 AS retained_pct",
+    )
+
+
+def _life_table(students: DataFrame) -> DataFrame:
     """Per course length and months attended: the drop-out rate and the further months expected.
 
     A student is at risk in every month they completed, and in the one in which they dropped out.

@@ -40,6 +40,25 @@ def response_sla_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sla_revenue_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buyers and revenue each source could gain if late first calls came in time."""
+    return response.sla_revenue_potential(
+        inputs.deals(spark, data_dir), inputs.calls(spark, data_dir)
+    )
+
+
+def manager_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each manager's leads wait for their first call."""
+    return response.manager_response_times(
+        inputs.deals(spark, data_dir), inputs.calls(spark, data_dir)
+    )
+
+
+def neglected_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open deals whose contact has had no call for more than two weeks."""
+    return response.neglected_deals(inputs.deals(spark, data_dir), inputs.calls(spark, data_dir))
+
+
 def conversion_by_call_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion by the number of conversations held while a deal was open."""
     return response.conversion_by_call_effort(

@@ -33,3 +33,8 @@ def lead_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each paying student is expected to bring in over the course, allowing for drop-outs."""
     return lifetime_value.student_lifetime_value(inputs.deals(spark, data_dir))
+
+
+def student_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of students who are still there after each month of a course."""
+    return lifetime_value.student_retention(inputs.deals(spark, data_dir))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadledger.cleaning.cities import city_variants
 from leadledger.jobs.analysis import run_analysis
 from leadledger.jobs.cleaning import run_cleaning
+from leadledger.operators.checkpoints import materialize_columns
 from leadledger.plans import inputs
 from leadledger.reports import (
     calls,
@@ -107,6 +109,14 @@ def geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.geo_report(inputs.deals(spark, data_dir))
 
 
+def merged_geo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report by city, with misspelled and address-like entries counted under their city."""
+    deals = materialize_columns(
+        inputs.deals(spark, data_dir).select(*geography.geo_report.needs["deals"])
+    )
+    return geography.geo_report(deals, variants=city_variants(deals))
+
+
 def product_unit_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer, first payment, acquisition cost and margin per buyer of each product."""
     return products.product_unit_economics(

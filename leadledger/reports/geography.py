@@ -15,22 +15,24 @@ from leadledger.reports.measures import conversion_pct_with_total, deal_totals
 from leadledger.schema import UNKNOWN
 
 _CITY_COLUMNS = ("id", "city_clean", "is_paid", "initial_amount_paid")
+_MEASURES = ("deals", "paid", "revenue")
 
 
 @reads(deals=_CITY_COLUMNS)
-def geo_report(deals: DataFrame, k: int = 15) -> DataFrame:
+def geo_report(deals: DataFrame, k: int = 15, variants: DataFrame | None = None) -> DataFrame:
     """The top-earning cities, one row for all other cities, the unknown places and a total.
 
     Each spelling of "unknown" keeps its own row, and all of them show their pooled conversion.
+    ``variants`` may give, for any ``city`` entry, the ``merged_city`` under which to count it.
     """
-    cities = materialize(_cities(deals))
+    cities = materialize(_cities(deals) if variants is None else _merged(_cities(deals), variants))
     rows = union_all(
         [
             ranking.top_k_with_others(
                 cities.where(~_is_unknown()), "city", k, [F.desc("revenue"), "city"]
             ),
             ranking.of_kind(cities.where(_is_unknown()), ranking.UNKNOWN_ROW),
-            ranking.total_row(cities, ["deals", "paid", "revenue"]),
+            ranking.total_row(cities, _MEASURES),
         ]
     )
     same_kind = Window.partitionBy("row_kind")
@@ -74,6 +76,14 @@ def _cities(deals: DataFrame) -> DataFrame:
     return deal_totals(deals, F.col("city_clean").alias("city"))
 
 
+def _merged(cities: DataFrame, variants: DataFrame) -> DataFrame:
+    return (
+        cities.join(variants.select("city", "merged_city"), "city", "left")
+        .groupBy(F.coalesce("merged_city", "city").alias("city"))
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    )
+
+
 def _city_order(measure: str) -> list[Column]:
     """Known cities by a measure, largest first, then the unknown spellings by name."""
     return [F.when(~_is_unknown(), F.col(measure)).desc_nulls_last(), F.asc("city")]

@@ -34,15 +34,16 @@ def product_unit_economics(deals: DataFrame, spend: DataFrame) -> DataFrame:
         "product",
     )
     unit_cac = ratio_or_zero(overall(spend, spent()), overall(products, F.sum("buyers")))
-    return with_total(products, ["buyers", "rows", "offered", "revenue"]).select(
+    rows = with_total(products, ["buyers", "rows", "offered", "revenue"])
+    return rows.withColumn("unit_cac", unit_cac).select(
         "position",
         "row_kind",
         "product",
         "buyers",
         rounded(_mean("offered")).alias("avg_offer"),
         rounded(_mean("revenue")).alias("avg_initial"),
-        rounded(unit_cac).alias("unit_cac"),
-        rounded(_mean("revenue") - unit_cac).alias("unit_margin"),
+        rounded("unit_cac").alias("unit_cac"),
+        rounded(_mean("revenue") - F.col("unit_cac")).alias("unit_margin"),
         rounded("revenue", 0).alias("revenue"),
     )
 

@@ -15,9 +15,9 @@ from leadledger.operators.reshape import small_table, union_all
 from leadledger.reports.calls import is_in_band
 from leadledger.reports.inputs import reads
 from leadledger.rules import CALL_BAND, CallBand
-from leadledger.schema import CALLS, DEALS, POSITION, SPEND, Kind
+from leadledger.schema import CALLS, DEALS, POSITION, SHEET_POSITION, SPEND, Kind
 
-_NOT_AUDITED = {POSITION, "file_id", "sheet_row", *DERIVED_FROM} - {"is_paid", "lost_reason"}
+_NOT_AUDITED = {POSITION, *SHEET_POSITION, *DERIVED_FROM} - {"is_paid", "lost_reason"}
 
 _DESCRIBED = (
     (DEALS, "initial_amount_paid"),

@@ -6,7 +6,10 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 
+# Where a row stood in an exported table, or in the uploaded workbooks. Smaller is earlier.
 POSITION = "row_pos"
+SHEET_POSITION = ("file_id", "sheet_row")
+
 UNKNOWN = "Unknown"
 NO_LOST_REASON = "None"
 

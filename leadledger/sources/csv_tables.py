@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from leadledger.functions import cells
 from leadledger.functions.quoting import quoted
 from leadledger.functions.text import WHITE_SPACE
-from leadledger.schema import POSITION, Entity
+from leadledger.schema import POSITION, SHEET_POSITION, Entity
 
 # Standard CSV. By default Spark escapes quotes with a backslash, trims values and drops NULs.
 _DIALECT = {
@@ -25,7 +25,7 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Quoted line breaks make a file unsplittable, so files are kept to the size of one task.
 _ROWS_PER_FILE = 1_000_000
 
-_POSITION_TYPES = {POSITION: "bigint", "file_id": "bigint", "sheet_row": "int"}
+_POSITION_TYPES = dict.fromkeys((POSITION, *SHEET_POSITION), "bigint")
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
@@ -46,10 +46,10 @@ def write_csv(rows: DataFrame, folder: str) -> int:
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read files that share one header. Without a schema every column is text.
 
-    A file with another header, or a record that does not fit the schema, fails the job.
+    A file with another header fails the job, and so does a record that does not fit a given schema.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema=schema, mode="PERMISSIVE" if schema is None else "FAILFAST")
 
 
 def read_cleaned_csv(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:

@@ -7,6 +7,8 @@ layout are resolved together, without a join and without collecting headers.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,36 +17,36 @@ from leadledger.schema import Entity, Field
 
 OTHER_COLUMNS = "other_columns"
 
+_OBJECT_WITH_ENTRIES = r"(?s)\{.+\}"
+
 
 def field_cells(entity: Entity) -> list[Column]:
     """One column per field: the cell under the leftmost of its most preferred header, or null."""
     return [F.expr(f"get(cells, {_place(field)} - 1) AS {field.name}") for field in entity.fields]
 
 
-def other_cells(entity: Entity) -> Column:
+def unknown_headers(entity: Entity) -> Column:
+    """The file's headers that supply none of the entity's fields, each once."""
+    return F.expr(f"array_distinct(filter(headers, header -> {_is_unknown('header', entity)}))")
+
+
+def unknown_cell(header: str, entity: Entity) -> Column:
+    """The cell under a header, unless that header supplies a field in this file."""
+    return F.when(F.expr(_is_unknown(literal(header), entity)), _cell_under(F.lit(header)))
+
+
+def other_cells(entity: Entity, except_for: Sequence[str] = ()) -> Column:
     """The filled cells under unknown headers as a JSON object sorted by header, or null.
 
     Equal contents give equal text, so deduplication can compare it like any other column.
     """
-    claimed = [literal(field.header) for field in entity.fields]
-    claimed += [literal(field.replaced_by) for field in entity.fields if field.replaced_by]
-    standing_in = [
-        f"(header = {literal(field.fallback)}"
-        f" AND array_position(headers, {literal(field.header)}) = 0)"
-        for field in entity.fields
-        if field.fallback
-    ]
-    is_known = " OR ".join([f"header IN ({', '.join(claimed)})", *standing_in])
-    unknown = F.expr(f"array_distinct(filter(headers, header -> NOT ({is_known})))")
+    left_out = F.expr(f"array({literals(except_for)})")
     entries = F.transform(
-        F.sort_array(unknown),
-        lambda header: F.struct(
-            header.alias("header"),
-            F.get("cells", (F.array_position("headers", header) - 1).cast("int")).alias("cell"),
-        ),
+        F.sort_array(F.array_except(unknown_headers(entity), left_out)),
+        lambda header: F.struct(header.alias("header"), _cell_under(header).alias("cell")),
     )
     filled = F.map_from_entries(F.filter(entries, lambda entry: entry["cell"].isNotNull()))
-    return F.regexp_substr(F.to_json(filled), F.lit(r"(?s)\{.+\}")).alias(OTHER_COLUMNS)
+    return F.regexp_substr(F.to_json(filled), F.lit(_OBJECT_WITH_ENTRIES)).alias(OTHER_COLUMNS)
 
 
 def absent_headers(entity: Entity) -> Column:
@@ -58,6 +60,23 @@ def absent_headers(entity: Entity) -> Column:
     return F.expr(f"concat_ws('|', {checks})")
 
 
+def _is_unknown(header: str, entity: Entity) -> str:
+    claimed = [field.header for field in entity.fields]
+    claimed += [field.replaced_by for field in entity.fields if field.replaced_by]
+    standing_in = [
+        f"({header} = {literal(field.fallback)}"
+        f" AND array_position(headers, {literal(field.header)}) = 0)"
+        for field in entity.fields
+        if field.fallback
+    ]
+    is_known = " OR ".join([f"{header} IN ({literals(claimed)})", *standing_in])
+    return f"NOT ({is_known})"
+
+
+def _cell_under(header: Column) -> Column:
+    return F.get("cells", (F.array_position("headers", header) - 1).cast("int"))
+
+
 def _place(field: Field) -> str:
     places = (f"nullif(array_position(headers, {literal(name)}), 0)" for name in field.headers)
     return f"CAST(coalesce({', '.join(places)}) AS int)"

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadledger.functions.cells import MISSING_TOKENS
+from leadledger.functions.quoting import free_name
 from leadledger.functions.text import WHITE_SPACE
-from leadledger.schema import ENTITIES, Entity
+from leadledger.schema import ENTITIES, POSITION, SHEET_POSITION, Entity
 from leadledger.sources import records, xlsx
 from leadledger.sources.uploads import spread
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-SHEET_POSITION = ("file_id", "sheet_row")
 USABLE = "ok"
 
 _SHEET_SCHEMA = pa.schema(
@@ -94,13 +94,44 @@ def usable_records(sheets: DataFrame) -> DataFrame:
 
 
 def entity_rows(sheets: DataFrame, entity: Entity) -> DataFrame:
-    """One entity's usable records as a raw table, with unknown columns in ``other_columns``."""
-    usable = (F.col("sheet_row") > 1) & (records.absent_headers(entity) == "")
-    return sheets.where((F.col("entity") == entity.name) & usable).select(
+    """One entity's usable records in a fixed schema, with unknown columns in ``other_columns``."""
+    return _records_of(sheets, entity).select(
         *SHEET_POSITION, *records.field_cells(entity), records.other_cells(entity)
     )
 
 
+def widened_entity_rows(sheets: DataFrame, entity: Entity, max_added: int = 100) -> DataFrame:
+    """One entity's usable records, with a column of its own for each unknown header.
+
+    This reads ``sheets`` twice. If there are more than ``max_added`` such headers, the rarer ones
+    share ``other_columns``.
+    """
+    commonest = (
+        sheets.where((F.col("sheet_row") == 1) & _is_usable_for(entity))
+        .select(F.explode(records.unknown_headers(entity)).alias("header"))
+        .groupBy("header")
+        .count()
+        .orderBy(F.desc("count"), "header")
+        .take(max_added + 1)
+    )
+    headers = [row.header for row in commonest[:max_added]]
+    names, added = [*SHEET_POSITION, POSITION, *entity.columns, records.OTHER_COLUMNS], []
+    for header in headers:
+        names.append(free_name(header, names))
+        added.append(records.unknown_cell(header, entity).alias(names[-1]))
+    if len(commonest) > max_added:
+        added.append(records.other_cells(entity, except_for=headers))
+    return _records_of(sheets, entity).select(*SHEET_POSITION, *records.field_cells(entity), *added)
+
+
+def _records_of(sheets: DataFrame, entity: Entity) -> DataFrame:
+    return sheets.where((F.col("sheet_row") > 1) & _is_usable_for(entity))
+
+
+def _is_usable_for(entity: Entity) -> Column:
+    return (F.col("entity") == entity.name) & (records.absent_headers(entity) == "")
+
+
 def _absent_headers() -> Column:
     by_entity = (
         F.when(F.col("entity") == entity.name, records.absent_headers(entity))

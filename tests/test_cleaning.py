@@ -9,12 +9,14 @@ from leadledger.cleaning.layout import conform
 from leadledger.cleaning.tables import clean
 from leadledger.cli import named_queries
 from leadledger.plans.definitions import definition
+from leadledger.plans.reports import merged_geo_report
 from leadledger.schema import CONTACTS, DEALS, ENTITIES, SPEND, MissingColumnsError
 from tests.samples import awkward_exports
 from tests.support import (
     assert_same_rows,
     cleaned,
     deals_of,
+    in_order,
     raw,
     run_sql,
     table,
@@ -163,3 +165,16 @@ def test_a_slip_of_a_slip_ends_at_the_real_name(spark):
     records = [{"city": city} for city, count in uses.items() for _ in range(count)]
     variants = city_variants(deals_of(spark, records)).collect()
     assert {row.merged_city for row in variants} == {"Morlandshafen"}
+
+
+def test_the_merged_report_counts_variants_under_their_city(spark, tmp_path):
+    cities = ["morland"] * 3 + ["Morland", "Morlnd", "Hauptweg 1, Morland", "UNKNOWN", " ", None]
+    deals = [
+        {"id": str(n), "notes": str(n), "city": city, "initial_amount_paid": "10"}
+        for n, city in enumerate(cities)
+    ]
+    assert in_order(merged_geo_report(spark, write_exports(tmp_path, deals=deals))) == [
+        ("item", "Morland", 6, 6, 100, 60),
+        ("unknown", "Unknown", 3, 3, 100, 30),
+        ("total", None, 9, 9, 100, 90),
+    ]

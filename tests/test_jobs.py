@@ -27,6 +27,7 @@ from tests.support import (
     tuples,
     write_exports,
 )
+from tests.workbook_files import workbook
 
 REPORT = [
     ("1", "Calls", "8", "7", "1", "12.5%"),
@@ -141,6 +142,21 @@ def test_one_export_can_be_cleaned_alone(spark, exports, output, capsys):
     assert sorted(path.name for path in Path(output).iterdir()) == ["deals", "deals_report"]
 
 
+def test_a_folder_of_workbooks_can_be_cleaned_and_analysed(spark, tmp_path, output):
+    inbox = tmp_path / "workbooks"
+    inbox.mkdir()
+    for entity in (CALLS, CONTACTS, DEALS, SPEND):
+        headers = [*(field.header for field in entity.fields), "Remark"]
+        rows = [list(record.values()) for record in WORKED_EXAMPLE[entity.slug]]
+        (inbox / f"{entity.name} 2024.xlsx").write_bytes(workbook(headers, *rows))
+    assert main(["clean", "--workbooks", str(inbox), f"{output}/cleaned"]) == 0
+    assert main(["analyse", f"{output}/cleaned", output]) == 0
+    total = (4, "total", None, 1009, 400, 152.25)
+    assert total in tuples(spark.read.parquet(f"{output}/romi_by_source"))
+    audited = {row.field for row in spark.read.parquet(f"{output}/field_completeness").collect()}
+    assert audited == {*DEALS.columns, "is_paid", "Remark"}
+
+
 def test_the_command_line_reports_a_failure(spark, exports_without_stage, output, capsys):
     assert main(["clean", "--only", "deals", exports_without_stage, output]) == 1
     assert "Deals lacks stage" in capsys.readouterr().err

@@ -30,6 +30,7 @@ def given_deals(spark, large_dir):
         models.contact_segments,
         models.lead_volume_forecast,
         models.student_lifetime_value,
+        models.student_retention,
         city_variant_merge,
     ],
 )
@@ -174,7 +175,7 @@ def test_forecast_learns_weekdays_and_does_not_see_into_its_backtest(spark):
             assert (row.forecast == 0) == (row.phase == "backtest")
 
 
-def test_lifetime_value_allows_for_drop_outs(spark):
+def test_retention_and_lifetime_value_allow_for_drop_outs(spark):
     def student(id, months, started="1.1.2023", **cells):
         course = {
             "course_duration": "2",
@@ -201,7 +202,15 @@ def test_lifetime_value_allows_for_drop_outs(spark):
     overall = 2 / (8 + 1)
     stay_first, stay_second = (1 - (1 + 10 * overall) / (at_risk + 10) for at_risk in (5, 3))
     from_start = round(100 + 500 * (stay_first + stay_first * stay_second), 2)
-    values = lifetime_value.student_lifetime_value(deals_of(spark, records))
+    deals = deals_of(spark, records)
+    assert_same_rows(
+        tuples(lifetime_value.student_retention(deals)),
+        [
+            (2, 1, 4, 1, (1 - stay_first) * 100, stay_first * 100),
+            (2, 2, 2, 1, (1 - stay_second) * 100, stay_first * stay_second * 100),
+        ],
+    )
+    values = lifetime_value.student_lifetime_value(deals)
     assert sorted(tuples(values, "id", "status", "earned", "lifetime_value")) == [
         ("cancelled", "dropped_out", 100, 100),
         ("finished", "completed", 1100, 1100),

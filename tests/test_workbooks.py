@@ -134,6 +134,19 @@ def test_the_choice_between_headers_holds_for_the_whole_file(spark, tmp_path):
     ]
 
 
+def test_common_unknown_headers_become_columns_and_no_cell_is_lost(spark):
+    first = {"stage": "a", "It's.Odd": "b", "Created By": "owner"}
+    second = {"stage": "c", "Rare": "d", "Created By": "clerk", "Deal Owner Name": "owner"}
+    uploads = uploads_of(spark, ("Deals", deal_book(first)), ("Deals", deal_book(second)))
+    rows = workbooks.widened_entity_rows(workbooks.decode(uploads), DEALS, max_added=3)
+    added = rows.drop("sheet_row", *DEALS.columns)
+    assert added.columns == ["file_id", "stage_", "Created By", "It's.Odd", "other_columns"]
+    assert sorted(tuples(added)) == [
+        (1, "a", None, "b", None),
+        (2, "c", "clerk", None, '{"Rare":"d"}'),
+    ]
+
+
 def test_cleaning_pools_files_and_quarantines_the_rest(spark, tmp_path):
     deal = {"Created Time": "1.1.2024", "Stage": "New"}
     uploads = uploads_of(
@@ -151,7 +164,8 @@ def test_cleaning_pools_files_and_quarantines_the_rest(spark, tmp_path):
             ("Spend", 0, 1, 0, 0, 0),
         ]
     stored = read_cleaned_csv(spark, f"{tmp_path}/deals", DEALS)
-    assert sorted(tuples(stored, "file_id", "sheet_row", "id")) == [(1, 2, "9"), (1, 3, "8")]
+    kept = sorted(tuples(stored, "file_id", "sheet_row", "id", "Promo"))
+    assert kept == [(1, 2, "9", "x"), (1, 3, "8", None)]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert sorted(tuples(quarantine, "file_id", "status", "absent")) == [
         (3, "missing_columns", "Lost Reason"),
