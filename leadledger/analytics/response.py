@@ -10,7 +10,7 @@ from leadledger.functions.periods import day_of, seconds_from
 from leadledger.operators import quantiles
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.dedup import keep_last
-from leadledger.operators.joins import overall, with_group_aggregates
+from leadledger.operators.joins import left_lookup, overall
 from leadledger.operators.ranking import ITEM_ROW, of_kind, total_row
 from leadledger.operators.reshape import union_all
 from leadledger.operators.timeline import first_event_from, sum_events_between
@@ -155,19 +155,13 @@ def neglected_deals(deals: DataFrame, calls: DataFrame, idle_days: int = 14) ->
     is_open = F.expr("closing_date IS NULL AND NOT is_paid AND NOT is_lost AS is_open")
     records = deals.where("id IS NOT NULL").select(POSITION, *shown, is_open)
     latest = materialize(keep_last(records, ["id"], [POSITION]))
-    last_calls = (
-        calls.where("contact_id IS NOT NULL")
-        .groupBy("contact_id")
-        .agg(F.max("call_start_time").alias("called"))
-    )
-    # A union and not a join, as one contact may have a large share of all deals.
-    both = union_all([latest.where("is_open AND created_time IS NOT NULL"), last_calls])
+    waiting = latest.where("is_open AND created_time IS NOT NULL").select(*shown)
+    last_calls = calls.groupBy("contact_id").agg(F.max("call_start_time").alias("last_call_time"))
     today = overall(latest, F.max(day_of("created_time")))
     idle = F.datediff(today, F.greatest(day_of("created_time"), day_of("last_call_time")))
     return (
-        with_group_aggregates(both, ["contact_id"], {"last_call_time": F.max("called")})
-        .where("id IS NOT NULL")
-        .select(*shown, "last_call_time", idle.alias("idle_days"))
+        left_lookup(waiting, last_calls, "contact_id")
+        .withColumn("idle_days", idle)
         .where(F.col("idle_days") > idle_days)
     )
 

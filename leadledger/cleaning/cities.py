@@ -14,7 +14,7 @@ from leadledger.functions.numbers import as_double
 from leadledger.functions.text import equals_ignoring_case, strip
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.components import component_roots
-from leadledger.operators.joins import with_group_aggregates
+from leadledger.operators.joins import left_lookup, with_group_aggregates
 from leadledger.reports.measures import revenue, row_count
 from leadledger.schema import UNKNOWN
 
@@ -65,16 +65,13 @@ def city_variants(deals: DataFrame, min_ratio: float = 3.0) -> DataFrame:
         .when(F.col("name") != F.col("city"), "spelling")
         .otherwise("kept")
     )
-    return (
-        entries.join(names.select("letters", "name"), "letters", "left")
-        .join(_typos(names, min_ratio), "letters", "left")
-        .select(
-            "city",
-            F.coalesce("intended", "name", F.lit(UNKNOWN)).alias("merged_city"),
-            rule.alias("rule"),
-            "deals",
-            as_double("revenue"),
-        )
+    verdicts = names.select("letters", "name").join(_typos(names, min_ratio), "letters", "left")
+    return left_lookup(entries, verdicts, "letters").select(
+        "city",
+        F.coalesce("intended", "name", F.lit(UNKNOWN)).alias("merged_city"),
+        rule.alias("rule"),
+        "deals",
+        as_double("revenue"),
     )
 
 

@@ -10,7 +10,7 @@ from leadledger.cleaning.tables import typed_rows
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.components import component_roots
 from leadledger.operators.dedup import keep_last
-from leadledger.operators.joins import with_group_aggregates
+from leadledger.operators.joins import left_lookup, with_group_aggregates
 from leadledger.operators.reshape import union_all
 from leadledger.operators.scans import following, previous, running_sum, scan
 from leadledger.schema import CONTACTS, POSITION
@@ -71,10 +71,5 @@ def _components(duplicates: DataFrame) -> DataFrame:
         {"home": F.min("node")},
     )
     roots = component_roots(memberships, "node", "home")
-    # A union and not a join, as one node may be home to a large share of all ids.
-    homes = union_all([memberships.where("node = home").drop("home"), roots])
-    return (
-        with_group_aggregates(homes, ["node"], {"found": F.min("root")})
-        .where("id IS NOT NULL")
-        .selectExpr("id", "coalesce(found, node) AS component")
-    )
+    homes = left_lookup(memberships.where("node = home").drop("home"), roots, "node")
+    return homes.selectExpr("id", "coalesce(root, node) AS component")

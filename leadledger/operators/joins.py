@@ -53,6 +53,20 @@ def with_group_aggregates(
     return union_all(parts).where(F.col("_size") >= min_size).select(*rows.columns, *aggregates)
 
 
+def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join to a table with one row per key, for rows of which many may share a key.
+
+    Each entry of the table joins the group of its key, and is then handed out as its aggregate.
+    """
+    values = F.struct(*(name for name in table.columns if name != key))
+    entries = table.where(F.isnotnull(key)).select(key, values.alias("_entry"))
+    return (
+        with_group_aggregates(union_all([rows, entries]), [key], {"_found": F.max("_entry")})
+        .where("_entry IS NULL")
+        .select(*rows.columns, "_found.*")
+    )
+
+
 def complete_grid(row_totals: DataFrame, column_totals: DataFrame) -> DataFrame:
     """Every cell of a contingency table, empty ones too, from the table's two margins.
 

@@ -13,6 +13,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import ascii_letters, digits
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -61,12 +62,14 @@ class Workbook:
         rows, number = {}, 0
         places: dict[str, int] = {}
         for row in self._stream(self._sheet_path, "row"):
-            number = int(row.get("r", number + 1))
+            cells = row.findall(self._prefix + "c")
+            first_address = cells[0].get("r", "") if cells else ""
+            number = int(row.get("r") or first_address.lstrip(ascii_letters) or number + 1)
             if not 1 <= number <= _MAX_ROWS:
                 raise ValueError(f"row {number} is outside the sheet")
             values, place = {}, -1
-            for cell in row.findall(self._prefix + "c"):
-                letters = cell.get("r", "").rstrip("0123456789")
+            for cell in cells:
+                letters = cell.get("r", "").rstrip(digits)
                 if letters and letters not in places:
                     places[letters] = _column_place(letters)
                 place = places[letters] if letters else place + 1

@@ -14,7 +14,12 @@ from leadledger.operators import quantiles, ranking, scans
 from leadledger.operators.checkpoints import materialize, shared_folder
 from leadledger.operators.components import component_roots
 from leadledger.operators.dedup import drop_duplicates, keep_last
-from leadledger.operators.joins import complete_grid, side_by_side, with_group_aggregates
+from leadledger.operators.joins import (
+    complete_grid,
+    left_lookup,
+    side_by_side,
+    with_group_aggregates,
+)
 from leadledger.operators.series import DAYS, MONTHS, fill_gaps
 from leadledger.operators.timeline import first_event_from, sum_events_between
 from tests.support import assert_same_rows, table, tuples
@@ -89,6 +94,14 @@ def test_group_aggregates_reach_every_row(spark, either_size):
     assert_same_rows(tuples(joined), [(key, n, sizes[key], lowest[key]) for key, n in rows])
 
 
+def test_left_lookup_equals_a_left_join(spark, either_size):
+    rows = table(spark, "key string, n int", [(key, 0) for key in KEYS * 5])
+    entries = [("hot", 1, None), ("a", None, None), ("b", 2, "x"), (None, 3, "y"), ("q", 4, "z")]
+    lookup = table(spark, "key string, x int, y string", entries)
+    expected = tuples(rows.join(lookup, "key", "left"))
+    assert_same_rows(tuples(left_lookup(rows, lookup, "key")), expected)
+
+
 def test_a_hot_group_stays_spread_over_many_tasks(spark, as_if_large, without_broadcasts):
     rows = spark.range(80_000, numPartitions=8).selectExpr("'only' AS key", "id")
     assert largest_task_share(with_group_aggregates(rows, ["key"], {"n": F.count("*")})) < 0.3

@@ -77,6 +77,7 @@ def test_cells_keep_their_place_and_broken_files_are_listed(spark, tmp_path):
         '<row><c t="str"><v> Id\t</v></c><c t="str"><v> </v></c><c t="str"><v>NA</v></c></row>'
         '<row r="5"><c r="A5" t="str"><v>n/a</v></c><c><v>2</v></c><c><v>3</v></c></row>'
         '<row><c r="A6"><v>4</v></c><c r="AB6"><v>5</v></c></row>'
+        '<row><c r="A9"><v>6</v></c></row><row><c><v>7</v></c></row>'
     )
     broken_midway = workbook_from_xml('<row r="2"><c><v>1</v></c></row><row r="3"><c><v>')
     dangling = workbook_from_xml('<row r="2"><c t="s"><v>7</v></c></row>')
@@ -87,6 +88,8 @@ def test_cells_keep_their_place_and_broken_files_are_listed(spark, tmp_path):
         (1, 5, 3, "NA", "3"),
         (1, 6, 1, "Id", "4"),
         (1, 6, 28, None, "5"),
+        (1, 9, 1, "Id", "6"),
+        (1, 10, 1, "Id", "7"),
     ]
     listed = spark.read.parquet(f"{tmp_path}/unreadable_files").where("error <> ''")
     assert sorted(row.file_id for row in listed.collect()) == [2, 3, 4, 5, 6]
