@@ -41,7 +41,7 @@ def conversion_driver_tests(
             F.when(testable, F.sum("term")).alias("chi_square"),
             F.when(testable, F.count("deals") - 1).alias("degrees_of_freedom"),
         )
-        .withColumn("cramers_v", F.sqrt(ratio("chi_square", "deals")))
+        .withColumn("cramers_v", F.expr("sqrt(if(chi_square > deals, 1, chi_square / deals))"))
     )
 
 

@@ -20,17 +20,21 @@ def cohort_conversion(deals: DataFrame) -> DataFrame:
 
     A paid deal without a closing date has no age, and counts only in its cohort's size.
     """
-    settled = F.expr("is_paid AND closing_date IS NOT NULL")
-    cohort = month_start("created_time")
-    month = F.when(settled, month_start("closing_date")).otherwise(cohort)
+    dated = deals.where("created_time IS NOT NULL").select(
+        month_start("created_time").alias("cohort_month"),
+        F.when(F.col("is_paid"), month_start("closing_date")).alias("paid_in"),
+        F.col("initial_amount_paid").alias("amount"),
+    )
+    # A deal is booked in its cohort's first month, and its payment in the month of closing.
+    bookings = dated.selectExpr(
+        "cohort_month",
+        "stack(2, cohort_month, 1, 0, NULL, paid_in, 0, 1, amount)"
+        " AS (month, deals, paid, revenue)",
+    )
     months = (
-        deals.where("created_time IS NOT NULL")
-        .groupBy(cohort.alias("cohort_month"), month.alias("month"))
-        .agg(
-            row_count("deals"),
-            F.count_if(settled).alias("paid"),
-            sum_or_zero(F.when(settled, F.col("initial_amount_paid"))).alias("revenue"),
-        )
+        bookings.where("month IS NOT NULL")
+        .groupBy("cohort_month", "month")
+        .agg(*(sum_or_zero(name).alias(name) for name in ("deals", "paid", "revenue")))
     )
     whole_cohort = Window.partitionBy("cohort_month")
     so_far = whole_cohort.orderBy("month")

@@ -152,12 +152,14 @@ def awkward_exports(rows=240, seed=1):
     return exports
 
 
-# No deal has an id, money only flows backwards, every call is short and there are no contacts.
+# No deal has an id or closes in its first month, money only flows backwards, every call is short
+# and there are no contacts.
 DEGENERATE = {
     "calls": [{"call_start_time": "1.1.2024", "duration_seconds": str(n)} for n in (1, 2, 3)],
     "deals": [
         {"stage": "Paid", "initial_amount_paid": "-5", "source": "Ads", "deal_owner_name": "Ann"},
         {"stage": "Paid", "initial_amount_paid": "-7", "offer_total_amount": "100", "city": "Ulm"},
+        {"stage": "Paid", "created_time": "31.1.2024", "closing_date": "1.4.2024"},
     ],
     "spend": [{"spend_date": "1.1.2024", "source": "Ads", "spend": "-10"}],
 }
