@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double
 from leadledger.functions.periods import month_start
+from leadledger.measures import row_count
 from leadledger.operators.joins import overall
 from leadledger.operators.ranking import TOTAL_ROW
 from leadledger.operators.reshape import union_all
 from leadledger.operators.subtotals import with_grand_total
-from leadledger.reports.measures import row_count
 from leadledger.rules import CALL_BAND, CallBand
 
 PERCENTILES = (25, 50, 75, 90, 99)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, ratio, sum_or_zero
+from leadledger.measures import paid_rows, row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import complete_grid, overall
 from leadledger.operators.reshape import small_table, union_all
-from leadledger.reports.measures import paid_rows, row_count
 
 LEAD_ATTRIBUTES = ("source", "campaign", "deal_owner_name", "quality", "level_clean", "city_clean")
 

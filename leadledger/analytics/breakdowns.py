@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from leadledger.cleaning.enrichment import stage_says_paid
 from leadledger.functions.numbers import as_double, percent
+from leadledger.measures import deal_totals, row_count
 from leadledger.operators.subtotals import with_grand_total
-from leadledger.reports.measures import deal_totals, row_count
 from leadledger.rules import DEAL_RULES, DEMO_PRICES, DealRules
 
 _CUBE_FLAGS = {"source": "all_sources", "level": "all_levels", "quality": "all_qualities"}

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, percent, ratio, romi_percent, sum_or_zero
 from leadledger.functions.periods import day_of, month_start
+from leadledger.measures import paid_rows, revenue, row_count, spent
 from leadledger.operators.joins import side_by_side
 from leadledger.operators.ranking import ITEM_ROW, TOTAL_ROW
 from leadledger.operators.reshape import union_all
 from leadledger.operators.series import DAYS, fill_gaps
 from leadledger.operators.subtotals import with_grand_total
-from leadledger.reports.measures import paid_rows, revenue, row_count, spent
 from leadledger.schema import POSITION, UNKNOWN
 
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double
 from leadledger.functions.periods import month_start
+from leadledger.measures import paid_rows, revenue, row_count
 from leadledger.operators import quantiles
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.dedup import keep_last
 from leadledger.operators.reshape import as_rows
 from leadledger.reports.calls import is_normal_call
-from leadledger.reports.measures import paid_rows, revenue, row_count
 from leadledger.reports.overview import with_step_ratios
 from leadledger.rules import CALL_BAND, CallBand
 from leadledger.schema import POSITION

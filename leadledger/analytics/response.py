@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, chi_square_tail, percent, ratio, sum_or_zero
 from leadledger.functions.periods import day_of, seconds_from
+from leadledger.measures import paid_rows, row_count
 from leadledger.operators import quantiles
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.dedup import keep_last
@@ -14,7 +15,6 @@ from leadledger.operators.joins import left_lookup, overall
 from leadledger.operators.ranking import ITEM_ROW, of_kind, total_row
 from leadledger.operators.reshape import union_all
 from leadledger.operators.timeline import first_event_from, sum_events_between
-from leadledger.reports.measures import paid_rows, row_count
 from leadledger.rules import CALL_BAND, RESPONSE_TARGET_SECONDS
 from leadledger.schema import POSITION
 

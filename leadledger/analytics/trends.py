@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, percent, ratio, sum_or_zero
 from leadledger.functions.periods import day_of, month_start, months_from
+from leadledger.measures import lead_totals, row_count
 from leadledger.operators import quantiles
 from leadledger.operators.joins import with_group_aggregates
 from leadledger.operators.scans import previous, scan
 from leadledger.operators.series import MONTHS, fill_gaps
-from leadledger.reports.measures import lead_totals, row_count
 from leadledger.schema import POSITION
 
 

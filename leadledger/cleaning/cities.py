@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double
 from leadledger.functions.text import equals_ignoring_case, strip
+from leadledger.measures import revenue, row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.components import component_roots
 from leadledger.operators.joins import left_lookup, with_group_aggregates
-from leadledger.reports.measures import revenue, row_count
 from leadledger.schema import UNKNOWN
 
 # Latin letters with accents, each with its plain letter.

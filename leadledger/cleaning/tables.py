@@ -6,16 +6,15 @@ a zero amount, do not keep a duplicate alive.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.cleaning.layout import conform
-from leadledger.functions import cells
-from leadledger.functions.quoting import all_quoted
 from leadledger.operators.dedup import drop_duplicates
-from leadledger.schema import DEALS, POSITION, Entity, Kind
+from leadledger.schema import DEALS, POSITION, Entity
+from leadledger.sources.cell_types import read_cells
 
 
 def clean(raw: DataFrame, entity: Entity, position: Sequence[str] | None = None) -> DataFrame:
@@ -41,26 +40,6 @@ def typed_rows(raw: DataFrame, entity: Entity, position: Sequence[str] | None =
     return read_cells(conform(raw, entity, position), entity).fillna(fills)
 
 
-def read_cells(
-    rows: DataFrame,
-    entity: Entity,
-    readers: Mapping[Kind, Callable[[str], Column]] = cells.READERS,
-) -> DataFrame:
-    """Read each text column as its field's kind; unknown ones as text. Typed columns stay."""
-    kinds = {field.name: field.kind for field in entity.fields}
-    types = dict(rows.dtypes)
-    foreign = [name for name in kinds if types[name] not in ("string", kinds[name].sql_type)]
-    if foreign:
-        rows = rows.withColumns({name: F.col(name).cast("string") for name in foreign})
-    unread = {
-        name: kinds.get(name, Kind.TEXT)
-        for name in types
-        if types[name] == "string" or name in foreign
-    }
-    values = rows.withColumns({name: readers[kind](name) for name, kind in unread.items()})
-    return _evaluate_once(values, [name for name, kind in unread.items() if kind is not Kind.TEXT])
-
-
 def has_possible_times() -> Column:
     """Whether a deal is open, or was closed no earlier than it was created."""
     return F.expr("closing_date IS NULL OR coalesce(created_time <= closing_date, false)")
@@ -75,13 +54,3 @@ def position_columns(raw: DataFrame, entity: Entity) -> list[str]:
 def compared_columns(rows: DataFrame, entity: Entity) -> list[str]:
     """The columns of typed rows in which duplicates are equal."""
     return [name for name in rows.columns if name not in (POSITION, *entity.identifiers)]
-
-
-def _evaluate_once(rows: DataFrame, costly: Sequence[str]) -> DataFrame:
-    # Spark copies a column's expression into every filter that it pushes down, and would parse
-    # the same cell again for each. Filters stop at a generator, here one that yields a single row.
-    if not costly:
-        return rows
-    names = rows.columns
-    others = all_quoted(name for name in names if name not in costly)
-    return rows.select(*others, F.inline(F.array(F.struct(*costly)))).select(*all_quoted(names))

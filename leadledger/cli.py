@@ -8,6 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.incremental.contacts import upsert_contact_delivery
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (MissingColumnsError, StepFailedError) as error:
+    except (AnalysisException, MissingColumnsError, StepFailedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -10,8 +10,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from leadledger.functions.numbers import as_double
 from leadledger.functions.periods import month_start
+from leadledger.measures import paid_rows, row_count
 from leadledger.operators.checkpoints import materialize
-from leadledger.reports.measures import paid_rows, row_count
 
 MONTH = "month_start"
 

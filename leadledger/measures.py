@@ -1,4 +1,4 @@
-"""The aggregates that reports share.
+"""The aggregates that reports, analyses and models share.
 
 Revenue is the sum of first payments. A lead is a deal and a buyer a paid deal, not a person.
 """

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import sum_or_zero
 from leadledger.functions.periods import day_of
+from leadledger.measures import row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import overall
-from leadledger.reports.measures import row_count
 
 _WEEK = 7
 _LEVEL_WEEKS = 6

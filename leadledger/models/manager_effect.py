@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import ratio_or_zero
+from leadledger.measures import paid_rows, row_count
 from leadledger.operators.checkpoints import is_small, materialize
 from leadledger.operators.joins import with_group_aggregates
-from leadledger.reports.measures import paid_rows, row_count
 
 _SEGMENT = ("source", "quality")
 

@@ -54,7 +54,9 @@ def group_of(keys: Sequence[str]) -> Column:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions with which a shuffle starts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _frequent_hashes(hashed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import percent, rounded
 from leadledger.functions.text import label
+from leadledger.measures import conversion_pct, conversion_pct_with_total, deal_totals, row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.ranking import (
     ITEM_ROW,
@@ -19,12 +20,6 @@ from leadledger.operators.ranking import (
 from leadledger.operators.reshape import union_all
 from leadledger.operators.scans import group_sum
 from leadledger.reports.inputs import reads
-from leadledger.reports.measures import (
-    conversion_pct,
-    conversion_pct_with_total,
-    deal_totals,
-    row_count,
-)
 from leadledger.rules import UNDEFINED
 
 _COUNTED = ("id", "is_paid", "initial_amount_paid")

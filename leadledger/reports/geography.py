@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, percent, rounded
 from leadledger.functions.text import equals_ignoring_case
+from leadledger.measures import conversion_pct_with_total, deal_totals
 from leadledger.operators import ranking
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.reshape import union_all
 from leadledger.reports.inputs import reads
-from leadledger.reports.measures import conversion_pct_with_total, deal_totals
 from leadledger.schema import UNKNOWN
 
 _CITY_COLUMNS = ("id", "city_clean", "is_paid", "initial_amount_paid")

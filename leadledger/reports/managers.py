@@ -12,19 +12,13 @@ from leadledger.functions.numbers import (
     rounded,
     sum_or_zero,
 )
+from leadledger.measures import conversion_pct, deal_totals, paid_rows, revenue, row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import overall, side_by_side
 from leadledger.operators.ranking import ITEM_ROW, of_kind, top_k, total_row, with_position
 from leadledger.operators.reshape import union_all
 from leadledger.operators.scans import group_sum
 from leadledger.reports.inputs import reads
-from leadledger.reports.measures import (
-    conversion_pct,
-    deal_totals,
-    paid_rows,
-    revenue,
-    row_count,
-)
 from leadledger.rules import UNDEFINED
 
 # What the CRM exports as the owner of a contact that nobody owns.

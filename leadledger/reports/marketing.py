@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import ratio, romi_percent, rounded
+from leadledger.measures import deal_totals, is_total, paid_rows, revenue, spent
 from leadledger.operators.joins import side_by_side
 from leadledger.operators.ranking import top_k, with_position, with_total
 from leadledger.reports.inputs import reads
-from leadledger.reports.measures import deal_totals, is_total, paid_rows, revenue, spent
 
 _SPEND_COLUMNS = ("source", "spend")
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, percent, percent_or_zero, ratio_or_zero, rounded
 from leadledger.functions.periods import month_start
+from leadledger.measures import lead_totals, row_count, spent
 from leadledger.operators.joins import as_one_row
 from leadledger.operators.reshape import as_rows
 from leadledger.operators.series import MONTHS, fill_gaps
 from leadledger.reports.inputs import reads
-from leadledger.reports.measures import lead_totals, row_count, spent
 
 _LEAD_COLUMNS = ("id", "is_paid", "initial_amount_paid")
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, ratio, ratio_or_zero, rounded
+from leadledger.measures import is_total, revenue, row_count, spent
 from leadledger.operators.joins import overall
 from leadledger.operators.ranking import if_sum_positive, top_k, with_position, with_total
 from leadledger.reports.inputs import reads
-from leadledger.reports.measures import is_total, revenue, row_count, spent
 
 
 @reads(

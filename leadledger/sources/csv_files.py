@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.cleaning.tables import read_cells
 from leadledger.functions import cells
 from leadledger.functions.text import strip
 from leadledger.schema import Entity, Kind
 from leadledger.sources import records
+from leadledger.sources.cell_types import read_cells
 from leadledger.sources.uploads import spread
 
 # The quantifiers are possessive, so a field of any length is matched in one pass. A quote opens a

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -12,10 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in _entries(spark, folder))
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    return len(_entries(spark, folder))
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
@@ -29,6 +33,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
-def _locate(spark: SparkSession, path: str):
+def _entries(spark: SparkSession, folder: str) -> Sequence[JavaObject]:
+    file_system, location = _locate(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -59,7 +59,8 @@ class TableStore:
         self._keys = keys
         self._compact_every = compact_every
         self._rewrite_share = rewrite_share
-        markers = folders.list_names(spark, f"{folder}/commits")
+        self._marker_folder = f"{folder}/commits"
+        markers = folders.list_names(spark, self._marker_folder)
         self._commits = [_Commit(*marker.split("-", 3)) for marker in markers]
 
     @property
@@ -97,7 +98,9 @@ class TableStore:
                 # Sorted files let a reader that filters on the leading key skip most pages.
                 rows = self._keyed_content(table, rows, commit).sortWithinPartitions(*keys)
             rows.write.parquet(self._path(table, commit))
-        folders.create_marker(self._spark, f"{self.folder}/commits/{'-'.join(commit)}")
+        if folders.count_entries(self._spark, self._marker_folder) != len(self._commits):
+            raise RuntimeError(f"Another writer has committed to {self.folder} in the meantime")
+        folders.create_marker(self._spark, f"{self._marker_folder}/{'-'.join(commit)}")
         self._commits.append(commit)
 
     def _current(self) -> tuple[_Commit, list[_Commit]]:

@@ -10,7 +10,12 @@ from tests.samples import DEGENERATE, awkward_exports
 from tests.support import assert_same_rows, run_sql, tuples, write_exports
 
 QUERIES = {name: query for name, query in named_queries().items() if name in defined_names()}
-BUILT_INPUTS = {"awkward": awkward_exports(), "degenerate": DEGENERATE, "empty": {}}
+BUILT_INPUTS = {
+    "awkward": awkward_exports(),
+    "sparse": awkward_exports(rows=16),
+    "degenerate": DEGENERATE,
+    "empty": {},
+}
 
 
 @pytest.fixture(scope="module", params=["given", *BUILT_INPUTS])

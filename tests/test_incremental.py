@@ -67,6 +67,14 @@ def test_a_stop_leaves_the_last_complete_state(spark, tmp_path):
     assert (tuples(reopened.read("current")), reopened.read("log").count()) == ([("a", 2)], 2)
 
 
+def test_a_writer_that_was_overtaken_does_not_commit(spark, tmp_path):
+    one, other = (TableStore(spark, str(tmp_path), TABLES) for _ in range(2))
+    commit(one, spark, "first", ("a", 1, False))
+    with pytest.raises(RuntimeError, match="Another writer"):
+        commit(other, spark, "rival", ("b", 1, False))
+    assert TableStore(spark, str(tmp_path), TABLES).labels == ["first"]
+
+
 def test_deliveries_end_in_the_table_that_batch_cleaning_gives(spark, tmp_path):
     records, store_dir = awkward_exports()["deals"], str(tmp_path / "store")
     overlapping = {"c": records[150:], "a": records[:100], "b": records[80:170] + records[160:170]}

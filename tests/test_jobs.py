@@ -160,6 +160,8 @@ def test_a_folder_of_workbooks_can_be_cleaned_and_analysed(spark, tmp_path, outp
 def test_the_command_line_reports_a_failure(spark, exports_without_stage, output, capsys):
     assert main(["clean", "--only", "deals", exports_without_stage, output]) == 1
     assert "Deals lacks stage" in capsys.readouterr().err
+    assert main(["query", "top_products", output]) == 1
+    assert "crm_deals.parquet" in capsys.readouterr().err
 
 
 def test_a_query_can_be_listed_run_and_stored(spark, exports, output, capsys):

@@ -15,7 +15,7 @@ from leadledger.jobs.workbooks import (
     run_dashboard,
     run_workbook_cleaning,
 )
-from leadledger.plans import files
+from leadledger.plans import files, streams
 from leadledger.plans.definitions import definition, standalone
 from leadledger.schema import DEALS, ENTITIES
 from leadledger.sources import workbooks, xlsx
@@ -214,7 +214,7 @@ def given_files(medium_dir):
     for upload in pq.read_table(f"{medium_dir}/crm_workbooks.parquet").to_pylist():
         cells = naive_cells(upload["content"])
         file = SimpleNamespace(id=upload["file_id"], entity=entities[upload["entity"]])
-        file.headers, file.rows = {}, defaultdict(dict)
+        file.content, file.headers, file.rows = upload["content"], {}, defaultdict(dict)
         for (row, column), text in sorted((cells or {}).items()):
             if row == 1 and text.strip():
                 file.headers[column] = text.strip()
@@ -268,6 +268,17 @@ def test_given_deals_equal_a_naive_load(spark, medium_dir, given_files):
     assert_same_rows(tuples(files.workbook_deals_load(spark, medium_dir)), expected)
 
 
+def test_given_uploads_stream_into_one_row_per_distinct_file(spark, medium_dir, given_files):
+    copies = defaultdict(list)
+    for file in given_files:
+        copies[file.entity.name, file.content].append(file)
+    expected = [
+        (first.id, entity, 1 + len(later), first.status, len(first.rows) * (first.status == "ok"))
+        for (entity, _), (first, *later) in copies.items()
+    ]
+    assert_same_rows(tuples(streams.stream_workbook_ingest(spark, medium_dir)), expected)
+
+
 def test_given_workbooks_clean_like_their_pooled_records(spark, medium_dir, given_files, tmp_path):
     # SQL knows only the standard columns, so unknown cells ride along in a free-text one.
     carriers = {
