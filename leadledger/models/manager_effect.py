@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import ratio_or_zero
 from leadledger.measures import paid_rows, row_count
-from leadledger.operators.checkpoints import is_small, materialize
-from leadledger.operators.joins import with_group_aggregates
-
-_SEGMENT = ("source", "quality")
+from leadledger.operators.checkpoints import materialize_columns
 
 
 def manager_effect_adjusted(deals: DataFrame, iterations: int = 10) -> DataFrame:
@@ -20,31 +15,28 @@ def manager_effect_adjusted(deals: DataFrame, iterations: int = 10) -> DataFrame
 
     A deal's chance of payment is taken to be its segment's rate times its manager's effect, and
     the two are fitted in turn. An effect above 1 is better than the same leads do elsewhere. The
-    deals are read once; the fitting works on counts per manager and segment.
+    deals are read once, into counts per manager and segment. These are stored once; each step joins
+    one table of factors to them and sums up the other, and all steps share their two shuffles.
     """
-    cells = materialize(
+    cells = materialize_columns(
         deals.where("deal_owner_name IS NOT NULL")
-        .groupBy(F.col("deal_owner_name").alias("manager"), *_SEGMENT)
+        .groupBy(F.expr("deal_owner_name AS manager"), F.expr("struct(source, quality) AS segment"))
         .agg(row_count("deals"), paid_rows())
     )
-    small = is_small(cells)
-
-    def refit(rows: DataFrame, keys: Sequence[str], factor: str, given: str) -> DataFrame:
-        sums = {"observed": F.sum("paid"), "expected": F.expr(f"sum(deals * {given})")}
-        return with_group_aggregates(rows, keys, sums, small).select(
-            *cells.columns, ratio_or_zero("observed", "expected").alias(factor)
-        )
 
-    rated = refit(cells.withColumn("effect", F.lit(1.0)), _SEGMENT, "rate", given="effect")
-    for _ in range(iterations - 1):
-        judged = refit(rated, ["manager"], "effect", given="rate")
-        rated = refit(judged, _SEGMENT, "rate", given="effect")
-    return (
-        rated.groupBy("manager")
-        .agg(
+    def refit(key: str, known: DataFrame) -> DataFrame:
+        return known.groupBy(key).agg(
             F.sum("deals").alias("deals"),
             F.sum("paid").alias("paid"),
-            F.expr("sum(deals * rate) AS expected_paid"),
+            F.expr("sum(deals * factor) AS expected_paid"),
         )
-        .withColumn("effect", ratio_or_zero("paid", "expected_paid"))
-    )
+
+    def with_factors(key: str, totals: DataFrame) -> DataFrame:
+        return cells.join(totals.select(key, factor.alias("factor")), key)
+
+    factor = ratio_or_zero("paid", "expected_paid")
+    judged = cells.withColumn("factor", F.lit(1.0))
+    for _ in range(iterations):
+        managers = refit("manager", with_factors("segment", refit("segment", judged)))
+        judged = with_factors("manager", managers)
+    return managers.withColumn("effect", factor)

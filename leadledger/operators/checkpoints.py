@@ -9,10 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A table of at most this many rows is safe in one task, so operators skip their skew handling.
-SMALL_ROWS_SETTING = "spark.leadledger.smallTableRows"
-DEFAULT_SMALL_ROWS = 500_000
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -51,12 +47,3 @@ def materialize_columns(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def is_small(stored: DataFrame) -> bool:
-    """Whether one task could take all of some materialized rows. Counting stops at the limit."""
-    return stored.select().offset(small_row_limit(stored.sparkSession)).isEmpty()
-
-
-def small_row_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))

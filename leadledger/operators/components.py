@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import is_small, materialize
+from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import with_group_aggregates
 
 
@@ -22,16 +22,15 @@ def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame
         .where("node <> root")
         .distinct()
     )
-    small = is_small(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, small), small))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 
-def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
     neighbours = with_group_aggregates(
-        _both_ways(edges), ["centre"], {"lowest": F.min("neighbour")}, small
+        _both_ways(edges), ["centre"], {"lowest": F.min("neighbour")}
     )
     return (
         neighbours.where("neighbour > centre")
@@ -40,10 +39,10 @@ def _large_star(edges: DataFrame, small: bool) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     return (
-        with_group_aggregates(edges, ["node"], {"lowest": F.min("root")}, small)
+        with_group_aggregates(edges, ["node"], {"lowest": F.min("root")})
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

@@ -32,20 +32,15 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def with_group_aggregates(
-    rows: DataFrame,
-    keys: Sequence[str],
-    aggregates: Mapping[str, Column],
-    known_small: bool = False,
-    min_size: int = 1,
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Column], min_size: int = 1
 ) -> DataFrame:
     """Give every row the aggregates of its group, however large the group is.
 
     Ordinary groups get a window. Hot ones are never shuffled: they are aggregated where they lie,
     and their few results are broadcast back. Groups of fewer than ``min_size`` rows are left out.
-    The input is computed once, unless the caller has counted it and says it is ``known_small``.
     """
     measures = {"_size": F.count("*"), **aggregates}
-    hot, rest = split_hot_keys(rows, keys, known_small)
+    hot, rest = split_hot_keys(rows, keys)
     parts = [] if hot is None else [_broadcast_back(hot, keys, measures)]
     if rest is not None:
         window = Window.partitionBy(*keys)

@@ -22,12 +22,10 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
 
 
-def ranked(
-    counts: DataFrame, keys: Sequence[str], known_small: bool = False, **scans: Scan
-) -> DataFrame:
+def ranked(counts: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
     """Prepare a histogram for the aggregates below, which must group it by the same ``keys``."""
     ranks = {"_through": running_sum("frequency"), "_count": group_sum("frequency")}
-    return scan(counts, keys, ["value"], ranks | scans, known_small)
+    return scan(counts, keys, ["value"], ranks | scans)
 
 
 def quantile(fraction: float) -> Column:
@@ -49,10 +47,10 @@ def mean(condition: Column | None = None) -> Column:
     return ratio(F.sum(_weighted_value(weight)), F.sum(weight))
 
 
-def describe(counts: DataFrame, keys: Sequence[str], known_small: bool = False) -> DataFrame:
+def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mean, median, smallest mode, range and sample standard deviation of each group."""
     frequency = F.col("frequency")
-    values = ranked(counts, keys, known_small, _sum=group_sum(_weighted_value(frequency)))
+    values = ranked(counts, keys, _sum=group_sum(_weighted_value(frequency)))
     deviation = as_double("value") - ratio("_sum", "_count")
     variance = ratio(F.sum(deviation * deviation * frequency), F.sum(frequency) - 1)
     return values.groupBy(*keys).agg(

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import materialize_columns
+from leadledger.operators.checkpoints import materialize
 from leadledger.operators.reshape import union_all
-from leadledger.operators.skew import GROUP, group_of, shuffle_partitions, split_hot_keys
+from leadledger.operators.skew import GROUP, group_of, split_hot_keys
 
 _RANGE = "_range"
 
@@ -89,18 +89,13 @@ def following(value: str, order: str) -> Scan:
 
 
 def scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    scans: Mapping[str, Scan],
-    known_small: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
 ) -> DataFrame:
     """Add one column per entry of ``scans``, computed within each group of ``keys`` by ``order``.
 
-    Rows that tie in ``order`` stay in one range, so it should end in a tie-breaker. The input is
-    computed once, unless the caller has counted it and says that it is ``known_small``.
+    Rows that tie in ``order`` stay in one range, so it should end in a tie-breaker.
     """
-    hot, rest = split_hot_keys(rows, keys, known_small)
+    hot, rest = split_hot_keys(rows, keys)
     parts = [] if hot is None else [_scan_in_ranges(hot, keys, order, scans)]
     if rest is not None:
         parts.append(_scan_in_window(rest, Window.partitionBy(*keys).orderBy(*order), scans))
@@ -114,11 +109,11 @@ def _scan_in_window(rows: DataFrame, window: WindowSpec, scans: Mapping[str, Sca
 def _scan_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
 ) -> DataFrame:
-    ranges = shuffle_partitions(rows.sparkSession)
     # Range bounds come from a sample. Storing the rows fixes them for all readers and retries.
-    ranged = materialize_columns(
-        rows.repartitionByRange(ranges, *keys, *order).withColumn(_RANGE, F.spark_partition_id())
+    ranged = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
     )
+    ranges = max(ranged.rdd.getNumPartitions(), 1)
     window = Window.partitionBy(_RANGE, *keys).orderBy(*order)
     return (
         _scan_in_window(ranged.repartitionById(ranges, _RANGE), window, scans)

@@ -8,12 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import is_small, materialize, small_row_limit
+from leadledger.operators.checkpoints import materialize
 
 GROUP = "_group"
 
-# Rows looked at, per small table's worth of rows, to estimate the share of each key.
-_PROBED_ROWS = 5_000
+# The share of rows that is looked at to estimate the share of each key.
+PROBE_SETTING = "spark.leadledger.hotKeyProbeFraction"
+DEFAULT_PROBE_FRACTION = 0.01
+
+# Fewer sightings of a key than this say nothing about its share.
+_MIN_SIGHTINGS = 5
 
 
 class SkewSplit(NamedTuple):
@@ -23,29 +27,22 @@ class SkewSplit(NamedTuple):
     rest: DataFrame | None
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], known_small: bool = False) -> SkewSplit:
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> SkewSplit:
     """Set apart the groups that hold more than half of a shuffle partition's fair share of rows.
 
     There are fewer than two such groups per partition, so whatever is known about each of them can
     be broadcast, and a plain window is safe for all others. Shares are estimated; a wrong estimate
-    changes only which part a group is in. The input is computed once. In a small table no group is
-    hot, and ``known_small`` says that the caller has checked that already.
+    changes only which part a group is in. Without keys, the whole table is one hot group; with
+    keys, the input is computed once, now.
     """
-    if not known_small:
-        rows = materialize(rows)
-    if known_small or is_small(rows):
-        return SkewSplit(hot=None, rest=rows)
     if not keys:
         return SkewSplit(hot=rows, rest=None)
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    hot_hashes = _frequent_hashes(hashed)
-    if hot_hashes.isEmpty():
+    rows = materialize(rows)
+    hot_hashes = _frequent_values(rows, F.xxhash64(*keys))
+    if not hot_hashes:
         return SkewSplit(hot=None, rest=rows)
-    hot, rest = (
-        hashed.join(F.broadcast(hot_hashes), "_key_hash", side).drop("_key_hash")
-        for side in ("left_semi", "left_anti")
-    )
-    return SkewSplit(hot, rest)
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    return SkewSplit(rows.where(is_hot), rows.where(~is_hot))
 
 
 def group_of(keys: Sequence[str]) -> Column:
@@ -59,9 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _frequent_hashes(hashed: DataFrame) -> DataFrame:
-    spark = hashed.sparkSession
-    fraction = _PROBED_ROWS / max(small_row_limit(spark), _PROBED_ROWS)
-    counts = hashed.sample(fraction=fraction, seed=0).groupBy("_key_hash").count()
-    fair_share = counts.agg(F.sum("count") / shuffle_partitions(spark)).scalar()
-    return materialize(counts.where(F.col("count") > fair_share / 2).select("_key_hash"))
+def _frequent_values(rows: DataFrame, value: Column) -> list[int]:
+    spark = rows.sparkSession
+    fraction = float(spark.conf.get(PROBE_SETTING, str(DEFAULT_PROBE_FRACTION)))
+    most = 2 * shuffle_partitions(spark)
+    probed = rows.sample(fraction=fraction, seed=0).select(value.alias("value"))
+    # The rollup's total comes first.
+    counts = probed.rollup("value").count().orderBy(F.desc("count"), "value").take(most + 1)
+    return [key for key, n in counts[1:] if n >= _MIN_SIGHTINGS and n * most > counts[0]["count"]]

@@ -9,7 +9,7 @@ from leadledger.cleaning.enrichment import DERIVED_FROM
 from leadledger.functions.numbers import percent, rounded
 from leadledger.functions.quoting import quoted
 from leadledger.operators import quantiles
-from leadledger.operators.checkpoints import is_small, materialize
+from leadledger.operators.checkpoints import materialize
 from leadledger.operators.ranking import number_few
 from leadledger.operators.reshape import small_table, union_all
 from leadledger.reports.calls import is_in_band
@@ -69,15 +69,15 @@ def numeric_stats(
         for entity, rows in tables.items()
     )
     counts = materialize(values)
-    small, is_duration = is_small(counts), F.col("field") == "duration_seconds"
-    durations = quantiles.ranked(counts.where(is_duration), [], small)
+    is_duration = F.col("field") == "duration_seconds"
+    durations = quantiles.ranked(counts.where(is_duration), [])
     kept = counts.where(~is_duration | is_in_band("value", durations, band))
     listed = small_table(
         deals.sparkSession,
         "position int, table_name string, field string",
         [(place, entity.name, field) for place, (entity, field) in enumerate(_DESCRIBED, start=1)],
     )
-    return listed.join(quantiles.describe(kept, ["field"], small), "field", "left").select(
+    return listed.join(quantiles.describe(kept, ["field"]), "field", "left").select(
         *listed.columns, *(rounded(name).alias(name) for name in _STATISTICS)
     )
 

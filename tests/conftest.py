@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from leadledger.operators.checkpoints import SMALL_ROWS_SETTING
+from leadledger.operators.skew import PROBE_SETTING
 from leadledger.session import build_session
 from tests.support import settings
 
@@ -41,15 +41,15 @@ def large_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make operators treat every table as large, and keep Spark from merging tiny partitions."""
-    forced = {SMALL_ROWS_SETTING: "0", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    """Find hot keys even among few rows, and keep Spark from merging tiny partitions."""
+    forced = {PROBE_SETTING: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, forced):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def either_size(request):
-    """Run a test on an operator's path for small tables and on the one for large tables."""
+    """Run a test as it is, and again with its rows spread as those of a large table are."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
 
