@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -29,8 +31,8 @@ _PIECE_SCHEMA = pa.schema(
     ]
 )
 _BYTES_AT_ONCE = 4 << 20
-_CHUNKS_AT_ONCE = 4_096
-_REMEMBERED_CHUNKS = 500_000
+_WORDS_AT_ONCE = 128
+_REMEMBERED_BYTES = 48 << 20
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [space.encode()[-1] for space in WHITE_SPACE])
 
 
@@ -55,6 +57,8 @@ def token_pieces(
     definition = documents.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = TextEncoder(Tokenizer.from_str(definition.value))
         for batch in batches:
             for rows in slices_by_size(batch["text"], _BYTES_AT_ONCE):
@@ -79,37 +83,48 @@ class TextEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._cuts_at_spaces = _breaks_before_spaces(tokenizer)
-        self._known: dict[str, bytes] = {}
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+        # A byte-level vocabulary writes each byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each non-null text, without special tokens added."""
+        if not _breaks_before_spaces(self._tokenizer):
+            return [self._tokenize(text.as_py()) for text in texts]
         text_bounds, content = _buffers(texts)
-        bounds = text_bounds
-        if self._cuts_at_spaces:
-            spaces = np.flatnonzero(content[1:] == ord(" ")) + 1
-            cuts = spaces[~_MAY_END_WHITE_SPACE[content[spaces - 1]]]
-            bounds = np.sort(np.concatenate([text_bounds, cuts]), kind="stable")
-        chunks = pa.LargeStringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(content)
-        ).dictionary_encode()
-        id_bounds, ids = _buffers(self._look_up(chunks.dictionary.to_pylist()).take(chunks.indices))
+        spaces = np.flatnonzero(content[1:] == ord(" ")) + 1
+        cuts = spaces[~_MAY_END_WHITE_SPACE[content[spaces - 1]]]
+        bounds = np.sort(np.concatenate([text_bounds, cuts]), kind="stable")
+        chunks = _from_buffers(bounds, content).dictionary_encode()
+        id_bounds, ids = _buffers(self._look_up(chunks.dictionary).take(chunks.indices))
         ends = id_bounds[np.searchsorted(bounds, text_bounds[1:-1])]
         return np.split(ids.view(ID_TYPE), ends // ID_TYPE.itemsize)
 
-    def _look_up(self, chunks: list[str]) -> pa.Array:
-        found = [self._known.get(chunk) for chunk in chunks]
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(new), _CHUNKS_AT_ONCE):
-            places = new[first : first + _CHUNKS_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(
-                [chunks[place] for place in places], add_special_tokens=False
-            )
-            for place, encoding in zip(places, encodings, strict=True):
-                found[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < _REMEMBERED_CHUNKS and len(chunks[place]) <= 32:
-                    self._known[chunks[place]] = found[place]
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. Those met first are remembered, as far as memory allows."""
+        merged = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        known = len(self._chunks)
+        ids = pa.concat_arrays([self._ids, self._tokenize_chunks(merged.dictionary[known:])])
+        if merged.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._chunks, self._ids = merged.dictionary, ids
+        return ids.take(merged.indices[known:])
+
+    def _tokenize_chunks(self, chunks: pa.Array) -> pa.Array:
+        """Tokenize many chunks in one call wherever they meet as words do, and part their ids."""
+        bounds, content = _buffers(chunks)
+        joints = bounds[(0 < bounds) & (bounds < len(content))]
+        must_stop = (content[joints] != ord(" ")) | _MAY_END_WHITE_SPACE[content[joints - 1]]
+        must_stop[::_WORDS_AT_ONCE] = True
+        runs = np.split(content, joints[must_stop])
+        ids = np.concatenate([self._tokenize(run.tobytes().decode()) for run in runs])
+        ids_before = np.searchsorted(np.cumsum(self._token_bytes[ids]), bounds, side="right")
+        return _from_buffers(ids_before * ID_TYPE.itemsize, ids)
+
+    def _tokenize(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:
@@ -120,7 +135,8 @@ def _breaks_before_spaces(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(re.fullmatch("[!-~]+", token.content) for token in added)
+        and not any(token.lstrip or token.rstrip for token in added)
     )
 
 
@@ -132,6 +148,11 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds - bounds[0], np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
 
 
+def _from_buffers(bounds: np.ndarray, content: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def _pieces(doc_id: int | None, ids: np.ndarray, max_length: int) -> Iterator[tuple]:
     ends = range((len(ids) - 1) % max_length + 1, len(ids) + 1, max_length)
     for piece, (start, end) in enumerate(pairwise([0, *ends])):
