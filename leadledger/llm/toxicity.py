@@ -29,8 +29,9 @@ _TERM_BUCKETS = 1 << 24
 
 # The G statistic that a term unrelated to the label exceeds once in ten thousand times.
 _SIGNIFICANT = 15.1
+# A term in this many examples is too common to fit any of them by chance.
+_COMMON = 1_000
 _EXAMPLES_PER_TASK = 2_500
-_LEAST_SCALE = 0.3
 _STEP_SIZE = 0.2
 _WEIGHT_DECAY = 0.005
 
@@ -102,8 +103,9 @@ def _hashed_terms(rows: DataFrame, carried: str) -> DataFrame:
 def _term_scales(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[int, float]:
     """The model's terms by ascending bucket, each with a factor for its feature.
 
-    The optimizer moves all weights at one pace. Scaling a term by its log odds ratio, if that is
-    significant, lets a few telling words outrun the chance patterns of thousands of others.
+    The optimizer moves all weights at one pace. A term's factor grows with its log odds ratio, if
+    that is significant, and with its frequency. So telling words outrun the chance patterns of
+    thousands of rare ones, and common words can still act in pairs.
     """
     counts = (
         examples.select("label", F.explode(F.unwrap_udt("terms")["indices"]).alias("bucket"))
@@ -120,7 +122,7 @@ def _term_scales(examples: DataFrame, toxic: int, clean: int, max_terms: int) ->
     odds_ratio = (in_toxic / toxic + 1 / total) / ((texts - in_toxic) / clean + 1 / total)
     evidence = F.when(g_statistic > _SIGNIFICANT, g_statistic)
     belief = 1 / (1 + F.exp((_SIGNIFICANT - g_statistic) / 2))
-    scale = _LEAST_SCALE + belief * F.abs(F.log(odds_ratio))
+    scale = texts / (texts + _COMMON) + 2 * belief * F.abs(F.log(odds_ratio))
     chosen = counts.orderBy(evidence.desc_nulls_last(), texts.desc(), "bucket").limit(max_terms)
     return dict(sorted(chosen.select("bucket", scale).collect()))
 
