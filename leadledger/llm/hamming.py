@@ -9,26 +9,31 @@ fewer unrelated fingerprints meet (Zhang et al., "HmSearch", 2013).
 
 from __future__ import annotations
 
-from itertools import combinations, pairwise
+from itertools import pairwise
+from math import comb
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.checkpoints import materialize_columns
+from leadledger.operators.skew import shuffle_partitions
 
 BITS = 64
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int = 1_024) -> DataFrame:
+def close_pairs(
+    fingerprints: DataFrame, max_distance: int, max_bucket: int | None = None
+) -> DataFrame:
     """Every pair of different values of ``fingerprint`` within the distance, once: one and other.
 
     Equal fingerprints are merged first. Where more than ``max_bucket`` different ones share a
     segment, as near copies of one text do, comparing them all would cost their number squared.
     These look up each value within the distance instead, which is as exact and costs the same for
-    each of them, however many they are.
+    each of them, however many they are. By default the bound is where both ways cost alike.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
+    max_bucket = max_bucket or sum(comb(BITS, flips) for flips in range(max_distance + 1)) // 2
     segments = _segments(max_distance)
     distinct = materialize_columns(fingerprints.select("fingerprint").distinct())
     crowded = materialize_columns(_crowded(distinct, segments, max_bucket))
@@ -67,19 +72,19 @@ def _joined_pairs(rows: DataFrame, segments: list[range], max_distance: int) ->
 
 
 def _looked_up_pairs(crowded: DataFrame, indexed: DataFrame, max_distance: int) -> DataFrame:
-    flips = [
-        (_mask(bits),)
-        for count in range(max_distance + 1)
-        for bits in combinations(range(BITS), count)
-    ]
     # Few rows fan out widely here, so they are spread by their own hash first.
-    nearby = crowded.repartition("fingerprint").select("fingerprint", _each(flips, "flip"))
+    spread = crowded.repartition(shuffle_partitions(crowded.sparkSession), "fingerprint")
+    nearby = spread.selectExpr("fingerprint AS one", "fingerprint AS other", "-1 AS bit")
+    # Bits are flipped in ascending order, and the one past the last stands for no further flip.
+    higher_bit = F.explode(F.expr(f"sequence(least(bit + 1, {BITS}), {BITS})"))
+    flipped = F.expr(f"if(bit < {BITS}, other ^ shiftleft(1L, bit), other)")
+    for _ in range(max_distance):
+        nearby = nearby.withColumn("bit", higher_bit).withColumn("other", flipped)
     known = indexed.selectExpr("fingerprint AS other", "false AS looks_up").union(
         crowded.selectExpr("fingerprint", "true")
     )
     return (
-        nearby.selectExpr("fingerprint AS one", "fingerprint ^ flip AS other")
-        .hint("merge")
+        nearby.hint("merge")
         .join(known, "other")
         .where("NOT looks_up OR one > other")
         .select("one", "other")
