@@ -21,7 +21,7 @@ from leadledger.operators.skew import group_of
 # floor: a spread that is normal even in a group whose documents all agree.
 FEATURES = {
     "ln(word_chars / n_words)": 0.08,
-    "ln(1 + n_distinct_words) / ln(1 + n_words)": 0.03,
+    "ln(n_fresh_words / n_words)": 0.10,
     "ln(1 + n_symbols / n_words)": 0.03,
     "n_capitals / word_chars": 0.05,
     "n_dup_lines / n_lines": 0.12,

@@ -9,15 +9,17 @@ from leadledger.llm.expressions import has_word, let, or_empty, words
 
 _SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
+_STRETCH_BITS = 6
 
 
 def text_statistics(text: Column | str, window: int = 8) -> Column:
     """A struct of counts, all 0 for a null or empty text.
 
-    ``n_words`` and ``n_distinct_words``; ``word_chars``, the code points in words; ``n_symbols``,
-    the characters ``#*$%&|<>``; ``n_capitals``; ``n_lines`` with a word and, of those,
-    ``n_dup_lines`` that equal an earlier one; and ``n_repeat_words``, the words in any run of
-    ``window`` words that occurs more than once. Words and runs are compared by 64-bit hashes.
+    ``n_words`` and, of those, ``n_fresh_words`` that are new in their stretch of 64;
+    ``word_chars``, the code points in words; ``n_symbols``, the characters ``#*$%&|<>``;
+    ``n_capitals``; ``n_lines`` with a word and, of those, ``n_dup_lines`` that equal an earlier
+    one; and ``n_repeat_words``, the words in any run of ``window`` words that occurs more than
+    once. Words and runs are compared by 64-bit hashes.
     """
 
     def counts(parts: Column) -> Column:
@@ -26,7 +28,7 @@ def text_statistics(text: Column | str, window: int = 8) -> Column:
         def with_hashes(hashes: Column) -> Column:
             named = {
                 "n_words": F.size(tokens),
-                "n_distinct_words": F.size(F.array_distinct(hashes)),
+                "n_fresh_words": F.size(F.array_distinct(F.transform(hashes, _in_stretch))),
                 "word_chars": F.length(F.array_join(tokens, "")),
                 "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
                 "n_capitals": F.regexp_count(text, F.lit(_CAPITAL)),
@@ -45,6 +47,10 @@ def text_statistics(text: Column | str, window: int = 8) -> Column:
     )
 
 
+def _in_stretch(word: Column, place: Column) -> Column:
+    return word.bitwiseXOR(F.shiftright(place, _STRETCH_BITS))
+
+
 def _repeated_words(hashes: Column, window: int) -> Column:
     def covered(runs: Column) -> Column:
         placed = F.transform(runs, lambda run, at: F.struct(run.alias("run"), at.alias("start")))
