@@ -12,6 +12,7 @@ from leadledger.measures import paid_rows, row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import complete_grid, overall
 from leadledger.operators.reshape import small_table, union_all
+from leadledger.reports.inputs import reads
 
 LEAD_ATTRIBUTES = ("source", "campaign", "deal_owner_name", "quality", "level_clean", "city_clean")
 
@@ -45,6 +46,7 @@ def conversion_driver_tests(
     )
 
 
+@reads(deals=["deal_owner_name", "quality"])
 def lead_distribution_anomalies(deals: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Per manager and quality: the leads received against those an even distribution would give.
 

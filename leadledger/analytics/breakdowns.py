@@ -9,12 +9,14 @@ from leadledger.cleaning.enrichment import stage_says_paid
 from leadledger.functions.numbers import as_double, percent
 from leadledger.measures import deal_totals, row_count
 from leadledger.operators.subtotals import with_grand_total
+from leadledger.reports.inputs import reads
 from leadledger.rules import DEAL_RULES, DEMO_PRICES, DealRules
 
 _CUBE_FLAGS = {"source": "all_sources", "level": "all_levels", "quality": "all_qualities"}
 _CUBE_MEASURES = ("deals", "paid", "revenue")
 
 
+@reads(deals=["source", "level_clean", "quality"])
 def conversion_cube(deals: DataFrame) -> DataFrame:
     """Conversion and revenue by source, level and quality, with every subtotal.
 

@@ -15,9 +15,11 @@ from leadledger.operators.ranking import ITEM_ROW, TOTAL_ROW
 from leadledger.operators.reshape import union_all
 from leadledger.operators.series import DAYS, fill_gaps
 from leadledger.operators.subtotals import with_grand_total
+from leadledger.reports.inputs import reads
 from leadledger.schema import POSITION, UNKNOWN
 
 
+@reads(deals=["source"])
 def ltv_cac_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """First payments per buyer against spend per buyer, for each source and the whole business.
 
@@ -50,6 +52,7 @@ def ltv_cac_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+@reads(deals=["source"])
 def monthly_romi_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """Each source's return per month and up to that month, which shows when it pays back."""
     months = _by_period(deals, revenue(), spend, [spent()], month_start)
@@ -66,6 +69,7 @@ def monthly_romi_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
     ).withColumn("cumulative_romi_pct", romi_percent("cumulative_revenue", "cumulative_spend"))
 
 
+@reads(deals=["source", "campaign"])
 def campaign_performance(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """Every campaign of every source, from impressions and clicks to payments and return."""
     keys = ["source", "campaign"]
@@ -91,6 +95,7 @@ def campaign_performance(deals: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+@reads(deals=["source"])
 def daily_source_trend(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """Leads and spend for each source and each day of its span, with seven-day sums."""
     week = Window.partitionBy("source").orderBy("day").rowsBetween(-6, Window.currentRow)
@@ -108,6 +113,7 @@ def daily_source_trend(deals: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+@reads(deals=["source"])
 def spend_response_model(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """Per source, the least-squares line from a day's spend to the same day's leads.
 
@@ -136,6 +142,7 @@ def spend_response_model(deals: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
+@reads(deals=["source", "contact_id"])
 def first_touch_revenue(deals: DataFrame) -> DataFrame:
     """Each source's own deals and revenue, beside those of the people it first brought in.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,24 +10,39 @@ from leadledger.functions.quoting import free_name, quoted
 from leadledger.functions.text import WHITE_SPACE
 from leadledger.schema import Entity, MissingColumnsError
 
+# Column metadata: the export had no such column, so its nulls or zeros say nothing.
+_LACKING = "lacking_in_export"
+
 
 def conform(raw: DataFrame, entity: Entity, position: Sequence[str]) -> DataFrame:
     """The position columns, the entity's fields, then all unknown columns.
 
     Column names are stripped, and of equal ones the leftmost counts. A field is found by its own
-    name or a sheet header. An optional field that is absent becomes an empty column; a required
-    one raises ``MissingColumnsError``.
+    name or a sheet header. An optional field that is absent becomes an empty column, marked as
+    lacking; a required one raises ``MissingColumnsError``.
     """
     if raw.columns == [*position, *entity.columns]:
         return raw
     places = _find_columns(raw.columns, entity, position)
     numbered = raw.toDF(*(f"_{place}" for place in range(len(raw.columns))))
-    return numbered.selectExpr(
+    conformed = numbered.selectExpr(
         *(
             f"{'CAST(NULL AS string)' if place is None else f'_{place}'} AS {quoted(name)}"
             for name, place in places.items()
         )
     )
+    return mark_lacking(conformed, (name for name, place in places.items() if place is None))
+
+
+def mark_lacking(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Note in the schema that the export lacked these columns, for reports to see."""
+    for name in names:
+        rows = rows.withMetadata(name, {_LACKING: True})
+    return rows
+
+
+def lacking_columns(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if field.metadata.get(_LACKING)]
 
 
 def _find_columns(

@@ -11,20 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.cleaning.layout import conform
+from leadledger.cleaning.layout import conform, lacking_columns, mark_lacking
 from leadledger.operators.dedup import drop_duplicates
 from leadledger.schema import DEALS, POSITION, Entity
 from leadledger.sources.cell_types import read_cells
 
 
-def clean(raw: DataFrame, entity: Entity, position: Sequence[str] | None = None) -> DataFrame:
+def clean(
+    raw: DataFrame, entity: Entity, position: Sequence[str] | None = None, narrow: bool = False
+) -> DataFrame:
     """The cleaned table, in one shuffle. Cleaning it again changes nothing.
 
     Rows that are equal in all but the entity's ids are duplicates, unknown columns compared too.
-    The one that comes first by the ``position`` columns survives, with its own ids.
+    The one that comes first by the ``position`` columns survives, with its own ids. ``narrow``
+    gives the same rows, more cheaply for a caller that reads few of many columns.
     """
     position = position_columns(raw, entity) if position is None else position
-    return drop_duplicates(valid_rows(raw, entity, position), entity.identifiers, position)
+    export = conform(raw, entity, position)
+    rows = valid_rows(export, entity, position)
+    cleaned = drop_duplicates(rows, entity.identifiers, position, narrow)
+    return mark_lacking(cleaned, lacking_columns(export))
 
 
 def valid_rows(raw: DataFrame, entity: Entity, position: Sequence[str] | None = None) -> DataFrame:

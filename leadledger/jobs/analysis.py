@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.cleaning.enrichment import enrich
-from leadledger.jobs.cleaning import cleaned_folder
+from leadledger.jobs.cleaning import read_cleaned
 from leadledger.jobs.steps import run_together
 from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import small_table
@@ -16,7 +16,6 @@ from leadledger.reports.catalog import CHARTS, REPORTS
 from leadledger.reports.inputs import Report, absent_columns
 from leadledger.rules import DEAL_RULES, DealRules
 from leadledger.schema import DEALS, ENTITIES, MissingColumnsError
-from leadledger.sources.csv_tables import read_cleaned_csv
 from leadledger.sources.parquet_tables import store_parquet
 
 _KINDS = dict.fromkeys(REPORTS, "report") | dict.fromkeys(CHARTS, "chart")
@@ -27,19 +26,15 @@ def run_analysis(
 ) -> DataFrame:
     """Store each dataset as Parquet under its name, and list them with their row counts.
 
-    Absent columns are reported for all datasets at once, before any work. The CSV files are then
-    parsed once into a columnar snapshot: all datasets see the same state of the data, and each
-    reads only its own columns. A dataset that fails ends the run with a ``StepFailedError``.
+    Absent columns, and dimensions that the export lacked, are reported for all datasets at once,
+    before any work. The CSV files are then parsed once into a columnar snapshot: all datasets see
+    the same state of the data, and each reads only its own columns. A dataset that fails ends the
+    run with a ``StepFailedError``.
     """
-    tables = {
-        entity.slug: read_cleaned_csv(spark, cleaned_folder(cleaned_dir, entity), entity)
-        for entity in ENTITIES
-    }
+    tables = {entity.slug: read_cleaned(spark, cleaned_dir, entity) for entity in ENTITIES}
     tables[DEALS.slug] = enrich(tables[DEALS.slug], rules)
     _check_columns(tables)
-    snapshot = run_together(
-        spark, {name: partial(materialize_columns, rows) for name, rows in tables.items()}
-    )
+    snapshot = run_together(spark, {name: partial(_snapshot, tables, name) for name in tables})
     row_counts = run_together(
         spark, {report.__name__: partial(_store, report, snapshot, output_dir) for report in _KINDS}
     )
@@ -55,14 +50,19 @@ def run_analysis(
 
 def _check_columns(tables: Mapping[str, DataFrame]) -> None:
     gaps = {
-        report.__name__: absent
-        for report in _KINDS
-        if (absent := absent_columns(report.needs, tables))
+        report.__name__: absent for report in _KINDS if (absent := absent_columns(report, tables))
     }
     if gaps:
         raise MissingColumnsError(gaps)
 
 
+def _snapshot(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The columns that some dataset reads. Of the deals that is all, since all are audited."""
+    rows = tables[name]
+    needed = {column for report in _KINDS for column in report.needs.get(name, ())}
+    return materialize_columns(rows if name == DEALS.slug else rows.select(*sorted(needed)))
+
+
 def _store(report: Report, tables: Mapping[str, DataFrame], output_dir: str) -> int:
     rows = report(**{name: tables[name] for name in report.needs})
     return store_parquet(rows, f"{output_dir}/{report.__name__}").count()

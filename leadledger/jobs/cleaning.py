@@ -14,8 +14,9 @@ from leadledger.cleaning.tables import clean, position_columns
 from leadledger.functions.numbers import percent, percent_text
 from leadledger.jobs.steps import step
 from leadledger.operators.reshape import small_table
-from leadledger.schema import ENTITIES, Entity
-from leadledger.sources.csv_tables import read_csv, write_csv
+from leadledger.schema import ENTITIES, POSITION, SHEET_POSITION, Entity
+from leadledger.sources import folders
+from leadledger.sources.csv_tables import read_cleaned_csv, read_csv, write_csv
 from leadledger.sources.exports import read_export
 
 REPORT_FOLDER = "cleaning_report"
@@ -58,10 +59,15 @@ def clean_export(
 ) -> CleanedTable:
     """Clean and store one export on its own, with its one-row report beside it."""
     table = store_cleaned(read_export(spark, input_dir, entity), entity, output_dir)
-    write_csv(loss_report(spark, [table]), f"{output_dir}/{entity.slug}_report")
+    store_own_report(table, output_dir)
     return table
 
 
+def store_own_report(table: CleanedTable, output_dir: str) -> None:
+    report = loss_report(table.rows.sparkSession, [table])
+    write_csv(report, f"{output_dir}/{table.entity.slug}_report")
+
+
 def store_cleaned(
     raw: DataFrame, entity: Entity, output_dir: str, position: Sequence[str] | None = None
 ) -> CleanedTable:
@@ -79,6 +85,17 @@ def cleaned_folder(output_dir: str, entity: Entity) -> str:
     return f"{output_dir}/{entity.slug}"
 
 
+def read_cleaned(spark: SparkSession, cleaned_dir: str, entity: Entity) -> DataFrame:
+    """A stored cleaned table. If it came from workbooks, file and sheet row are its ``row_pos``."""
+    folder = cleaned_folder(cleaned_dir, entity)
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"{cleaned_dir} has no cleaned table {entity.slug}")
+    rows = read_cleaned_csv(spark, folder, entity)
+    if POSITION in rows.columns or not set(SHEET_POSITION) <= set(rows.columns):
+        return rows
+    return rows.withColumn(POSITION, F.struct(*SHEET_POSITION))
+
+
 def loss_report(spark: SparkSession, tables: Sequence[CleanedTable]) -> DataFrame:
     """Rows before and after cleaning, and the share dropped, for each table."""
     counts = small_table(

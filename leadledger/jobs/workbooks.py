@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.cleaning.enrichment import enrich
-from leadledger.jobs.cleaning import REPORT_FOLDER, CleanedTable, cleaned_folder, store_cleaned
+from leadledger.cleaning.layout import mark_lacking
+from leadledger.jobs.cleaning import (
+    REPORT_FOLDER,
+    CleanedTable,
+    read_cleaned,
+    store_cleaned,
+    store_own_report,
+)
 from leadledger.jobs.steps import run_together
 from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import small_table
@@ -17,7 +24,7 @@ from leadledger.reports.overview import kpi_dashboard
 from leadledger.rules import DEAL_RULES, DealRules
 from leadledger.schema import DEALS, ENTITIES, SHEET_POSITION, SPEND, Entity
 from leadledger.sources import workbooks
-from leadledger.sources.csv_tables import read_cleaned_csv, read_csv, write_csv
+from leadledger.sources.csv_tables import read_csv, write_csv
 from leadledger.sources.parquet_tables import store_parquet
 
 
@@ -59,27 +66,33 @@ def run_workbook_cleaning(uploads: DataFrame, output_dir: str) -> DataFrame:
     return _store_csv(report, f"{output_dir}/{REPORT_FOLDER}")
 
 
+def clean_entity_workbooks(uploads: DataFrame, entity: Entity, output_dir: str) -> CleanedTable:
+    """Refresh one entity's cleaned table, with a report and a quarantine of its own beside it."""
+    own = uploads.where(F.col("entity") == entity.name)
+    _, (table,) = _clean_workbooks(own, [entity], output_dir, f"{entity.slug}_quarantine")
+    store_own_report(table, output_dir)
+    return table
+
+
 def run_dashboard(uploads: DataFrame, output_dir: str, rules: DealRules = DEAL_RULES) -> DataFrame:
     """From workbooks through stored cleaned deals and spend to the stored dashboard."""
     entities = (DEALS, SPEND)
     relevant = uploads.where(F.col("entity").isin(*(entity.name for entity in entities)))
     _clean_workbooks(relevant, entities, output_dir)
-    deals, spend = (
-        read_cleaned_csv(uploads.sparkSession, cleaned_folder(output_dir, entity), entity)
-        for entity in entities
-    )
+    deals, spend = (read_cleaned(uploads.sparkSession, output_dir, entity) for entity in entities)
     return _store_csv(kpi_dashboard(enrich(deals, rules), spend), f"{output_dir}/kpi_dashboard")
 
 
 def _clean_workbooks(
-    uploads: DataFrame, entities: Sequence[Entity], output_dir: str
+    uploads: DataFrame, entities: Sequence[Entity], output_dir: str, quarantine: str = "quarantine"
 ) -> tuple[DataFrame, list[CleanedTable]]:
     sheets = materialize_columns(workbooks.decode(uploads))
     checks = workbooks.header_check(sheets)
-    store_parquet(workbooks.rejected_files(checks, uploads), f"{output_dir}/quarantine")
+    store_parquet(workbooks.rejected_files(checks, uploads), f"{output_dir}/{quarantine}")
+    lacking = workbooks.lacking_in_all_files(sheets)
 
     def clean_pool(entity: Entity) -> CleanedTable:
-        pool = workbooks.widened_entity_rows(sheets, entity)
+        pool = mark_lacking(workbooks.entity_rows(sheets, entity), lacking.get(entity.name, ()))
         return store_cleaned(pool, entity, output_dir, SHEET_POSITION)
 
     steps = {entity.name: partial(clean_pool, entity) for entity in entities}

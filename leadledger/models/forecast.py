@@ -10,6 +10,7 @@ from leadledger.functions.periods import day_of
 from leadledger.measures import row_count
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import overall
+from leadledger.reports.inputs import reads
 
 _WEEK = 7
 _LEVEL_WEEKS = 6
@@ -20,6 +21,7 @@ _LEVEL_PRIOR_DEALS = 100
 _PATTERN_PRIOR_DEALS = 300
 
 
+@reads(deals=["source"])
 def lead_volume_forecast(deals: DataFrame, weeks: int = 4) -> DataFrame:
     """Per source the ``future`` weeks, and a ``backtest`` of the same method on the last weeks.
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from leadledger.functions.numbers import ratio_or_zero
 from leadledger.measures import paid_rows, row_count
 from leadledger.operators.checkpoints import materialize_columns
+from leadledger.reports.inputs import reads
 
 
+@reads(deals=["deal_owner_name"])
 def manager_effect_adjusted(deals: DataFrame, iterations: int = 10) -> DataFrame:
     """Each manager's payments over those expected from the source and quality of their leads.
 

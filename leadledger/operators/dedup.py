@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.functions.quoting import all_quoted, quoted
+from leadledger.functions.quoting import all_quoted, free_name, quoted
+from leadledger.functions.text import fingerprint
 
 
 def keep_first(
@@ -30,18 +31,25 @@ def keep_last(
 
 
 def drop_duplicates(
-    rows: DataFrame, ignoring: Sequence[str] = (), position: Sequence[str] = ()
+    rows: DataFrame,
+    ignoring: Sequence[str] = (),
+    position: Sequence[str] = (),
+    narrow: bool = False,
 ) -> DataFrame:
     """Of rows equal in all columns but ``ignoring`` and ``position``, keep the earliest.
 
-    Exact copies are a special case of this, so one shuffle removes both kinds.
+    Exact copies are a special case of this, so one shuffle removes both kinds. It moves all
+    compared columns. With ``narrow`` it moves their fingerprint, and only the columns read later.
     """
     if not position:
         if ignoring:
             raise ValueError("Ignoring columns needs a position, to decide which row survives")
         return rows.distinct()
     compared = [name for name in rows.columns if name not in (*ignoring, *position)]
-    return keep_first(rows, compared, position)
+    if not narrow:
+        return keep_first(rows, compared, position)
+    group = free_name("_duplicate_group", rows.columns)
+    return keep_first(rows.withColumn(group, fingerprint(compared)), [group], position).drop(group)
 
 
 def _keep_one(

@@ -8,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.cleaning.enrichment import enrich
 from leadledger.cleaning.tables import clean
+from leadledger.jobs.cleaning import read_cleaned
 from leadledger.operators.checkpoints import materialize_columns, new_folder
 from leadledger.schema import CALLS, CONTACTS, DEALS, SPEND, Entity
 from leadledger.sources.exports import read_export
 
 
+class CleanedFolder(str):
+    """A ``data_dir`` that holds stored cleaned tables, so that a query need not clean again."""
+
+
 def calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_export(spark, data_dir, CALLS), CALLS)
+    return _cleaned(spark, data_dir, CALLS)
 
 
 def reusable_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -23,16 +28,16 @@ def reusable_calls(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def contacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_export(spark, data_dir, CONTACTS), CONTACTS)
+    return _cleaned(spark, data_dir, CONTACTS)
 
 
 def deals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned deals, enriched for analysis."""
-    return enrich(clean(read_export(spark, data_dir, DEALS), DEALS))
+    """The cleaned deals, enriched for analysis. Columns that are not read are not shuffled."""
+    return enrich(_cleaned(spark, data_dir, DEALS, narrow=True))
 
 
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(read_export(spark, data_dir, SPEND), SPEND)
+    return _cleaned(spark, data_dir, SPEND)
 
 
 def raw_tables(
@@ -43,3 +48,9 @@ def raw_tables(
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
+
+
+def _cleaned(spark: SparkSession, data_dir: str, entity: Entity, narrow: bool = False) -> DataFrame:
+    if isinstance(data_dir, CleanedFolder):
+        return read_cleaned(spark, data_dir, entity)
+    return clean(read_export(spark, data_dir, entity), entity, narrow=narrow)

@@ -18,14 +18,18 @@ from leadledger.operators.joins import overall, side_by_side
 from leadledger.operators.ranking import ITEM_ROW, of_kind, top_k, total_row, with_position
 from leadledger.operators.reshape import union_all
 from leadledger.operators.scans import group_sum
-from leadledger.reports.inputs import reads
+from leadledger.reports.inputs import ZERO, reads
 from leadledger.rules import UNDEFINED
 
 # What the CRM exports as the owner of a contact that nobody owns.
 _NO_OWNER = "False"
 
 
-@reads(contacts=["contact_owner_name"], deals=["deal_owner_name", "is_paid", "initial_amount_paid"])
+@reads(
+    contacts=["contact_owner_name"],
+    deals=["deal_owner_name", "is_paid", "initial_amount_paid"],
+    if_lacking={"deal_owner_name": ZERO},
+)
 def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
     """Each contact owner's share of the contact base against their share of revenue.
 

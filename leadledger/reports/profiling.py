@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.cleaning.enrichment import DERIVED_FROM
+from leadledger.cleaning.layout import lacking_columns
 from leadledger.functions.numbers import percent, rounded
 from leadledger.functions.quoting import quoted
 from leadledger.operators import quantiles
 from leadledger.operators.checkpoints import materialize
-from leadledger.operators.ranking import number_few
+from leadledger.operators.joins import overall
+from leadledger.operators.ranking import number_few, with_position
 from leadledger.operators.reshape import small_table, union_all
 from leadledger.reports.calls import is_in_band
-from leadledger.reports.inputs import reads
+from leadledger.reports.inputs import LEFT_OUT, reads
 from leadledger.rules import CALL_BAND, CallBand
 from leadledger.schema import CALLS, DEALS, POSITION, SHEET_POSITION, SPEND, Kind
+from leadledger.sources.records import OTHER_COLUMNS
 
 _NOT_AUDITED = {POSITION, *SHEET_POSITION, *DERIVED_FROM} - {"is_paid", "lost_reason"}
 
+_AD_MEASURES = ("impressions", "clicks", "spend")
 _DESCRIBED = (
     (DEALS, "initial_amount_paid"),
     (DEALS, "offer_total_amount"),
     (CALLS, "duration_seconds"),
-    (SPEND, "impressions"),
-    (SPEND, "clicks"),
-    (SPEND, "spend"),
+    *((SPEND, measure) for measure in _AD_MEASURES),
 )
 _STATISTICS = ("mean", "median", "mode", "value_range", "std")
 
@@ -34,36 +36,45 @@ _STATISTICS = ("mean", "median", "mode", "value_range", "std")
 def field_completeness(deals: DataFrame) -> DataFrame:
     """Filled and missing values of every deal column, unknown ones too; least complete first.
 
-    Defaults that cleaning put in count as filled, except the one for "no lost reason".
+    Defaults that cleaning put in count as filled, except the one for "no lost reason". Pooled
+    workbooks keep unknown columns together; each that has any value is audited on its own.
     """
-    fields = [name for name in deals.columns if name not in _NOT_AUDITED]
+    pooled = {OTHER_COLUMNS} if {OTHER_COLUMNS, *SHEET_POSITION} <= set(deals.columns) else set()
+    fields = [name for name in deals.columns if name not in _NOT_AUDITED | pooled]
     counts = F.expr(f"array({', '.join(f'count({quoted(name)})' for name in fields)})")
-    audit = (
+    filled = (
         deals.agg(F.count("*").alias("rows"), counts.alias("counts"))
         .select("rows", F.posexplode("counts").alias("place", "filled"))
-        .select(
-            F.get(F.lit(fields), "place").alias("field"),
-            "filled",
-            F.expr("rows - filled AS missing"),
-            rounded(percent("filled", "rows")).alias("fill_pct"),
-        )
+        .select(F.get(F.lit(fields), "place").alias("field"), "filled", "rows")
     )
-    return number_few(audit, "filled", "field")
+    if pooled:
+        filled = filled.union(_filled_other_columns(deals, fields))
+    audit = filled.select(
+        "field",
+        "filled",
+        F.expr("rows - filled AS missing"),
+        rounded(percent("filled", "rows")).alias("fill_pct"),
+    )
+    # The schema bounds the fields, but nothing bounds the unknown headers of many workbooks.
+    return (with_position if pooled else number_few)(audit, "filled", "field")
 
 
 @reads(
     deals=["initial_amount_paid", "offer_total_amount"],
     calls=["duration_seconds"],
-    spend=["impressions", "clicks", "spend"],
+    spend=_AD_MEASURES,
+    if_lacking=dict.fromkeys(_AD_MEASURES, LEFT_OUT),
 )
 def numeric_stats(
     deals: DataFrame, calls: DataFrame, spend: DataFrame, band: CallBand = CALL_BAND
 ) -> DataFrame:
     """Exact statistics of deal amounts, normal call durations and advertising measures.
 
-    Each table is read once, into a histogram that all statistics share.
+    Each table is read once, into a histogram that all statistics share. A measure that the export
+    lacked has no row.
     """
     tables = {DEALS: deals, CALLS: calls, SPEND: spend}
+    described = [pair for pair in _DESCRIBED if pair[1] not in lacking_columns(tables[pair[0]])]
     values = union_all(
         _value_counts(rows, [field for owner, field in _DESCRIBED if owner == entity])
         for entity, rows in tables.items()
@@ -75,13 +86,24 @@ def numeric_stats(
     listed = small_table(
         deals.sparkSession,
         "position int, table_name string, field string",
-        [(place, entity.name, field) for place, (entity, field) in enumerate(_DESCRIBED, start=1)],
+        [(place, entity.name, field) for place, (entity, field) in enumerate(described, start=1)],
     )
     return listed.join(quantiles.describe(kept, ["field"]), "field", "left").select(
         *listed.columns, *(rounded(name).alias(name) for name in _STATISTICS)
     )
 
 
+def _filled_other_columns(deals: DataFrame, fields: list[str]) -> DataFrame:
+    header = F.col("header")
+    field = F.when(F.rtrim(header, F.lit("_")).isin(fields), F.concat(header, F.lit("_")))
+    return (
+        deals.select(F.explode(F.json_object_keys(OTHER_COLUMNS)).alias("header"))
+        .groupBy(field.otherwise(header).alias("field"))
+        .count()
+        .withColumn("rows", overall(deals, F.count("*")))
+    )
+
+
 def _value_counts(rows: DataFrame, fields: list[str]) -> DataFrame:
     exact = rows.select(*(F.col(name).cast(Kind.MONEY.sql_type) for name in fields))
     return quantiles.histogram(exact.unpivot([], fields, "field", "value"), ["field"], "value")

@@ -1,4 +1,4 @@
-"""The four exports: their fields, sheet headers, types and defaults."""
+"""The exports: their fields, sheet headers, types and defaults."""
 
 from __future__ import annotations
 
@@ -78,12 +78,6 @@ class Entity:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
-    @property
-    def raw_schema(self) -> str:
-        """The declared schema of the raw table. Only exports with ids need a row position."""
-        position = [f"{POSITION} bigint"] if self.identifiers else []
-        return ", ".join([*position, *(f"{name} string" for name in self.columns)])
-
 
 CALLS = Entity(
     "Calls",
@@ -155,6 +149,27 @@ SPEND = Entity(
 
 ENTITIES = (CALLS, CONTACTS, DEALS, SPEND)
 
+# The school's own records of what follows a sale. They are read like the exports.
+PAYMENTS = Entity(
+    "Payments",
+    "course_payments",
+    (
+        Field("id", "Id", required=True),
+        Field("deal_id", "Deal Id", required=True),
+        Field("payment_time", "Payment Time", Kind.TIME, required=True),
+        Field("amount", "Amount", Kind.MONEY, required=True, fill=0),
+    ),
+)
+
+VISITS = Entity(
+    "Visits",
+    "lesson_visits",
+    (
+        Field("deal_id", "Deal Id", required=True),
+        Field("visit_time", "Visit Time", Kind.TIME, required=True),
+    ),
+)
+
 
 class MissingColumnsError(ValueError):
     """Raised before any work starts when an input lacks columns that a job needs."""

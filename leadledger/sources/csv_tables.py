@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from leadledger.cleaning.layout import lacking_columns, mark_lacking
 from leadledger.functions import cells
 from leadledger.functions.quoting import quoted
 from leadledger.functions.text import WHITE_SPACE
 from leadledger.schema import POSITION, SHEET_POSITION, Entity
+from leadledger.sources import folders
 
 # Standard CSV. By default Spark escapes quotes with a backslash, trims values and drops NULs.
 _DIALECT = {
@@ -25,6 +27,9 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Quoted line breaks make a file unsplittable, so files are kept to the size of one task.
 _ROWS_PER_FILE = 1_000_000
 
+# An empty file of this name and a column's says that the export lacked the column.
+_LACKS = "_lacks-"
+
 _POSITION_TYPES = dict.fromkeys((POSITION, *SHEET_POSITION), "bigint")
 
 
@@ -40,15 +45,20 @@ def write_csv(rows: DataFrame, folder: str) -> int:
         .options(**_DIALECT, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
         .csv(folder, lineSep="\n")
     )
+    for name in lacking_columns(rows):
+        folders.create_marker(rows.sparkSession, f"{folder}/{_LACKS}{name}")
     return written.get["rows"]
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = True
+) -> DataFrame:
     """Read files that share one header. Without a schema every column is text.
 
     A file with another header fails the job, and so does a record that does not fit a given schema.
+    Without ``multi_line`` no value may hold a line break, and many tasks can share one file.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False)
     return reader.csv(path, schema=schema, mode="PERMISSIVE" if schema is None else "FAILFAST")
 
 
@@ -56,7 +66,8 @@ def read_cleaned_csv(spark: SparkSession, folder: str, entity: Entity) -> DataFr
     """Read a stored cleaned table for analysis.
 
     The header says which columns there are and the entity declares their types. Nothing is
-    inferred, so ids keep every digit. Missing-value tokens become null.
+    inferred, so ids keep every digit. Missing-value tokens become null, and the columns that the
+    export lacked are marked as such again.
     """
     types = _POSITION_TYPES | {field.name: field.kind.sql_type for field in entity.fields}
     names = {header: header.strip(WHITE_SPACE) for header in read_csv(spark, folder).columns}
@@ -65,4 +76,5 @@ def read_cleaned_csv(spark: SparkSession, folder: str, entity: Entity) -> DataFr
     )
     rows = read_csv(spark, folder, schema).toDF(*names.values())
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: cells.text(name) for name in texts})
+    lacking = [name for name in entity.columns if folders.exists(spark, f"{folder}/{_LACKS}{name}")]
+    return mark_lacking(rows.withColumns({name: cells.text(name) for name in texts}), lacking)

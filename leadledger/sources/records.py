@@ -7,8 +7,6 @@ layout are resolved together, without a join and without collecting headers.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,19 +28,18 @@ def unknown_headers(entity: Entity) -> Column:
     return F.expr(f"array_distinct(filter(headers, header -> {_is_unknown('header', entity)}))")
 
 
-def unknown_cell(header: str, entity: Entity) -> Column:
-    """The cell under a header, unless that header supplies a field in this file."""
-    return F.when(F.expr(_is_unknown(literal(header), entity)), _cell_under(F.lit(header)))
+def has_field(field: Field) -> Column:
+    """Whether the file has any of the field's headers."""
+    return F.expr(f"{_place(field)} IS NOT NULL")
 
 
-def other_cells(entity: Entity, except_for: Sequence[str] = ()) -> Column:
+def other_cells(entity: Entity) -> Column:
     """The filled cells under unknown headers as a JSON object sorted by header, or null.
 
     Equal contents give equal text, so deduplication can compare it like any other column.
     """
-    left_out = F.expr(f"array({literals(except_for)})")
     entries = F.transform(
-        F.sort_array(F.array_except(unknown_headers(entity), left_out)),
+        F.sort_array(unknown_headers(entity)),
         lambda header: F.struct(header.alias("header"), _cell_under(header).alias("cell")),
     )
     filled = F.map_from_entries(F.filter(entries, lambda entry: entry["cell"].isNotNull()))

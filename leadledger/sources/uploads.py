@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.operators.ranking import with_position
-from leadledger.schema import ENTITIES, UNKNOWN
+from leadledger.schema import ENTITIES, UNKNOWN, Entity
 from leadledger.sources import folders
 from leadledger.sources.exports import table_path
 
@@ -16,21 +16,24 @@ CSV_FILE_TABLE = "deal_csv_files"
 CSV_FILE_SCHEMA = "file_id bigint, file_name string, content string"
 
 
-def read_workbook_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's table of workbooks or, if it has none, all ``.xlsx`` files below it.
+def read_workbook_uploads(spark: SparkSession, path: str, only: Entity | None = None) -> DataFrame:
+    """A folder's table of workbooks or, if it has none, all ``.xlsx`` files below it; or one file.
 
     A loose file belongs to the entity that its name begins with, as in ``north/Deals May.xlsx``.
+    With ``only``, other entities' files are left out, and a single file may have any name.
     """
-    table = table_path(data_dir, WORKBOOK_TABLE)
-    if folders.exists(spark, table):
-        return spark.read.schema(WORKBOOK_SCHEMA).parquet(table)
-    named = [
-        F.when(F.col("file_name").rlike(rf"(?i)/{entity.name}[^/]*\z"), entity.name)
-        for entity in ENTITIES
-    ]
-    return read_files(spark, data_dir, "*.xlsx").select(
-        "file_id", "file_name", F.coalesce(*named, F.lit(UNKNOWN)).alias("entity"), "content"
-    )
+    table, is_single = table_path(path, WORKBOOK_TABLE), path.endswith(".xlsx")
+    if not is_single and folders.exists(spark, table):
+        uploads = spark.read.schema(WORKBOOK_SCHEMA).parquet(table)
+    else:
+        named = [
+            F.when(F.col("file_name").rlike(rf"(?i)/{entity.name}[^/]*\z"), entity.name)
+            for entity in ENTITIES
+        ]
+        owner = F.lit(only.name) if only and is_single else F.coalesce(*named, F.lit(UNKNOWN))
+        files = read_files(spark, path, "*.xlsx")
+        uploads = files.select("file_id", "file_name", owner.alias("entity"), "content")
+    return uploads.where(F.col("entity") == only.name) if only else uploads
 
 
 def read_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

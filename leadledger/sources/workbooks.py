@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from leadledger.functions.cells import MISSING_TOKENS
-from leadledger.functions.quoting import free_name
 from leadledger.functions.text import WHITE_SPACE
-from leadledger.schema import ENTITIES, POSITION, SHEET_POSITION, Entity
+from leadledger.schema import ENTITIES, SHEET_POSITION, Entity
 from leadledger.sources import records, xlsx
 from leadledger.sources.uploads import spread
 
@@ -100,28 +99,34 @@ def entity_rows(sheets: DataFrame, entity: Entity) -> DataFrame:
     )
 
 
-def widened_entity_rows(sheets: DataFrame, entity: Entity, max_added: int = 100) -> DataFrame:
-    """One entity's usable records, with a column of its own for each unknown header.
-
-    This reads ``sheets`` twice. If there are more than ``max_added`` such headers, the rarer ones
-    share ``other_columns``.
-    """
-    commonest = (
-        sheets.where((F.col("sheet_row") == 1) & _is_usable_for(entity))
-        .select(F.explode(records.unknown_headers(entity)).alias("header"))
-        .groupBy("header")
-        .count()
-        .orderBy(F.desc("count"), "header")
-        .take(max_added + 1)
+def optional_fields(sheets: DataFrame) -> DataFrame:
+    """Per usable file and optional ``field`` of its entity: whether the file is ``lacking`` it."""
+    fields = (
+        F.struct(
+            F.lit(entity.name).alias("owner"),
+            F.lit(field.name).alias("field"),
+            (~records.has_field(field)).alias("lacking"),
+        )
+        for entity in ENTITIES
+        for field in entity.fields
+        if not field.required
     )
-    headers = [row.header for row in commonest[:max_added]]
-    names, added = [*SHEET_POSITION, POSITION, *entity.columns, records.OTHER_COLUMNS], []
-    for header in headers:
-        names.append(free_name(header, names))
-        added.append(records.unknown_cell(header, entity).alias(names[-1]))
-    if len(commonest) > max_added:
-        added.append(records.other_cells(entity, except_for=headers))
-    return _records_of(sheets, entity).select(*SHEET_POSITION, *records.field_cells(entity), *added)
+    return (
+        sheets.where((F.col("sheet_row") == 1) & (_absent_headers() == ""))
+        .select("file_id", "entity", "records", F.inline(F.array(*fields)))
+        .where("owner = entity")
+        .drop("owner")
+    )
+
+
+def lacking_in_all_files(sheets: DataFrame) -> dict[str, list[str]]:
+    """By the name of each entity that has usable files, the fields that none of them has."""
+    fields = optional_fields(sheets).groupBy("entity", "field").agg(F.bool_and("lacking"))
+    lacking: dict[str, list[str]] = {}
+    for entity, field, everywhere in fields.collect():
+        if everywhere:
+            lacking.setdefault(entity, []).append(field)
+    return lacking
 
 
 def _records_of(sheets: DataFrame, entity: Entity) -> DataFrame:

@@ -8,9 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from leadledger.cleaning.layout import conform
+from leadledger.cleaning.tables import position_columns
 from leadledger.functions.quoting import all_quoted
 from leadledger.schema import Entity
+from leadledger.sources.exports import table_path
 from leadledger.sources.table_store import TableStore
 
 # State grows with history, so unless the session says otherwise it is kept on disk.
@@ -25,7 +29,11 @@ _STATE_SETTINGS = {
 
 
 def table_stream(
-    spark: SparkSession, data_dir: str, table: str, schema: str, files_per_batch: int = 1_000
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    schema: StructType | str,
+    files_per_batch: int = 1_000,
 ) -> DataFrame:
     """The rows of ``<table>.parquet`` as a stream; files added to that folder are picked up."""
     # The braces make the path a pattern, which may name a single file as well as a folder.
@@ -40,7 +48,14 @@ def table_stream(
 def export_stream(
     spark: SparkSession, data_dir: str, entity: Entity, files_per_batch: int = 1_000
 ) -> DataFrame:
-    return table_stream(spark, data_dir, entity.table, entity.raw_schema, files_per_batch)
+    """An export as a stream in the library's layout, unknown columns included.
+
+    The schema is declared from the files that are there at the start, so any headers that batch
+    cleaning accepts will do. An absent required column is named before anything runs.
+    """
+    schema = spark.read.parquet(table_path(data_dir, entity.table)).schema
+    rows = table_stream(spark, data_dir, entity.table, schema, files_per_batch)
+    return conform(rows, entity, position_columns(rows, entity))
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
