@@ -11,7 +11,8 @@ from leadledger.cleaning.layout import conform
 from leadledger.cleaning.tables import compared_columns, has_possible_times, typed_rows, valid_rows
 from leadledger.functions.quoting import all_quoted
 from leadledger.functions.text import fingerprint
-from leadledger.operators.joins import side_by_side, with_group_aggregates
+from leadledger.operators.checkpoints import materialize_columns
+from leadledger.operators.joins import key_sieve, side_by_side, with_group_aggregates
 from leadledger.operators.reshape import union_all
 from leadledger.schema import CONTACTS, DEALS, POSITION, Entity
 
@@ -42,21 +43,34 @@ def deal_rejects(raw_deals: DataFrame) -> DataFrame:
     A duplicate is exact if an earlier row of its group has the same id, and otherwise hidden.
     """
     anomaly = F.expr("if(created_time IS NULL, 'no_created_time', 'closed_before_created')")
-    impossible = typed_rows(raw_deals, DEALS).where(~has_possible_times())
-    dropped = duplicated_rows(group_members(raw_deals, DEALS)).where("row_pos > kept_row_pos")
+    rows = typed_rows(raw_deals, DEALS)
+    parsed = materialize_columns(
+        rows.select(
+            POSITION,
+            "id",
+            fingerprint(compared_columns(rows, DEALS)).alias("duplicate_group"),
+            F.when(~has_possible_times(), anomaly).alias("reason"),
+        )
+    )
+    members = parsed.where("reason IS NULL").drop("reason")
+    dropped = duplicated_rows(members).where("row_pos > kept_row_pos")
     duplicates = with_group_aggregates(dropped, ["kept_row_pos", "id"], {"first": F.min(POSITION)})
     kind = F.expr("if(id <=> kept_id OR row_pos > first, 'exact_duplicate', 'hidden_duplicate')")
     return union_all(
         [
             duplicates.select(POSITION, "id", kind.alias("reason"), "kept_row_pos", "kept_id"),
-            impossible.select(POSITION, "id", anomaly.alias("reason")),
+            parsed.where("reason IS NOT NULL").drop("duplicate_group"),
         ]
     )
 
 
 def with_raw_cells(rejects: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
-    """Attach each rejected row's cells as exported, in the struct ``raw``."""
-    rows = conform(raw, entity, [POSITION])
+    """Attach each rejected row's cells as exported, in the struct ``raw``.
+
+    The other raw rows are sieved out where they are read, so their cells are not shuffled.
+    """
+    rejects = materialize_columns(rejects)
+    rows = conform(raw, entity, [POSITION]).transform(key_sieve(rejects, [POSITION]))
     exported = F.struct(*all_quoted(name for name in rows.columns if name != POSITION))
     return rejects.join(rows.select(POSITION, exported.alias("raw")), POSITION)
 

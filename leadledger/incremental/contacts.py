@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.cleaning.tables import typed_rows
+from leadledger.incremental.positions import POSITIONS_TABLE, place_delivery
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.dedup import keep_last
 from leadledger.schema import CONTACTS, POSITION
 from leadledger.sources.table_store import TableStore
 
-_TABLES = {"contacts": ("id",), "quarantine": (POSITION,)}
+_TABLES = {"contacts": ("id",), "quarantine": (POSITION,), **POSITIONS_TABLE}
 _RECENCY = ("modified_time", POSITION)
 
 
@@ -21,15 +22,17 @@ def upsert_contact_delivery(raw: DataFrame, name: str, store_dir: str) -> bool:
     The record modified last wins, so an old one that arrives late never replaces a newer one. A
     record without a modification time is the oldest. Rows without an id go to quarantine.
     """
-    rows = typed_rows(raw, CONTACTS)
     store = TableStore(raw.sparkSession, store_dir, _TABLES)
     if name in store.labels:
         return False
+    placed, positions = place_delivery(raw, CONTACTS, name, store)
+    rows = typed_rows(placed, CONTACTS)
     newest = materialize(keep_last(rows.where("id IS NOT NULL"), ["id"], _RECENCY))
     contenders = store.with_stored("contacts", newest.withColumn("_arrived", F.lit(True)))
     changed = keep_last(contenders, ["id"], _RECENCY).where("_arrived").drop("_arrived")
     unnamed = rows.where("id IS NULL").dropDuplicates([POSITION])
-    store.commit(name, contacts=changed, quarantine=unnamed.withColumn("reason", F.lit("no_id")))
+    quarantine = unnamed.withColumn("reason", F.lit("no_id"))
+    store.commit(name, contacts=changed, quarantine=quarantine, positions=positions)
     return True
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from leadledger.cleaning.tables import compared_columns, valid_rows
 from leadledger.functions.text import fingerprint
+from leadledger.incremental.positions import POSITIONS_TABLE, place_delivery
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.dedup import keep_first
-from leadledger.operators.reshape import union_all
 from leadledger.schema import DEALS, POSITION
 from leadledger.sources.table_store import TableStore
 
 # Duplicates share their creation time, so a delivery can only match deals of its own months.
 _GROUP = ("_created_month", "_duplicate_group")
-_TABLES = {"deals": _GROUP, "seen_rows": ()}
+_TABLES = {"deals": _GROUP, "seen_rows": (POSITION,), **POSITIONS_TABLE}
 
 
 def merge_deal_delivery(raw: DataFrame, name: str, store_dir: str) -> bool:
@@ -23,26 +23,29 @@ def merge_deal_delivery(raw: DataFrame, name: str, store_dir: str) -> bool:
 
     In any order of deliveries the table ends up as if all rows had been cleaned at once: a
     duplicate that comes later but stood earlier in the export replaces the stored row. Rows are
-    known by ``row_pos``, so those sent again under another name change nothing either. Only the
-    groups that the delivery touches are written.
+    known by ``row_pos``, so those sent again under another name change nothing either; rows without
+    one follow all earlier deliveries. Only the groups that the delivery touches are shuffled and
+    written.
     """
-    rows = valid_rows(raw, DEALS)
     store = TableStore(raw.sparkSession, store_dir, _TABLES)
     if name in store.labels:
         return False
+    placed, positions = place_delivery(raw, DEALS, name, store)
+    rows = valid_rows(placed, DEALS)
     month = F.expr("coalesce(year(created_time) * 100 + month(created_time), 0)")
     group = dict(zip(_GROUP, (month, fingerprint(compared_columns(rows, DEALS))), strict=True))
-    unseen = rows if store.is_new else rows.join(store.read("seen_rows"), POSITION, "left_anti")
+    if not store.is_new:
+        rows = rows.join(store.matching("seen_rows", placed), POSITION, "left_anti")
     arrived = materialize(
-        unseen.dropDuplicates([POSITION]).withColumns({"copies": F.lit(1).cast("bigint"), **group})
+        rows.dropDuplicates([POSITION]).withColumns({"copies": F.lit(1).cast("bigint"), **group})
     )
-    candidates = arrived if store.is_new else union_all([arrived, _stored_matches(store, arrived)])
+    candidates = store.with_stored("deals", arrived)
     merged = (
         keep_first(candidates, _GROUP, [POSITION], _all_copies=F.sum("copies"))
         .drop("copies")
         .withColumnRenamed("_all_copies", "copies")
     )
-    store.commit(name, deals=merged, seen_rows=arrived.select(POSITION))
+    store.commit(name, deals=merged, seen_rows=arrived.select(POSITION), positions=positions)
     return True
 
 
@@ -53,9 +56,3 @@ def read_deals(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def merged_deliveries(spark: SparkSession, store_dir: str) -> list[str]:
     return TableStore(spark, store_dir, _TABLES).labels
-
-
-def _stored_matches(store: TableStore, arrived: DataFrame) -> DataFrame:
-    months = arrived.agg(F.collect_set("_created_month")).first()[0]
-    nearby = store.read("deals").where(F.col("_created_month").isin(months))
-    return nearby.join(arrived.select(*_GROUP).distinct(), list(_GROUP), "left_semi")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from leadledger.operators.reshape import union_all
 from leadledger.operators.skew import GROUP, group_of, split_hot_keys
 
 _GRID_TILES = 64
+_SIEVE_WORDS = 1 << 21
 
 
 def side_by_side(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -62,6 +63,20 @@ def left_lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     )
 
 
+def key_sieve(wanted: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A step that thins out a large table, where it is read, before it is joined with ``wanted``.
+
+    It lets through every row that has one of the wanted keys, and few others. It is a Bloom filter
+    of at most 2^27 bits, so it can be broadcast however many keys there are.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return lambda rows: rows.join(words, is_set, "left_semi")
+
+
 def complete_grid(row_totals: DataFrame, column_totals: DataFrame) -> DataFrame:
     """Every cell of a contingency table, empty ones too, from the table's two margins.
 

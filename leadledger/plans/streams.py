@@ -21,7 +21,7 @@ def stream_workbook_ingest(
     store_dir = f"{output_folder(spark, output_dir)}/workbook_ingest"
     uploads = table_stream(spark, data_dir, WORKBOOK_TABLE, WORKBOOK_SCHEMA)
     workbooks.start_workbook_ingest(uploads, store_dir).awaitTermination()
-    return workbooks.read_files(spark, store_dir)
+    return workbooks.read_files(spark, store_dir).drop("digest")
 
 
 def stream_clean_calls(

@@ -11,6 +11,12 @@ from leadledger.schema import POSITION, Entity
 from leadledger.sources import folders
 from leadledger.sources.csv_tables import read_csv
 
+# Set to false if no value of a CSV export holds a line break: a large file is then read in splits.
+MULTI_LINE_SETTING = "spark.leadledger.csvExportsMultiLine"
+
+# Column metadata: the positions were counted on reading, so they hold only within these files.
+_COUNTED = "counted_on_reading"
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
@@ -26,13 +32,22 @@ def read_export(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
 
 def read_csv_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """A CSV export as text. If it needs a ``row_pos``, rows count by file name, then file order."""
-    rows = read_csv(spark, path)
-    if POSITION in rows.columns or not entity.identifiers:
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true").lower() != "false"
+    rows = read_csv(spark, path, multi_line=multi_line)
+    if POSITION in rows.columns:
+        return rows.withColumn(POSITION, F.col(POSITION).cast("bigint"))
+    if not entity.identifiers:
         return rows
     placed = rows.select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("record"),
         F.struct(*all_quoted(rows.columns)).alias("cells"),
     )
-    numbered = scan(placed, [], ["file", "record"], {POSITION: running_sum(F.lit(1))})
-    return numbered.select(POSITION, "cells.*")
+    numbered = scan(placed, [], ["file", "split", "record"], {POSITION: running_sum(F.lit(1))})
+    return numbered.select(F.col(POSITION).alias(POSITION, metadata={_COUNTED: True}), "cells.*")
+
+
+def has_counted_positions(raw: DataFrame) -> bool:
+    """Whether an export's ``row_pos`` starts at 1 only because its files had none."""
+    return any(field.metadata.get(_COUNTED) for field in raw.schema)

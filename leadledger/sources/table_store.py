@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.quoting import all_quoted
 from leadledger.operators.dedup import keep_last
+from leadledger.operators.joins import key_sieve
 from leadledger.operators.reshape import union_all
 from leadledger.sources import folders
 
@@ -78,15 +79,25 @@ class TableStore:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
         if not self._keys[table]:
             return self._load(table, self._commits)
-        snapshot, later = self._current()
-        rows = self._load(table, [snapshot])
-        return self._applied(table, rows, self._load(table, later)) if later else rows
+        return self._read_keyed(table, lambda rows: rows)
+
+    def matching(self, table: str, rows: DataFrame) -> DataFrame:
+        """The stored rows that have any of the given rows' keys. ``rows`` is read several times.
+
+        Files are sorted, so most of what lies outside the rows' range of the leading key is never
+        read. The remainder is sieved where it is read, and only likely matches are shuffled.
+        """
+        keys = list(self._keys[table])
+        leading, kind = F.col(keys[0]), rows.schema[keys[0]].dataType
+        ends = rows.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
+        in_range = leading.between(*(F.lit(end).cast(kind) for end in ends))
+        sieve = key_sieve(rows, keys)
+        nearby = self._read_keyed(table, lambda stored: sieve(stored.where(in_range)))
+        return nearby.join(rows, keys, "left_semi").select(*all_quoted(nearby.columns))
 
     def with_stored(self, table: str, rows: DataFrame) -> DataFrame:
         """The given rows together with the stored rows that have any of their keys."""
-        if self.is_new:
-            return rows
-        return union_all([rows, self.read(table).join(rows, list(self._keys[table]), "left_semi")])
+        return rows if self.is_new else union_all([rows, self.matching(table, rows)])
 
     def commit(self, label: str, /, **changes: DataFrame) -> None:
         """Insert, replace or append rows in all tables at once; at most one row per key."""
@@ -103,6 +114,11 @@ class TableStore:
         folders.create_marker(self._spark, f"{self._marker_folder}/{'-'.join(commit)}")
         self._commits.append(commit)
 
+    def _read_keyed(self, table: str, narrowed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        snapshot, later = self._current()
+        rows = narrowed(self._load(table, [snapshot]))
+        return self._applied(table, rows, narrowed(self._load(table, later))) if later else rows
+
     def _current(self) -> tuple[_Commit, list[_Commit]]:
         """The last snapshot, and the commits whose changes must be applied to it."""
         snapshot, later = self._commits[0], []

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadledger.cleaning.tables import clean, compared_columns, typed_rows
-from leadledger.functions.periods import hour_start
+from leadledger.cleaning.tables import compared_columns, typed_rows
+from leadledger.functions.periods import day_of, hour_start
 from leadledger.functions.text import fingerprint
+from leadledger.operators.dedup import keep_first
 from leadledger.rules import CALL_BAND
-from leadledger.schema import CALLS
+from leadledger.schema import CALLS, POSITION
 from leadledger.sources.table_store import TableStore
 from leadledger.streaming.runner import first_sightings, keep_current
 
-_CLEAN_TABLES = {"calls": ("_duplicate_group",)}
+# Duplicates share their start time, so a batch can only match stored calls of its own days.
+_GROUP = ("_day", "_duplicate_group")
+_CLEAN_TABLES = {"calls": _GROUP}
 _HOUR = ("hour_start", "call_type")
 _VOLUME_TABLES = {"call_volume": _HOUR}
 
@@ -24,19 +27,24 @@ def start_clean_calls(
 ) -> StreamingQuery:
     """Keep a stored table equal to what batch cleaning makes of all calls so far.
 
-    It is the same aggregation as in batch cleaning, so a duplicate that arrives later but stood
-    earlier in the export replaces the stored row.
+    Each batch is cleaned and merged with the stored calls that it may duplicate, so the stream
+    keeps no state. A duplicate that arrives later but stood earlier replaces the stored row.
     """
-    calls = clean(raw_calls, CALLS)
-    updates = calls.withColumn("_duplicate_group", fingerprint(compared_columns(calls, CALLS)))
+    rows = typed_rows(raw_calls, CALLS)
+    day = F.coalesce(F.unix_date(day_of("call_start_time")), F.lit(0))
+    group = dict(zip(_GROUP, (day, fingerprint(compared_columns(rows, CALLS))), strict=True))
     store = TableStore(raw_calls.sparkSession, store_dir, _CLEAN_TABLES)
-    return keep_current(
-        updates, store, lambda batch, label: store.commit(label, calls=batch), interval
-    )
+
+    def merge(batch: DataFrame, label: str) -> None:
+        contenders = store.with_stored("calls", batch.withColumn("_arrived", F.lit(True)))
+        earliest = keep_first(contenders, _GROUP, [POSITION])
+        store.commit(label, calls=earliest.where("_arrived").drop("_arrived"))
+
+    return keep_current(rows.withColumns(group), store, merge, interval)
 
 
 def read_clean_calls(spark: SparkSession, store_dir: str) -> DataFrame:
-    return TableStore(spark, store_dir, _CLEAN_TABLES).read("calls").drop("_duplicate_group")
+    return TableStore(spark, store_dir, _CLEAN_TABLES).read("calls").drop(*_GROUP)
 
 
 def start_call_volume(

@@ -32,11 +32,15 @@ def start_workbook_ingest(
 def read_files(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per distinct file, with its uploads, its status and the records it landed."""
     files = TableStore(spark, store_dir, _TABLES).read("files")
-    return files.select("first_file_id", "entity", "uploads", "status", "landed_records")
+    return files.select("first_file_id", "entity", "uploads", "status", "landed_records", "digest")
 
 
 def read_landing(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The landed records with their headers; ``workbooks.entity_rows`` makes raw tables of them."""
+    """The landed records with their headers; ``workbooks.entity_rows`` makes raw tables of them.
+
+    A record's ``file_id`` is that of the upload that arrived first. Its ``digest`` and ``entity``
+    name its file in ``read_files``, even after an earlier upload of it has arrived late.
+    """
     return TableStore(spark, store_dir, _TABLES).read("landing")
 
 
@@ -46,13 +50,13 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def _land(store: TableStore, uploads: DataFrame, label: str) -> None:
     with cached(_files_so_far(store, uploads)) as files:
-        new_ids = files.where("status IS NULL").selectExpr("first_file_id AS file_id")
+        new_ids = files.where("status IS NULL").selectExpr("first_file_id AS file_id", "digest")
         with cached(workbooks.decode(uploads.join(new_ids, "file_id", "left_semi"))) as sheets:
             checks = workbooks.header_check(sheets)
             store.commit(
                 label,
                 files=_with_outcomes(files, checks),
-                landing=workbooks.usable_records(sheets),
+                landing=workbooks.usable_records(sheets).join(new_ids, "file_id"),
                 quarantine=workbooks.rejected_files(checks, uploads),
             )
 

@@ -17,8 +17,9 @@ from leadledger.plans.files import csv_scan
 from leadledger.schema import CONTACTS, DEALS, SPEND, Kind
 from leadledger.sources.csv_files import scan_files, split_records
 from leadledger.sources.csv_tables import read_cleaned_csv, read_csv, write_csv
-from leadledger.sources.exports import read_export
+from leadledger.sources.exports import MULTI_LINE_SETTING, read_export
 from leadledger.sources.uploads import CSV_FILE_SCHEMA
+from tests import support
 from tests.support import assert_same_rows, cleaned, table, tuples
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -83,6 +84,17 @@ def test_a_csv_export_is_cleaned_in_file_order(spark, tmp_path, either_size):
     assert sorted(tuples(contacts, "row_pos", "id")) == [(1, "9"), (2, "8"), (54, "007")]
 
 
+def test_an_export_without_line_breaks_is_read_in_splits_and_keeps_its_order(spark, tmp_path):
+    records = "".join(f"{number},Ann,,\n" for number in range(1, 2_001))
+    header = "Id,Contact Owner Name,Created Time,Modified Time\n"
+    (tmp_path / "crm_contacts.csv").write_text(header + records)
+    split = {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4k"}
+    with support.settings(spark, split):
+        assert read_csv(spark, str(tmp_path), multi_line=False).rdd.getNumPartitions() > 3
+        numbered = tuples(read_export(spark, str(tmp_path), CONTACTS), "row_pos", "id")
+    assert sorted(numbered) == [(number, str(number)) for number in range(1, 2_001)]
+
+
 def test_each_handed_over_file_has_its_own_layout(spark):
     files = files_of(
         spark,

@@ -1,16 +1,21 @@
 """Stored tables that are updated delivery by delivery."""
 
 import pytest
+from pyarrow import csv
 from pyspark.sql import functions as F
 
+from leadledger.cli import main
 from leadledger.incremental import contacts, deals
+from leadledger.operators.joins import key_sieve
 from leadledger.plans.definitions import definition
 from leadledger.schema import CONTACTS, DEALS, MissingColumnsError
 from leadledger.sources.table_store import DELETED, TableStore
 from tests.samples import awkward_exports
 from tests.support import (
     assert_same_rows,
+    cleaned,
     raw,
+    raw_arrow,
     run_sql,
     stop_at_commit,
     table,
@@ -124,3 +129,43 @@ def test_contacts_keep_their_newest_record_in_any_order(spark, tmp_path):
     assert_same_rows(tuples(contacts.read_contacts(spark, store_dir)), list(newest.values()))
     set_aside = tuples(contacts.read_quarantine(spark, store_dir).drop("reason"))
     assert_same_rows(set_aside, [row for row in typed if row[1] is None])
+
+
+def merge_csv(tmp_path, entity, name, records):
+    (tmp_path / name).mkdir(exist_ok=True)
+    rows = raw_arrow(entity, records).drop_columns("row_pos")
+    csv.write_csv(rows, tmp_path / name / f"{entity.table}.csv")
+    assert main(["merge", entity.slug, name, str(tmp_path / name), str(tmp_path / "store")]) == 0
+
+
+def test_csv_deliveries_without_positions_follow_each_other(spark, tmp_path):
+    records = [{"id": str(number), "notes": str(number % 6)} for number in range(7)]
+    for name, rows in [("a", records[:3]), ("b", records[3:]), ("a", records[:3])]:
+        merge_csv(tmp_path, DEALS, name, rows)
+    stored = deals.read_deals(spark, str(tmp_path / "store")).drop("copies")
+    assert_same_rows(tuples(stored), tuples(cleaned(spark, DEALS, records)))
+
+
+def test_contacts_without_id_of_every_csv_delivery_stay_in_quarantine(spark, tmp_path):
+    for owner in ("Ann", "Bob"):
+        merge_csv(tmp_path, CONTACTS, owner, [{"contact_owner_name": owner}])
+    set_aside = contacts.read_quarantine(spark, str(tmp_path / "store"))
+    assert sorted(tuples(set_aside, "row_pos", "contact_owner_name")) == [(1, "Ann"), (2, "Bob")]
+
+
+def test_the_sieve_passes_all_wanted_rows_and_hardly_any_other(spark):
+    sieve = key_sieve(spark.range(0, 100_000, 100), ["id"])
+    passed = {row.id for row in sieve(spark.range(100_000)).collect()}
+    assert set(range(0, 100_000, 100)) <= passed and len(passed) < 1_010
+
+
+def test_history_is_pruned_and_sieved_before_it_is_shuffled(spark, tmp_path, without_broadcasts):
+    store = TableStore(spark, str(tmp_path), TABLES)
+    commit(store, spark, "first", *((key, 1, False) for key in "abcdef"))
+    commit(store, spark, "second", ("b", 2, False), ("d", None, True))
+    matches = store.matching("current", table(spark, "key string", [("b",), ("d",), ("e",)]))
+    plan = matches._jdf.queryExecution().executedPlan().toString()
+    before_shuffles = [part for part in plan.split("Exchange hash") if "FileScan" in part]
+    for part in before_shuffles:
+        assert "BroadcastHashJoin" in part and "GreaterThanOrEqual(key,b)" in part
+    assert before_shuffles and sorted(tuples(matches)) == [("b", 2), ("e", 1)]

@@ -1,20 +1,38 @@
 """Streaming jobs over several batches, with stops on both sides of a commit."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from leadledger.plans import streams
 from leadledger.plans.definitions import definition
-from leadledger.schema import CALLS, DEALS, ENTITIES, SPEND
+from leadledger.schema import CALLS, DEALS, ENTITIES, SPEND, MissingColumnsError
 from leadledger.sources.workbooks import entity_rows
 from leadledger.streaming import calls, workbooks
 from leadledger.streaming.runner import export_stream
-from tests.samples import awkward_exports
-from tests.support import add_file, assert_same_rows, deliver, run_sql, stop_at_commit, tuples
+from tests.samples import WORKED_EXAMPLE, awkward_exports
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    deliver,
+    raw_arrow,
+    run_sql,
+    stop_at_commit,
+    tuples,
+    write_exports,
+)
 from tests.workbook_files import workbook
 
+EXPORT_JOBS = [
+    streams.stream_clean_calls,
+    streams.stream_call_volume,
+    streams.stream_deal_state,
+    streams.stream_romi_by_source,
+    streams.stream_sla_breaches,
+]
+
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -26,16 +44,7 @@ def output(tmp_path):
     return str(tmp_path / "out")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        streams.stream_clean_calls,
-        streams.stream_call_volume,
-        streams.stream_deal_state,
-        streams.stream_romi_by_source,
-        streams.stream_sla_breaches,
-    ],
-)
+@pytest.mark.parametrize("job", EXPORT_JOBS)
 def test_the_stored_table_is_current_after_each_batch_and_stop(spark, inbox, output, job):
     exports = awkward_exports()
     for part, stop in enumerate(["after", "before", None]):
@@ -48,6 +57,31 @@ def test_the_stored_table_is_current_after_each_batch_and_stop(spark, inbox, out
         assert_same_rows(tuples(job(spark, inbox, output)), expected)
 
 
+@pytest.mark.parametrize("job", EXPORT_JOBS)
+def test_streams_take_sheet_headers_and_compare_unknown_columns(spark, tmp_path, inbox, job):
+    # Every row comes twice, told apart by a column that is unknown to the stream and known to SQL.
+    carriers = {CALLS: "call_owner_name", DEALS: "notes", SPEND: "ad_name"}
+    exports = {
+        entity.slug: [row | {carrier: mark} for mark in "xy" for row in WORKED_EXAMPLE[entity.slug]]
+        for entity, carrier in carriers.items()
+    }
+    for entity, carrier in carriers.items():
+        headers = {field.name: f" {field.header}" for field in entity.fields} | {carrier: "Branch"}
+        rows = raw_arrow(entity, exports[entity.slug]).rename_columns(headers)
+        add_file(inbox, entity.table, rows, "part")
+    _, expected = run_sql(definition(job.__name__), write_exports(tmp_path / "plain", **exports))
+    assert_same_rows(tuples(job(spark, inbox).drop("call_owner_name")), expected)
+
+
+@pytest.mark.parametrize("job", EXPORT_JOBS)
+def test_an_absent_required_column_stops_a_stream_before_it_starts(spark, inbox, output, job):
+    for entity, name in {CALLS: "call_type", DEALS: "stage", SPEND: "campaign"}.items():
+        add_file(inbox, entity.table, raw_arrow(entity, [{}]).drop_columns(name), "part")
+    with pytest.raises(MissingColumnsError):
+        job(spark, inbox, output)
+    assert not Path(output).exists()
+
+
 def test_a_running_query_counts_copies_in_later_batches_once(spark, inbox, output):
     call = {"call_start_time": "1.1.2024 9:59", "duration_seconds": "100"}
     deliver(inbox, CALLS, [call, call], name="first")
@@ -110,6 +144,8 @@ def test_each_distinct_workbook_lands_once(spark, inbox, output):
     store_dir = f"{output}/workbook_ingest"
     landing = workbooks.read_landing(spark, store_dir)
     assert landing.count() == 2
+    of_files = landing.join(workbooks.read_files(spark, store_dir), ["digest", "entity"])
+    assert tuples(of_files, "file_id", "first_file_id") == [(7, 1)] * 2
     dates = [row.spend_date for row in entity_rows(landing, SPEND).collect()]
     assert sorted(dates) == ["1.1.2024", "2.1.2024"]
     quarantine = workbooks.read_quarantine(spark, store_dir)
