@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.operators.checkpoints import materialize
-from leadledger.operators.kmeans import fit_centres, nearest_centre
 from leadledger.operators.ranking import number_few
+from leadledger.operators.skew import shuffle_partitions
 
 _BEHAVIOUR = ("calls", "talk_seconds", "deals", "revenue")
+_STARTS = 3
+# A fit ends when no centre moves by more than this many deviations.
+_SETTLED = 0.005
+_MAX_PASSES = 100
 
 
 def contact_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
@@ -23,25 +29,46 @@ def contact_segments(profiles: DataFrame, segments: int = 5) -> DataFrame:
             "contact_id", *(F.log1p(F.greatest(name, F.lit(0))).alias(name) for name in _BEHAVIOUR)
         )
     )
-    if logged.isEmpty():
-        return logged.select("contact_id", F.lit(1).alias("segment"))
     contacts = _standardised(logged)
+    # MLlib draws its starts partition by partition, so a fixed arrangement makes them repeatable.
     points = materialize(
-        contacts.groupBy(*_BEHAVIOUR).agg(
-            F.count("*").alias("weight"), F.min("contact_id").alias("least_id")
-        )
+        contacts.groupBy(*_BEHAVIOUR)
+        .agg(F.count("*").alias("weight"), F.min("contact_id").alias("least_id"))
+        .repartition(shuffle_partitions(profiles.sparkSession), "least_id")
+        .sortWithinPartitions("least_id")
     )
-    cluster = nearest_centre(fit_centres(points, _BEHAVIOUR, segments), _BEHAVIOUR).alias("cluster")
-    clusters = points.groupBy(cluster).agg(
-        F.sum("weight").alias("size"), F.min("least_id").alias("least_id")
+    k = points.limit(segments).count()
+    if k < 2:
+        return logged.select("contact_id", F.lit(1).alias("segment"))
+    model = _best_fit(_with_features(points), k)
+    clusters = (
+        model.transform(_with_features(points))
+        .groupBy("prediction")
+        .agg(F.sum("weight").alias("size"), F.min("least_id").alias("least_id"))
     )
     return (
-        contacts.select("contact_id", cluster)
-        .join(F.broadcast(number_few(clusters, F.desc("size"), "least_id")), "cluster")
+        model.transform(_with_features(contacts))
+        .join(F.broadcast(number_few(clusters, F.desc("size"), "least_id")), "prediction")
         .selectExpr("contact_id", "position AS segment")
     )
 
 
+def _best_fit(points: DataFrame, k: int) -> KMeansModel:
+    """Of several fits to all points, the tightest among those with the most non-empty clusters."""
+    # Even among very few points, each seeding step finds at least one more.
+    kmeans = KMeans(k=k, initSteps=k, tol=_SETTLED, maxIter=_MAX_PASSES, weightCol="weight")
+    fits = [kmeans.setSeed(seed).fit(points) for seed in range(_STARTS)]
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        return model.summary.clusterSizes.count(0), float(f"{model.summary.trainingCost:.6e}")
+
+    return min(fits, key=shortcomings)
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*_BEHAVIOUR)))
+
+
 def _standardised(rows: DataFrame) -> DataFrame:
     moments = rows.agg(
         *(
