@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from leadledger.measures import paid_rows, row_count
 from leadledger.operators import quantiles
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.dedup import keep_last
-from leadledger.operators.joins import left_lookup, overall
+from leadledger.operators.joins import left_lookup
 from leadledger.operators.ranking import ITEM_ROW, of_kind, total_row
 from leadledger.operators.reshape import union_all
+from leadledger.operators.series import last_busy_day
 from leadledger.operators.timeline import first_event_from, sum_events_between
+from leadledger.reports.inputs import reads
 from leadledger.rules import CALL_BAND, RESPONSE_TARGET_SECONDS
 from leadledger.schema import POSITION
 
@@ -29,6 +33,7 @@ _SPEED_AND_PAYMENT = {
 }
 
 
+@reads(deals=["contact_id"])
 def first_response_time(
     deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
 ) -> DataFrame:
@@ -36,6 +41,7 @@ def first_response_time(
     return _with_first_call(deals, [POSITION, "id"], calls, target_seconds)
 
 
+@reads(deals=["contact_id"])
 def response_sla_conversion(
     deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
 ) -> DataFrame:
@@ -54,6 +60,7 @@ def response_sla_conversion(
     )
 
 
+@reads(deals=["contact_id"])
 def response_sla_chi_square(
     deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
 ) -> DataFrame:
@@ -80,6 +87,7 @@ def response_sla_chi_square(
     )
 
 
+@reads(deals=["contact_id", "source"])
 def sla_revenue_potential(
     deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
 ) -> DataFrame:
@@ -117,6 +125,7 @@ def sla_revenue_potential(
     )
 
 
+@reads(deals=["contact_id", "deal_owner_name"])
 def manager_response_times(
     deals: DataFrame, calls: DataFrame, target_seconds: int = RESPONSE_TARGET_SECONDS
 ) -> DataFrame:
@@ -145,11 +154,15 @@ def manager_response_times(
     )
 
 
-def neglected_deals(deals: DataFrame, calls: DataFrame, idle_days: int = 14) -> DataFrame:
+@reads(deals=["contact_id"])
+def neglected_deals(
+    deals: DataFrame, calls: DataFrame, idle_days: int = 14, as_of: date | None = None
+) -> DataFrame:
     """Open deals whose contact has had no call for more than ``idle_days``: a list to work through.
 
     A deal is open if its last exported record is neither closed, paid nor lost. Idle days count
-    from its creation or its contact's last call, whichever is later, to the newest deal's day.
+    from its creation or its contact's last call, whichever is later, to ``as_of``: by default the
+    ``last_busy_day`` of the deals.
     """
     shown = ("id", "contact_id", "deal_owner_name", "stage", "created_time")
     is_open = F.expr("closing_date IS NULL AND NOT is_paid AND NOT is_lost AS is_open")
@@ -157,7 +170,7 @@ def neglected_deals(deals: DataFrame, calls: DataFrame, idle_days: int = 14) ->
     latest = materialize(keep_last(records, ["id"], [POSITION]))
     waiting = latest.where("is_open AND created_time IS NOT NULL").select(*shown)
     last_calls = calls.groupBy("contact_id").agg(F.max("call_start_time").alias("last_call_time"))
-    today = overall(latest, F.max(day_of("created_time")))
+    today = F.lit(as_of) if as_of else last_busy_day(latest, day_of("created_time"))
     idle = F.datediff(today, F.greatest(day_of("created_time"), day_of("last_call_time")))
     return (
         left_lookup(waiting, last_calls, "contact_id")
@@ -166,6 +179,7 @@ def neglected_deals(deals: DataFrame, calls: DataFrame, idle_days: int = 14) ->
     )
 
 
+@reads(deals=["contact_id"])
 def conversion_by_call_effort(
     deals: DataFrame, calls: DataFrame, min_seconds: int = CALL_BAND.min_seconds
 ) -> DataFrame:

@@ -25,26 +25,30 @@ _UNACCENTED = {
     if letter.islower() and not unicodedata.is_normalized("NFD", letter)
 }
 
-# A slip is only suspected in names of this many letters. Short names differ by one letter
-# naturally, and longer text is no place name.
-_MIN_LETTERS = 6
-_MAX_LETTERS = 64
+_POSTCODE = r"\b(?:[A-Z]{1,2}-)?\d{4,6}\b"
+_HOUSE_NUMBER = r"\d+(?:\p{L}(?!\p{L}))?"
 
 
-def city_variants(deals: DataFrame, min_ratio: float = 3.0) -> DataFrame:
+def city_variants(
+    deals: DataFrame, min_ratio: float = 3.0, min_similarity: float = 0.83
+) -> DataFrame:
     """Each ``city`` entry with the ``merged_city`` it belongs to, and the ``rule`` that says so.
 
-    - ``address``: street, house number and postcode are taken off.
+    - ``address``: of the entry's parts, the city is the one that is commonest as an entry of its
+      own, or else the first that has no house number.
     - ``spelling``: case, accents, spaces and punctuation do not tell names apart.
     - ``typo``: one letter is left out, added or swapped with its neighbour, and the other name is
       at least ``min_ratio`` times as common. Neighbouring towns often differ in the first letter
-      of a word or in one replaced letter, so neither counts as a typo.
+      of a word or in one replaced letter, so neither counts as a typo. Nor does a slip that leaves
+      less than ``min_similarity`` of the intended name: short names differ by a letter naturally.
     - ``unknown``: the entry names no place. ``kept``: it is the city's name already.
     """
+    written = materialize(
+        deals.groupBy(F.col("city_clean").alias("city")).agg(row_count("deals"), revenue())
+    )
     entries = materialize(
-        deals.groupBy(F.col("city_clean").alias("city"))
-        .agg(row_count("deals"), revenue())
-        .withColumn("place", _place(F.col("city")))
+        written.join(_places_in_addresses(written), "city", "left")
+        .withColumn("place", F.coalesce("place", "city"))
         .withColumn("words", _words(F.col("place")))
         .withColumn("letters", _letters(F.col("words")))
     )
@@ -65,7 +69,8 @@ def city_variants(deals: DataFrame, min_ratio: float = 3.0) -> DataFrame:
         .when(F.col("name") != F.col("city"), "spelling")
         .otherwise("kept")
     )
-    verdicts = names.select("letters", "name").join(_typos(names, min_ratio), "letters", "left")
+    typos = _typos(names, min_ratio, min_similarity)
+    verdicts = names.select("letters", "name").join(typos, "letters", "left")
     return left_lookup(entries, verdicts, "letters").select(
         "city",
         F.coalesce("intended", "name", F.lit(UNKNOWN)).alias("merged_city"),
@@ -82,20 +87,28 @@ def _preference() -> Column:
     return F.struct(one_case, -F.col("deals"), -F.length("words"), F.length(place), place)
 
 
-def _typos(names: DataFrame, min_ratio: float) -> DataFrame:
+def _typos(names: DataFrame, min_ratio: float, min_similarity: float) -> DataFrame:
     """The ``intended`` name for each misspelled ``letters``.
 
     Names one slip apart share a form with at most one letter deleted. Each name is compared only
     with the commonest name of each of its forms, so no pairs are built.
     """
-    # Ordered by this struct, the commonest name is the least.
-    node = F.struct((-F.col("uses")).alias("rarity"), "letters", "name")
-    forms = names.where(F.length("letters").between(_MIN_LETTERS, _MAX_LETTERS)).select(
-        node.alias("node"), F.explode(_forms()).alias("form")
+    # Ordered by these structs, the commonest name is the least. Forms carry only the short one.
+    rarity = (-F.col("uses")).alias("rarity")
+    key = F.struct(rarity, F.xxhash64("letters").alias("hash"))
+    nodes = names.select(key.alias("key"), F.struct(rarity, "letters", "name").alias("node"))
+    offer = F.when(1 - 1 / F.length("letters") >= min_similarity, key)
+    forms = names.select(key.alias("key"), offer.alias("offer"), F.explode(_forms()).alias("form"))
+    candidates = (
+        with_group_aggregates(forms, ["form"], {"best_key": F.min("offer")}, min_size=2)
+        .where(F.col("best_key.rarity") <= F.col("key.rarity") * min_ratio)
+        .select("key", "best_key")
+        .distinct()
     )
-    slips = with_group_aggregates(forms, ["form"], {"best": F.min("node")}).where(
-        (F.col("best.rarity") <= F.col("node.rarity") * min_ratio)
-        & _one_slip_apart(F.col("node.letters"), F.col("best.letters"))
+    slips = (
+        candidates.join(nodes, "key")
+        .join(nodes.toDF("best_key", "best"), "best_key")
+        .where(_one_slip_apart(F.col("node.letters"), F.col("best.letters")))
     )
     links = slips.groupBy("node").agg(F.min("best").alias("best"))
     roots = component_roots(links, "node", "best")
@@ -103,13 +116,16 @@ def _typos(names: DataFrame, min_ratio: float) -> DataFrame:
 
 
 def _forms() -> Column:
-    """The name's letters, and those letters without any one that does not begin a word."""
+    """Hashes of the name's letters, and of those without any one that does not begin a word."""
     words = F.col("words")
     inner = F.filter(
-        F.sequence(F.lit(2), F.length(words)), lambda at: F.substring(words, at - 1, 1) != " "
+        F.sequence(F.lit(1), F.length(words)),
+        lambda at: (at > 1) & (F.substring(words, at - 1, 1) != " "),
+    )
+    shortened = F.transform(
+        inner, lambda at: F.xxhash64(_letters(F.overlay(words, F.lit(""), at, 1)))
     )
-    shortened = F.transform(inner, lambda at: _letters(F.overlay(words, F.lit(""), at, 1)))
-    return F.array_distinct(F.array_append(shortened, F.col("letters")))
+    return F.array_distinct(F.array_append(shortened, F.xxhash64("letters")))
 
 
 def _one_slip_apart(one: Column, other: Column) -> Column:
@@ -120,12 +136,31 @@ def _one_slip_apart(one: Column, other: Column) -> Column:
     return (F.length(one) != F.length(other)) | swapped
 
 
-def _place(entry: Column) -> Column:
-    """Of an entry's parts between commas and line breaks, the first that is not a street."""
-    without_postcodes = F.regexp_replace(entry, r"\b(?:[A-Z]{1,2}-)?\d{4,6}\b", "")
-    parts = F.transform(F.split(without_postcodes, r"[,;\n]"), lambda part: strip(part))
-    towns = F.filter(parts, lambda part: part.rlike(r"\p{L}") & ~part.rlike(r"\d"))
-    return F.coalesce(F.get(towns, 0), entry)
+def _places_in_addresses(written: DataFrame) -> DataFrame:
+    """The ``place`` within each ``city`` entry that has separators or numbers, if it names one."""
+    is_address = F.col("city").rlike(r"[,;\n\d]")
+    alone = (
+        written.where(~is_address)
+        .groupBy(_letters(_words(F.col("city"))).alias("letters"))
+        .agg(F.sum("deals").alias("uses"))
+    )
+    # A postcode ends a part. So does a house number, and it leaves a 0 to show the street.
+    marked = F.regexp_replace(F.regexp_replace("city", _POSTCODE, ","), _HOUSE_NUMBER, "0,")
+    parts = (
+        written.where(is_address)
+        .select("city", F.posexplode(F.split(marked, r"[,;\n]")).alias("number", "part"))
+        .withColumn("is_street", F.col("part").endswith("0"))
+        .withColumn("place", strip(F.rtrim("part", F.lit("0"))))
+        .withColumn("letters", _letters(_words(F.col("place"))))
+        .where(~_names_no_place())
+    )
+    likeliest = F.struct(-F.coalesce("uses", F.lit(0)), "is_street", "number")
+    return (
+        left_lookup(parts, alone, "letters")
+        .where("uses IS NOT NULL OR NOT is_street")
+        .groupBy("city")
+        .agg(F.min_by("place", likeliest).alias("place"))
+    )
 
 
 def _words(place: Column) -> Column:

@@ -7,41 +7,48 @@ the students so far, in a life table that allows for those who are still studyin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, ratio_or_zero, rounded
 from leadledger.functions.periods import day_of, months_from
-from leadledger.operators.checkpoints import materialize
+from leadledger.operators.checkpoints import materialize, materialize_columns
 from leadledger.operators.dedup import keep_last
 from leadledger.operators.joins import overall, with_group_aggregates
+from leadledger.operators.reshape import union_all
+from leadledger.operators.scans import following, group_sum, running_min, running_sum, scan
+from leadledger.operators.series import last_busy_day
+from leadledger.reports.inputs import reads
 from leadledger.rules import DEMO_PRICES
 from leadledger.schema import POSITION
 
-# Longer courses are taken for typing errors. This also bounds the size of the life table.
-_MAX_COURSE_MONTHS = 120
 # Each month's drop-out rate is blended with the overall rate as if that had this many students.
 _PRIOR_STUDENTS = 10
 
 
-def student_lifetime_value(deals: DataFrame, grace_months: int = 2) -> DataFrame:
+@reads(deals=["course_duration", "months_of_study"])
+def student_lifetime_value(
+    deals: DataFrame, grace_months: int = 2, as_of: date | None = None
+) -> DataFrame:
     """One row per deal whose latest record has a first payment above 0 that is no demo price.
 
     ``status`` is ``completed``; ``dropped_out``, if the deal is lost or attendance is more than
-    ``grace_months`` behind on the day of the newest deal; ``studying``; ``untracked``, if no
-    attendance is recorded, which is valued like a beginner; or ``no_schedule``, if the course
-    length is unknown, which is valued at the first payment. A missing offer or course length is
-    taken from the product's other students.
+    ``grace_months`` behind on ``as_of``, by default the deals' ``last_busy_day``; ``studying``;
+    ``untracked``, if no attendance is recorded, which is valued like a beginner; or
+    ``no_schedule``, if the course length is unknown, which is valued at the first payment. A
+    missing offer is the product's mean, and a missing length the product's commonest among those
+    that are no shorter than the months attended.
     """
-    students = materialize(_with_status(_enrolments(deals), grace_months))
+    students = materialize(_with_status(_enrolments(deals, as_of), grace_months))
     continues = F.col("status").isin("studying", "untracked")
     expected_months = F.col("months_attended") + F.when(
         continues, F.coalesce("further_months", F.lit(0.0))
     ).otherwise(0.0)
     monthly_fee = ratio_or_zero(F.expr("greatest(price - first_payment, 0)"), "course_months")
-    return students.join(
-        F.broadcast(_life_table(students)), ["course_months", "months_attended"], "left"
-    ).select(
+    life_table = materialize_columns(_life_table(students))
+    return students.join(life_table, ["course_months", "months_attended"], "left").select(
         POSITION,
         "id",
         "contact_id",
@@ -58,12 +65,16 @@ def student_lifetime_value(deals: DataFrame, grace_months: int = 2) -> DataFrame
     )
 
 
-def student_retention(deals: DataFrame, grace_months: int = 2) -> DataFrame:
-    """For each month of each course length: who stayed, who left, and the share expected to remain.
+@reads(deals=["course_duration", "months_of_study"])
+def student_retention(
+    deals: DataFrame, grace_months: int = 2, as_of: date | None = None
+) -> DataFrame:
+    """By course length and month: who stayed, who left, and the share expected to remain.
 
     This is the life table behind the lifetime values, and shows where a course loses its students.
+    It has the months before which some student stands; in the others the share does not change.
     """
-    return _life_table(_with_status(_enrolments(deals), grace_months)).selectExpr(
+    return _life_table(_with_status(_enrolments(deals, as_of), grace_months)).selectExpr(
         "course_months",
         "months_attended + 1 AS month",
         "stayed",
@@ -77,33 +88,40 @@ def _life_table(students: DataFrame) -> DataFrame:
     """Per course length and months attended: the drop-out rate and the further months expected.
 
     A student is at risk in every month they completed, and in the one in which they dropped out.
+    As in a Kaplan-Meier estimate, there is a row for each attendance that occurs, and its share of
+    survivors holds until the next. So the table does not grow with the length of a course.
     """
+    course, attended = ["course_months"], "months_attended"
+    reached = (
+        students.where(F.isnotnull("course_months"))
+        .groupBy(*course, attended)
+        .agg(F.count("*").alias("here"), F.expr("count_if(status = 'dropped_out') AS dropped_out"))
+    )
+    counts = {
+        "so_far": running_sum("here"),
+        "enrolled": group_sum("here"),
+        "next": following(attended, attended),
+    }
     months = materialize(
-        students.where(F.col("course_months").isNotNull())
-        .groupBy("course_months", F.col("months_attended").alias("reached"))
-        .agg(F.count("*").alias("students"), F.expr("count_if(status = 'dropped_out') AS left"))
-        .withColumn("months_attended", F.expr("explode(sequence(0, course_months - 1))"))
-        .groupBy("course_months", "months_attended")
-        .agg(
-            F.expr("sum(if(reached > months_attended, students, 0)) AS stayed"),
-            F.expr("sum(if(reached = months_attended, left, 0)) AS dropped_out"),
-        )
+        scan(reached, course, [attended], counts)
+        .where("months_attended < course_months")
+        .withColumn("stayed", F.expr("enrolled - so_far"))
     )
     overall_rate = overall(months, F.expr("sum(dropped_out) / (sum(stayed + dropped_out) + 1)"))
     rate = (F.col("dropped_out") + overall_rate * _PRIOR_STUDENTS) / (
         F.col("stayed") + F.col("dropped_out") + _PRIOR_STUDENTS
     )
-    course = Window.partitionBy("course_months")
     staying = 1 - F.col("drop_out_rate")
-    from_here_on = F.sum("surviving").over(course.orderBy(F.desc("months_attended")))
-    return (
-        months.withColumn("drop_out_rate", rate)
-        .withColumn("surviving", F.product(staying).over(course.orderBy("months_attended")))
-        .withColumn("further_months", ratio_or_zero(from_here_on * staying, "surviving"))
+    rated = months.withColumn("drop_out_rate", rate)
+    curve = scan(rated, course, [attended], {"log_share": running_sum(F.log(staying))})
+    curve = curve.withColumn("surviving", F.exp("log_share"))
+    area = F.expr("surviving * (coalesce(next, course_months) - months_attended)")
+    return scan(curve, course, [F.desc(attended)], {"from_here_on": running_sum(area)}).withColumn(
+        "further_months", ratio_or_zero(F.col("from_here_on") * staying, "surviving")
     )
 
 
-def _enrolments(deals: DataFrame) -> DataFrame:
+def _enrolments(deals: DataFrame, as_of: date | None) -> DataFrame:
     """The latest record of each deal, if it is paid for, with gaps filled from its product."""
     length = F.col("course_duration")
     records = deals.select(
@@ -119,19 +137,29 @@ def _enrolments(deals: DataFrame) -> DataFrame:
         F.coalesce(day_of("closing_date"), day_of("created_time")).alias("started"),
         as_double("initial_amount_paid").alias("first_payment"),
         F.expr("if(offer_total_amount > 0, offer_total_amount, NULL) AS offer"),
-        F.when(length.between(1, _MAX_COURSE_MONTHS), length).alias("length"),
+        F.when(length > 0, length).alias("length"),
     )
     latest = materialize(keep_last(records, ["id", "unnamed"], [POSITION]))
     payment = F.col("first_payment")
+    today = F.lit(as_of) if as_of else last_busy_day(latest, F.col("created"))
     paying = latest.where((payment > 0) & ~payment.isin(*DEMO_PRICES)).withColumn(
-        "months_elapsed", months_from("started", overall(latest, F.max("created")))
+        "months_elapsed", months_from("started", today)
+    )
+    priced = with_group_aggregates(_with_lengths(paying), ["product"], {"usual": F.avg("offer")})
+    return priced.withColumn("price", as_double(F.coalesce("offer", "usual")))
+
+
+def _with_lengths(students: DataFrame) -> DataFrame:
+    """Add ``course_months``. Going down a product's lengths, each gap takes the commonest yet."""
+    known = students.where("length IS NOT NULL")
+    offered = known.groupBy("product", F.col("length").alias("months")).agg(
+        F.struct(-F.count("*"), F.max("length").alias("length")).alias("choice")
     )
-    usual = {"usual_offer": F.avg("offer"), "usual_length": F.avg("length")}
-    return with_group_aggregates(paying, ["product"], usual).withColumns(
-        {
-            "price": as_double(F.coalesce("offer", "usual_offer")),
-            "course_months": F.coalesce("length", F.round("usual_length")).cast("int"),
-        }
+    gaps = students.where("length IS NULL").withColumn("months", F.col("months_of_study"))
+    order = [F.desc_nulls_last("months"), F.asc_nulls_first(POSITION)]
+    filled = scan(union_all([offered, gaps]), ["product"], order, {"best": running_min("choice")})
+    return known.withColumn("course_months", F.col("length")).union(
+        filled.where("choice IS NULL").select(*students.columns, "best.length")
     )
 
 
@@ -145,4 +173,4 @@ def _with_status(enrolments: DataFrame, grace_months: int) -> DataFrame:
         .when(F.col("months_elapsed") - attended > grace_months, "dropped_out")
         .otherwise("studying")
     )
-    return enrolments.withColumns({"months_attended": attended.cast("int"), "status": status})
+    return enrolments.withColumns({"months_attended": attended, "status": status})

@@ -39,3 +39,15 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], period: str, step: Step) -
             *(F.when(offset == 0, F.col(name)).otherwise(0).alias(name) for name in measures),
         )
     )
+
+
+def last_busy_day(rows: DataFrame, day: Column, count: Column | int = 1) -> Column:
+    """The day on which a table ends, which stray rows with a mistyped date do not move.
+
+    It is the latest day that has at least two rows and one in 100,000 of all dated rows, or simply
+    the latest if none has. Each row stands for ``count`` rows. The calendar bounds the window.
+    """
+    days = rows.groupBy(day.alias("day")).agg(F.sum(F.lit(count)).alias("rows")).dropna()
+    least = F.greatest(F.sum("rows").over(Window.partitionBy()) / 100_000, F.lit(2))
+    marked = days.withColumn("busy", F.when(F.col("rows") >= least, F.col("day")))
+    return F.lit(marked.agg(F.coalesce(F.max("busy"), F.max("day"))).first()[0]).cast("date")

@@ -1,4 +1,4 @@
--- Open deals with neither their creation nor a call in the 14 days up to the newest deal.
+-- Open deals with neither their creation nor a call in the 14 days up to the last busy day.
 -- uses: deal_facts, clean_calls
 WITH latest AS (
     FROM deal_facts WHERE id IS NOT NULL QUALIFY row_pos = max(row_pos) OVER (PARTITION BY id)
@@ -6,7 +6,14 @@ WITH latest AS (
 called AS (
     SELECT contact_id, max(call_start_time) AS last_call_time FROM clean_calls GROUP BY contact_id
 ),
-newest AS (SELECT max(created_time)::DATE AS today FROM latest)
+days AS (
+    SELECT created_time::DATE AS day, count(*) AS deals, sum(count(*)) OVER () AS all_deals
+    FROM latest WHERE created_time IS NOT NULL GROUP BY day
+),
+newest AS (
+    SELECT coalesce(max(day) FILTER (deals >= 2 AND deals * 100000 >= all_deals), max(day)) AS today
+    FROM days
+)
 SELECT
     id,
     contact_id,

@@ -37,6 +37,7 @@ def test_cleaning_again_or_in_other_partitions_changes_nothing(spark, entity):
     once = clean(export, entity)
     assert_same_rows(tuples(clean(once, entity)), tuples(once))
     assert_same_rows(tuples(clean(export.repartition(7), entity)), tuples(once))
+    assert_same_rows(tuples(clean(export, entity, narrow=True)), tuples(once))
 
 
 def test_sheet_headers_are_stripped_and_the_leftmost_of_equal_ones_counts(spark):
@@ -131,7 +132,7 @@ def test_identity_follows_chains_and_takes_the_earliest_id(spark, either_size):
 
 
 def test_city_variants(spark):
-    # All places, streets and slips are made up for the test.
+    # The places are invented ones, some of them taken from the sample exports.
     merged = {
         "Arvenbrück": ("Arvenbrück", "kept"),
         "ARVENBRÜCK": ("Arvenbrück", "spelling"),
@@ -160,6 +161,21 @@ def test_city_variants(spark):
     assert sum(row.deals for row in variants) == len(records)
 
 
+def test_short_and_long_typos_and_addresses_without_separators(spark):
+    # The addresses and the long name are made up for the test.
+    long_name = "Ober" + "unterwiesen" * 6
+    variants = {
+        "Berlin": ["Berln", "Hauptstraße, Berlin", "Hauptstr. 5 Berlin", "Am See 3b 10115 Berlin"],
+        "Bad Tölz": ["Bad Tölz, Marktplatz 1", "Hinterhaus; bad tolz"],
+        long_name: [long_name.replace("wiesen", "wisen", 1)],
+        "Seeweg 4": [],
+        "X": [],
+    }
+    merged = {entry: city for city, entries in variants.items() for entry in [city, *entries]}
+    records = [{"city": city} for city in [*merged, *list(variants) * 5]]
+    assert dict(tuples(city_variants(deals_of(spark, records)), "city", "merged_city")) == merged
+
+
 def test_a_slip_of_a_slip_ends_at_the_real_name(spark):
     uses = {"Morlandshafen": 12, "Morlandhafen": 3, "Morlandhafn": 1}
     records = [{"city": city} for city, count in uses.items() for _ in range(count)]

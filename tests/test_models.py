@@ -191,7 +191,7 @@ def test_retention_and_lifetime_value_allow_for_drop_outs(spark):
         student("left early", "1"),
         student("cancelled", "0", "1.6.2024", stage="Lost"),
         student("halfway", "1", "1.5.2024"),
-        student("no records", None, offer_total_amount=None, course_duration="1e9"),
+        student("no records", None, offer_total_amount=None, course_duration=None),
         student("paid in full", "0", "1.6.2024", initial_amount_paid="1100"),
         student("one-off", None, product="Coaching", course_duration=None),
         student("demo", "0", initial_amount_paid="9"),
@@ -221,3 +221,35 @@ def test_retention_and_lifetime_value_allow_for_drop_outs(spark):
         ("overstayed", "completed", 1100, 1100),
         ("paid in full", "studying", 1100, 1100),
     ]
+
+
+def enrolled(id, length, months, created="1.6.2024"):
+    course = {"course_duration": length, "months_of_study": months, "created_time": created}
+    return {"id": id, "offer_total_amount": "1310", "initial_amount_paid": "100", **course}
+
+
+def test_lengths_are_kept_or_filled_with_one_that_occurs_and_a_stray_date_moves_nothing(spark):
+    records = [
+        *(enrolled(f"short {n}", "6", "6") for n in range(3)),
+        *(enrolled(f"long {n}", "11", "11") for n in range(2)),
+        enrolled("decade", "121", "10"),
+        enrolled("endless", "1e14", "0"),
+        enrolled("early gap", None, "2"),
+        enrolled("late gap", None, "10"),
+        enrolled("mistyped year", "6", "1", "1.6.2042"),
+    ]
+    values = lifetime_value.student_lifetime_value(deals_of(spark, records))
+    unfinished = values.where("status <> 'completed'")
+    assert sorted(tuples(unfinished, "id", "status", "course_months", "lifetime_value")) == [
+        ("decade", "studying", 121, 1310),
+        ("early gap", "studying", 6, 1310),
+        ("endless", "studying", 10**14, 1310),
+        ("late gap", "studying", 11, 1310),
+        ("mistyped year", "studying", 6, 1310),
+    ]
+
+
+def test_students_are_judged_as_of_a_given_day(spark):
+    deals = deals_of(spark, [enrolled("silent since summer", "11", "1")])
+    values = lifetime_value.student_lifetime_value(deals, as_of=date(2024, 12, 1))
+    assert tuples(values, "status", "lifetime_value") == [("dropped_out", 210)]
