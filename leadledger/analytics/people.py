@@ -8,6 +8,8 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadledger.cleaning.identity import contact_identity_clusters
+from leadledger.cleaning.tables import typed_rows
 from leadledger.functions.numbers import as_double
 from leadledger.functions.periods import month_start
 from leadledger.measures import paid_rows, revenue, row_count
@@ -18,7 +20,7 @@ from leadledger.operators.reshape import as_rows
 from leadledger.reports.calls import is_normal_call
 from leadledger.reports.overview import with_step_ratios
 from leadledger.rules import CALL_BAND, CallBand
-from leadledger.schema import POSITION
+from leadledger.schema import CONTACTS, POSITION
 
 # Each step after the first, with the profile count that must be above 0 to reach it.
 _FUNNEL_STEPS = {
@@ -44,20 +46,40 @@ def contact_profile(
         "id AS contact_id", "contact_owner_name", "modified_time", POSITION
     )
     owners = keep_last(records, ["contact_id"], ["modified_time", POSITION])
-    called = calls.groupBy("contact_id").agg(
-        row_count("calls"),
-        F.count_if(F.col("duration_seconds") >= min_seconds).alias("conversations"),
-        F.sum("duration_seconds").alias("talk_seconds"),
-        F.min("call_start_time").alias("first_call_time"),
-        F.max("call_start_time").alias("last_call_time"),
+    profiles = _with_activity(owners.drop("modified_time", POSITION), calls, deals, min_seconds)
+    return profiles.withColumn("revenue", as_double("revenue"))
+
+
+def person_profile(
+    raw_contacts: DataFrame,
+    calls: DataFrame,
+    deals: DataFrame,
+    min_seconds: int = CALL_BAND.min_seconds,
+) -> DataFrame:
+    """As ``contact_profile``, but per person: all ids that hidden duplicates connect count as one.
+
+    That includes ids which cleaning drops, so their calls and deals are not lost. The owner is the
+    one on the most recently modified record of any of the ids.
+    """
+    recency = ["modified_time", POSITION]
+    records = typed_rows(raw_contacts, CONTACTS).select("id", "contact_owner_name", *recency)
+    ids = (
+        contact_identity_clusters(raw_contacts)
+        .join(keep_last(records, ["id"], recency), "id")
+        .withColumnRenamed("id", "contact_id")
     )
-    sold = deals.groupBy("contact_id").agg(row_count("deals"), paid_rows(), revenue())
     return (
-        owners.select("contact_id", "contact_owner_name")
-        .join(called, "contact_id", "left")
-        .join(sold, "contact_id", "left")
-        .withColumn("revenue", as_double("revenue"))
-        .fillna(0, ["calls", "conversations", "talk_seconds", "deals", "paid", "revenue"])
+        _with_activity(ids, calls, deals, min_seconds)
+        .groupBy(F.col("cluster_id").alias("person_id"))
+        .agg(
+            row_count("contact_ids"),
+            F.max_by("contact_owner_name", F.struct(*recency)).alias("contact_owner_name"),
+            *(F.sum(name).alias(name) for name in ("calls", "conversations", "talk_seconds")),
+            F.min("first_call_time").alias("first_call_time"),
+            F.max("last_call_time").alias("last_call_time"),
+            *(F.sum(name).alias(name) for name in ("deals", "paid")),
+            as_double(F.sum("revenue")).alias("revenue"),
+        )
     )
 
 
@@ -105,6 +127,24 @@ def manager_call_activity(calls: DataFrame, band: CallBand = CALL_BAND) -> DataF
     )
 
 
+def _with_activity(
+    contacts: DataFrame, calls: DataFrame, deals: DataFrame, min_seconds: int
+) -> DataFrame:
+    called = calls.groupBy("contact_id").agg(
+        row_count("calls"),
+        F.count_if(F.col("duration_seconds") >= min_seconds).alias("conversations"),
+        F.sum("duration_seconds").alias("talk_seconds"),
+        F.min("call_start_time").alias("first_call_time"),
+        F.max("call_start_time").alias("last_call_time"),
+    )
+    sold = deals.groupBy("contact_id").agg(row_count("deals"), paid_rows(), revenue())
+    return (
+        contacts.join(called, "contact_id", "left")
+        .join(sold, "contact_id", "left")
+        .fillna(0, ["calls", "conversations", "talk_seconds", "deals", "paid", "revenue"])
+    )
+
+
 def _month_ranks(activity: DataFrame) -> DataFrame:
     # Ranking the different counts bounds the window: n calls allow only about sqrt(2n) of them.
     ties = activity.groupBy("month_start", "normal_calls").agg(row_count("managers"))

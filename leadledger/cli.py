@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,18 @@ from leadledger.incremental.deals import merge_deal_delivery
 from leadledger.jobs.analysis import run_analysis
 from leadledger.jobs.cleaning import clean_export, loss_report, run_cleaning
 from leadledger.jobs.steps import StepFailedError
-from leadledger.jobs.workbooks import run_workbook_cleaning
-from leadledger.plans import analytics, cleaning, files, models, reports, streams
+from leadledger.jobs.workbooks import clean_entity_workbooks, run_workbook_cleaning
+from leadledger.plans import analytics, cleaning, files, models, reports, stored, streams
+from leadledger.plans.catalog import (
+    Query,
+    cleaned_row_reports,
+    queries_of,
+    run_query,
+    run_stored_report,
+)
 from leadledger.schema import CONTACTS, DEALS, ENTITIES, MissingColumnsError
 from leadledger.session import build_session
 from leadledger.sources.exports import read_export
-from leadledger.sources.parquet_tables import store_parquet
 from leadledger.sources.uploads import read_workbook_uploads
 
 _ENTITIES = {entity.slug: entity for entity in ENTITIES}
@@ -40,28 +46,26 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (AnalysisException, MissingColumnsError, StepFailedError) as error:
+    except (AnalysisException, FileNotFoundError, MissingColumnsError, StepFailedError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries() -> dict[str, Query]:
     """The ready-made queries by name."""
-    return {
-        name: member
-        for module in (cleaning, files, reports, analytics, models, streams)
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__
-    }
+    return queries_of(cleaning, files, stored, reports, analytics, models, streams)
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.workbooks:
+    entity = _ENTITIES.get(options.only)
+    if options.workbooks and entity:
+        uploads = read_workbook_uploads(spark, options.input, entity)
+        _show(loss_report(spark, [clean_entity_workbooks(uploads, entity, options.output)]))
+    elif options.workbooks:
         _show(run_workbook_cleaning(read_workbook_uploads(spark, options.input), options.output))
-    elif options.only:
-        table = clean_export(spark, options.input, options.output, _ENTITIES[options.only])
-        _show(loss_report(spark, [table]))
+    elif entity:
+        _show(loss_report(spark, [clean_export(spark, options.input, options.output, entity)]))
     else:
         _show(run_cleaning(spark, options.input, options.output))
 
@@ -70,15 +74,12 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(run_analysis(spark, options.input, options.output))
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    _show(run_stored_report(spark, options.name, options.input, options.output))
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    query = named_queries()[options.name]
-    if "output_dir" in inspect.signature(query).parameters:
-        result = query(spark, options.input, options.output)
-    else:
-        result = query(spark, options.input)
-    if options.output:
-        result = store_parquet(result, f"{options.output}/results/{options.name}")
-    _show(result)
+    _show(run_query(spark, named_queries()[options.name], options.input, options.output))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -98,11 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the ready-made queries")
 
     clean = commands.add_parser("clean", help="clean the exports and store them as CSV")
-    clean.add_argument("input", help="folder of raw exports")
+    clean.add_argument("input", help="folder of raw exports, or a single workbook")
     clean.add_argument("output", help="folder for the cleaned tables and the report")
-    source = clean.add_mutually_exclusive_group()
-    source.add_argument("--only", choices=_ENTITIES, help="clean this export alone")
-    source.add_argument("--workbooks", action="store_true", help="the exports are .xlsx files")
+    clean.add_argument("--only", choices=_ENTITIES, help="clean this export alone")
+    clean.add_argument("--workbooks", action="store_true", help="the exports are .xlsx files")
     clean.set_defaults(run=_clean)
 
     analyse = commands.add_parser("analyse", help="store all reports and chart datasets")
@@ -110,6 +110,12 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("output", help="folder for the datasets")
     analyse.set_defaults(run=_analyse)
 
+    report = commands.add_parser("report", help="run one ready-made query on cleaned tables")
+    report.add_argument("name", choices=cleaned_row_reports(), metavar="name")
+    report.add_argument("input", help="folder of cleaned tables")
+    report.add_argument("output", help="folder for the result")
+    report.set_defaults(run=_report)
+
     query = commands.add_parser("query", help="run one ready-made query on raw exports")
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("input", help="folder of raw exports or uploaded files")

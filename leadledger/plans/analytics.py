@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.analytics import (
     approximate,
+    arrears,
     association,
     breakdowns,
     channels,
@@ -14,8 +15,11 @@ from leadledger.analytics import (
     response,
     trends,
 )
+from leadledger.cleaning.tables import clean, typed_rows
 from leadledger.jobs import mart
 from leadledger.plans import inputs
+from leadledger.schema import CONTACTS, PAYMENTS, VISITS
+from leadledger.sources.exports import read_export
 from leadledger.sources.parquet_tables import store_parquet
 
 
@@ -167,6 +171,24 @@ def contact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def person_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner, calls, deals and revenue of each person, over all of their contact ids."""
+    return people.person_profile(
+        read_export(spark, data_dir, CONTACTS),
+        inputs.calls(spark, data_dir),
+        inputs.deals(spark, data_dir),
+    )
+
+
+def instalment_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each instalment that has fallen due: what was paid of it, when, and how late."""
+    return arrears.instalment_arrears(
+        inputs.deals(spark, data_dir),
+        clean(read_export(spark, data_dir, PAYMENTS), PAYMENTS),
+        typed_rows(read_export(spark, data_dir, VISITS), VISITS),
+    )
+
+
 def linked_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A funnel that follows the same people from contact to payment."""
     return people.linked_funnel(contact_profile(spark, data_dir))
@@ -180,7 +202,8 @@ def manager_call_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_call_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, long and normal calls, by an approximate 99th percentile."""
-    return approximate.approx_call_segments(inputs.calls(spark, data_dir))
+    durations = inputs.reusable_calls(spark, data_dir, "duration_seconds")
+    return approximate.approx_call_segments(durations)
 
 
 def approx_numeric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

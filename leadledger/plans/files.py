@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadledger.jobs.workbooks import (
+    clean_entity_workbooks,
     ingest_cells,
     land_entity,
     run_dashboard,
     run_workbook_cleaning,
 )
 from leadledger.plans.inputs import output_folder
+from leadledger.reports import readiness
 from leadledger.schema import DEALS
 from leadledger.sources import workbooks
 from leadledger.sources.csv_files import scan_files
@@ -45,6 +47,20 @@ def workbook_cleaning_run(
     return run_workbook_cleaning(uploads, output_folder(spark, output_dir))
 
 
+def workbook_single_cleaner(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Clean the deal workbooks alone, refresh their stored table and return its known columns."""
+    uploads = read_workbook_uploads(spark, data_dir, DEALS)
+    table = clean_entity_workbooks(uploads, DEALS, output_folder(spark, output_dir))
+    return table.rows.drop(OTHER_COLUMNS)
+
+
+def report_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reports each accepted workbook cannot support, for lack of a dimension or measure."""
+    return readiness.report_readiness(workbooks.decode(read_workbook_uploads(spark, data_dir)))
+
+
 def workbooks_to_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from leadledger.cli import main, named_queries
 from leadledger.jobs import mart
 from leadledger.jobs.analysis import run_analysis
-from leadledger.jobs.cleaning import run_cleaning
+from leadledger.jobs.cleaning import clean_export, run_cleaning
 from leadledger.jobs.steps import StepFailedError, run_together
+from leadledger.plans import analytics, reports
+from leadledger.plans.catalog import run_stored_report
 from leadledger.plans.cleaning import deal_rejects
 from leadledger.plans.definitions import definition
 from leadledger.reports.catalog import CHARTS, REPORTS
@@ -142,12 +144,12 @@ def test_one_export_can_be_cleaned_alone(spark, exports, output, capsys):
     assert sorted(path.name for path in Path(output).iterdir()) == ["deals", "deals_report"]
 
 
-def test_a_folder_of_workbooks_can_be_cleaned_and_analysed(spark, tmp_path, output):
+def test_a_folder_of_workbooks_can_be_cleaned_and_analysed(spark, tmp_path, exports, output):
     inbox = tmp_path / "workbooks"
     inbox.mkdir()
     for entity in (CALLS, CONTACTS, DEALS, SPEND):
         headers = [*(field.header for field in entity.fields), "Remark"]
-        rows = [list(record.values()) for record in WORKED_EXAMPLE[entity.slug]]
+        rows = [[*map(record.get, entity.columns), "ok"] for record in WORKED_EXAMPLE[entity.slug]]
         (inbox / f"{entity.name} 2024.xlsx").write_bytes(workbook(headers, *rows))
     assert main(["clean", "--workbooks", str(inbox), f"{output}/cleaned"]) == 0
     assert main(["analyse", f"{output}/cleaned", output]) == 0
@@ -156,6 +158,64 @@ def test_a_folder_of_workbooks_can_be_cleaned_and_analysed(spark, tmp_path, outp
     audited = {row.field for row in spark.read.parquet(f"{output}/field_completeness").collect()}
     assert audited == {*DEALS.columns, "is_paid", "Remark"}
 
+    for name in ("romi_by_source", "first_response_time"):
+        assert main(["report", name, f"{output}/cleaned", output]) == 0
+    assert total in tuples(spark.read.parquet(f"{output}/results/romi_by_source"))
+    _, expected = run_sql(definition("first_response_time"), exports)
+    responses = spark.read.parquet(f"{output}/results/first_response_time").drop("row_pos")
+    assert_same_rows(tuples(responses), [row[1:] for row in expected])
+
+    others = {path for path in Path(output).glob("cleaned/*/*") if path.parent.name != "deals"}
+    single = tmp_path / "May.xlsx"
+    single.write_bytes(workbook([field.header for field in DEALS.fields], ["only deal"]))
+    assert main(["clean", "--workbooks", "--only", "deals", str(single), f"{output}/cleaned"]) == 0
+    assert tuples(read_csv(spark, f"{output}/cleaned/deals"), "id") == [("only deal",)]
+    assert all(path.exists() for path in others)
+
+
+def test_a_stored_report_reads_only_its_tables_and_names_an_absent_one(spark, exports, output):
+    clean_export(spark, exports, output, DEALS)
+    _, expected = run_sql(definition("cohort_conversion"), exports)
+    cohorts = run_stored_report(spark, "cohort_conversion", output, output)
+    assert_same_rows(tuples(cohorts), expected)
+    with pytest.raises(FileNotFoundError, match="no cleaned table spend"):
+        run_stored_report(spark, "romi_by_source", output, output)
+    assert [path.name for path in Path(output, "results").iterdir()] == ["cohort_conversion"]
+
+
+def exports_without(folder, **lacking):
+    for entity in (CALLS, CONTACTS, DEALS, SPEND):
+        rows = raw_arrow(entity, WORKED_EXAMPLE[entity.slug])
+        add_file(folder, entity.table, rows.drop_columns(lacking.get(entity.slug, [])), "part")
+    return str(folder)
+
+
+def test_a_dimension_that_the_export_lacks_is_named(spark, tmp_path, output):
+    exports = exports_without(tmp_path, deals=["source", "language_level"])
+    for query in (reports.romi_by_source, analytics.ltv_cac_by_source):
+        with pytest.raises(MissingColumnsError, match=f"{query.__name__} lacks deals.source"):
+            query(spark, exports)
+    with pytest.raises(MissingColumnsError) as failure:
+        reports.analysis_run(spark, exports, output)
+    by_source = ("romi_by_source", "top_romi_sources", "cac_by_source", "source_total_vs_paid")
+    assert failure.value.absent == {
+        **dict.fromkeys(by_source, ["deals.source"]),
+        **dict.fromkeys(("level_value_score", "level_conversion"), ["deals.language_level"]),
+    }
+    assert not Path(output, "datasets").exists()
+
+
+def test_lacking_measures_total_zero_and_have_no_statistics(spark, tmp_path, output):
+    exports = exports_without(tmp_path, spend=["clicks", "spend"], deals=["deal_owner_name"])
+    run_cleaning(spark, exports, output)
+
+    def report(name, *columns):
+        return tuples(run_stored_report(spark, name, output, output).orderBy("position"), *columns)
+
+    assert ("Marketing Spend", 0) in report("kpi_dashboard", "code", "value")
+    assert report("numeric_stats", "field")[2:] == [("duration_seconds",), ("impressions",)]
+    assert set(report("manager_scorecard", "sales", "revenue")) == {(0, 0)}
+
 
 def test_the_command_line_reports_a_failure(spark, exports_without_stage, output, capsys):
     assert main(["clean", "--only", "deals", exports_without_stage, output]) == 1

@@ -8,12 +8,13 @@ from unittest import mock
 import pytest
 
 from leadledger.analytics import association, channels, people, response, trends
+from leadledger.cleaning.lineage import deal_rejects
 from leadledger.cleaning.tables import clean
 from leadledger.operators.checkpoints import materialize_columns
-from leadledger.plans import inputs
+from leadledger.plans import analytics, inputs, reports
 from leadledger.reports.catalog import CHARTS, REPORTS
 from leadledger.reports.profiling import field_completeness
-from leadledger.schema import ENTITIES, Kind
+from leadledger.schema import DEALS, ENTITIES, Kind
 from leadledger.sources.exports import read_export
 
 PAIRING_OR_PYTHON = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
@@ -91,3 +92,19 @@ def test_an_analysis_reads_each_table_once_and_never_the_notes(stored, analysis,
     assert len(scans) == len(tables.split())
     assert not any("notes" in scan for scan in scans)
     assert not PAIRING_OR_PYTHON.search(plan)
+
+
+@pytest.mark.parametrize(
+    "query", [reports.kpi_dashboard, reports.romi_by_source, reports.geo_report]
+)
+def test_a_report_on_raw_deals_shuffles_no_notes(spark, small_dir, query):
+    plan = all_plans(lambda _: query(spark, small_dir), spark.range(0))
+    exchanges = re.findall(r"(?m)^\(\d+\) Exchange\n(Input.*)", plan)
+    assert any("_duplicate_group" in columns for columns in exchanges)
+    assert not any("notes" in columns for columns in exchanges)
+    assert "min_by(notes" not in plan
+
+
+def test_queries_with_several_passes_go_back_to_no_raw_table(spark, small_dir):
+    assert "crm_calls" not in plan_of(analytics.approx_call_segments(spark, small_dir))
+    assert "crm_deals" not in all_plans(deal_rejects, read_export(spark, small_dir, DEALS))

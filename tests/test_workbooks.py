@@ -8,8 +8,11 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from leadledger.cleaning.enrichment import enrich
+from leadledger.cleaning.layout import lacking_columns
 from leadledger.functions.cells import MISSING_TOKENS
 from leadledger.jobs.workbooks import (
+    clean_entity_workbooks,
     ingest_cells,
     land_entity,
     run_dashboard,
@@ -17,6 +20,9 @@ from leadledger.jobs.workbooks import (
 )
 from leadledger.plans import files, streams
 from leadledger.plans.definitions import definition, standalone
+from leadledger.plans.stored import stored_report_run
+from leadledger.reports.profiling import field_completeness
+from leadledger.reports.readiness import report_readiness
 from leadledger.schema import DEALS, ENTITIES
 from leadledger.sources import workbooks, xlsx
 from leadledger.sources.csv_tables import read_cleaned_csv
@@ -137,17 +143,30 @@ def test_the_choice_between_headers_holds_for_the_whole_file(spark, tmp_path):
     ]
 
 
-def test_common_unknown_headers_become_columns_and_no_cell_is_lost(spark):
-    first = {"stage": "a", "It's.Odd": "b", "Created By": "owner"}
-    second = {"stage": "c", "Rare": "d", "Created By": "clerk", "Deal Owner Name": "owner"}
-    uploads = uploads_of(spark, ("Deals", deal_book(first)), ("Deals", deal_book(second)))
-    rows = workbooks.widened_entity_rows(workbooks.decode(uploads), DEALS, max_added=3)
-    added = rows.drop("sheet_row", *DEALS.columns)
-    assert added.columns == ["file_id", "stage_", "Created By", "It's.Odd", "other_columns"]
-    assert sorted(tuples(added)) == [
-        (1, "a", None, "b", None),
-        (2, "c", "clerk", None, '{"Rare":"d"}'),
-    ]
+def test_any_number_of_unknown_headers_gives_one_layout_and_no_cell_is_lost(spark, tmp_path):
+    few = {"stage": "a", "It's.Odd": "b", "Created By": "clerk"}
+    many = {f"Extra {number}": str(number) for number in range(150)}
+    for unknown in (few, many):
+        book = deal_book({**unknown, "Deal Owner Name": "owner"}, {"Stage": "New"})
+        clean_entity_workbooks(uploads_of(spark, ("Deals", book)), DEALS, str(tmp_path))
+        stored = read_cleaned_csv(spark, f"{tmp_path}/deals", DEALS)
+        assert stored.columns == ["file_id", "sheet_row", *DEALS.columns, "other_columns"]
+        assert json.loads(stored.where("sheet_row = 2").first().other_columns) == unknown
+        audit = tuples(field_completeness(enrich(stored)), "field", "filled", "missing")
+        assert len(audit) == len(DEALS.columns) + 1 + len(unknown)
+        assert {(name.replace("stage", "stage_"), 1, 1) for name in unknown} <= set(audit)
+
+
+def test_a_column_is_lacking_only_if_all_usable_files_lack_it(spark, tmp_path):
+    books = [deal_book({"Id": "1", "Source": "Ads"}), deal_book({"Id": "2"}), workbook(["Quality"])]
+    uploads = uploads_of(spark, *(("Deals", book) for book in books))
+    clean_entity_workbooks(uploads, DEALS, str(tmp_path))
+    lacking = lacking_columns(read_cleaned_csv(spark, f"{tmp_path}/deals", DEALS))
+    assert "quality" in lacking and "source" not in lacking
+    readiness = report_readiness(workbooks.decode(uploads)).where("file_id = 2")
+    effects = {row.dataset: (row.effect, row.lacked_by_all) for row in readiness.collect()}
+    assert effects["romi_by_source"] == ("unavailable", False)
+    assert effects["quality_distribution"] == ("unavailable", True)
 
 
 def test_cleaning_pools_files_and_quarantines_the_rest(spark, tmp_path):
@@ -167,8 +186,8 @@ def test_cleaning_pools_files_and_quarantines_the_rest(spark, tmp_path):
             ("Spend", 0, 1, 0, 0, 0),
         ]
     stored = read_cleaned_csv(spark, f"{tmp_path}/deals", DEALS)
-    kept = sorted(tuples(stored, "file_id", "sheet_row", "id", "Promo"))
-    assert kept == [(1, 2, "9", "x"), (1, 3, "8", None)]
+    kept = sorted(tuples(stored, "file_id", "sheet_row", "id", "other_columns"))
+    assert kept == [(1, 2, "9", '{"Promo":"x"}'), (1, 3, "8", None)]
     quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
     assert sorted(tuples(quarantine, "file_id", "status", "absent")) == [
         (3, "missing_columns", "Lost Reason"),
@@ -305,3 +324,49 @@ def test_given_workbooks_clean_like_their_pooled_records(spark, medium_dir, give
     _, figures = run_sql(definition("kpi_dashboard"), pooled_dir)
     expected = [(position, code, value) for position, _, code, value, _ in figures]
     assert_same_rows(tuples(files.workbooks_to_dashboard(spark, medium_dir)), expected)
+
+    places = [record[:2] for record in pooled_records(given_files, DEALS)]
+    _, deals = run_sql(definition("clean_deals"), pooled_dir)
+    expected = [(*places[position - 1], *values) for position, *values, _ in deals]
+    alone = files.workbook_single_cleaner(spark, medium_dir)
+    assert_same_rows(tuples(alone.drop("notes")), expected)
+
+    returns_and_calls = """
+        -- uses: romi_by_source, first_response_time, clean_deals
+        FROM romi_by_source AS report, LATERAL (
+            SELECT count(*), count(within_sla), count(*) FILTER (within_sla)
+            FROM first_response_time JOIN clean_deals AS deal USING (row_pos)
+            WHERE deal.source = coalesce(report.source, deal.source)
+        )
+    """
+    _, expected = run_sql(standalone(returns_and_calls), pooled_dir)
+    assert_same_rows(tuples(stored_report_run(spark, medium_dir)), expected)
+
+
+def test_given_readiness_follows_each_files_headers(spark, medium_dir, given_files):
+    returns = "romi_by_source top_romi_sources cac_by_source"
+    effects = [
+        ("source", "unavailable", f"{returns} source_total_vs_paid"),
+        ("language_level", "unavailable", "level_value_score level_conversion"),
+        ("quality", "unavailable", "conversion_by_quality quality_distribution"),
+        ("course_duration", "unavailable", "conversion_by_course_duration"),
+        ("months_of_study", "unavailable", "conversion_by_months_of_study"),
+        ("deal_owner_name", "unavailable", "top_manager_conversion"),
+        ("deal_owner_name", "zero", "manager_scorecard"),
+        *((name, "left_out", "numeric_stats") for name in ("impressions", "clicks", "spend")),
+        ("spend", "zero", f"{returns} kpi_dashboard product_unit_economics"),
+    ]
+    expected = []
+    for entity in ENTITIES:
+        usable = [file for file in given_files if (file.entity, file.status) == (entity, "ok")]
+        for field in (field for field in entity.fields if not field.required):
+            has = [not set(file.headers.values()).isdisjoint(field.headers) for file in usable]
+            expected += [
+                (file.id, entity.name, name, dataset, "ready" if ready else effect)
+                + (len(file.rows), not any(has))
+                for name, effect, datasets in effects
+                if name == field.name
+                for dataset in datasets.split()
+                for file, ready in zip(usable, has, strict=True)
+            ]
+    assert_same_rows(tuples(files.report_readiness(spark, medium_dir)), expected)

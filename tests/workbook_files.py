@@ -72,10 +72,15 @@ def _sheet(rows_xml):
     return f"<worksheet {_MAIN}><sheetData>{rows_xml}</sheetData></worksheet>"
 
 
+def _column_letters(place):
+    before, last = divmod(place, 26)
+    return (_column_letters(before - 1) if before else "") + chr(ord("A") + last)
+
+
 def _text_rows(rows):
     def cells(number, row):
         return "".join(
-            f'<c r="{chr(ord("A") + place)}{number}" t="inlineStr">'
+            f'<c r="{_column_letters(place)}{number}" t="inlineStr">'
             f"<is><t>{html.escape(text)}</t></is></c>"
             for place, text in enumerate(row)
             if text is not None
