@@ -28,8 +28,8 @@ HEX_DIGITS = "0" * 32
 class Rule(NamedTuple):
     """One kind of secret. Every match of ``pattern`` must begin with one of the ``keywords``.
 
-    Keywords are ASCII and match in either case. The secret is the pattern's group ``value``, or
-    else the whole match, and counts only if ``is_valid`` accepts it.
+    Keywords are ASCII and match in either case. The secret is the group ``value`` that ends the
+    pattern, or else the whole match, and counts only if ``is_valid`` accepts it.
     """
 
     kind: str
@@ -39,11 +39,12 @@ class Rule(NamedTuple):
 
 
 class Span(NamedTuple):
-    """A secret's place in code points from 0; ``end`` is exclusive."""
+    """A match's place in code points from 0, ``end`` exclusive, and where its secret begins."""
 
     kind: str
     start: int
     end: int
+    secret_start: int
 
 
 # Secrets that are known by their shape alone: assigned values, access key ids and hexadecimal keys.
@@ -78,12 +79,12 @@ FORMAT_RULES = (
 )
 RULES = SHAPE_RULES + FORMAT_RULES
 
-_SPANS_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS_TYPE = pa.list_(pa.struct(dict.fromkeys(Span._fields, pa.int64()) | {"kind": pa.string()}))
 _HEX_AS_ZERO = bytes.maketrans(b"123456789abcdef", b"0" * 15)
 
 
 def secret_spans(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
-    """The secrets of a text as structs of ``kind``, ``start`` and ``end``, by start and rule.
+    """The secrets of a text as structs with the fields of ``Span``, by start and then by rule.
 
     Matches of one rule are leftmost and do not overlap, even where one is then found invalid.
     Spans of different rules may overlap. A null or empty text has an empty array.
@@ -129,15 +130,15 @@ class Scanner:
                     reached = match.end()
                     group = pattern.groupindex.get("value", 0)
                     if rule.is_valid(match[group]):
-                        found.append(Span(rule.kind, *match.span(group)))
+                        found.append(Span(rule.kind, start, reached, match.start(group)))
         return sorted(found, key=lambda span: span.start)
 
     def redact(self, text: str, mask: str) -> str:
         kept, reached = [], 0
-        for span in self.spans(text):
-            if span.start >= reached:
-                kept += text[reached : span.start], mask
-            reached = max(reached, span.end)
+        for start, end in sorted((span.secret_start, span.end) for span in self.spans(text)):
+            if start >= reached:
+                kept += text[reached:start], mask
+            reached = max(reached, end)
         return "".join([*kept, text[reached:]])
 
     def _keyword_starts(self, text: str) -> dict[str, list[int]]:

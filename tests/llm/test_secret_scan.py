@@ -31,7 +31,7 @@ def full_scan(text):
     )
     shapes = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(), match.start(group))
         for kind, pattern, group, least in [*shapes, ("hex", "[0-9a-f]+", 0, 32)]
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -68,7 +68,7 @@ def test_the_prefilter_loses_nothing(text):
     ],
 )
 def test_only_a_token_that_passes_its_check_counts(kind, real, lookalike):
-    assert Scanner(RULES).spans(f"😀 {real} and {lookalike}") == [(kind, 2, 2 + len(real))]
+    assert Scanner(RULES).spans(f"😀 {real} and {lookalike}") == [(kind, 2, 2 + len(real), 2)]
 
 
 def test_bech32_checksums():
@@ -92,7 +92,7 @@ def test_the_given_findings_equal_a_full_scan(spark, medium_dir):
     expected = []
     for row in given_rows(medium_dir):
         spans = full_scan(row["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
+        listed = ",".join(":".join(map(str, span[:3])) for span in spans)
         counts = (listed.count(kind) for kind in ("assign", "access", "hex"))
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((row["doc_id"], *counts, digest, listed))
