@@ -30,9 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop documents of which no language of the corpus clearly has half.
 
     These include null and empty texts and those without letters. Languages are learned from the
-    rows that have a ``lang``; if none has, no language is known and nothing is kept.
+    rows that have a ``lang``; if none has, every text with a letter is kept.
     """
-    return docs.where(identify("text", fit_languages(docs))["score"] >= MIN_LANGUAGE_SCORE)
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(identify("text", model)["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
