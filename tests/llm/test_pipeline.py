@@ -42,6 +42,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert found == expected and max(filled.values()) == 2048
 
 
+def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark):
+    docs = documents(spark, [(1, "word", None), (2, "123", None), (3, None, None)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
+    assert [row.doc_id for row in kept.collect()] == [1]
+
+
+@pytest.mark.parametrize(
+    ("stage", "lost"),
+    [
+        (corpus_pipeline.redact_secrets, set()),
+        (corpus_pipeline.mix_sources, {1, 2, 3}),
+        (corpus_pipeline.pack_sequences, set()),
+    ],
+)
+def test_later_stages_take_rows_that_earlier_ones_would_drop(spark, stage, lost):
+    kept = stage(spark, documents(spark, ODD_ROWS), "unused").select("doc_id").collect()
+    assert {row[0] for row in ODD_ROWS} - {row.doc_id for row in kept} == lost
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
