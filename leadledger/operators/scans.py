@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.reshape import union_all
-from leadledger.operators.skew import GROUP, group_of, split_hot_keys
+from leadledger.operators.skew import GROUP, SkewSplit, group_of, split_hot_keys
 
 _RANGE = "_range"
 
@@ -95,11 +95,18 @@ def scan(
 
     Rows that tie in ``order`` stay in one range, so it should end in a tie-breaker.
     """
-    hot, rest = split_hot_keys(rows, keys)
+    return union_all(scan_parts(split_hot_keys(rows, keys), keys, order, scans))
+
+
+def scan_parts(
+    split: SkewSplit, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
+) -> list[DataFrame]:
+    """The scanned parts of a split table. Kept apart, the rest stays partitioned by its keys."""
+    hot, rest = split
     parts = [] if hot is None else [_scan_in_ranges(hot, keys, order, scans)]
     if rest is not None:
         parts.append(_scan_in_window(rest, Window.partitionBy(*keys).orderBy(*order), scans))
-    return union_all(parts)
+    return parts
 
 
 def _scan_in_window(rows: DataFrame, window: WindowSpec, scans: Mapping[str, Scan]) -> DataFrame:

@@ -35,9 +35,11 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> SkewSplit:
     changes only which part a group is in. Without keys, the whole table is one hot group; with
     keys, the input is computed once, now.
     """
-    if not keys:
-        return SkewSplit(hot=rows, rest=None)
-    rows = materialize(rows)
+    return split_stored(materialize(rows), keys) if keys else SkewSplit(hot=rows, rest=None)
+
+
+def split_stored(rows: DataFrame, keys: Sequence[str]) -> SkewSplit:
+    """As ``split_hot_keys``, for a stored table that is cheaper to read again than to copy."""
     hot_hashes = _frequent_values(rows, F.xxhash64(*keys))
     if not hot_hashes:
         return SkewSplit(hot=None, rest=rows)
