@@ -28,7 +28,7 @@ def test_the_sample_is_bounded_repeatable_and_free_of_odd_labels(spark):
 
 
 def test_toxicity_can_lie_in_a_pair_of_words_alone(spark):
-    # Each word is as common in toxic texts as in others, so no weights per word can tell them apart.
+    # Each word is as common in toxic texts as in others, so weights per word cannot part them.
     draw = random.Random(1)
     cases = [(n, draw.randrange(2), draw.randrange(2)) for n in range(100, 2_100)]
     rows = [(n, f"{('zib', 'zob')[a]} {prose(n, 4)} {('wugs', 'daxes')[b]}") for n, a, b in cases]

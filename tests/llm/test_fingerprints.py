@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -67,9 +68,9 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
     ]
     found = iter(signatures_of(spark, bags))
     for one, other in cases:
-        pairs = [pair for _ in range(repeats) for pair in zip(next(found), next(found), strict=True)]
+        agreed = np.mean([np.equal(next(found), next(found)) for _ in range(repeats)])
         similarity = sum(map(min, one, other)) / sum(map(max, one, other))
-        assert sum(a == b for a, b in pairs) / len(pairs) == pytest.approx(similarity, abs=0.02)
+        assert agreed == pytest.approx(similarity, abs=0.02)
 
 
 def test_word_frequencies_count_every_word(spark):
