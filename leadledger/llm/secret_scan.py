@@ -145,8 +145,7 @@ class Scanner:
         # One byte per code point, so that places hold for the text itself.
         narrow = text.encode("ascii", "replace")
         starts = defaultdict(list)
-        for last, keyword in self._automaton.iter(narrow.lower().decode()):
-            starts[keyword].append(last + 1 - len(keyword))
-        for digits in re.finditer(HEX_DIGITS.encode(), narrow.translate(_HEX_AS_ZERO)):
-            starts[HEX_DIGITS].append(digits.start())
+        for folded in (narrow.lower(), narrow.translate(_HEX_AS_ZERO)):
+            for last, keyword in self._automaton.iter(folded.decode()):
+                starts[keyword].append(last + 1 - len(keyword))
         return starts
