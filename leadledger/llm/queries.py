@@ -18,7 +18,7 @@ from leadledger.llm.quality_rules import judge_quality
 from leadledger.llm.secret_scan import SHAPE_RULES, secret_spans
 from leadledger.llm.simhash import near_duplicate_groups
 from leadledger.llm.tokens import token_pieces, tokenizer_file
-from leadledger.llm.toxicity import fit_toxicity, toxicity_scores
+from leadledger.llm.toxicity import fit_toxicity, toxicity_score
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -40,7 +40,7 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of two thirds of them."""
     documents, held_out = read_table(spark, data_dir), _in_fold(1, of=3)
     model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    return _decisions(toxicity_scores(documents, model), held_out)
+    return _decisions(documents, toxicity_score("text", model), held_out)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +103,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned from the labels of three quarters of them."""
     documents, held_out = read_table(spark, data_dir), _in_fold(2, of=4)
     model = fit_neighbours(documents, read_table(spark, data_dir, "labels").where(~held_out))
-    scores = documents.select("doc_id", neighbour_score("text", model).alias("score"))
-    return _decisions(scores, held_out)
+    return _decisions(documents, neighbour_score("text", model), held_out)
 
 
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
 
 
-def _decisions(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+def _decisions(documents: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= DECISION_SCORE).cast("int"))
 
 
 def _listed(spans: Column, label: str) -> Column:

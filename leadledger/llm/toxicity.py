@@ -3,17 +3,19 @@
 Besides a weight, each term has a short vector of factors, and a pair of terms in one text adds the
 product of their vectors to its score (Rendle, "Factorization Machines", 2010). So the model can
 learn that a word is harmless alone and toxic beside the name of a group, which no sum of weights
-can express. Training and scoring are MLlib's and run on the executors.
+can express. MLlib trains it on the executors; scoring is per row and shuffles nothing.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import FMClassifier
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Interaction
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,6 @@ from leadledger.operators.checkpoints import materialize_columns
 # Terms are the lower-cased words and, so that inflected forms share evidence, their first letters.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTH = 5
-_TERM_BUCKETS = 1 << 24
 
 # The G statistic that a term unrelated to the label exceeds once in ten thousand times.
 _SIGNIFICANT = 15.1
@@ -37,10 +38,13 @@ _WEIGHT_DECAY = 0.005
 
 
 class ToxicityModel(NamedTuple):
-    """The share of toxic examples, and the stages from hashed terms to probability, if any."""
+    """The log-odds of a text without known terms; and per term, by ascending hash, the rest."""
 
-    base_rate: float
-    machine: PipelineModel | None
+    intercept: float
+    terms: np.ndarray
+    scales: np.ndarray
+    weights: np.ndarray
+    factors: np.ndarray
 
 
 def fit_toxicity(
@@ -60,56 +64,94 @@ def fit_toxicity(
     learn, and every text gets the share of toxic examples (0 if there are none).
     """
     sample = labelled_sample(documents, labels, label, max_examples)
-    examples = materialize_columns(_hashed_terms(sample, "label"))
+    examples = materialize_columns(sample.select("label", hashed_terms("text").alias("terms")))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    base_rate = toxic / max(total, 1)
     scales = _term_scales(examples, toxic, total - toxic, max_terms) if 0 < toxic < total else {}
     if not scales:
-        return ToxicityModel(base_rate, None)
-    features = [
-        Normalizer(inputCol="terms", outputCol="unit"),
-        VectorSlicer(inputCol="unit", outputCol="chosen", indices=list(scales)),
-        ElementwiseProduct(
-            inputCol="chosen", outputCol="features", scalingVec=Vectors.dense([*scales.values()])
-        ),
-    ]
-    training = PipelineModel(features).transform(examples).select("label", "features")
+        return _constant_model(toxic / max(total, 1))
+    training = _feature_vectors(examples.repartition(1 + total // _EXAMPLES_PER_TASK), scales)
     machine = FMClassifier(
         factorSize=factors, maxIter=iterations, stepSize=_STEP_SIZE, regParam=_WEIGHT_DECAY, seed=0
-    ).fit(training.repartition(1 + total // _EXAMPLES_PER_TASK))
-    return ToxicityModel(base_rate, PipelineModel([*features, machine]))
+    ).fit(training)
+    return ToxicityModel(
+        machine.intercept,
+        np.array(list(scales), np.int32),
+        np.array(list(scales.values())),
+        machine.linear.toArray(),
+        machine.factors.toArray(),
+    )
 
 
-def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and a ``score`` from 0 to 1 for every row, from its text alone; no shuffle.
+def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
+    """A score from 0 to 1. A null or empty text gets that of a text with no known term.
 
-    A null or empty text gets the score of a text with no known term.
+    The sum over all pairs of a text's terms takes one pass: for each factor it is half of the
+    square of the terms' sum, less the sum of their squares.
     """
-    if model.machine is None:
-        return documents.select("doc_id", F.lit(model.base_rate).alias("score"))
-    scored = model.machine.transform(_hashed_terms(documents, "doc_id"))
-    return scored.select("doc_id", vector_to_array(F.col("probability"))[1].alias("score"))
 
+    @F.arrow_udf("double")
+    def score_toxicity(texts: pa.Array) -> pa.Array:
+        places = pc.index_in(texts.flatten(), pa.array(model.terms))
+        rows = texts.value_parent_indices().filter(places.is_valid()).to_numpy()
+        known = places.drop_null().to_numpy()
+        features = model.scales[known] / np.sqrt(texts.value_lengths().to_numpy())[rows]
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(rows, values, len(texts))
+
+        log_odds = model.intercept + per_text(model.weights[known] * features)
+        for factor in model.factors.T:
+            parts = factor[known] * features
+            log_odds += (per_text(parts) ** 2 - per_text(parts**2)) / 2
+        return pa.array(np.exp(-np.logaddexp(0, -log_odds)))
+
+    return score_toxicity(hashed_terms(text))
+
+
+def hashed_terms(text: Column | str) -> Column:
+    """The distinct 32-bit hashes of a text's terms."""
 
-def _hashed_terms(rows: DataFrame, carried: str) -> DataFrame:
-    def with_stems(words: Column) -> Column:
-        return F.concat(words, F.transform(words, lambda word: F.substring(word, 1, _STEM_LENGTH)))
+    def hashes(words: Column) -> Column:
+        stems = F.transform(words, lambda word: F.hash(F.substring(word, 1, _STEM_LENGTH)))
+        return F.concat(F.transform(words, lambda word: F.hash(word)), stems)
 
-    tokens = let(F.regexp_extract_all(F.lower(or_empty("text")), F.lit(_WORD), 0), with_stems)
-    hasher = HashingTF(inputCol="tokens", outputCol="terms", numFeatures=_TERM_BUCKETS, binary=True)
-    return hasher.transform(rows.select(carried, tokens.alias("tokens"))).drop("tokens")
+    words = F.regexp_extract_all(F.lower(or_empty(text)), F.lit(_WORD), 0)
+    return F.array_distinct(let(words, hashes))
+
+
+def _constant_model(share: float) -> ToxicityModel:
+    with np.errstate(divide="ignore"):
+        log_odds = float(np.log(share) - np.log1p(-share))
+    nothing = np.empty(0)
+    return ToxicityModel(log_odds, nothing.astype(np.int32), nothing, nothing, np.empty((0, 0)))
+
+
+def _feature_vectors(examples: DataFrame, scales: dict[int, float]) -> DataFrame:
+    """A known term's feature is its scale over the square root of the text's number of terms."""
+    vocabulary, scaling = list(map(str, scales)), Vectors.dense(list(scales.values()))
+    steps = [
+        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "present"),
+        Interaction(inputCols=["norm", "present"], outputCol="normed"),
+        ElementwiseProduct(inputCol="normed", outputCol="features", scalingVec=scaling),
+    ]
+    named = examples.selectExpr(
+        "label",
+        "CAST(terms AS array<string>) AS terms",
+        "1 / sqrt(greatest(size(terms), 1)) AS norm",
+    )
+    return PipelineModel(steps).transform(named).select("label", "features")
 
 
 def _term_scales(examples: DataFrame, toxic: int, clean: int, max_terms: int) -> dict[int, float]:
-    """The model's terms by ascending bucket, each with a factor for its feature.
+    """The model's terms by ascending hash, each with a scale for its feature.
 
-    The optimizer moves all weights at one pace. A term's factor grows with its log odds ratio, if
+    The optimizer moves all weights at one pace. A term's scale grows with its log odds ratio, if
     that is significant, and with its frequency. So telling words outrun the chance patterns of
     thousands of rare ones, and common words can still act in pairs.
     """
     counts = (
-        examples.select("label", F.explode(F.unwrap_udt("terms")["indices"]).alias("bucket"))
-        .groupBy("bucket")
+        examples.select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("in_toxic"))
         .where("texts > 1")
     )
@@ -123,8 +165,8 @@ def _term_scales(examples: DataFrame, toxic: int, clean: int, max_terms: int) ->
     evidence = F.when(g_statistic > _SIGNIFICANT, g_statistic)
     belief = 1 / (1 + F.exp((_SIGNIFICANT - g_statistic) / 2))
     scale = texts / (texts + _COMMON) + 2 * belief * F.abs(F.log(odds_ratio))
-    chosen = counts.orderBy(evidence.desc_nulls_last(), texts.desc(), "bucket").limit(max_terms)
-    return dict(sorted(chosen.select("bucket", scale).collect()))
+    chosen = counts.orderBy(evidence.desc_nulls_last(), texts.desc(), "term").limit(max_terms)
+    return dict(sorted(chosen.select("term", scale).collect()))
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:

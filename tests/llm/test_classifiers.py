@@ -9,7 +9,7 @@ import pytest
 from leadledger.llm import queries
 from leadledger.llm.labelled import labelled_sample
 from leadledger.llm.quality_classifier import fit_neighbours, neighbour_score, term_vector, vote
-from leadledger.llm.toxicity import fit_toxicity, toxicity_scores
+from leadledger.llm.toxicity import fit_toxicity, hashed_terms, toxicity_score
 from tests.llm.corpus import ODD_ROWS, documents, given_rows, prose
 from tests.support import table, tuples
 
@@ -35,19 +35,27 @@ def test_toxicity_can_lie_in_a_pair_of_words_alone(spark):
     truth = {n: int(a == b) for n, a, b in cases}
     corpus = documents(spark, rows + ODD_ROWS)
     model = fit_toxicity(corpus, labels_of(spark, [*truth.items(), (1, 0), (7, 0)][400:]))
-    scores = tuples(toxicity_scores(corpus, model))
+    scores = tuples(corpus, "doc_id", toxicity_score("text", model))
     assert Counter(doc_id for doc_id, _ in scores) == Counter(row[0] for row in rows + ODD_ROWS)
     assert all(0 <= score <= 1 for _, score in scores)
     by_id = dict(scores)
     assert np.mean([(by_id[n] > 0.5) == truth[n] for n in range(100, 500)]) > 0.97
     assert by_id[1] == by_id[2] == by_id[3] and by_id[7] == by_id[-8]
-    assert toxicity_scores(documents(spark, []), model).collect() == []
+    assert tuples(documents(spark, []), toxicity_score("text", model)) == []
+
+    for doc_id, terms in tuples(corpus.where("doc_id < 120"), "doc_id", hashed_terms("text")):
+        known = np.isin(model.terms, terms)
+        features = model.scales[known] / np.sqrt(len(terms))
+        vectors = model.factors[known] * features[:, None]
+        pairs = np.triu(vectors @ vectors.T, 1).sum()
+        log_odds = model.intercept + model.weights[known] @ features + pairs
+        assert by_id[doc_id] == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 @pytest.mark.parametrize(("pairs", "score"), [([], 0), ([(4, 1), (7, 1)], 1), ([(4, 0)], 0)])
 def test_without_both_labels_every_text_scores_alike(spark, pairs, score):
     corpus, labels = documents(spark, [(4, "one word"), (7, "two word")]), labels_of(spark, pairs)
-    assert tuples(toxicity_scores(corpus, fit_toxicity(corpus, labels)), "score") == [(score,)] * 2
+    assert tuples(corpus, toxicity_score("text", fit_toxicity(corpus, labels))) == [(score,)] * 2
     assert tuples(corpus, neighbour_score("text", fit_neighbours(corpus, labels))) == [(score,)] * 2
 
 
