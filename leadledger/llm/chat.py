@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.llm.expressions import let, or_empty
-from leadledger.operators.scans import running_sum, scan
+from leadledger.operators.reshape import union_all
+from leadledger.operators.scans import running_sum, scan_parts
+from leadledger.operators.skew import split_stored
 
 START = "<|im_start|>"
 SEPARATOR = "<|im_sep|>"
@@ -41,13 +43,15 @@ def format_conversations(
     """
     rows = turns.select("conv_id", "turn", *(or_empty(n).alias(n) for n in ("role", "text")))
     order = [F.asc_nulls_last("turn"), "role", "text"]
+    part = F.expr(f"(number - 1) DIV {turns_per_part:d}").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("number", "role", "text")))
-    return (
-        scan(rows, ["conv_id"], order, {"number": running_sum(F.lit(1))})
-        .groupBy("conv_id", F.expr(f"(number - 1) DIV {turns_per_part:d}").alias("part"))
-        .agg(in_order.alias("turns"))
-        .select("conv_id", "part", _rendered(_messages("turns"), trained_role).alias("rendered"))
-        .select("conv_id", "part", "rendered.transcript", "rendered.loss_spans")
+    numbering = {"number": running_sum(F.lit(1))}
+    parts = union_all(
+        numbered.groupBy("conv_id", part).agg(in_order.alias("turns"))
+        for numbered in scan_parts(split_stored(rows, ["conv_id"]), ["conv_id"], order, numbering)
+    )
+    return parts.withColumn("rendered", _rendered(_messages("turns"), trained_role)).select(
+        "conv_id", "part", "rendered.transcript", "rendered.loss_spans"
     )
 
 
