@@ -1,7 +1,12 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by small-star steps and pointer jumping.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
-number of passes grows with the logarithm of a chain's length, and edges never multiply.
+Every edge points from a node to a lesser one, and a node's parent is its least neighbour. In each
+pass a node hands its other lesser neighbours to its parent, as in Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014), and every edge then skips ahead to its end's parent. So
+chains halve with each pass, and edges never multiply.
+
+A hub costs no task more than other nodes do: parents come from an aggregation, and are joined back
+as a stored table, so that Spark can split the hub's partition.
 """
 
 from __future__ import annotations
@@ -9,55 +14,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadledger.operators.checkpoints import materialize
-from leadledger.operators.joins import with_group_aggregates
+from leadledger.operators.checkpoints import materialize_columns
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``root`` for each linked node but the roots; a component's least node is one."""
-    edges = materialize(
+    edges = materialize_columns(
         links.select(
-            F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
-        )
-        .where("node <> root")
-        .distinct()
-    )
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link each node's greater neighbours to the least node of its neighbourhood."""
-    neighbours = with_group_aggregates(
-        _both_ways(edges), ["centre"], {"lowest": F.min("neighbour")}
-    )
-    return (
-        neighbours.where("neighbour > centre")
-        .selectExpr("neighbour AS node", "least(centre, lowest) AS root")
-        .distinct()
+            F.greatest(one_end, other_end).alias("node"),
+            F.least(one_end, other_end).alias("root"),
+            F.lit(True).alias("moved"),
+        ).where("node <> root")
     )
+    while not edges.where("moved").isEmpty():
+        edges = materialize_columns(_contracted(edges))
+    return edges.drop("moved")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link each node and its lesser neighbours to the least of them."""
+def _contracted(edges: DataFrame) -> DataFrame:
+    parents = materialize_columns(edges.groupBy("node").agg(F.min("root").alias("parent")))
     return (
-        with_group_aggregates(edges, ["node"], {"lowest": F.min("root")})
-        .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-        .distinct()
-    )
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other neighbour."""
-    return (
-        _both_ways(edges)
-        .groupBy("centre")
-        .agg(F.count("*").alias("degree"), F.min("neighbour").alias("lowest"))
-        .where("degree > 1 AND lowest < centre")
-        .isEmpty()
+        edges.join(parents, "node")
+        .join(parents.toDF("parent", "grandparent"), "parent", "left")
+        .selectExpr(
+            "if(root = parent, node, root) AS node",
+            "coalesce(grandparent, parent) AS root",
+            "root <> parent OR grandparent IS NOT NULL AS moved",
+        )
+        .groupBy("node", "root")
+        .agg(F.bool_or("moved").alias("moved"))
     )
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
