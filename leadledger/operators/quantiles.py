@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, ratio
-from leadledger.operators.scans import Scan, group_sum, running_sum, scan
+from leadledger.operators.scans import Scan, group_sum, running_sum, scan, scan_in_ranges
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -22,10 +22,15 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
 
 
-def ranked(counts: DataFrame, keys: Sequence[str], **scans: Scan) -> DataFrame:
-    """Prepare a histogram for the aggregates below, which must group it by the same ``keys``."""
+def ranked(
+    counts: DataFrame, keys: Sequence[str], fixed_keys: bool = False, **scans: Scan
+) -> DataFrame:
+    """Prepare a histogram for the aggregates below, which must group it by the same ``keys``.
+
+    ``fixed_keys`` says that the keys come from a short list, so all are hot without a search.
+    """
     ranks = {"_through": running_sum("frequency"), "_count": group_sum("frequency")}
-    return scan(counts, keys, ["value"], ranks | scans)
+    return (scan_in_ranges if fixed_keys else scan)(counts, keys, ["value"], ranks | scans)
 
 
 def quantile(fraction: float) -> Column:
@@ -47,10 +52,10 @@ def mean(condition: Column | None = None) -> Column:
     return ratio(F.sum(_weighted_value(weight)), F.sum(weight))
 
 
-def describe(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def describe(counts: DataFrame, keys: Sequence[str], fixed_keys: bool = False) -> DataFrame:
     """Mean, median, smallest mode, range and sample standard deviation of each group."""
     frequency = F.col("frequency")
-    values = ranked(counts, keys, _sum=group_sum(_weighted_value(frequency)))
+    values = ranked(counts, keys, fixed_keys, _sum=group_sum(_weighted_value(frequency)))
     deviation = as_double("value") - ratio("_sum", "_count")
     variance = ratio(F.sum(deviation * deviation * frequency), F.sum(frequency) - 1)
     return values.groupBy(*keys).agg(

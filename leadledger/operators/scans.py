@@ -103,7 +103,7 @@ def scan_parts(
 ) -> list[DataFrame]:
     """The scanned parts of a split table. Kept apart, the rest stays partitioned by its keys."""
     hot, rest = split
-    parts = [] if hot is None else [_scan_in_ranges(hot, keys, order, scans)]
+    parts = [] if hot is None else [scan_in_ranges(hot, keys, order, scans)]
     if rest is not None:
         parts.append(_scan_in_window(rest, Window.partitionBy(*keys).orderBy(*order), scans))
     return parts
@@ -113,9 +113,10 @@ def _scan_in_window(rows: DataFrame, window: WindowSpec, scans: Mapping[str, Sca
     return rows.withColumns({name: each.within(window) for name, each in scans.items()})
 
 
-def _scan_in_ranges(
+def scan_in_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scans: Mapping[str, Scan]
 ) -> DataFrame:
+    """``scan`` with every key taken for hot. Their number must be bounded."""
     # Range bounds come from a sample. Storing the rows fixes them for all readers and retries.
     ranged = materialize(
         rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())

@@ -88,7 +88,8 @@ def numeric_stats(
         "position int, table_name string, field string",
         [(place, entity.name, field) for place, (entity, field) in enumerate(described, start=1)],
     )
-    return listed.join(quantiles.describe(kept, ["field"]), "field", "left").select(
+    statistics = quantiles.describe(kept, ["field"], fixed_keys=True)
+    return listed.join(statistics, "field", "left").select(
         *listed.columns, *(rounded(name).alias(name) for name in _STATISTICS)
     )
 
