@@ -69,13 +69,15 @@ def drop_near_duplicates(
     )
     grouped = _grouped(documents, member, shingle_words, max_distance)
     keepers = grouped.groupBy("group").agg(F.min("member").alias("member"))
+    # Stored fields are nullable. If the key's type differed, the join would shuffle texts again.
+    member = member.cast(keepers.schema["member"].dataType)
     repeats = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
         documents.select(member.alias("member"), F.struct(*all_quoted(documents.columns)))
         .toDF("member", "row")
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(keepers, "member", "left_semi")
+        .join(keepers, "member")
         .select("row.*")
     )
 

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 from leadledger.llm.hamming import close_pairs
 from leadledger.llm.queries import simhash_groups
 from leadledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, given_rows, split_words
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, given_rows, plan_of, split_words
 from tests.support import table, tuples
 
 
@@ -63,12 +63,13 @@ def test_odd_rows_are_grouped(spark):
     )
 
 
-def test_one_whole_row_of_each_group_stays(spark, as_if_large):
+def test_one_whole_row_of_each_group_stays(spark, as_if_large, without_broadcasts):
     copies = [(100 + n, "WORD") for n in range(200)]
     near_copy = (50, f"{LONG_TEXT} and a little more")
     corpus = documents(spark, [*ODD_ROWS, *ODD_ROWS[3:5], *copies, near_copy])
     kept = drop_near_duplicates(corpus)
     assert kept.columns == corpus.columns
+    assert len(re.findall("Exchange .*member", plan_of(kept))) == 2
     assert Counter(row[:4] for row in tuples(kept)) == Counter(
         row for row in ODD_ROWS if row[0] not in (2, 3, 7)
     )
