@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadledger.llm.language import fit_languages, identify
-from leadledger.llm.mixing import mix, rotating_weights
+from leadledger.llm.mixing import DEFAULT_RECIPE, mix, rotating_weights
 from leadledger.llm.packing import pack, sequences
 from leadledger.llm.queries import SOURCE_WEIGHTS, read_table
 from leadledger.llm.secret_scan import redacted
@@ -54,9 +54,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeated ones too, and place its pieces in sequences of 2,048 ids."""
-    pieces = token_pieces(docs, tokenizer_file())
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
+    """Tokenize every row, repeated ones too, and place its pieces in sequences of 2,048 ids.
+
+    The copies that mixing makes of a document go to different sequences; side by side they would
+    teach a model to repeat its context. A null or empty text is one piece, the end id.
+    """
+    pieces = token_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces, epochs=DEFAULT_RECIPE.max_epochs).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     )
 

@@ -22,17 +22,23 @@ _PLACEMENT = ("sequence_id", "offset")
 _SEQUENCES_PER_TASK = 1 << 36
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, pool_size: int = 20_000) -> DataFrame:
+def pack(
+    pieces: DataFrame, capacity: int = 2048, pool_size: int = 20_000, epochs: int = 1
+) -> DataFrame:
     """Add to each piece the ``sequence_id`` that it goes to and its ``offset`` there.
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; any other fails the job. Further columns
     are carried along, and ones named like the two results are replaced. Repeated rows are pieces
-    of their own. A sequence is filled from offset 0 without gaps; its id is unique but arbitrary.
+    of their own, and a row that comes at most ``epochs`` times never meets itself in a sequence.
+    A sequence is filled from offset 0 without gaps; its id is unique but arbitrary.
 
     One shuffle deals the pieces out by hash, so that each task sees the same mix of lengths however
     the input is sorted. A task packs about ``pool_size`` pieces at a time. That bounds its memory
-    and costs about half a sequence per pool. It sorts them first, so a retry places them alike.
+    and costs about half a sequence per pool and epoch. It sorts them first, so a retry places them
+    alike.
     """
+    if min(pool_size, epochs) < 1:
+        raise ValueError("pool_size and epochs must be positive")
     pieces = pieces.drop(*_PLACEMENT)
     placed = StructType([*pieces.schema, *(StructField(name, LongType()) for name in _PLACEMENT)])
 
@@ -41,7 +47,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, pool_size: int = 20_000) -> Da
         for pool in _pools(batches, pool_size):
             lengths = pool["length"].to_pylist()
             placement = np.empty((len(_PLACEMENT), len(lengths)), np.int64)
-            for members in best_two_fit(lengths, capacity):
+            for members in _bins_by_epoch(lengths, capacity, epochs):
                 offset = 0
                 for member in members:
                     placement[:, member] = sequence_id, offset
@@ -138,6 +144,13 @@ class _Unpacked:
         return best
 
 
+def _bins_by_epoch(lengths: Sequence[int], capacity: int, epochs: int) -> Iterator[list[int]]:
+    """Deal the pieces to the epochs in turn, which parts adjacent copies, and pack each alone."""
+    for epoch in range(epochs):
+        for members in best_two_fit(lengths[epoch::epochs], capacity):
+            yield [epoch + epochs * member for member in members]
+
+
 def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     waiting: list[pa.RecordBatch] = []
     for batch in batches:

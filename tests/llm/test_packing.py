@@ -12,7 +12,7 @@ from leadledger.llm.packing import best_two_fit, pack, sequences
 from leadledger.llm.queries import packed_pieces
 from leadledger.llm.tokens import ID_TYPE, TextEncoder, token_pieces, tokenizer_file
 from tests.llm.corpus import ODD_ROWS, documents, given_rows
-from tests.support import tuples
+from tests.support import table, tuples
 
 FRAGMENTS = [*" \n\t\r\xa0\x85 　\x1c'.1àé😀语", "  ", "the", " the", "s", "<|endoftext|>"]
 
@@ -85,6 +85,16 @@ def test_sequences_hold_every_id_of_odd_rows(spark, tokenizer):
     packed.unpersist()
 
 
+@pytest.mark.parametrize(("epochs", "most_together"), [(1, 3), (3, 1)])
+def test_the_epochs_of_a_piece_lie_in_different_sequences(spark, epochs, most_together):
+    rows = [(doc_id, 1 + doc_id % 40) for doc_id in range(200) for _ in range(1 + doc_id % 3)]
+    pieces = table(spark, "doc_id long, length long", rows)
+    packed = pack(pieces, 100, pool_size=101, epochs=epochs).collect()
+    assert Counter(row[:2] for row in packed) == Counter(rows)
+    assert sum(fills(packed, 100)) == sum(length for _, length in rows)
+    assert max(Counter((row.doc_id, row.sequence_id) for row in packed).values()) == most_together
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack(token_pieces(documents(spark, []), tokenizer_file())).collect() == []
 

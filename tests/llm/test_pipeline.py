@@ -42,6 +42,12 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert found == expected and max(filled.values()) == 2048
 
 
+def test_a_repeated_document_never_shares_a_sequence_with_itself(spark):
+    twice = documents(spark, [(doc_id, prose(doc_id, 10 + doc_id)) for doc_id in range(50)] * 2)
+    packed = corpus_pipeline.pack_sequences(spark, twice, "unused").collect()
+    assert len({(row.doc_id, row.sequence_id) for row in packed}) == len(packed) == 100
+
+
 def test_a_corpus_without_language_labels_loses_only_texts_without_letters(spark):
     docs = documents(spark, [(1, "word", None), (2, "123", None), (3, None, None)])
     kept = corpus_pipeline.keep_known_languages(spark, docs, "unused")
