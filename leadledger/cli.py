@@ -27,11 +27,18 @@ from leadledger.plans.catalog import (
 )
 from leadledger.schema import CONTACTS, DEALS, ENTITIES, MissingColumnsError
 from leadledger.session import build_session
-from leadledger.sources.exports import read_export
+from leadledger.sources.exports import MixedHeadersError, read_export
 from leadledger.sources.uploads import read_workbook_uploads
 
 _ENTITIES = {entity.slug: entity for entity in ENTITIES}
 _MERGERS = {DEALS.slug: merge_deal_delivery, CONTACTS.slug: upsert_contact_delivery}
+_REPORTED_ERRORS = (
+    AnalysisException,
+    FileNotFoundError,
+    MissingColumnsError,
+    MixedHeadersError,
+    StepFailedError,
+)
 _SHOWN_ROWS = 50
 
 
@@ -46,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (AnalysisException, FileNotFoundError, MissingColumnsError, StepFailedError) as error:
+    except _REPORTED_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadledger.functions.quoting import all_quoted
+from leadledger.functions.text import WHITE_SPACE
 from leadledger.operators.scans import running_sum, scan
 from leadledger.schema import POSITION, Entity
 from leadledger.sources import folders
@@ -18,6 +20,10 @@ MULTI_LINE_SETTING = "spark.leadledger.csvExportsMultiLine"
 _COUNTED = "counted_on_reading"
 
 
+class MixedHeadersError(ValueError):
+    """The files of one export name a field differently, so that some of them would lose it."""
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
@@ -27,7 +33,27 @@ def read_export(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame
     parquet, csv = table_path(data_dir, entity.table), f"{data_dir}/{entity.table}.csv"
     if folders.exists(spark, csv) and not folders.exists(spark, parquet):
         return read_csv_export(spark, csv, entity)
-    return spark.read.parquet(parquet)
+    return spark.read.schema(export_schema(spark, parquet, entity)).parquet(parquet)
+
+
+def export_schema(spark: SparkSession, path: str, entity: Entity) -> StructType:
+    """The columns of all Parquet files of an export. One that a file lacks is null in its rows.
+
+    A field is read under one name only, so files that name it differently raise
+    ``MixedHeadersError``. A damaged file is passed over here, and fails the job that reads it.
+    """
+
+    def inferred(from_all_files: bool) -> StructType:
+        reader = spark.read.options(mergeSchema=from_all_files, ignoreCorruptFiles=True)
+        return reader.parquet(path).schema
+
+    schema = inferred(from_all_files=True)
+    for field in entity.fields:
+        accepted = (field.name, *field.headers)
+        names = {name for name in schema.names if name.strip(WHITE_SPACE) in accepted}
+        if len(names) > 1 and not names <= set(inferred(from_all_files=False).names):
+            raise MixedHeadersError(f"The files of {entity.name} differ in {sorted(names)}")
+    return schema
 
 
 def read_csv_export(spark: SparkSession, path: str, entity: Entity) -> DataFrame:

@@ -14,7 +14,7 @@ from leadledger.cleaning.layout import conform
 from leadledger.cleaning.tables import position_columns
 from leadledger.functions.quoting import all_quoted
 from leadledger.schema import Entity
-from leadledger.sources.exports import table_path
+from leadledger.sources.exports import export_schema, table_path
 from leadledger.sources.table_store import TableStore
 
 # State grows with history, so unless the session says otherwise it is kept on disk.
@@ -53,7 +53,7 @@ def export_stream(
     The schema is declared from the files that are there at the start, so any headers that batch
     cleaning accepts will do. An absent required column is named before anything runs.
     """
-    schema = spark.read.parquet(table_path(data_dir, entity.table)).schema
+    schema = export_schema(spark, table_path(data_dir, entity.table), entity)
     rows = table_stream(spark, data_dir, entity.table, schema, files_per_batch)
     return conform(rows, entity, position_columns(rows, entity))
 
