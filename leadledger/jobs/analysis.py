@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,10 @@ from leadledger.jobs.cleaning import read_cleaned
 from leadledger.jobs.steps import run_together
 from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import small_table
-from leadledger.reports.catalog import CHARTS, REPORTS
+from leadledger.reports.catalog import CHARTS, REPORTS, shared_totals
 from leadledger.reports.inputs import Report, absent_columns
 from leadledger.rules import DEAL_RULES, DealRules
-from leadledger.schema import DEALS, ENTITIES, MissingColumnsError
+from leadledger.schema import DEALS, ENTITIES, SPEND, MissingColumnsError
 from leadledger.sources.parquet_tables import store_parquet
 
 _KINDS = dict.fromkeys(REPORTS, "report") | dict.fromkeys(CHARTS, "chart")
@@ -35,9 +36,11 @@ def run_analysis(
     tables[DEALS.slug] = enrich(tables[DEALS.slug], rules)
     _check_columns(tables)
     snapshot = run_together(spark, {name: partial(_snapshot, tables, name) for name in tables})
-    row_counts = run_together(
-        spark, {report.__name__: partial(_store, report, snapshot, output_dir) for report in _KINDS}
-    )
+    steps = {report.__name__: partial(_store, report, snapshot, output_dir) for report in _KINDS}
+    with ExitStack() as afterwards:
+        for totals in shared_totals(snapshot[DEALS.slug], snapshot[SPEND.slug]):
+            afterwards.callback(totals.persist().unpersist)
+        row_counts = run_together(spark, steps)
     return small_table(
         spark,
         "position int, dataset string, kind string, row_count bigint",

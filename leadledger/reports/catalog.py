@@ -1,5 +1,8 @@
 """The datasets of a full analysis, in the order in which they are presented."""
 
+from pyspark.sql import DataFrame
+
+from leadledger.measures import lead_totals
 from leadledger.reports import (
     calls,
     conversion,
@@ -42,3 +45,13 @@ CHARTS = (
     marketing.source_total_vs_paid,
     overview.funnel_shares,
 )
+
+
+def shared_totals(deals: DataFrame, spend: DataFrame) -> list[DataFrame]:
+    """The aggregates from which several datasets start. While cached, Spark computes each once."""
+    return [
+        lead_totals(deals),
+        geography.city_totals(deals),
+        conversion.level_totals(deals),
+        marketing.source_returns(deals, spend),
+    ]

@@ -104,6 +104,10 @@ def quality_distribution(deals: DataFrame) -> DataFrame:
     return _frequencies(deals.where("quality IS NOT NULL"), "quality", decimals=1)
 
 
+def level_totals(deals: DataFrame) -> DataFrame:
+    return deal_totals(deals, F.col("level_clean").alias("level"))
+
+
 def _frequencies(deals: DataFrame, key: str, decimals: int) -> DataFrame:
     counts = deals.groupBy(key).agg(row_count("deals"))
     return with_position(
@@ -120,7 +124,7 @@ def _scored_levels(deals: DataFrame) -> DataFrame:
     """One row per level. The rules list the levels, so a single window can take them all."""
     share = rounded(percent("deals", F.sum("deals").over(Window.partitionBy())))
     return (
-        deal_totals(deals, F.col("level_clean").alias("level"))
+        level_totals(deals)
         .select(
             F.when(F.col("level") == UNDEFINED, UNKNOWN_ROW).otherwise(ITEM_ROW).alias("row_kind"),
             "level",

@@ -25,7 +25,8 @@ def geo_report(deals: DataFrame, k: int = 15, variants: DataFrame | None = None)
     Each spelling of "unknown" keeps its own row, and all of them show their pooled conversion.
     ``variants`` may give, for any ``city`` entry, the ``merged_city`` under which to count it.
     """
-    cities = materialize(_cities(deals) if variants is None else _merged(_cities(deals), variants))
+    entries = city_totals(deals)
+    cities = materialize(entries if variants is None else _merged(entries, variants))
     rows = union_all(
         [
             ranking.top_k_with_others(
@@ -67,13 +68,13 @@ def top_city_revenue(deals: DataFrame, k: int = 10, include_unknown: bool = True
     return top.select("position", "city", as_double("revenue"))
 
 
-def _top_cities(deals: DataFrame, k: int, rank_by: str, include_unknown: bool) -> DataFrame:
-    cities = _cities(deals) if include_unknown else _cities(deals).where(~_is_unknown())
-    return ranking.top_k(cities, k, *_city_order(rank_by))
+def city_totals(deals: DataFrame) -> DataFrame:
+    return deal_totals(deals, F.col("city_clean").alias("city"))
 
 
-def _cities(deals: DataFrame) -> DataFrame:
-    return deal_totals(deals, F.col("city_clean").alias("city"))
+def _top_cities(deals: DataFrame, k: int, rank_by: str, include_unknown: bool) -> DataFrame:
+    cities = city_totals(deals) if include_unknown else city_totals(deals).where(~_is_unknown())
+    return ranking.top_k(cities, k, *_city_order(rank_by))
 
 
 def _merged(cities: DataFrame, variants: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _SPEND_COLUMNS = ("source", "spend")
 @reads(deals=["source", "initial_amount_paid"], spend=_SPEND_COLUMNS)
 def romi_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
     """Revenue, spend and return on marketing investment per source, best first, with a total."""
-    sources = with_position(_by_source(deals, revenue(), spend), romi_percent().desc(), "source")
+    sources = with_position(source_returns(deals, spend), romi_percent().desc(), "source")
     has_return = ~is_total() | (F.col("spend") > 0)
     return with_total(sources, ["revenue", "spend"]).select(
         "position",
@@ -36,7 +36,7 @@ def romi_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
 @reads(deals=["source", "initial_amount_paid"], spend=_SPEND_COLUMNS)
 def top_romi_sources(deals: DataFrame, spend: DataFrame, k: int = 10) -> DataFrame:
     """The sources with the best return among those that cost anything."""
-    sources = _by_source(deals, revenue(), spend).withColumn("romi", romi_percent())
+    sources = source_returns(deals, spend).withColumn("romi", romi_percent())
     return top_k(sources.where("romi IS NOT NULL"), k, F.desc("romi"), "source").select(
         "position", "source", rounded("romi").alias("romi_pct"), F.expr("romi > 0 AS is_positive")
     )
@@ -66,6 +66,10 @@ def source_total_vs_paid(deals: DataFrame, k: int = 10) -> DataFrame:
     return top_k(sources, k, F.desc("deals"), "source")
 
 
+def source_returns(deals: DataFrame, spend: DataFrame) -> DataFrame:
+    return _by_source(deals, revenue(), spend)
+
+
 def _by_source(deals: DataFrame, deal_measure: Column, spend: DataFrame) -> DataFrame:
     earned = deals.where("source IS NOT NULL").groupBy("source").agg(deal_measure)
     return side_by_side(earned, spend.groupBy("source").agg(spent()), ["source"])

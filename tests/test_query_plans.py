@@ -12,7 +12,7 @@ from leadledger.cleaning.lineage import deal_rejects
 from leadledger.cleaning.tables import clean
 from leadledger.operators.checkpoints import materialize_columns
 from leadledger.plans import analytics, inputs, reports
-from leadledger.reports.catalog import CHARTS, REPORTS
+from leadledger.reports.catalog import CHARTS, REPORTS, shared_totals
 from leadledger.reports.profiling import field_completeness
 from leadledger.schema import DEALS, ENTITIES, Kind
 from leadledger.sources.exports import read_export
@@ -108,3 +108,19 @@ def test_a_report_on_raw_deals_shuffles_no_notes(spark, small_dir, query):
 def test_queries_with_several_passes_go_back_to_no_raw_table(spark, small_dir):
     assert "crm_calls" not in plan_of(analytics.approx_call_segments(spark, small_dir))
     assert "crm_deals" not in all_plans(deal_rejects, read_export(spark, small_dir, DEALS))
+
+
+def test_ten_datasets_start_from_the_shared_totals(stored):
+    sharing = (
+        "kpi_dashboard sales_funnel funnel_shares geo_report top_city_leads top_city_revenue "
+        "level_value_score level_conversion romi_by_source top_romi_sources"
+    )
+    datasets = {report.__name__: report for report in (*REPORTS, *CHARTS)}
+    cached = [totals.persist() for totals in shared_totals(stored["deals"], stored["spend"])]
+    try:
+        for name in sharing.split():
+            tables = (stored[table] for table in datasets[name].needs)
+            assert "InMemoryRelation" in all_plans(datasets[name], *tables), name
+    finally:
+        for totals in cached:
+            totals.unpersist()
