@@ -57,11 +57,11 @@ def pack(
                 pool = pool.append_column(name, pa.array(values))
             yield from pool.to_batches()
 
-    # A rebalance, unlike a plain repartition, splits a partition that copies have made too large.
+    # The input partition is a salt: it spreads a row with very many copies over all tasks.
     return (
         pieces.select(F.struct(*all_quoted(pieces.columns)).alias("piece"))
-        .withColumn("lot", F.xxhash64("piece"))
-        .hint("rebalance", "lot")
+        .withColumns({"lot": F.xxhash64("piece"), "salt": F.spark_partition_id()})
+        .repartition("lot", "salt")
         .sortWithinPartitions("lot")
         .select("piece.*")
         .mapInArrow(place, placed)

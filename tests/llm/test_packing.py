@@ -6,11 +6,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadledger.llm.packing import best_two_fit, pack, sequences
 from leadledger.llm.queries import packed_pieces
 from leadledger.llm.tokens import ID_TYPE, TextEncoder, token_pieces, tokenizer_file
+from tests import support
 from tests.llm.corpus import ODD_ROWS, documents, given_rows
 from tests.support import table, tuples
 
@@ -95,6 +97,18 @@ def test_the_epochs_of_a_piece_lie_in_different_sequences(spark, epochs, most_to
     assert max(Counter((row.doc_id, row.sequence_id) for row in packed).values()) == most_together
 
 
+def test_many_copies_of_one_row_are_packed_by_many_tasks(spark, as_if_large):
+    copies = spark.range(0, 6_400, numPartitions=64).selectExpr("7L AS doc_id", "10L AS length")
+    shares = dict(tuples(pack(copies).groupBy(F.spark_partition_id()).count())).values()
+    assert sum(shares) == 6_400 and max(shares) < 6_400 / 3
+
+
+def test_pieces_that_come_sorted_by_length_still_fill_each_others_gaps(spark):
+    pieces = spark.range(0, 8_000, numPartitions=8).selectExpr("id", "if(id < 4000, 7, 3) length")
+    with support.settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        assert len(fills(pack(pieces, 10).collect(), 10)) < 4_100
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert pack(token_pieces(documents(spark, []), tokenizer_file())).collect() == []
 
