@@ -17,3 +17,5 @@ def slices_by_size(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     firsts = np.flatnonzero(np.diff(begins // max_bytes, prepend=-1))
     for first, end in pairwise([*firsts.tolist(), len(texts)]):
         yield slice(first, end)
+    # A worker outlives its task, and Arrow would keep what the slices freed from all other uses.
+    pa.default_memory_pool().release_unused()

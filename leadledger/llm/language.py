@@ -38,7 +38,7 @@ _SMOOTHING = 0.01
 _MAX_WORD_EVIDENCE = 8.0
 # Bytes of text times languages that a task labels at a time.
 _CELLS_AT_ONCE = 16 << 20
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 _SPAN_TYPE = pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT_TYPE = pa.struct(
