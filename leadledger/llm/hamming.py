@@ -62,8 +62,10 @@ def _joined_pairs(rows: DataFrame, segments: list[range], max_distance: int) ->
             for number, segment in enumerate(segments)
         )
     )
+    # Spark sizes a side as if it had one row per fingerprint, not dozens, and would broadcast it.
     return (
         with_bit.withColumnRenamed("fingerprint", "one")
+        .hint("merge")
         .join(without_bit.withColumnRenamed("fingerprint", "other"), ["rest", "number", "wildcard"])
         .where(F.bit_count(differing) <= max_distance)
         .where((F.col("number") == first_close_segment) & F.expr("wildcard <> 0 OR one > other"))

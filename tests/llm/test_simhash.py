@@ -11,7 +11,7 @@ from leadledger.llm.hamming import close_pairs
 from leadledger.llm.queries import simhash_groups
 from leadledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, given_rows, plan_of, split_words
-from tests.support import table, tuples
+from tests.support import rows_broadcast, table, tuples
 
 
 def plain_simhash(text):
@@ -43,6 +43,13 @@ def test_close_pairs_equal_all_comparisons(spark, max_distance, max_bucket):
     ]
 
 
+def test_the_variants_of_fingerprints_are_not_broadcast(spark):
+    prints = spark.range(1_000).selectExpr("xxhash64(id DIV 2) ^ (id % 2) AS fingerprint")
+    pairs = close_pairs(prints, 2)
+    assert rows_broadcast(pairs) == 0
+    assert [distance(*pair) for pair in tuples(pairs)] == [1] * 500
+
+
 def test_the_given_groups_equal_brute_force(spark, medium_dir):
     prints = {row["doc_id"]: plain_simhash(row["text"]) for row in given_rows(medium_dir)}
     groups = {doc_id: {doc_id} for doc_id in prints}

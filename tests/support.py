@@ -101,6 +101,22 @@ def tuples(rows, *columns):
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]
 
 
+def rows_broadcast(rows):
+    """Run a query, and count the rows of all the tables that it broadcast."""
+
+    def count(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply("numOutputRows").value() if name == "BroadcastExchange" else 0
+        return own + sum(count(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return count(rows._jdf.queryExecution().executedPlan())
+
+
 def in_order(report):
     """A report's rows by position, without that column, which must count from 1."""
     rows = sorted(tuples(report))
