@@ -113,7 +113,8 @@ def _cuts(measured: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("before", F.sum("size").over(source.orderBy("range")) - F.col("size"))
     )
     budgets = _budgets(ranges, weights, recipe)
-    last_ranges = (
+    # Unless stored, these few rows are sized as a product, and Spark broadcasts all keys instead.
+    last_ranges = materialize_columns(
         ranges.join(budgets, "group")
         .where("before <= remainder AND remainder < before + size")
         .selectExpr("group", "range", "remainder - before AS wanted")

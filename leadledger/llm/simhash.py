@@ -72,12 +72,13 @@ def drop_near_duplicates(
     # Stored fields are nullable. If the key's type differed, the join would shuffle texts again.
     member = member.cast(keepers.schema["member"].dataType)
     repeats = Window.partitionBy("member").orderBy(F.xxhash64(F.col("row").cast("string")))
+    # Most documents are keepers, too many to broadcast; the window has sorted the texts already.
     return (
         documents.select(member.alias("member"), F.struct(*all_quoted(documents.columns)))
         .toDF("member", "row")
         .withColumn("repeat", F.row_number().over(repeats))
         .where("repeat = 1")
-        .join(keepers, "member")
+        .join(keepers.hint("merge"), "member")
         .select("row.*")
     )
 

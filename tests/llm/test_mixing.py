@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadledger.llm.mixing import Recipe, mix, plan_mix, rotating_weights
+from leadledger.operators.checkpoints import materialize_columns
 from tests.llm.corpus import ODD_ROWS, documents, prose, split_words
-from tests.support import table, tuples
+from tests.support import rows_broadcast, table, tuples
 
 SOURCES = ["big"] * 12 + ["Z", "a", "ä", "ä", "😀", "￮", None, None]
 ROWS = [(n, prose(n, n % 37), "en", SOURCES[n % len(SOURCES)]) for n in range(600)]
@@ -63,6 +64,19 @@ def test_the_mix_holds_exactly_each_budget_and_cuts_one_text_at_most(spark):
     assert max(cut.values()) == 1
 
 
+def test_no_step_broadcasts_a_row_per_document(spark, monkeypatch):
+    broadcasts = []
+
+    def counted(rows):
+        broadcasts.append(rows_broadcast(rows))
+        return materialize_columns(rows)
+
+    monkeypatch.setattr("leadledger.llm.mixing.materialize_columns", counted)
+    corpus = documents(spark, [(n, "two words") for n in range(2_000)])
+    assert counted(mix(corpus, weights_of(spark, web=1))).count() == 3_000
+    assert max(broadcasts) < 20
+
+
 def test_repeated_rows_share_the_cut(spark):
     corpus = documents(spark, [(1, "a b c d e")] * 3)
     assert tuples(plan_mix(corpus, weights_of(spark, web=1)), "target", "taken") == [(22.5, 7)] * 3

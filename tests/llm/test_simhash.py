@@ -82,5 +82,11 @@ def test_one_whole_row_of_each_group_stays(spark, as_if_large, without_broadcast
     )
 
 
+def test_the_ids_of_kept_documents_are_not_broadcast(spark):
+    kept = drop_near_duplicates(documents(spark, [(n, f"word {n % 100}") for n in range(200)]))
+    assert rows_broadcast(kept) == 0
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
