@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
@@ -15,12 +16,16 @@ from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import small_table
 from leadledger.reports.catalog import CHARTS, REPORTS, shared_totals
 from leadledger.reports.inputs import Report, absent_columns
+from leadledger.reports.totals import StoredTotals, store_totals
 from leadledger.rules import DEAL_RULES, DealRules
 from leadledger.schema import DEALS, ENTITIES, SPEND, MissingColumnsError
 from leadledger.sources.parquet_tables import store_parquet
 
 _KINDS = dict.fromkeys(REPORTS, "report") | dict.fromkeys(CHARTS, "chart")
 
+# Some datasets need the rows of these tables. Of the others, all need only the totals.
+_READ_BY_ROW = (DEALS.slug, SPEND.slug)
+
 
 def run_analysis(
     spark: SparkSession, cleaned_dir: str, output_dir: str, rules: DealRules = DEAL_RULES
@@ -28,17 +33,21 @@ def run_analysis(
     """Store each dataset as Parquet under its name, and list them with their row counts.
 
     Absent columns, and dimensions that the export lacked, are reported for all datasets at once,
-    before any work. The CSV files are then parsed once into a columnar snapshot: all datasets see
-    the same state of the data, and each reads only its own columns. A dataset that fails ends the
-    run with a ``StepFailedError``.
+    before any work. The CSV files are then parsed once, so all datasets see the same state of the
+    data: each table is summed up for all of them, and one whose rows are needed too first goes into
+    a columnar snapshot. A dataset that fails ends the run with a ``StepFailedError``.
     """
     tables = {entity.slug: read_cleaned(spark, cleaned_dir, entity) for entity in ENTITIES}
     tables[DEALS.slug] = enrich(tables[DEALS.slug], rules)
     _check_columns(tables)
-    snapshot = run_together(spark, {name: partial(_snapshot, tables, name) for name in tables})
-    steps = {report.__name__: partial(_store, report, snapshot, output_dir) for report in _KINDS}
+    tables |= run_together(spark, {name: partial(_snapshot, tables, name) for name in _READ_BY_ROW})
+    summing = {name: partial(store_totals, name, rows) for name, rows in tables.items()}
+    stored = StoredTotals(**run_together(spark, summing))
+    steps = {
+        report.__name__: partial(_store, report, tables, stored, output_dir) for report in _KINDS
+    }
     with ExitStack() as afterwards:
-        for totals in shared_totals(snapshot[DEALS.slug], snapshot[SPEND.slug]):
+        for totals in shared_totals(tables[DEALS.slug], tables[SPEND.slug], stored):
             afterwards.callback(totals.persist().unpersist)
         row_counts = run_together(spark, steps)
     return small_table(
@@ -66,6 +75,9 @@ def _snapshot(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     return materialize_columns(rows if name == DEALS.slug else rows.select(*sorted(needed)))
 
 
-def _store(report: Report, tables: Mapping[str, DataFrame], output_dir: str) -> int:
-    rows = report(**{name: tables[name] for name in report.needs})
+def _store(
+    report: Report, tables: Mapping[str, DataFrame], stored: StoredTotals, output_dir: str
+) -> int:
+    totals = {"stored": stored} if "stored" in inspect.signature(report).parameters else {}
+    rows = report(**{name: tables[name] for name in report.needs}, **totals)
     return store_parquet(rows, f"{output_dir}/{report.__name__}").count()

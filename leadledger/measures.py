@@ -5,12 +5,16 @@ Revenue is the sum of first payments. A lead is a deal and a buyer a paid deal,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import percent, rounded, sum_or_zero
 from leadledger.operators.ranking import TOTAL_ROW
 
+USUAL_MEASURES = ("deals", "paid", "revenue")
+
 
 def row_count(name: str) -> Column:
     return F.count("*").alias(name)
@@ -28,9 +32,29 @@ def spent() -> Column:
     return sum_or_zero("spend").alias("spend")
 
 
-def deal_totals(deals: DataFrame, *keys: Column | str) -> DataFrame:
-    """Per group: ``deals`` (rows with an id), ``paid`` (rows, with or without) and ``revenue``."""
-    return deals.groupBy(*keys).agg(F.count("id").alias("deals"), paid_rows(), revenue())
+def deal_totals(
+    deals: DataFrame,
+    *keys: Column | str,
+    measures: Sequence[str] = USUAL_MEASURES,
+    groupings: Sequence[Sequence[str]] = (),
+) -> DataFrame:
+    """Per group: ``deals`` (rows with an id), ``paid`` (rows, with or without) and ``revenue``.
+
+    ``measures`` may also ask for all ``rows`` and the amount ``offered``. With ``groupings``, which
+    are lists of key names, one pass groups by each list; ``grouped_by`` then names a row's keys.
+    """
+    known = {
+        "rows": row_count("rows"),
+        "deals": F.count("id").alias("deals"),
+        "paid": paid_rows(),
+        "revenue": revenue(),
+        "offered": F.sum("offer_total_amount").alias("offered"),
+    }
+    chosen = [known[name] for name in measures]
+    if not groupings:
+        return deals.groupBy(*keys).agg(*chosen)
+    grouped_by = F.concat_ws(",", *(F.when(F.grouping(key) == 0, key) for key in keys))
+    return deals.groupingSets(groupings, *keys).agg(grouped_by.alias("grouped_by"), *chosen)
 
 
 def lead_totals(deals: DataFrame, *keys: str) -> DataFrame:

@@ -10,6 +10,7 @@ from leadledger.operators import quantiles
 from leadledger.operators.joins import overall
 from leadledger.operators.reshape import as_rows
 from leadledger.reports.inputs import reads
+from leadledger.reports.totals import StoredTotals, call_durations
 from leadledger.rules import CALL_BAND, CallBand
 
 
@@ -20,13 +21,15 @@ def trim_call_outliers(calls: DataFrame, band: CallBand = CALL_BAND) -> DataFram
 
 
 @reads(calls=["duration_seconds"])
-def call_segments(calls: DataFrame, band: CallBand = CALL_BAND) -> DataFrame:
+def call_segments(
+    calls: DataFrame, band: CallBand = CALL_BAND, stored: StoredTotals | None = None
+) -> DataFrame:
     """All, short, long and normal calls with their shares, and the normal calls' mean length.
 
     Segments are counted independently: if the upper cut-off is below the lower one, a call can be
     both short and long.
     """
-    durations = quantiles.ranked(quantiles.histogram(calls, [], "duration_seconds"), [])
+    durations = quantiles.ranked(call_durations(calls, stored), [])
     cutoff, seconds = _cutoff(durations, band), F.col("value")
     normal = seconds.between(band.min_seconds, cutoff)
     segments = {

@@ -13,6 +13,7 @@ from leadledger.reports import (
     products,
     profiling,
 )
+from leadledger.reports.totals import StoredTotals
 
 REPORTS = (
     calls.call_segments,
@@ -47,11 +48,13 @@ CHARTS = (
 )
 
 
-def shared_totals(deals: DataFrame, spend: DataFrame) -> list[DataFrame]:
+def shared_totals(
+    deals: DataFrame, spend: DataFrame, stored: StoredTotals | None = None
+) -> list[DataFrame]:
     """The aggregates from which several datasets start. While cached, Spark computes each once."""
     return [
         lead_totals(deals),
-        geography.city_totals(deals),
-        conversion.level_totals(deals),
-        marketing.source_returns(deals, spend),
+        geography.city_totals(deals, stored),
+        conversion.level_totals(deals, stored),
+        marketing.source_returns(deals, spend, stored),
     ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import percent, rounded
 from leadledger.functions.text import label
-from leadledger.measures import conversion_pct, conversion_pct_with_total, deal_totals, row_count
+from leadledger.measures import conversion_pct, conversion_pct_with_total
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.ranking import (
     ITEM_ROW,
@@ -20,19 +20,24 @@ from leadledger.operators.ranking import (
 from leadledger.operators.reshape import union_all
 from leadledger.operators.scans import group_sum
 from leadledger.reports.inputs import reads
+from leadledger.reports.totals import StoredTotals, deals_by
 from leadledger.rules import UNDEFINED
 
 _COUNTED = ("id", "is_paid", "initial_amount_paid")
 
 
 def conversion_by(
-    deals: DataFrame, key: str, *order: Column, null_label: str | None = None
+    deals: DataFrame,
+    key: str,
+    *order: Column,
+    null_label: str | None = None,
+    stored: StoredTotals | None = None,
 ) -> DataFrame:
     """Deals, payments and conversion per value of any column; null is a group of its own.
 
     Groups are numbered by ``order`` and then by the key. ``null_label`` adds a display ``label``.
     """
-    groups = deal_totals(deals, key).drop("revenue")
+    groups = deals_by(deals, [key], stored, measures=["deals", "paid"])
     labels = [] if null_label is None else [label(key, null_label).alias("label")]
     return with_position(groups, *order, F.asc_nulls_last(key)).select(
         "position", key, *labels, "deals", "paid", conversion_pct().alias("conversion_pct")
@@ -40,37 +45,41 @@ def conversion_by(
 
 
 @reads(deals=[*_COUNTED, "course_duration"])
-def conversion_by_course_duration(deals: DataFrame) -> DataFrame:
+def conversion_by_course_duration(
+    deals: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Conversion per offered course length, shortest first."""
-    return conversion_by(deals, "course_duration", null_label="Not specified")
+    return conversion_by(deals, "course_duration", null_label="Not specified", stored=stored)
 
 
 @reads(deals=[*_COUNTED, "months_of_study"])
-def conversion_by_months_of_study(deals: DataFrame) -> DataFrame:
+def conversion_by_months_of_study(
+    deals: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Conversion per number of months studied, fewest first."""
-    return conversion_by(deals, "months_of_study", null_label="Not specified")
+    return conversion_by(deals, "months_of_study", null_label="Not specified", stored=stored)
 
 
 @reads(deals=[*_COUNTED, "stage"])
-def conversion_by_stage(deals: DataFrame) -> DataFrame:
+def conversion_by_stage(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """Conversion per stage, largest first."""
-    return conversion_by(deals, "stage", F.desc("deals"))
+    return conversion_by(deals, "stage", F.desc("deals"), stored=stored)
 
 
 @reads(deals=[*_COUNTED, "quality"])
-def conversion_by_quality(deals: DataFrame) -> DataFrame:
+def conversion_by_quality(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """Conversion per quality rating, unrated leads included; largest first."""
-    return conversion_by(deals, "quality", F.desc("deals"), null_label="Not rated")
+    return conversion_by(deals, "quality", F.desc("deals"), null_label="Not rated", stored=stored)
 
 
 @reads(deals=[*_COUNTED, "level_clean"])
-def level_value_score(deals: DataFrame) -> DataFrame:
+def level_value_score(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """Language levels by value score, then the leads of undefined level, then a total.
 
     The score multiplies a level's rounded share of leads by its rounded conversion, so it favours
     levels that are both common and likely to pay.
     """
-    levels = materialize(_scored_levels(deals))
+    levels = materialize(_scored_levels(deals, stored))
     total = total_row(levels, ["deals", "paid"]).withColumns(
         {"conversion_pct": conversion_pct_with_total(), "lead_share_pct": F.lit(100.0)}
     )
@@ -78,18 +87,19 @@ def level_value_score(deals: DataFrame) -> DataFrame:
 
 
 @reads(deals=[*_COUNTED, "level_clean"])
-def level_conversion(deals: DataFrame) -> DataFrame:
+def level_conversion(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """The conversion of each recognised level, in value-score order."""
-    recognised = _scored_levels(deals).where(F.col("row_kind") == ITEM_ROW)
+    recognised = _scored_levels(deals, stored).where(F.col("row_kind") == ITEM_ROW)
     return number_few(recognised, F.desc("value_score"), "level").select(
         "position", "level", "conversion_pct"
     )
 
 
 @reads(deals=["is_lost", "lost_reason"])
-def lost_reasons(deals: DataFrame) -> DataFrame:
+def lost_reasons(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """The count and share of each reason among lost deals, most frequent first."""
-    return _frequencies(deals.where("is_lost"), "lost_reason", decimals=2).select(
+    reasons = deals_by(deals, ["is_lost", "lost_reason"], stored, measures=["rows"])
+    return _frequencies(reasons.where("is_lost"), "lost_reason", decimals=2).select(
         "position",
         "lost_reason",
         label("lost_reason", "No reason given").alias("label"),
@@ -99,17 +109,19 @@ def lost_reasons(deals: DataFrame) -> DataFrame:
 
 
 @reads(deals=["quality"])
-def quality_distribution(deals: DataFrame) -> DataFrame:
+def quality_distribution(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """The share of each quality rating among rated leads."""
-    return _frequencies(deals.where("quality IS NOT NULL"), "quality", decimals=1)
+    ratings = deals_by(deals, ["quality"], stored, measures=["rows"])
+    return _frequencies(ratings.where("quality IS NOT NULL"), "quality", decimals=1)
 
 
-def level_totals(deals: DataFrame) -> DataFrame:
-    return deal_totals(deals, F.col("level_clean").alias("level"))
+def level_totals(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
+    levels = deals_by(deals, ["level_clean"], stored, measures=["deals", "paid"])
+    return levels.withColumnRenamed("level_clean", "level")
 
 
-def _frequencies(deals: DataFrame, key: str, decimals: int) -> DataFrame:
-    counts = deals.groupBy(key).agg(row_count("deals"))
+def _frequencies(groups: DataFrame, key: str, decimals: int) -> DataFrame:
+    counts = groups.select(key, F.col("rows").alias("deals"))
     return with_position(
         counts, F.desc("deals"), F.asc_nulls_last(key), all_deals=group_sum("deals")
     ).select(
@@ -120,11 +132,11 @@ def _frequencies(deals: DataFrame, key: str, decimals: int) -> DataFrame:
     )
 
 
-def _scored_levels(deals: DataFrame) -> DataFrame:
+def _scored_levels(deals: DataFrame, stored: StoredTotals | None) -> DataFrame:
     """One row per level. The rules list the levels, so a single window can take them all."""
     share = rounded(percent("deals", F.sum("deals").over(Window.partitionBy())))
     return (
-        level_totals(deals)
+        level_totals(deals, stored)
         .select(
             F.when(F.col("level") == UNDEFINED, UNKNOWN_ROW).otherwise(ITEM_ROW).alias("row_kind"),
             "level",

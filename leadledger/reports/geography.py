@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, percent, rounded
 from leadledger.functions.text import equals_ignoring_case
-from leadledger.measures import conversion_pct_with_total, deal_totals
+from leadledger.measures import conversion_pct_with_total
 from leadledger.operators import ranking
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.reshape import union_all
 from leadledger.reports.inputs import reads
+from leadledger.reports.totals import StoredTotals, deals_by
 from leadledger.schema import UNKNOWN
 
 _CITY_COLUMNS = ("id", "city_clean", "is_paid", "initial_amount_paid")
@@ -19,13 +20,18 @@ _MEASURES = ("deals", "paid", "revenue")
 
 
 @reads(deals=_CITY_COLUMNS)
-def geo_report(deals: DataFrame, k: int = 15, variants: DataFrame | None = None) -> DataFrame:
+def geo_report(
+    deals: DataFrame,
+    k: int = 15,
+    variants: DataFrame | None = None,
+    stored: StoredTotals | None = None,
+) -> DataFrame:
     """The top-earning cities, one row for all other cities, the unknown places and a total.
 
     Each spelling of "unknown" keeps its own row, and all of them show their pooled conversion.
     ``variants`` may give, for any ``city`` entry, the ``merged_city`` under which to count it.
     """
-    entries = city_totals(deals)
+    entries = city_totals(deals, stored)
     cities = materialize(entries if variants is None else _merged(entries, variants))
     rows = union_all(
         [
@@ -36,10 +42,12 @@ def geo_report(deals: DataFrame, k: int = 15, variants: DataFrame | None = None)
             ranking.total_row(cities, _MEASURES),
         ]
     )
+    # The windows need these few rows in one task. It should not also be the one that selects them.
+    few = rows.repartition(1)
     same_kind = Window.partitionBy("row_kind")
     pooled = rounded(percent(F.sum("paid").over(same_kind), F.sum("deals").over(same_kind)))
     conversion = F.when(_is_unknown(), pooled).otherwise(conversion_pct_with_total())
-    return ranking.number_few(rows, ranking.kind_order(), *_city_order("revenue")).select(
+    return ranking.number_few(few, ranking.kind_order(), *_city_order("revenue")).select(
         "position",
         "row_kind",
         "city",
@@ -52,28 +60,35 @@ def geo_report(deals: DataFrame, k: int = 15, variants: DataFrame | None = None)
 
 @reads(deals=_CITY_COLUMNS)
 def top_city_leads(
-    deals: DataFrame, k: int = 10, rank_by: str = "revenue", include_unknown: bool = True
+    deals: DataFrame,
+    k: int = 10,
+    rank_by: str = "revenue",
+    include_unknown: bool = True,
+    stored: StoredTotals | None = None,
 ) -> DataFrame:
     """The deals of the top cities by ``revenue``, ``deals`` or ``paid``.
 
     Unknown places fill the list only if there are too few known cities.
     """
-    return _top_cities(deals, k, rank_by, include_unknown).select("position", "city", "deals")
+    top = _top_cities(city_totals(deals, stored), k, rank_by, include_unknown)
+    return top.select("position", "city", "deals")
 
 
 @reads(deals=_CITY_COLUMNS)
-def top_city_revenue(deals: DataFrame, k: int = 10, include_unknown: bool = True) -> DataFrame:
+def top_city_revenue(
+    deals: DataFrame, k: int = 10, include_unknown: bool = True, stored: StoredTotals | None = None
+) -> DataFrame:
     """The revenue of the top-earning cities; no rows if together they earned nothing."""
-    top = ranking.if_sum_positive(_top_cities(deals, k, "revenue", include_unknown), "revenue")
-    return top.select("position", "city", as_double("revenue"))
+    top = _top_cities(city_totals(deals, stored), k, "revenue", include_unknown)
+    return ranking.if_sum_positive(top, "revenue").select("position", "city", as_double("revenue"))
 
 
-def city_totals(deals: DataFrame) -> DataFrame:
-    return deal_totals(deals, F.col("city_clean").alias("city"))
+def city_totals(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
+    return deals_by(deals, ["city_clean"], stored).withColumnRenamed("city_clean", "city")
 
 
-def _top_cities(deals: DataFrame, k: int, rank_by: str, include_unknown: bool) -> DataFrame:
-    cities = city_totals(deals) if include_unknown else city_totals(deals).where(~_is_unknown())
+def _top_cities(entries: DataFrame, k: int, rank_by: str, include_unknown: bool) -> DataFrame:
+    cities = entries if include_unknown else entries.where(~_is_unknown())
     return ranking.top_k(cities, k, *_city_order(rank_by))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,14 @@ from leadledger.functions.numbers import (
     rounded,
     sum_or_zero,
 )
-from leadledger.measures import conversion_pct, deal_totals, paid_rows, revenue, row_count
+from leadledger.measures import USUAL_MEASURES, conversion_pct
 from leadledger.operators.checkpoints import materialize
 from leadledger.operators.joins import overall, side_by_side
 from leadledger.operators.ranking import ITEM_ROW, of_kind, top_k, total_row, with_position
 from leadledger.operators.reshape import union_all
 from leadledger.operators.scans import group_sum
 from leadledger.reports.inputs import ZERO, reads
+from leadledger.reports.totals import StoredTotals, contacts_by_owner, deals_by
 from leadledger.rules import UNDEFINED
 
 # What the CRM exports as the owner of a contact that nobody owns.
@@ -30,14 +33,16 @@ _NO_OWNER = "False"
     deals=["deal_owner_name", "is_paid", "initial_amount_paid"],
     if_lacking={"deal_owner_name": ZERO},
 )
-def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
+def manager_scorecard(
+    contacts: DataFrame, deals: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Each contact owner's share of the contact base against their share of revenue.
 
     A manager who owns deals but no contacts gets no row. Their revenue still counts in the total,
     and so in everyone's share; their sales do not.
     """
-    base = contacts.groupBy(F.col("contact_owner_name").alias("manager")).agg(row_count("contacts"))
-    sales = _by_owner(deals).groupBy("manager").agg(paid_rows("sales"), revenue())
+    base = contacts_by_owner(contacts, stored)
+    sales = _by_owner(deals, stored, ["paid", "revenue"]).withColumnRenamed("paid", "sales")
     listed = F.col("contacts") > 0
     managers = with_position(
         side_by_side(base, sales, ["manager"]),
@@ -80,10 +85,12 @@ def manager_scorecard(contacts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 @reads(deals=["id", "deal_owner_name", "is_paid", "initial_amount_paid"])
-def top_manager_conversion(deals: DataFrame, k: int = 10) -> DataFrame:
+def top_manager_conversion(
+    deals: DataFrame, k: int = 10, stored: StoredTotals | None = None
+) -> DataFrame:
     """The managers whose deals convert best, against the unweighted mean of all managers."""
     managers = materialize(
-        deal_totals(_by_owner(deals), "manager").select(
+        _by_owner(deals, stored, USUAL_MEASURES).select(
             "manager",
             "deals",
             "paid",
@@ -96,5 +103,6 @@ def top_manager_conversion(deals: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _by_owner(deals: DataFrame) -> DataFrame:
-    return deals.where("deal_owner_name IS NOT NULL").withColumn("manager", deals.deal_owner_name)
+def _by_owner(deals: DataFrame, stored: StoredTotals | None, measures: Sequence[str]) -> DataFrame:
+    owners = deals_by(deals, ["deal_owner_name"], stored, measures)
+    return owners.withColumnRenamed("deal_owner_name", "manager").where("manager IS NOT NULL")

@@ -6,22 +6,25 @@ side is summed before the two meet, as joining their rows would multiply both su
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import ratio, romi_percent, rounded
-from leadledger.measures import deal_totals, is_total, paid_rows, revenue, spent
+from leadledger.measures import is_total
 from leadledger.operators.joins import side_by_side
 from leadledger.operators.ranking import top_k, with_position, with_total
 from leadledger.reports.inputs import reads
+from leadledger.reports.totals import StoredTotals, deals_by, spend_by_source
 
 _SPEND_COLUMNS = ("source", "spend")
 
 
 @reads(deals=["source", "initial_amount_paid"], spend=_SPEND_COLUMNS)
-def romi_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
+def romi_by_source(
+    deals: DataFrame, spend: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Revenue, spend and return on marketing investment per source, best first, with a total."""
-    sources = with_position(source_returns(deals, spend), romi_percent().desc(), "source")
+    sources = with_position(source_returns(deals, spend, stored), romi_percent().desc(), "source")
     has_return = ~is_total() | (F.col("spend") > 0)
     return with_total(sources, ["revenue", "spend"]).select(
         "position",
@@ -34,19 +37,24 @@ def romi_by_source(deals: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 @reads(deals=["source", "initial_amount_paid"], spend=_SPEND_COLUMNS)
-def top_romi_sources(deals: DataFrame, spend: DataFrame, k: int = 10) -> DataFrame:
+def top_romi_sources(
+    deals: DataFrame, spend: DataFrame, k: int = 10, stored: StoredTotals | None = None
+) -> DataFrame:
     """The sources with the best return among those that cost anything."""
-    sources = source_returns(deals, spend).withColumn("romi", romi_percent())
+    sources = source_returns(deals, spend, stored).withColumn("romi", romi_percent())
     return top_k(sources.where("romi IS NOT NULL"), k, F.desc("romi"), "source").select(
         "position", "source", rounded("romi").alias("romi_pct"), F.expr("romi > 0 AS is_positive")
     )
 
 
 @reads(deals=["source", "is_paid"], spend=_SPEND_COLUMNS)
-def cac_by_source(deals: DataFrame, spend: DataFrame, k: int = 10) -> DataFrame:
+def cac_by_source(
+    deals: DataFrame, spend: DataFrame, k: int = 10, stored: StoredTotals | None = None
+) -> DataFrame:
     """The sources where a customer costs most. A source without customers has no such cost."""
     sources = (
-        _by_source(deals, paid_rows("customers"), spend)
+        _by_source(deals, "paid", spend, stored)
+        .withColumnRenamed("paid", "customers")
         .where("customers > 0 AND spend > 0")
         .withColumn("cac", ratio("spend", "customers"))
     )
@@ -60,16 +68,22 @@ def cac_by_source(deals: DataFrame, spend: DataFrame, k: int = 10) -> DataFrame:
 
 
 @reads(deals=["id", "source", "is_paid", "initial_amount_paid"])
-def source_total_vs_paid(deals: DataFrame, k: int = 10) -> DataFrame:
+def source_total_vs_paid(
+    deals: DataFrame, k: int = 10, stored: StoredTotals | None = None
+) -> DataFrame:
     """All deals against paid deals for the sources with the most deals."""
-    sources = deal_totals(deals.where("source IS NOT NULL"), "source").drop("revenue")
+    sources = deals_by(deals, ["source"], stored).where("source IS NOT NULL").drop("revenue")
     return top_k(sources, k, F.desc("deals"), "source")
 
 
-def source_returns(deals: DataFrame, spend: DataFrame) -> DataFrame:
-    return _by_source(deals, revenue(), spend)
+def source_returns(
+    deals: DataFrame, spend: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
+    return _by_source(deals, "revenue", spend, stored)
 
 
-def _by_source(deals: DataFrame, deal_measure: Column, spend: DataFrame) -> DataFrame:
-    earned = deals.where("source IS NOT NULL").groupBy("source").agg(deal_measure)
-    return side_by_side(earned, spend.groupBy("source").agg(spent()), ["source"])
+def _by_source(
+    deals: DataFrame, deal_measure: str, spend: DataFrame, stored: StoredTotals | None
+) -> DataFrame:
+    earned = deals_by(deals, ["source"], stored, [deal_measure]).where("source IS NOT NULL")
+    return side_by_side(earned, spend_by_source(spend, stored), ["source"])

@@ -6,18 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, percent, percent_or_zero, ratio_or_zero, rounded
-from leadledger.functions.periods import month_start
-from leadledger.measures import lead_totals, row_count, spent
+from leadledger.measures import lead_totals, spent
 from leadledger.operators.joins import as_one_row
 from leadledger.operators.reshape import as_rows
 from leadledger.operators.series import MONTHS, fill_gaps
 from leadledger.reports.inputs import reads
+from leadledger.reports.totals import (
+    StoredTotals,
+    contact_count,
+    deals_by,
+    spend_amounts,
+    with_month,
+)
 
 _LEAD_COLUMNS = ("id", "is_paid", "initial_amount_paid")
 
 
 @reads(deals=_LEAD_COLUMNS, spend=["spend"])
-def kpi_dashboard(deals: DataFrame, spend: DataFrame) -> DataFrame:
+def kpi_dashboard(
+    deals: DataFrame, spend: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Eight key figures. A ratio is 0 where its divisor is not above 0."""
     earned, cost = as_double("revenue"), as_double("spend")
     first_payment = F.when(F.col("buyers") > 0, ratio_or_zero("paid_revenue", "paid")).otherwise(0)
@@ -32,21 +40,23 @@ def kpi_dashboard(deals: DataFrame, spend: DataFrame) -> DataFrame:
         ("Cost of winning a customer", "Global CAC", ratio_or_zero(cost, "buyers"), "€"),
     ]
     return as_rows(
-        as_one_row(lead_totals(deals), spend.agg(spent())),
+        as_one_row(lead_totals(deals), spend_amounts(spend, stored).agg(spent())),
         ["metric", "code", "value", "unit"],
         [(metric, code, as_double(value), unit) for metric, code, value, unit in figures],
     ).withColumn("value", rounded("value"))
 
 
 @reads(contacts=[], deals=_LEAD_COLUMNS)
-def sales_funnel(contacts: DataFrame, deals: DataFrame) -> DataFrame:
+def sales_funnel(
+    contacts: DataFrame, deals: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Contacts, deals and payments, each against the first and the previous step.
 
     The steps are counted independently, so one can exceed 100%.
     """
     is_first, is_last = F.col("step") == "contacts", F.col("step") == "paid"
     of_previous = F.coalesce(rounded("pct_of_previous"), F.when(is_last, 0.0))
-    return _funnel(contacts, deals).withColumns(
+    return _funnel(contacts, deals, stored).withColumns(
         {
             "pct_of_first": F.when(is_first, 100.0).otherwise(rounded("pct_of_first")),
             "pct_of_previous": F.when(is_first, 100.0).otherwise(of_previous),
@@ -55,20 +65,22 @@ def sales_funnel(contacts: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 @reads(contacts=[], deals=_LEAD_COLUMNS)
-def funnel_shares(contacts: DataFrame, deals: DataFrame) -> DataFrame:
+def funnel_shares(
+    contacts: DataFrame, deals: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """The funnel's volumes as shares of all contacts."""
-    return _funnel(contacts, deals).select(
+    return _funnel(contacts, deals, stored).select(
         "position", "step", "volume", rounded("pct_of_first", 1).alias("pct_of_first")
     )
 
 
 @reads(deals=["created_time"])
-def monthly_deals(deals: DataFrame) -> DataFrame:
+def monthly_deals(deals: DataFrame, stored: StoredTotals | None = None) -> DataFrame:
     """Deals created per month, labelled by its last day; a month without any shows 0."""
     months = (
-        deals.where("created_time IS NOT NULL")
-        .groupBy(month_start("created_time").alias("month"))
-        .agg(row_count("deals"))
+        deals_by(with_month(deals), ["month"], stored, measures=["rows"])
+        .where("month IS NOT NULL")
+        .withColumnRenamed("rows", "deals")
     )
     return fill_gaps(months, [], "month", MONTHS).select(
         F.last_day("month").alias("month_end"), "deals"
@@ -87,9 +99,9 @@ def with_step_ratios(steps: DataFrame, volume: str) -> DataFrame:
     )
 
 
-def _funnel(contacts: DataFrame, deals: DataFrame) -> DataFrame:
+def _funnel(contacts: DataFrame, deals: DataFrame, stored: StoredTotals | None) -> DataFrame:
     volumes = as_rows(
-        as_one_row(contacts.agg(row_count("contacts")), lead_totals(deals)),
+        as_one_row(contact_count(contacts, stored), lead_totals(deals)),
         ["step", "volume"],
         [("contacts", F.col("contacts")), ("deals", F.col("leads")), ("paid", F.col("buyers"))],
     )

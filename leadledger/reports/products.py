@@ -6,34 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadledger.functions.numbers import as_double, ratio, ratio_or_zero, rounded
-from leadledger.measures import is_total, revenue, row_count, spent
+from leadledger.measures import is_total, spent
 from leadledger.operators.joins import overall
 from leadledger.operators.ranking import if_sum_positive, top_k, with_position, with_total
 from leadledger.reports.inputs import reads
+from leadledger.reports.totals import StoredTotals, deals_by, spend_amounts
 
 
 @reads(
     deals=["id", "product_clean", "is_paid", "initial_amount_paid", "offer_total_amount"],
     spend=["spend"],
 )
-def product_unit_economics(deals: DataFrame, spend: DataFrame) -> DataFrame:
+def product_unit_economics(
+    deals: DataFrame, spend: DataFrame, stored: StoredTotals | None = None
+) -> DataFrame:
     """Per product, over paid deals: what a buyer is offered, pays first and leaves as margin.
 
     Spend is not booked by product, so every product carries the same blended acquisition cost.
     """
+    measures = ["deals", "rows", "offered", "revenue"]
     products = with_position(
-        deals.where("is_paid")
-        .groupBy(F.col("product_clean").alias("product"))
-        .agg(
-            F.count("id").alias("buyers"),
-            row_count("rows"),
-            F.sum("offer_total_amount").alias("offered"),
-            revenue(),
-        ),
+        deals_by(deals, ["is_paid", "product_clean"], stored, measures)
+        .where("is_paid")
+        .selectExpr("product_clean AS product", "deals AS buyers", "rows", "offered", "revenue"),
         F.desc("buyers"),
         "product",
     )
-    unit_cac = ratio_or_zero(overall(spend, spent()), overall(products, F.sum("buyers")))
+    cost = overall(spend_amounts(spend, stored), spent())
+    unit_cac = ratio_or_zero(cost, overall(products, F.sum("buyers")))
     rows = with_total(products, ["buyers", "rows", "offered", "revenue"])
     return rows.withColumn("unit_cac", unit_cac).select(
         "position",
@@ -49,9 +49,10 @@ def product_unit_economics(deals: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 @reads(deals=["product", "initial_amount_paid"])
-def top_products(deals: DataFrame, k: int = 10) -> DataFrame:
+def top_products(deals: DataFrame, k: int = 10, stored: StoredTotals | None = None) -> DataFrame:
     """The products, as spelled, with the most revenue; no rows if together they earned nothing."""
-    top = top_k(deals.groupBy("product").agg(revenue()), k, F.desc("revenue"), "product")
+    products = deals_by(deals, ["product"], stored, measures=["revenue"])
+    top = top_k(products, k, F.desc("revenue"), "product")
     return if_sum_positive(top, "revenue").withColumn("revenue", as_double("revenue"))
 
 

@@ -16,6 +16,7 @@ from leadledger.operators.ranking import number_few, with_position
 from leadledger.operators.reshape import small_table, union_all
 from leadledger.reports.calls import is_in_band
 from leadledger.reports.inputs import LEFT_OUT, reads
+from leadledger.reports.totals import StoredTotals
 from leadledger.rules import CALL_BAND, CallBand
 from leadledger.schema import CALLS, DEALS, POSITION, SHEET_POSITION, SPEND, Kind
 from leadledger.sources.records import OTHER_COLUMNS
@@ -66,7 +67,11 @@ def field_completeness(deals: DataFrame) -> DataFrame:
     if_lacking=dict.fromkeys(_AD_MEASURES, LEFT_OUT),
 )
 def numeric_stats(
-    deals: DataFrame, calls: DataFrame, spend: DataFrame, band: CallBand = CALL_BAND
+    deals: DataFrame,
+    calls: DataFrame,
+    spend: DataFrame,
+    band: CallBand = CALL_BAND,
+    stored: StoredTotals | None = None,
 ) -> DataFrame:
     """Exact statistics of deal amounts, normal call durations and advertising measures.
 
@@ -75,11 +80,13 @@ def numeric_stats(
     """
     tables = {DEALS: deals, CALLS: calls, SPEND: spend}
     described = [pair for pair in _DESCRIBED if pair[1] not in lacking_columns(tables[pair[0]])]
-    values = union_all(
-        _value_counts(rows, [field for owner, field in _DESCRIBED if owner == entity])
+    values = {
+        entity: _value_counts(rows, [field for owner, field in _DESCRIBED if owner == entity])
         for entity, rows in tables.items()
-    )
-    counts = materialize(values)
+    }
+    if stored is not None:
+        values[CALLS] = _as_value_counts(stored.calls, "duration_seconds")
+    counts = materialize(union_all(values.values()))
     is_duration = F.col("field") == "duration_seconds"
     durations = quantiles.ranked(counts.where(is_duration), [])
     kept = counts.where(~is_duration | is_in_band("value", durations, band))
@@ -108,3 +115,9 @@ def _filled_other_columns(deals: DataFrame, fields: list[str]) -> DataFrame:
 def _value_counts(rows: DataFrame, fields: list[str]) -> DataFrame:
     exact = rows.select(*(F.col(name).cast(Kind.MONEY.sql_type) for name in fields))
     return quantiles.histogram(exact.unpivot([], fields, "field", "value"), ["field"], "value")
+
+
+def _as_value_counts(histogram: DataFrame, field: str) -> DataFrame:
+    """The ``_value_counts`` of a field of whole numbers, from its histogram."""
+    exact = F.col("value").cast(Kind.MONEY.sql_type)
+    return histogram.select(F.lit(field).alias("field"), exact, "frequency").dropna()

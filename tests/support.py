@@ -2,6 +2,7 @@
 
 import math
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 from unittest import mock
 
@@ -117,6 +118,23 @@ def rows_broadcast(rows):
     return count(rows._jdf.queryExecution().executedPlan())
 
 
+@contextmanager
+def stages_run(spark):
+    """A list that, after the block, holds Spark's figures for each stage that ran within it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def finished():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        stages = (newest_first.apply(n) for n in range(newest_first.size()))
+        return (stage for stage in stages if stage.status().name() == "COMPLETE")
+
+    last, ran = next((stage.stageId() for stage in finished()), -1), []
+    yield ran
+    ran.extend(takewhile(lambda stage: stage.stageId() > last, finished()))
+
+
 def in_order(report):
     """A report's rows by position, without that column, which must count from 1."""
     rows = sorted(tuples(report))

@@ -17,7 +17,7 @@ from leadledger.plans.definitions import definition
 from leadledger.reports.catalog import CHARTS, REPORTS
 from leadledger.schema import CALLS, CONTACTS, DEALS, SPEND, MissingColumnsError
 from leadledger.sources.csv_tables import read_csv, write_csv
-from tests.samples import WORKED_EXAMPLE, awkward_exports
+from tests.samples import DEGENERATE, WORKED_EXAMPLE, awkward_exports
 from tests.support import (
     add_file,
     assert_same_rows,
@@ -26,6 +26,7 @@ from tests.support import (
     deliver,
     raw_arrow,
     run_sql,
+    stages_run,
     tuples,
     write_exports,
 )
@@ -88,6 +89,50 @@ def test_each_stored_dataset_equals_its_definition(spark, tmp_path, output):
         assert_same_rows(tuples(spark.read.parquet(f"{output}/{name}")), expected)
 
 
+def test_the_datasets_of_an_analysis_share_their_passes_over_the_tables(spark, tmp_path, output):
+    exports = write_exports(
+        tmp_path / "in",
+        calls=[{"call_owner_name": f"owner {n}"} for n in range(101)],
+        contacts=[{"contact_owner_name": f"owner {n}"} for n in range(202)],
+        deals=[{"notes": f"note {n}"} for n in range(303)],
+        spend=[{"ad_name": f"ad {n}"} for n in range(404)],
+    )
+    run_cleaning(spark, exports, f"{output}/cleaned")
+    with stages_run(spark) as stages:
+        run_analysis(spark, f"{output}/cleaned", output)
+    rows_read = [stage.inputRecords() for stage in stages]
+    assert [rows_read.count(size) for size in (101, 202, 303, 404)] == [1, 1, 6, 3]
+
+
+# Each dimension is null in some deals, ids repeat or are absent, and products differ by padding.
+GAPS_AND_REPEATS = {
+    "calls": [{}, {"duration_seconds": "100"}, {"duration_seconds": "100", "call_type": "In"}],
+    "contacts": [{}, {"contact_owner_name": "Ann"}],
+    "deals": [
+        {},
+        {"id": "1", "stage": "Lost"},
+        {"id": "1", "stage": "Paid", "product": "Web", "quality": "A", "source": "Ads"},
+        {"id": "2", "initial_amount_paid": "5", "product": " Web", "course_duration": "6"},
+        {"initial_amount_paid": "7", "deal_owner_name": "Ann", "created_time": "1.1.2024"},
+    ],
+    "spend": [{"spend": "3"}, {"source": "Ads", "spend": "4"}],
+}
+
+
+@pytest.mark.parametrize(
+    "records", [GAPS_AND_REPEATS, DEGENERATE, {}], ids=["gaps", "degenerate", "empty"]
+)
+def test_analysis_of_odd_exports_stores_and_counts_every_row(spark, tmp_path, output, records):
+    exports = write_exports(tmp_path / "in", **records)
+    listed = tuples(reports.analysis_run(spark, exports, output), "dataset", "row_count")
+    assert len(listed) == 26
+    for name, row_count in listed:
+        columns, expected = run_sql(definition(name), exports)
+        dataset = spark.read.parquet(f"{output}/datasets/{name}")
+        assert (dataset.columns, row_count) == (columns, len(expected)), name
+        assert_same_rows(tuples(dataset), expected)
+
+
 def test_analysis_names_every_dataset_that_lacks_a_column(spark, tmp_path, output):
     for entity in (CALLS, CONTACTS, DEALS, SPEND):
         write_csv(cleaned(spark, entity, []).drop("quality", "clicks"), f"{tmp_path}/{entity.slug}")
