@@ -7,11 +7,12 @@ from collections.abc import Mapping
 from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from leadledger.cleaning.enrichment import enrich
 from leadledger.jobs.cleaning import read_cleaned
 from leadledger.jobs.steps import run_together
+from leadledger.measures import row_count
 from leadledger.operators.checkpoints import materialize_columns
 from leadledger.operators.reshape import small_table
 from leadledger.reports.catalog import CHARTS, REPORTS, shared_totals
@@ -78,6 +79,9 @@ def _snapshot(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
 def _store(
     report: Report, tables: Mapping[str, DataFrame], stored: StoredTotals, output_dir: str
 ) -> int:
+    """Store a dataset, and count its rows while they are written."""
     totals = {"stored": stored} if "stored" in inspect.signature(report).parameters else {}
     rows = report(**{name: tables[name] for name in report.needs}, **totals)
-    return store_parquet(rows, f"{output_dir}/{report.__name__}").count()
+    written = Observation()
+    store_parquet(rows.observe(written, row_count("rows")), f"{output_dir}/{report.__name__}")
+    return written.get["rows"]

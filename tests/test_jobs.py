@@ -104,6 +104,15 @@ def test_the_datasets_of_an_analysis_share_their_passes_over_the_tables(spark, t
     assert [rows_read.count(size) for size in (101, 202, 303, 404)] == [1, 1, 6, 3]
 
 
+def test_analysis_counts_a_dataset_without_reading_it_back(spark, tmp_path, output):
+    deals = [{"stage": f"stage {n}", "notes": note} for n in range(77) for note in "ab"]
+    exports = write_exports(tmp_path / "in", deals=deals)
+    with stages_run(spark) as stages:
+        listed = reports.analysis_run(spark, exports, output)
+    assert ("conversion_by_stage", 77) in tuples(listed, "dataset", "row_count")
+    assert 77 not in [stage.inputRecords() for stage in stages]
+
+
 # Each dimension is null in some deals, ids repeat or are absent, and products differ by padding.
 GAPS_AND_REPEATS = {
     "calls": [{}, {"duration_seconds": "100"}, {"duration_seconds": "100", "call_type": "In"}],
