@@ -3,12 +3,12 @@
 A stream-to-stream join would pair every lead of a contact with every call, and cannot take a
 result back. Instead time is cut into slots as long as the target. A lead's deadline then falls in
 the next slot, so two numbers per contact and slot decide every lead in it: the slot's last call
-and the next slot's first call. Those two numbers are the only state.
+and the next slot's first call. The state holds each slot's first and last call, and the leads.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from leadledger.functions.periods import epoch_seconds
 from leadledger.operators.reshape import union_all
 from leadledger.rules import RESPONSE_TARGET_SECONDS
 from leadledger.sources.table_store import DELETED, TableStore
-from leadledger.streaming.runner import keep_current
+from leadledger.streaming.runner import cached, keep_current
 
 _LEAD = ("id", "contact_id", "created_time")
 # Keyed by time first, so that a batch of recent calls skips the stored breaches of the past.
@@ -43,15 +43,17 @@ def start_sla_breaches(
     store = TableStore(raw_deals.sparkSession, store_dir, _TABLES)
 
     def revise(batch: DataFrame, label: str) -> None:
-        slots = batch.where("id IS NULL").drop("id", "created_time")
-        candidates = batch.where("id IS NOT NULL").selectExpr(*_LEAD, "false AS listed").distinct()
-        if not store.is_new:
-            listed = _within_reach(store.read("breaches"), slots)
-            candidates = union_all([candidates, listed.selectExpr(*_LEAD, "true AS listed")])
-        store.commit(label, breaches=_verdicts(candidates, slots, target_seconds))
+        if store.is_new:
+            store.commit(label, breaches=_verdicts(batch, target_seconds))
+            return
+        with cached(batch):
+            listed = _within_reach(store.read("breaches"), batch).withColumns(
+                {"slot": _slot("created_time", target_seconds), "listed": F.lit(True)}
+            )
+            store.commit(label, breaches=_verdicts(union_all([batch, listed]), target_seconds))
 
-    updates = union_all([_slot_calls(raw_calls, leads, target_seconds), leads])
-    return keep_current(updates, store, revise, interval)
+    updates = _slot_calls(raw_calls, leads, target_seconds).withColumn("listed", F.lit(False))
+    return keep_current(updates, store, revise, interval, cache_batches=False)
 
 
 def read_sla_breaches(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -59,20 +61,41 @@ def read_sla_breaches(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def _slot_calls(raw_calls: DataFrame, leads: DataFrame, target_seconds: int) -> DataFrame:
-    """Per contact and slot its two deciding calls, emitted whenever a call or a lead touches it."""
+    """A batch's distinct leads and, in rows without an id, the calls that decide a slot.
+
+    A lead touches its own slot and the next. A slot that any lead has ever touched is emitted
+    whenever a call or a lead touches it. The leads pass through the same aggregation as groups of
+    their own, so that the deals are read once.
+    """
     calls = raw_calls.select(
         cells.text("contact_id").alias("contact_id"), cells.time("call_start_time").alias("start")
     ).dropna()
-    marks = calls.withColumn("own", _slot("start", target_seconds)).selectExpr(
+    marks = calls.withColumn("slot", _slot("start", target_seconds))
+    touches = leads.withColumn("own", _slot("created_time", target_seconds)).selectExpr(
         "contact_id",
-        "stack(2, own, start, NULL, own - 1, NULL, start) AS (slot, last_call, next_call)",
+        """stack(3,
+            own, id, created_time,
+            own, NULL, NULL,
+            own + 1, NULL, NULL
+        ) AS (slot, id, created_time)""",
     )
-    touches = leads.select("contact_id", _slot("created_time", target_seconds).alias("slot"))
-    return (
+    groups = (
         union_all([marks, touches])
-        .groupBy("contact_id", "slot")
-        .agg(F.max("last_call").alias("last_call"), F.min("next_call").alias("next_call"))
+        .groupBy("contact_id", "slot", "id", "created_time")
+        .agg(
+            F.min("start").alias("first_call"),
+            F.max("start").alias("last_call"),
+            F.bool_or(F.isnull("start")).alias("has_lead"),
+        )
     )
+    by_decided_slot = groups.where("has_lead").selectExpr(
+        "contact_id",
+        """stack(2,
+            slot, id, created_time, last_call, NULL,
+            slot - 1, NULL, NULL, NULL, first_call
+        ) AS (slot, id, created_time, last_call, next_call)""",
+    )
+    return by_decided_slot.dropna(how="all", subset=["id", "last_call", "next_call"])
 
 
 def _within_reach(breaches: DataFrame, slots: DataFrame) -> DataFrame:
@@ -83,15 +106,20 @@ def _within_reach(breaches: DataFrame, slots: DataFrame) -> DataFrame:
     return breaches.where((F.col("deadline") >= first) & (F.col("created_time") <= last))
 
 
-def _verdicts(candidates: DataFrame, slots: DataFrame, target_seconds: int) -> DataFrame:
-    """The changes to the list: new leads that are unanswered, and listed ones now answered."""
+def _verdicts(leads_and_calls: DataFrame, target_seconds: int) -> DataFrame:
+    """The changes to the list: new leads that are unanswered, and listed ones now answered.
+
+    A window holds the distinct leads of one contact in one slot, and two calls at most.
+    """
+    same_slot = Window.partitionBy("contact_id", "slot")
     deadline = F.col("created_time") + F.make_dt_interval(secs=F.lit(target_seconds))
     answered = F.expr("(last_call >= created_time OR next_call <= deadline) IS TRUE")
     return (
-        candidates.withColumn("slot", _slot("created_time", target_seconds))
+        leads_and_calls.withColumns(
+            {name: F.max(name).over(same_slot) for name in ("last_call", "next_call")}
+        )
         .withColumn("deadline", deadline)
-        .join(slots, ["contact_id", "slot"])
-        .where(answered == F.col("listed"))
+        .where(F.isnotnull("id") & (answered == F.col("listed")))
         .select(*_LEAD, "deadline", F.col("listed").alias(DELETED))
     )
 

@@ -78,20 +78,28 @@ def keep_current(
     store: TableStore,
     commit: Callable[[DataFrame, str], None],
     interval: str | None = None,
+    cache_batches: bool = True,
 ) -> StreamingQuery:
     """Start a query that calls ``commit(batch, label)`` for each batch that the store lacks.
 
     It looks for input every ``interval``, such as ``"1 minute"``; without one it works off what
     has arrived and stops. Started again on the same store, it resumes where it stopped.
+
+    Without ``cache_batches``, ``commit`` must read the whole batch, and cache it itself if it reads
+    it more than once.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         label = f"batch {batch_id}"
-        with cached(batch):
+        if label in store.labels:
             # Even a replayed batch must be read in full, or Spark does not advance its state.
             batch.count()
-            if label not in store.labels:
+        elif cache_batches:
+            with cached(batch):
+                batch.count()
                 commit(batch, label)
+        else:
+            commit(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _defaults(updates.sparkSession, _STATE_SETTINGS):

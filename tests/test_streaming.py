@@ -19,6 +19,7 @@ from tests.support import (
     deliver,
     raw_arrow,
     run_sql,
+    stages_run,
     stop_at_commit,
     tuples,
     write_exports,
@@ -117,6 +118,47 @@ def test_a_breach_is_withdrawn_only_by_a_call_within_the_hour(spark, inbox, outp
     assert breaches() == {"early", "late"}
 
 
+def test_a_first_list_of_breaches_reads_each_deal_and_call_once(spark, inbox, output):
+    leads = [{"id": "d", "contact_id": str(n), "created_time": "1.1.2024 9:30"} for n in range(30)]
+    answers = [{"contact_id": str(n), "call_start_time": "1.1.2024 10:00"} for n in range(20, 70)]
+    write_exports(inbox, deals=leads, calls=answers)
+    with stages_run(spark) as stages:
+        listed = streams.stream_sla_breaches(spark, inbox, output)
+    assert sum(stage.inputRecords() for stage in stages) == len(leads) + len(answers)
+    assert listed.count() == 20
+
+
+def test_earlier_calls_answer_leads_among_repeated_and_incomplete_rows(spark, inbox, output):
+    def breaches():
+        return sorted(tuples(streams.stream_sla_breaches(spark, inbox, output), "id", "contact_id"))
+
+    starts = {
+        "same hour": ["9:00", "9:45"],
+        "next hour": ["10:15", "10:59"],
+        "both hours": ["9:45", "10:15"],
+        "around": ["9:29", "10:31"],
+        "undated": ["never"],
+        None: ["9:45"],
+    }
+    earlier = [
+        {"contact_id": name, "call_start_time": f"1.1.2024 {at}"}
+        for name, times in starts.items()
+        for at in times
+    ]
+    write_exports(inbox, calls=earlier * 2)
+    assert breaches() == []
+
+    leads = [{"id": "d", "contact_id": name, "created_time": "1.1.2024 9:30"} for name in starts]
+    incomplete = [lead | {gap: None} for lead in leads for gap in ("id", "created_time")]
+    deliver(inbox, DEALS, leads * 2 + incomplete, name="leads")
+    assert breaches() == [("d", "around"), ("d", "undated")]
+
+    times = ["1.1.2024 9:31", "1.1.2024 10:29"]
+    deliver(inbox, CALLS, [{"contact_id": "around", "call_start_time": at} for at in times], "late")
+    deliver(inbox, DEALS, leads, name="again")
+    assert breaches() == [("d", "undated")]
+
+
 def test_each_distinct_workbook_lands_once(spark, inbox, output):
     # Made-up files: a usable one and a corrupted one.
     usable = workbook(["Date", "Source", "Campaign"], ["1.1.2024", "Ads"], ["2.1.2024", "Ads"])
