stream_clean_calls: clean the first batch in one pass

Symptom: Every batch was cached in full, counted and read again, and each row carried a 32-byte fingerprint through the shuffle, even when the store was empty and nothing had to be looked up.
Evidence: On 0.04 GB (2.8 million calls) a run had 8 stages with 2 scans of a 260 MB cache, shuffled 382 MB and took 1732 CPU seconds a GB.
Fix: A first batch is deduplicated on its own columns without a cache, and the surviving rows get their fingerprint after the shuffle. Stored files are sorted by the leading key alone, the one that readers filter on, so this needs no second sort. Later batches merge as before, and existing stores stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 712 s, shuffle 3.97 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 1.18 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 5354 -> 3326 s, shuffle 24.00 -> 13.22 GB, spill 12.63 -> 0.00 GB, read 34.34 -> 7.44 GB, longest task 58 -> 49 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 1030 -> 702 s, shuffle 3.92 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 1.15 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -107,7 +107,7 @@ class TableStore:
             rows = changes[table]
             if keys:
                 # Sorted files let a reader that filters on the leading key skip most pages.
-                rows = self._keyed_content(table, rows, commit).sortWithinPartitions(*keys)
+                rows = self._keyed_content(table, rows, commit).sortWithinPartitions(keys[0])
             rows.write.parquet(self._path(table, commit))
         if folders.count_entries(self._spark, self._marker_folder) != len(self._commits):
             raise RuntimeError(f"Another writer has committed to {self.folder} in the meantime")

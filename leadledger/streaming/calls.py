@@ -13,10 +13,12 @@ from leadledger.operators.dedup import keep_first
 from leadledger.rules import CALL_BAND
 from leadledger.schema import CALLS, POSITION
 from leadledger.sources.table_store import TableStore
-from leadledger.streaming.runner import first_sightings, keep_current
+from leadledger.streaming.runner import cached, first_sightings, keep_current
 
 # Duplicates share their start time, so a batch can only match stored calls of its own days.
-_GROUP = ("_day", "_duplicate_group")
+_DAY = "_day"
+_FINGERPRINT = "_duplicate_group"
+_GROUP = (_DAY, _FINGERPRINT)
 _CLEAN_TABLES = {"calls": _GROUP}
 _HOUR = ("hour_start", "call_type")
 _VOLUME_TABLES = {"call_volume": _HOUR}
@@ -32,15 +34,21 @@ def start_clean_calls(
     """
     rows = typed_rows(raw_calls, CALLS)
     day = F.coalesce(F.unix_date(day_of("call_start_time")), F.lit(0))
-    group = dict(zip(_GROUP, (day, fingerprint(compared_columns(rows, CALLS))), strict=True))
+    compared = compared_columns(rows, CALLS)
     store = TableStore(raw_calls.sparkSession, store_dir, _CLEAN_TABLES)
 
     def merge(batch: DataFrame, label: str) -> None:
-        contenders = store.with_stored("calls", batch.withColumn("_arrived", F.lit(True)))
-        earliest = keep_first(contenders, _GROUP, [POSITION])
-        store.commit(label, calls=earliest.where("_arrived").drop("_arrived"))
-
-    return keep_current(rows.withColumns(group), store, merge, interval)
+        if store.is_new:
+            # With nothing to look up, the batch is read once and no fingerprint is shuffled.
+            earliest = keep_first(batch, [_DAY, *compared], [POSITION])
+            store.commit(label, calls=earliest.withColumn(_FINGERPRINT, fingerprint(compared)))
+            return
+        with cached(batch.withColumn(_FINGERPRINT, fingerprint(compared))) as arrived:
+            contenders = store.with_stored("calls", arrived.withColumn("_arrived", F.lit(True)))
+            earliest = keep_first(contenders, _GROUP, [POSITION])
+            store.commit(label, calls=earliest.where("_arrived").drop("_arrived"))
+
+    return keep_current(rows.withColumn(_DAY, day), store, merge, interval, cache_batches=False)
 
 
 def read_clean_calls(spark: SparkSession, store_dir: str) -> DataFrame:

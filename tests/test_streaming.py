@@ -98,6 +98,29 @@ def test_a_running_query_counts_copies_in_later_batches_once(spark, inbox, outpu
     assert tuples(calls.read_call_volume(spark, output)) == [hour]
 
 
+def test_a_first_batch_of_calls_is_read_once_and_shuffled_once(spark, inbox, output):
+    deliver(inbox, CALLS, [{"duration_seconds": str(n % 40)} for n in range(100)])
+    with stages_run(spark) as stages:
+        stored = streams.stream_clean_calls(spark, inbox, output)
+    assert sum(stage.inputRecords() for stage in stages) == 100
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == stored.count() == 40
+
+
+def test_later_calls_find_their_blank_and_repeated_copies_of_the_first_batch(spark, inbox, output):
+    def stored():
+        return sorted(tuples(streams.stream_clean_calls(spark, inbox, output), "row_pos", "id"))
+
+    # A call without a time is stored under the same day as one at the start of 1970.
+    blank, dated, owned = {}, {"call_start_time": "1.1.1970"}, {"call_owner_name": "Ann"}
+    first = [(10, None, blank), (11, "a", blank), (12, "a", dated), (13, "a", owned)]
+    deliver(inbox, CALLS, [call | {"row_pos": at, "id": id} for at, id, call in first] * 2)
+    assert stored() == [(10, None), (12, "a"), (13, "a")]
+
+    later = [(1, "b", blank), (2, None, dated), (20, "c", owned)]
+    deliver(inbox, CALLS, [call | {"row_pos": at, "id": id} for at, id, call in later], "later")
+    assert stored() == [(1, "b"), (2, None), (13, "a")]
+
+
 def test_a_breach_is_withdrawn_only_by_a_call_within_the_hour(spark, inbox, output):
     starts = {"early": "9:29:59", "at once": "9:30", "at the deadline": "10:30", "late": "10:30:01"}
     leads = [{"id": "d", "contact_id": name, "created_time": "1.1.2024 9:30"} for name in starts]
